@@ -20,20 +20,21 @@ def match_by_name(accounts: DataFrame, homes: DataFrame, known_countries: DataFr
     their full names may differ by one slip of the hand beyond case, accents and punctuation.
     Accounts that lack a first name, a last name or a country are too vague to match.
 
-    ``candidates`` counts the film accounts that fit equally well, of which the lowest id is
-    given. A match is safe to apply unseen only where that count is 1.
+    ``candidates`` counts the film accounts that fit best. Where there are several, picking one
+    would be a guess: the row is kept for someone to look at, with a null ``film_customer_id``.
     """
     profiles = materialize(_profiles(accounts, homes, known_countries))
-    unlinked = profiles.where(F.col("channel") == music.CHANNEL).join(
-        _linked_music_accounts(accounts), "customer_id", "left_anti"
+    unlinked = materialize(
+        profiles.where(F.col("channel") == music.CHANNEL)
+        .join(_linked_music_accounts(accounts), "customer_id", "left_anti")
+        .select("customer_id", "country_key", F.col("name").alias("music_name"))
     )
-    unlinked = materialize(unlinked.select("customer_id", "country_key", F.col("name").alias("music_name")))
 
     # Namesakes are one row on each side, so a placeholder name cannot multiply the pairs.
     film_names = (
         profiles.where(F.col("channel") == film.CHANNEL)
         .groupBy("country_key", F.col("name").alias("film_name"))
-        .agg(F.min("customer_id").alias("film_customer_id"), F.count("*").alias("namesakes"))
+        .agg(F.min("customer_id").alias("first_id"), F.count("*").alias("namesakes"))
     )
     name = ["country_key", "music_name"]
     pairs = join_one_slip_apart(
@@ -42,7 +43,7 @@ def match_by_name(accounts: DataFrame, homes: DataFrame, known_countries: DataFr
     nearest_first = Window.partitionBy(name).orderBy("slips")
     best = (
         pairs.withColumn("candidates", F.sum("namesakes").over(nearest_first))
-        .withColumn("place", F.row_number().over(nearest_first.orderBy("slips", "film_customer_id")))
+        .withColumn("place", F.row_number().over(nearest_first.orderBy("slips", "first_id")))
         .where(F.col("place") == 1)
     )
     return (
@@ -50,7 +51,7 @@ def match_by_name(accounts: DataFrame, homes: DataFrame, known_countries: DataFr
         .join_to(unlinked)
         .select(
             F.col("customer_id").alias("music_customer_id"),
-            "film_customer_id",
+            F.when(F.col("candidates") == 1, F.col("first_id")).alias("film_customer_id"),
             "country_key",
             "music_name",
             "film_name",
@@ -64,11 +65,9 @@ def _profiles(accounts: DataFrame, homes: DataFrame, known_countries: DataFrame)
     """The accounts that can be matched, each with its comparable ``name`` and ``country_key``."""
     homes = materialize(homes)
     countries = Lookup(resolved_countries(homes, known_countries), ["country"]).materialized()
-    first, last = F.col("first_key"), F.col("last_key")
+    first, last = F.col("first_name"), F.col("last_name")
     return (
-        accounts.select(
-            *CUSTOMER, name_key("first_name").alias("first_key"), name_key("last_name").alias("last_key")
-        )
+        accounts.withColumns({part: name_key(part) for part in ("first_name", "last_name")})
         .where((first != "") & (last != ""))
         .join(countries.join_to(homes), CUSTOMER)
         .select(*CUSTOMER, "country_key", F.concat_ws(" ", first, last).alias("name"))

@@ -23,27 +23,27 @@ def spend_segments(purchases: DataFrame) -> DataFrame:
     """
     customers = habits(purchases)
     features = _standardized(customers)
+    points = materialize(_with_median_split(customers).withColumns(features))
+    segment = refine_clusters(points, list(features), F.col("median_split"), SEGMENTS)
+    return points.select(*CUSTOMER, *HABITS, segment.alias("segment"))
+
 
-    halved = {f"{name}_limits": F.col(name).cast(MONEY) for name in ("spend", "recency_days")}
+def _with_median_split(customers: DataFrame) -> DataFrame:
+    halved = {name: F.col(name).cast(MONEY) for name in ("spend", "recency_days")}
     limits = band_limits(customers, [], halved, bands=2).select(F.struct("*")).scalar()
-    spend_half, recency_half = (band_of(v, F.col("limits")[name], 2) - 1 for name, v in halved.items())
-    points = materialize(
-        customers.withColumn("limits", limits)
-        .withColumns({**features, "start": 2 * spend_half + recency_half})
-        .drop("limits")
+    spends_more, is_less_recent = (
+        band_of(value, F.col("limits")[name], bands=2) - 1 for name, value in halved.items()
+    )
+    return customers.withColumn("limits", limits).select(
+        *customers.columns, (2 * spends_more + is_less_recent).alias("median_split")
     )
-    segment = refine_clusters(points, list(features), F.col("start"), SEGMENTS)
-    return points.select(*CUSTOMER, *HABITS, segment.alias("segment"))
 
 
 def _standardized(customers: DataFrame) -> dict[str, Column]:
     """``ln(1 + habit)`` with mean 0 and deviation 1; all 0 for a habit that everyone shares."""
     logs = {f"{name}_z": F.log1p(F.greatest(F.col(name), F.lit(0))) for name in HABITS}
     moments = customers.agg(
-        *(
-            F.struct(F.avg(x).alias("mean"), F.when(F.min(x) < F.max(x), F.stddev_pop(x)).alias("deviation"))
-            for x in logs.values()
-        )
+        *(F.array(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in logs.values())
     ).first()
     return {
         name: (x - mean) / deviation if deviation else F.lit(0.0)

@@ -14,8 +14,10 @@ ranked AS (
     WINDOW peers AS (PARTITION BY channel, year)
 )
 SELECT channel, year, count(*) AS customers, CAST(sum(spend) AS DECIMAL(18, 4)) AS revenue,
-       CAST(sum(spend) FILTER (WHERE place <= (n + 99) // 100) AS DOUBLE) / sum(spend) AS top_1_share,
-       CAST(sum(spend) FILTER (WHERE place <= (n + 9) // 10) AS DOUBLE) / sum(spend) AS top_10_share,
+       CAST(sum(spend) FILTER (WHERE place <= (n + 99) // 100) AS DOUBLE) / sum(spend)
+           AS top_1_share,
+       CAST(sum(spend) FILTER (WHERE place <= (n + 9) // 10) AS DOUBLE) / sum(spend)
+           AS top_10_share,
        min(place) FILTER (WHERE 2 * so_far >= total) AS customers_for_half
 FROM ranked
 GROUP BY ALL

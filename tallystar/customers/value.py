@@ -47,8 +47,9 @@ def habits(purchases: DataFrame) -> DataFrame:
 def top_customers(purchases: DataFrame, homes: DataFrame, k: int = 10) -> DataFrame:
     """The customers who spend most in each channel and home country."""
     located = customer_totals(purchases).join(homes, CUSTOMER)
-    leaders = top_per_group(located, ["channel", "country"], k, F.desc("spend"), "customer_id")
-    return leaders.select("channel", "country", "rank", "customer_id", "spend", "purchases", "last_day")
+    market = ["channel", "country"]
+    leaders = top_per_group(located, market, k, F.desc("spend"), "customer_id")
+    return leaders.select(*market, "rank", "customer_id", "spend", "purchases", "last_day")
 
 
 def value_scores(purchases: DataFrame, bands: int = 5) -> DataFrame:
@@ -109,7 +110,7 @@ def concentration(purchases: DataFrame, top_percents: Sequence[int] = (1, 10)) -
         .agg(F.count("*").alias("holders"))
     )
     weights = {"customers": holders, "revenue": (spend * holders).cast(MONEY)}
-    placed = with_running_totals(histogram, groups, -magnitude_bucket(spend), [spend.desc()], weights)
+    placed = with_running_totals(histogram, groups, -magnitude_bucket(spend), [-spend], weights)
 
     def taken(still_needed: Column) -> Column:
         return F.greatest(F.least(still_needed, holders), F.lit(0))
@@ -119,7 +120,8 @@ def concentration(purchases: DataFrame, top_percents: Sequence[int] = (1, 10)) -
         from_top = F.sum(spend * taken(wanted - F.col("customers_before")))
         return ratio(from_top, F.sum(spend * holders)).alias(f"top_{percent}_share")
 
-    twice_the_shortfall = F.col("revenue_overall").cast(MONEY) - 2 * F.col("revenue_before").cast(MONEY)
+    # Doubling both sides keeps half of the revenue within four decimals.
+    twice_the_shortfall = F.col("revenue_overall") - 2 * F.col("revenue_before")
     return placed.groupBy(groups).agg(
         F.sum(holders).alias("customers"),
         sum_money(spend * holders).alias("revenue"),
@@ -152,6 +154,7 @@ def channel_preference(
     spends = purchases.groupBy(CUSTOMER).agg(sum_money("amount").alias("spend"))
     first, second = channels
     lead = F.col(f"{first}_spend") - F.col(f"{second}_spend")
+    preference = F.when(lead > 0, first).when(lead < 0, second).otherwise("neither")
     return (
         mailboxes.join(spends, CUSTOMER, "left")
         .groupBy("email_key")
@@ -159,5 +162,5 @@ def channel_preference(
             *spread(F.count, "customer_id", "channel", channels, "{}_accounts"),
             *spread(sum_money, "spend", "channel", channels, "{}_spend"),
         )
-        .withColumn("preference", F.when(lead > 0, first).when(lead < 0, second).otherwise("neither"))
+        .withColumn("preference", preference)
     )

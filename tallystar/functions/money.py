@@ -16,9 +16,19 @@ def money_or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0)).cast(MONEY)
 
 
+def exact_sum(amount: Column | str) -> Column:
+    """The sum of amounts that have at most four decimals; null when there is nothing to add.
+
+    Spark adds decimals of this width as objects. Adding whole ten-thousandths is just as exact,
+    covers more than the money type can hold, and is about twice as fast.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return (F.sum((amount * 10_000).cast("long")) * Decimal("0.0001")).cast(MONEY)
+
+
 def sum_money(amount: Column | str) -> Column:
-    """The sum of the amounts; 0 when there is nothing to add."""
-    return money_or_zero(F.sum(amount))
+    """The :func:`exact_sum` of the amounts; 0 when there is nothing to add."""
+    return money_or_zero(exact_sum(amount))
 
 
 def sum_units(units: Column | str) -> Column:
@@ -26,11 +36,6 @@ def sum_units(units: Column | str) -> Column:
     return F.coalesce(F.sum(units), F.lit(0))
 
 
-def mean_in_cents(value: Column | str) -> Column:
-    """The mean of the non-null values, as :func:`quotient_in_cents` gives it."""
-    return quotient_in_cents(F.sum(value), F.count(value))
-
-
 def quotient_in_cents(total: Column, count: Column) -> Column:
     """``total / count`` at two decimals, halves away from zero; null if ``count`` is 0.
 

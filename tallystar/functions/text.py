@@ -20,16 +20,15 @@ def non_empty(name: Column) -> Column:
     return name.isNotNull() & (name != "")
 
 
-def country_key(name: Column | str, aliases: Mapping[str, str] | None = None) -> Column:
-    """A country name without outer spaces, composed to NFC and lower-cased.
+def country_key(name: Column | str) -> Column:
+    """A country name without outer spaces, composed to NFC and lower-cased."""
+    return F.lower(_normalize(F.trim(name), "compose"))
 
-    ``aliases`` then replaces whole keys, as :data:`COUNTRY_ALIASES` does.
-    """
-    key = F.lower(_normalize(F.trim(name), "compose"))
-    if not aliases:
-        return key
-    replacements = F.map_from_arrays(F.lit(list(aliases)), F.lit(list(aliases.values())))
-    return F.coalesce(F.try_element_at(replacements, key), key)
+
+def aliased(key: Column | str, aliases: Mapping[str, str]) -> Column:
+    """What ``aliases`` puts in place of a whole key, or else the key itself."""
+    replacements = F.create_map(*(F.lit(part) for alias in aliases.items() for part in alias))
+    return F.coalesce(F.try_element_at(replacements.cast("map<string, string>"), key), key)
 
 
 def name_key(name: Column | str) -> Column:

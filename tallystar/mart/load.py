@@ -101,12 +101,16 @@ class FullLoad:
         unloaded = (
             self._extracted.daily.where(F.col("outcome") != sales.LOADED)
             .groupBy(F.lit("sales").alias("subject"), "channel", F.col("outcome").alias("reason"))
-            .agg(F.sum("sale_count").alias("row_count"), sum_money("total_revenue").alias("revenue"))
+            .agg(
+                F.sum("sale_count").alias("row_count"),
+                sum_money("total_revenue").alias("revenue"),
+            )
         )
         nameless = (
             self._extracted.buyers.where(~non_empty(F.col("country")))
             .groupBy(F.lit("buyers").alias("subject"), "channel")
-            .agg(F.lit("no_country_name").alias("reason"), F.sum("num_customers").alias("row_count"))
+            .agg(F.sum("num_customers").alias("row_count"))
+            .withColumn("reason", F.lit("no_country_name"))
         )
         return unloaded.unionByName(nameless, allowMissingColumns=True)
 
@@ -144,9 +148,14 @@ def stage_mart(rollups: Rollups) -> Mart:
     return Mart.read(draft)
 
 
-def stage_sales(sold: DataFrame) -> Mart:
-    """A staged mart of the given sales, for questions that the customer fact plays no part in."""
-    return stage_mart(Rollups.of_sales(rollup.daily_sales(sold)))
+def stage_totals(sold: DataFrame) -> Mart:
+    """A staged mart for questions about revenue and units only.
+
+    Counting distinct customers is most of the cost of a load, so ``num_customers`` is left null
+    and the customer fact empty.
+    """
+    daily = rollup.daily_sales(sold).withColumn("num_customers", F.lit(None).cast("long"))
+    return stage_mart(Rollups.of_sales(daily))
 
 
 def emptied(draft: Draft) -> Draft:

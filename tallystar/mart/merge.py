@@ -19,18 +19,18 @@ from tallystar.concurrency import run_together
 from tallystar.functions.dates import quarter_of
 from tallystar.mart import load, rollup
 from tallystar.mart.rollup import Rollups
-from tallystar.mart.schema import FACT_CUSTOMER, FACT_SALES
+from tallystar.mart.schema import FACT_SALES
 from tallystar.mart.star import Mart
 from tallystar.operators.lookup import Lookup
 from tallystar.sources import sales
-from tallystar.sources.catalog import Sources
+from tallystar.sources.catalog import TEXT, WHOLE, Sources, columns
 from tallystar.storage.scratch import materialize
 from tallystar.storage.store import Draft, TableStore, periods_in
 
 SALES_HISTORY = "sales_history"
 CUSTOMER_HISTORY = "customer_history"
 
-# The ``fact_sales_id`` and ``merge_action`` of the facts changed by the last merge that changed any.
+# The sales facts that were inserted or updated by the last merge that brought new sales.
 FACT_CHANGES = "fact_changes"
 
 _SALE_ID = ["channel", "source_id"]
@@ -47,7 +47,8 @@ def load_mergeable_mart(store: TableStore, sources: Sources) -> Mart:
             partial(draft.replace, CUSTOMER_HISTORY, customers),
         ],
     )
-    _update_facts(draft, draft.read(SALES_HISTORY), sources)
+    _upsert_facts(draft, rollup.daily_sales(draft.read(SALES_HISTORY)), sources)
+    draft.create(FACT_CHANGES, columns(fact_sales_id=WHOLE, merge_action=TEXT))
     return load.check_and_commit(draft, mergeable=True)
 
 
@@ -62,27 +63,31 @@ def merge_delivery(store: TableStore, delivery: Sources) -> Mart:
         raise ValueError(f"the mart in {store.root} was not loaded by load_mergeable_mart")
     delivered, customers = _sales_and_customers(delivery)
     new_customers = customers.join(draft.read(CUSTOMER_HISTORY), sales.CUSTOMER, "left_anti")
-    new_sales, _ = run_together(
+    delivered, _ = run_together(
+        store.spark,
+        [partial(materialize, delivered), partial(draft.append, CUSTOMER_HISTORY, new_customers)],
+    )
+
+    earlier = materialize(_stored_sales_beside(draft, delivered))
+    seen = Lookup(earlier.select(_SALE_ID).distinct(), _SALE_ID, sized_by=[earlier])
+    unseen = materialize(seen.join_to(delivered, "left_anti").select(sales.SALE_COLUMNS))
+    daily = rollup.daily_sales(earlier.unionByName(unseen)).join(
+        unseen.select(rollup.GRAIN).distinct(), rollup.GRAIN
+    )
+    actions, _ = run_together(
         store.spark,
         [
-            partial(_unseen_sales, draft, delivered),
-            partial(draft.append, CUSTOMER_HISTORY, new_customers),
+            partial(_upsert_facts, draft, daily, delivery),
+            partial(draft.append, SALES_HISTORY, unseen, quarter_of("sale_date")),
         ],
     )
-
-    quarters = periods_in(new_sales, quarter_of("sale_date"))
-    if quarters:
-        draft.append(SALES_HISTORY, new_sales, quarter_of("sale_date"))
-        affected = Lookup(new_sales.select(rollup.GRAIN).distinct(), rollup.GRAIN).materialized()
-        history = draft.read(SALES_HISTORY, quarters)
-        _update_facts(draft, affected.join_to(history, "left_semi"), delivery)
-    else:
-        _update_buyers(draft, delivery)
+    if not unseen.isEmpty():
+        draft.replace(FACT_CHANGES, actions)
     return load.check_and_commit(draft, mergeable=True)
 
 
 def sales_with_merge_action(store: TableStore) -> DataFrame:
-    """The stored daily sales, each marked ``inserted``, ``updated`` or ``kept`` by the last merge."""
+    """The stored daily sales, marked ``inserted``, ``updated`` or ``kept`` by the last merge."""
     snapshot = store.latest()
     actions = snapshot.read(FACT_CHANGES)
     return (
@@ -101,39 +106,28 @@ def _sales_and_customers(sources: Sources) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _unseen_sales(draft: Draft, delivered: DataFrame) -> DataFrame:
-    delivered = materialize(delivered)
-    history = draft.read(SALES_HISTORY, periods_in(delivered, quarter_of("sale_date")))
-    seen = Lookup(history.select(_SALE_ID).distinct(), _SALE_ID, sized_by=[history])
-    return materialize(seen.join_to(delivered, "left_anti").select(sales.SALE_COLUMNS))
+def _stored_sales_beside(draft: Draft, delivered: DataFrame) -> DataFrame:
+    """The stored sales that share their day, country and channel with a delivered one."""
+    touched = materialize(delivered.select(rollup.GRAIN).distinct())
+    history = draft.read(SALES_HISTORY, periods_in(touched, quarter_of("sale_date")))
+    return Lookup(touched, rollup.GRAIN).join_to(history, "left_semi")
+
 
+def _upsert_facts(draft: Draft, daily: DataFrame, sources: Sources) -> DataFrame:
+    """Upsert ``daily`` and recount the buyers; return what happened to each sales fact.
 
-def _update_facts(draft: Draft, affected_sales: DataFrame, sources: Sources) -> None:
-    """Upsert the facts of ``affected_sales``, which holds every sale of each of them."""
-    daily = rollup.daily_sales(affected_sales)
-    rollups = Rollups(daily, _buyer_counts(draft, sources)).materialized()
+    Buyers are counted against today's registers, so one who registers after paying is not lost.
+    """
+    buyers = rollup.buyers_by_country(draft.read(CUSTOMER_HISTORY), sales.named_homes(sources))
+    rollups = Rollups(daily, buyers).materialized()
     load.extend_dimensions(draft, rollups)
     facts = load.keyed_facts(draft, rollups)
 
     fact_id = FACT_SALES.id_column
     stored, changed = draft.read(FACT_SALES.name), facts[FACT_SALES.name]
+    facts[FACT_SALES.name] = stored.join(changed, fact_id, "left_anti").unionByName(changed)
+    draft.replace_all(facts)
+
     existing = stored.select(fact_id, F.lit("updated").alias("merge_action"))
     actions = changed.select(fact_id).join(existing, fact_id, "left")
-    draft.replace_all(
-        {
-            FACT_SALES.name: stored.join(changed, fact_id, "left_anti").unionByName(changed),
-            FACT_CUSTOMER.name: facts[FACT_CUSTOMER.name],
-            FACT_CHANGES: actions.fillna({"merge_action": "inserted"}),
-        }
-    )
-
-
-def _update_buyers(draft: Draft, sources: Sources) -> None:
-    """A payment that is no sale, or a customer who registered late, can still add a buyer."""
-    rollups = Rollups.of_buyers(materialize(_buyer_counts(draft, sources)))
-    load.extend_dimensions(draft, rollups)
-    draft.replace(FACT_CUSTOMER.name, load.keyed_facts(draft, rollups)[FACT_CUSTOMER.name])
-
-
-def _buyer_counts(draft: Draft, sources: Sources) -> DataFrame:
-    return rollup.buyers_by_country(draft.read(CUSTOMER_HISTORY), sales.named_homes(sources))
+    return actions.fillna({"merge_action": "inserted"})

@@ -4,7 +4,6 @@ Where a function takes ``output_dir``, it keeps its tables there; the default is
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallystar.mart import constraints, export, keys, load, rollup
 from tallystar.mart.rollup import Rollups
@@ -64,9 +63,20 @@ def dim_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return keys.new_countries(empty_table(spark, DIM_COUNTRY.schema), materialize(names.distinct()))
 
 
+def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact as a full load stores it: three dimension ids and seven measures per row."""
+    return load.load_mart(TableStore(spark), open_sources(spark, source_dir)).fact_sales
+
+
+def fact_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer fact as a full load stores it: buyers per country id and channel id."""
+    return load.load_mart(TableStore(spark), open_sources(spark, source_dir)).fact_customer
+
+
 def sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The keyed sales fact as one wide table with its date, country and channel attributes."""
-    return load.stage_sales(sales.all_sales(open_sources(spark, source_dir))).sales_view()
+    daily = rollup.daily_sales(sales.all_sales(open_sources(spark, source_dir)))
+    return load.stage_mart(Rollups.of_sales(daily)).sales_view()
 
 
 def customer_view(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,7 +95,9 @@ def check_mart_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     return constraints.violations(load.stage_mart(Rollups(daily, buyers)))
 
 
-def load_sales_mart(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_sales_mart(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Reload the whole mart, and return its stored daily sales by day, country and channel."""
     store = TableStore(spark, output_dir)
     return load.load_mart(store, open_sources(spark, source_dir)).daily_sales()
@@ -105,7 +117,7 @@ def query_mart_by_period(
     spark: SparkSession, source_dir: str, first_month: int = 1, last_month: int = 3
 ) -> DataFrame:
     """Sales per country in some months of the latest year, by parameterized SQL over the mart."""
-    mart = load.stage_sales(sales.all_sales(open_sources(spark, source_dir)))
+    mart = load.stage_totals(sales.all_sales(open_sources(spark, source_dir)))
     return mart.sql(
         PERIOD_BY_COUNTRY, year=mart.latest_year(), first_month=first_month, last_month=last_month
     )

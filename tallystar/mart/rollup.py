@@ -7,13 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from tallystar.concurrency import run_together
-from tallystar.functions.money import MONEY, mean_in_cents
+from tallystar.functions.money import exact_sum, quotient_in_cents
 from tallystar.mart.schema import SALES_MEASURES
 from tallystar.sources import film
-from tallystar.sources.catalog import TEXT, WHOLE, columns
+from tallystar.sources.catalog import DAY, TEXT, WHOLE, columns
 from tallystar.sources.sales import CUSTOMER
 from tallystar.storage.scratch import materialize
 from tallystar.storage.store import empty_table
@@ -27,7 +26,7 @@ CHANNELS_AVERAGING_REVENUE = [film.CHANNEL]
 
 @dataclass(frozen=True)
 class Rollups:
-    """What a load or merge puts into the facts: :func:`daily_sales` and :func:`buyers_by_country`."""
+    """What goes into the two facts: :func:`daily_sales` and :func:`buyers_by_country`."""
 
     daily: DataFrame
     buyers: DataFrame
@@ -41,7 +40,7 @@ class Rollups:
     @classmethod
     def of_buyers(cls, buyers: DataFrame) -> Rollups:
         """Buyer counts without any sales."""
-        schema = columns(sale_date=DateType(), country=TEXT, channel=TEXT, **SALES_MEASURES)
+        schema = columns(sale_date=DAY, country=TEXT, channel=TEXT, **SALES_MEASURES)
         return cls(empty_table(buyers.sparkSession, schema), buyers)
 
     def materialized(self) -> Rollups:
@@ -56,12 +55,12 @@ def daily_sales(sales: DataFrame, *extra_keys: str) -> DataFrame:
     Measures skip nulls and are null if nothing is left. With a single distinct count, Spark
     first spreads the rows by customer, so one busy day and country does not land in one task.
     """
-    mean_revenue = mean_in_cents("amount")
+    mean_revenue = quotient_in_cents(exact_sum("amount"), F.count("amount"))
     mean_units = F.when(F.col("channel").isin(CHANNELS_AVERAGING_REVENUE), mean_revenue).otherwise(
-        mean_in_cents("units")
+        quotient_in_cents(F.sum("units"), F.count("units"))
     )
     return sales.groupBy(*GRAIN, *extra_keys).agg(
-        F.sum("amount").cast(MONEY).alias("total_revenue"),
+        exact_sum("amount").alias("total_revenue"),
         mean_revenue.alias("average_revenue"),
         F.sum("units").alias("total_units"),
         mean_units.alias("average_units"),

@@ -5,12 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import DateType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from tallystar.functions.money import CENTS, MONEY
-from tallystar.sources.catalog import TEXT, WHOLE, columns
-
-_INT = IntegerType()
+from tallystar.sources.catalog import DAY, SMALL, TEXT, WHOLE, columns
 
 
 @dataclass(frozen=True)
@@ -39,12 +37,12 @@ class MartTable:
 DIM_DATE = MartTable(
     "dim_date",
     columns(
-        date_id=_INT,
-        date_val=DateType(),
-        day=_INT,
-        month=_INT,
-        quarter=_INT,
-        year=_INT,
+        date_id=SMALL,
+        date_val=DAY,
+        day=SMALL,
+        month=SMALL,
+        quarter=SMALL,
+        year=SMALL,
         month_name=TEXT,
     ),
     primary_key=("date_id",),
@@ -54,7 +52,7 @@ DIM_DATE = MartTable(
 
 DIM_COUNTRY = MartTable(
     "dim_country",
-    columns(country_id=_INT, country_name=TEXT),
+    columns(country_id=SMALL, country_name=TEXT),
     primary_key=("country_id",),
     required=("country_name",),
     max_lengths={"country_name": 100},
@@ -62,7 +60,7 @@ DIM_COUNTRY = MartTable(
 
 DIM_CHANNEL = MartTable(
     "dim_channel",
-    columns(channel_id=_INT, channel=TEXT),
+    columns(channel_id=SMALL, channel=TEXT),
     primary_key=("channel_id",),
     required=("channel",),
     max_lengths={"channel": 20},
@@ -82,7 +80,11 @@ SALES_MEASURES = {
 FACT_SALES = MartTable(
     "fact_sales",
     columns(
-        fact_sales_id=WHOLE, date_id=_INT, store_country_id=_INT, channel_id=_INT, **SALES_MEASURES
+        fact_sales_id=WHOLE,
+        date_id=SMALL,
+        store_country_id=SMALL,
+        channel_id=SMALL,
+        **SALES_MEASURES,
     ),
     primary_key=("fact_sales_id",),
     foreign_keys={"date_id": DIM_DATE, "store_country_id": DIM_COUNTRY, "channel_id": DIM_CHANNEL},
@@ -91,7 +93,7 @@ FACT_SALES = MartTable(
 # One row per home country and channel, over all time.
 FACT_CUSTOMER = MartTable(
     "fact_customer",
-    columns(customer_country_id=_INT, channel_id=_INT, num_customers=WHOLE),
+    columns(customer_country_id=SMALL, channel_id=SMALL, num_customers=WHOLE),
     primary_key=("customer_country_id", "channel_id"),
     required=("num_customers",),
     foreign_keys={"customer_country_id": DIM_COUNTRY, "channel_id": DIM_CHANNEL},

@@ -8,7 +8,8 @@ WITH order_sales AS (
     JOIN nation ON n_nationkey = c_nationkey
     JOIN (
         SELECT l_orderkey,
-               sum(CASE WHEN isfinite(l_quantity) THEN CAST(trunc(l_quantity) AS BIGINT) END) AS units
+               sum(CASE WHEN isfinite(l_quantity) THEN CAST(trunc(l_quantity) AS BIGINT) END)
+                   AS units
         FROM lineitem
         GROUP BY ALL
     ) ON l_orderkey = o_orderkey

@@ -15,7 +15,8 @@ WITH sums AS (
 ),
 means AS (
     SELECT *,
-           sign(exact_revenue) * ((abs(exact_revenue) + 50 * priced) // (100 * priced)) AS revenue_cents,
+           sign(exact_revenue) * ((abs(exact_revenue) + 50 * priced) // (100 * priced))
+               AS revenue_cents,
            sign(total_units) * ((200 * abs(total_units) + counted) // (2 * counted)) AS unit_cents
     FROM sums
 )
@@ -23,7 +24,7 @@ SELECT credited_by, sale_date, country, channel,
        CAST(revenue AS DECIMAL(18, 4)) AS total_revenue,
        CAST(CAST(revenue_cents AS BIGINT) * 0.01 AS DECIMAL(18, 2)) AS average_revenue,
        CAST(total_units AS BIGINT) AS total_units,
-       CAST(CAST(if(channel = 'film', revenue_cents, unit_cents) AS BIGINT) * 0.01 AS DECIMAL(18, 2))
-           AS average_units,
+       CAST(CAST(if(channel = 'film', revenue_cents, unit_cents) AS BIGINT) * 0.01
+            AS DECIMAL(18, 2)) AS average_units,
        num_customers, min_units, max_units
 FROM means

@@ -34,7 +34,7 @@ class Mart:
         return getattr(self, name)
 
     def sales_view(self) -> DataFrame:
-        """Every sales fact with its date, country and channel; nulls for a missing dimension row."""
+        """Every sales fact with its date, country and channel; null where a dimension lacks it."""
         store_country = self.dim_country.withColumnsRenamed(
             {"country_id": "store_country_id", "country_name": "store_country_name"}
         )
@@ -48,15 +48,16 @@ class Mart:
         )
 
     def customer_view(self) -> DataFrame:
-        """Every customer fact with its country and business unit; nulls for a missing row."""
+        """Every customer fact with its country and channel; null where a dimension lacks it."""
         home_country = self.dim_country.withColumnsRenamed(
             {"country_id": "customer_country_id", "country_name": "customer_country"}
         )
         business_unit = self.dim_channel.withColumnRenamed("channel", "business_unit")
+        ids = FACT_CUSTOMER.primary_key
         return (
             self.fact_customer.join(home_country, "customer_country_id", "left")
             .join(business_unit, "channel_id", "left")
-            .select(*FACT_CUSTOMER.primary_key, "customer_country", "business_unit", "num_customers")
+            .select(*ids, "customer_country", "business_unit", "num_customers")
         )
 
     def daily_sales(self, *extra_columns: str) -> DataFrame:
@@ -67,7 +68,7 @@ class Mart:
     def buyers(self) -> DataFrame:
         """The customer facts by ``channel`` and ``country`` instead of by ids."""
         names = {"business_unit": "channel", "customer_country": "country"}
-        return self.customer_view().withColumnsRenamed(names).select(*names.values(), "num_customers")
+        return self.customer_view().select(*names, "num_customers").withColumnsRenamed(names)
 
     def control_totals(self, *extra_keys: str) -> DataFrame:
         """Fact rows, revenue and units per channel, year and country, to compare two copies by."""

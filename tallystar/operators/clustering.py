@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 Centres = Mapping[int, Sequence[float]]
 
+# The mean of equal points may miss them by rounding; a squared distance this small means nothing.
+_SAME_POINT = 1e-12
+
 
 def refine_clusters(
     points: DataFrame,
@@ -47,8 +50,8 @@ def refine_clusters(
 def _distances(features: Sequence[str], centres: Centres) -> list[Column]:
     """The squared distance to each centre, in cluster order."""
     return [
-        F.expr(" + ".join(f"pow(`{name}` - ({x!r}D), 2)" for name, x in zip(features, centres[n])))
-        for n in sorted(centres)
+        sum((F.col(name) - x) ** 2 for name, x in zip(features, centres[cluster]))
+        for cluster in sorted(centres)
     ]
 
 
@@ -63,7 +66,8 @@ def _refilled(points: DataFrame, features: Sequence[str], centres: Centres, k: i
     centres = dict(centres)
     for cluster in sorted(set(range(k)) - set(centres)):
         gap = F.array_min(F.array(*_distances(features, centres)))
-        farthest = points.where(gap > 1e-12).orderBy(gap.desc(), *features).select(*features).first()
+        apart = points.select(*features).where(gap > _SAME_POINT)
+        farthest = apart.orderBy(gap.desc(), *features).first()
         if farthest is None:
             break
         centres[cluster] = list(farthest)

@@ -6,6 +6,8 @@ close up. The graph shrinks by a constant factor per pass, so a chain of n links
 log n passes where spreading labels would take n, and finished components cost nothing further.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,13 +49,14 @@ def _open_edges(edges: DataFrame) -> DataFrame:
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
     """For every ``node``, the ``target`` of lowest hash among itself and its neighbours."""
-
-    def order(name: str):
-        return F.xxhash64(F.lit(seed), name)
-
-    lower_end = F.when(order("node") < order("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
-    offers = edges.select(F.explode(F.array("node", "neighbour")).alias("node"), lower_end.alias("target"))
-    return offers.groupBy("node").agg(F.min_by("target", order("target")).alias("target"))
+    order = partial(F.xxhash64, F.lit(seed))
+    node, neighbour = F.col("node"), F.col("neighbour")
+    lower_end = F.when(order(node) < order(neighbour), node).otherwise(neighbour)
+    return (
+        edges.select(F.explode(F.array(node, neighbour)).alias("node"), lower_end.alias("target"))
+        .groupBy("node")
+        .agg(F.min_by("target", order("target")).alias("target"))
+    )
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame, sized_by: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallystar.storage.scratch import materialize
@@ -56,7 +56,7 @@ def with_running_totals(
     keys = [*groups, "sort_bucket"]
     group = Window.partitionBy(*groups)
 
-    def earlier(weight: Column | str, window) -> Column:
+    def earlier(weight: Column | str, window: WindowSpec) -> Column:
         frame = window.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(weight).over(frame), F.lit(0))
 

@@ -20,12 +20,14 @@ def join_within_distance(
     every_segment = F.explode(F.sequence(F.lit(0), F.lit(max_distance)))
 
     def signature(text: str, length: Column, shift: Column) -> Column:
-        start, end = (F.floor(length * (F.col("segment") + n) / segments).cast("int") for n in (0, 1))
+        start = F.floor(length * F.col("segment") / segments).cast("int")
+        end = F.floor(length * (F.col("segment") + 1) / segments).cast("int")
         piece = F.substring(text, start + shift + 1, end - start)
-        return F.when((start + shift >= 0) & (length >= 0), F.xxhash64(length, "segment", piece))
+        exists = (start + shift >= 0) & (length >= 0)
+        return F.when(exists, F.xxhash64(length, "segment", piece)).alias("signature")
 
     indexed = known.withColumn("segment", every_segment).select(
-        *known.columns, signature(known_text, F.length(known_text), F.lit(0)).alias("signature")
+        *known.columns, signature(known_text, F.length(known_text), F.lit(0))
     )
     known_length = F.length(typed_text) + F.col("longer_by")
     probes = (
@@ -34,7 +36,7 @@ def join_within_distance(
         .withColumn("shift", F.explode(nearby))
         # Edits before the segment make the shift, and those after it the rest of the difference.
         .where(F.abs("shift") + F.abs(F.col("shift") + F.col("longer_by")) <= max_distance)
-        .select(*typed.columns, signature(typed_text, known_length, F.col("shift")).alias("signature"))
+        .select(*typed.columns, signature(typed_text, known_length, F.col("shift")))
     )
     pairs = probes.join(indexed, "signature").drop("signature").distinct()
     distance = F.levenshtein(typed_text, known_text, max_distance)
@@ -51,18 +53,23 @@ def join_one_slip_apart(
     Search in Large Dictionaries", 2007). Only near-identical texts share such a signature, so a
     popular first name makes no large block. Give each side one row per text and keys.
     """
+    shared = [*keys, "signature"]
+    candidates = _deletions(left, left_text).join(_deletions(right, right_text), shared)
+    a, b = F.col(left_text), F.col(right_text)
+    near = candidates.where((a == b) | (F.levenshtein(a, b, 1) >= 0) | _swapped(a, b))
+    return near.drop("signature").distinct().withColumn("slips", (a != b).cast("int"))
 
-    def signed(rows: DataFrame, text: str) -> DataFrame:
-        gap = F.col("gap")
-        shortened = F.concat(F.substring(text, F.lit(1), gap - 1), F.substr(text, gap + 1))
-        every_gap = F.explode(F.sequence(F.lit(1), F.length(text) + 1))
-        return rows.withColumn("gap", every_gap).select(*rows.columns, F.xxhash64(shortened).alias("signature"))
 
-    candidates = signed(left, left_text).join(signed(right, right_text), [*keys, "signature"])
-    a, b = F.col(left_text), F.col(right_text)
-    pairs = candidates.drop("signature").distinct()
-    return pairs.where((F.levenshtein(a, b, 1) >= 0) | _swapped(a, b)).withColumn(
-        "slips", (a != b).cast("int")
+def _deletions(rows: DataFrame, text: str) -> DataFrame:
+    """Each row once per ``signature``: a hash of its text, whole or less one character."""
+    gap, one = F.col("gap"), F.lit(1)
+    # All characters of a run leave the same text when dropped, so only the first one is.
+    starts_run = (gap == 1) | (F.substr(text, gap, one) != F.substr(text, gap - 1, one))
+    shortened = F.concat(F.substr(text, one, gap - 1), F.substr(text, gap + 1))
+    return (
+        rows.withColumn("gap", F.explode(F.sequence(one, F.length(text) + 1)))
+        .where(starts_run)
+        .select(*rows.columns, F.xxhash64(shortened).alias("signature"))
     )
 
 

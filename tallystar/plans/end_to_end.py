@@ -63,7 +63,7 @@ def run_mart(
 
 
 def run_summary(snapshot: Snapshot) -> DataFrame:
-    """One row per output of a finished run, with its number of rows and a total to control it by."""
+    """One row per output of a finished run, with its number of rows and a control total."""
     nothing = F.lit(None)
     outputs: list[tuple[str, str, Column]] = [
         ("create", DIM_CHANNEL.name, nothing),

@@ -28,17 +28,18 @@ def rejected(transactions: DataFrame, original_columns: list[str]) -> DataFrame:
 
 def quarantine(sources: Sources, store: TableStore) -> DataFrame:
     """Store the rejected payments and invoices whole, and list them in one shape."""
+    payments = rejected(film.transactions(sources), sources["film_payment"].columns)
+    invoices = rejected(music.transactions(sources), sources["music_invoices"].columns)
     draft = store.draft()
-    draft.replace_all(
-        {
-            REJECTED_PAYMENTS: rejected(film.transactions(sources), sources["film_payment"].columns),
-            REJECTED_INVOICES: rejected(music.transactions(sources), sources["music_invoices"].columns),
-        }
-    )
+    draft.replace_all({REJECTED_PAYMENTS: payments, REJECTED_INVOICES: invoices})
     stored = draft.commit()
-    payments = stored.read(REJECTED_PAYMENTS).select(F.lit(film.CHANNEL), "payment_id", "reason", "amount")
-    invoices = stored.read(REJECTED_INVOICES).select(F.lit(music.CHANNEL), "invoice_id", "reason", "total")
-    return payments.union(invoices).toDF("channel", "source_id", "reason", "amount")
+
+    payments, invoices = stored.read(REJECTED_PAYMENTS), stored.read(REJECTED_INVOICES)
+    listed = [
+        payments.select(F.lit(film.CHANNEL), "payment_id", "reason", "amount"),
+        invoices.select(F.lit(music.CHANNEL), "invoice_id", "reason", "total"),
+    ]
+    return stack(rows.toDF("channel", "source_id", "reason", "amount") for rows in listed)
 
 
 def gap_bridge(transactions: DataFrame) -> DataFrame:

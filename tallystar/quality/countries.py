@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import sum_money, sum_units
-from tallystar.functions.text import COUNTRY_ALIASES, country_key, non_empty
+from tallystar.functions.text import COUNTRY_ALIASES, aliased, country_key, non_empty
 from tallystar.operators.ranking import top_per_group
 from tallystar.operators.reshape import spread, stack
 from tallystar.operators.similarity import join_within_distance
@@ -48,8 +48,11 @@ def suggestions(typed: DataFrame, known: DataFrame, max_typos: int = MAX_TYPOS)
     ``suggestion`` and ``distance`` are null if no name lies within ``max_typos`` edits. ``typed``
     has one row per name and is read twice: materialize it if it is costly.
     """
-    names = known.select(F.col("country").alias("suggestion"), country_key("country").alias("known_key"))
-    names = names.where(non_empty(F.col("known_key")))
+    names = (
+        known.select(F.col("country").alias("suggestion"))
+        .withColumn("known_key", country_key("suggestion"))
+        .where(non_empty(F.col("known_key")))
+    )
     unknown = (
         typed.withColumn("typed_key", country_key("country"))
         .where(non_empty(F.col("typed_key")))
@@ -58,7 +61,8 @@ def suggestions(typed: DataFrame, known: DataFrame, max_typos: int = MAX_TYPOS)
     keys = unknown.select("typed_key").distinct()
     near = join_within_distance(keys, "typed_key", names, "known_key", max_typos)
     nearest = top_per_group(near, ["typed_key"], 1, "distance", "suggestion")
-    return unknown.join(nearest, "typed_key", "left").select(*typed.columns, "suggestion", "distance")
+    proposed = unknown.join(nearest, "typed_key", "left")
+    return proposed.select(*typed.columns, "suggestion", "distance")
 
 
 def billing_suggestions(sources: Sources, max_typos: int = MAX_TYPOS) -> DataFrame:
@@ -79,7 +83,8 @@ def resolved_countries(
     return (
         typed.join(suggestions(typed, known), "country", "left")
         .select("country", meant.alias("meant"))
-        .select("country", country_key("meant", aliases).alias("country_key"))
+        .select("country", country_key("meant").alias("country_key"))
+        .withColumn("country_key", aliased("country_key", aliases))
         .where(non_empty(F.col("country_key")))
     )
 
@@ -87,7 +92,8 @@ def resolved_countries(
 def revenue_by_key(sales: DataFrame, aliases: Mapping[str, str] = COUNTRY_ALIASES) -> DataFrame:
     """Yearly sales per channel and country key, so that all spellings of a country add up."""
     return (
-        sales.withColumn("country_key", country_key("country", aliases))
+        sales.withColumn("country_key", country_key("country"))
+        .withColumn("country_key", aliased("country_key", aliases))
         .where(F.col("country_key") != "")
         .groupBy("country_key", "channel", F.year("sale_date").alias("year"))
         .agg(

@@ -18,7 +18,9 @@ from tallystar.sources.catalog import Sources, open_sources
 from tallystar.storage.store import TableStore
 
 
-def reconcile_mart(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def reconcile_mart(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the mart, run the standard checks on it, and return their stored verdicts."""
     sources, store = open_sources(spark, source_dir), TableStore(spark, output_dir)
     return verdicts.write_verdicts(sources, load.load_mart(store, sources), store)
@@ -59,11 +61,13 @@ def reconcile_country_years(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The days on which the mart's film revenue is more than a cent off the payments."""
     sources = open_sources(spark, source_dir)
-    mart = load.stage_sales(sales.sales_among(film.transactions(sources)))
+    mart = load.stage_totals(sales.sales_among(film.transactions(sources)))
     return reconcile.daily_film_revenue(sources, mart)
 
 
-def rejected_sales(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def rejected_sales(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine the payments and invoices that cannot enter the mart, and list them with why."""
     return audits.quarantine(open_sources(spark, source_dir), TableStore(spark, output_dir))
 
@@ -117,4 +121,4 @@ def revenue_by_unified_country(
 
 def _sources_and_mart(spark: SparkSession, source_dir: str) -> tuple[Sources, Mart]:
     sources = open_sources(spark, source_dir)
-    return sources, load.stage_sales(sales.all_sales(sources))
+    return sources, load.stage_totals(sales.all_sales(sources))

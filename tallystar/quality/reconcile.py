@@ -22,6 +22,7 @@ from tallystar.sources.catalog import TIME, Sources
 
 PASS, FAIL = "PASS", "FAIL"
 
+# The default tolerances for revenue by country and year, and for customer counts.
 FIVE_PERCENT = Decimal("0.05")
 TEN_PERCENT = Decimal("0.10")
 
@@ -89,7 +90,9 @@ def country_years(sources: Sources, mart: Mart, tolerance: Decimal = FIVE_PERCEN
     return _judge_money(booked.join(loaded, keys, "full"), _within_share(tolerance))
 
 
-def top_country_units(sources: Sources, mart: Mart, quarter: int = 1, tolerance: int = 1) -> DataFrame:
+def top_country_units(
+    sources: Sources, mart: Mart, quarter: int = 1, tolerance: int = 1
+) -> DataFrame:
     """Whether both sides name the same top country by units in a quarter of the latest year."""
     year = mart.latest_year()
     years = [] if year is None else [year]
@@ -169,4 +172,5 @@ def _units_ledger(sources: Sources, year: int | None, quarter: int) -> DataFrame
     in_quarter = (paid_at >= start.cast(TIME)) & (paid_at < F.add_months(start, 3).cast(TIME))
     narrowed = sources.replacing(film_payment=sources["film_payment"].where(in_quarter))
     channels = [film.transactions_by_stock(narrowed), music.transactions(sources)]
-    return stack(ledger.from_sales(sales.linked(rows)) for rows in channels).dropna(subset=["country"])
+    sold = stack(ledger.from_sales(sales.linked(rows)) for rows in channels)
+    return sold.where(F.isnotnull("country"))

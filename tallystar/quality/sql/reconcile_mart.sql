@@ -1,5 +1,6 @@
 -- The verdicts of the five standard checks.
-SELECT check_name, source_year, source_country, CAST(source_value AS DECIMAL(18, 4)) AS source_value,
+SELECT check_name, source_year, source_country,
+       CAST(source_value AS DECIMAL(18, 4)) AS source_value,
        mart_year, mart_country, CAST(mart_value AS DECIMAL(18, 4)) AS mart_value,
        CAST(abs_diff AS DECIMAL(18, 4)) AS abs_diff, status
 FROM (

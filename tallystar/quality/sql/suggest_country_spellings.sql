@@ -12,7 +12,8 @@ typed AS (
     GROUP BY billing_country
 ),
 pairs AS (
-    SELECT *, array_to_string(list_distinct(string_split(typed_key || known_key, '')), '') AS letters,
+    SELECT *,
+           array_to_string(list_distinct(string_split(typed_key || known_key, '')), '') AS letters,
            (SELECT string_agg(chr(CAST(n AS INTEGER)), '') FROM range(1, 128) AS t (n)) AS ascii
     FROM typed, known
     WHERE abs(length(typed_key) - length(known_key)) <= 2

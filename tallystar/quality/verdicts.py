@@ -6,14 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from tallystar.concurrency import run_together
 from tallystar.functions.money import MONEY
 from tallystar.mart.star import Mart
 from tallystar.operators.reshape import stack
 from tallystar.quality import reconcile
-from tallystar.sources.catalog import TEXT, Sources, columns
+from tallystar.sources.catalog import SMALL, TEXT, Sources, columns
 from tallystar.storage.scratch import materialize
 from tallystar.storage.store import TableStore
 
@@ -24,10 +23,10 @@ ERROR = "ERROR"
 
 SCHEMA = columns(
     check_name=TEXT,
-    source_year=IntegerType(),
+    source_year=SMALL,
     source_country=TEXT,
     source_value=MONEY,
-    mart_year=IntegerType(),
+    mart_year=SMALL,
     mart_country=TEXT,
     mart_value=MONEY,
     abs_diff=MONEY,

@@ -1,18 +1,58 @@
 """Subtotals by channel, country and period, with exact means and distinct customers."""
 
-from itertools import product
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import quotient_in_cents, sum_money, sum_units
+from tallystar.functions.dates import calendar_parts, month_number, month_start
+from tallystar.functions.money import exact_sum, quotient_in_cents, sum_money, sum_units
+from tallystar.sources.sales import CUSTOMER
 
-PERIOD = ("year", "quarter", "month")
+MONTHS_IN = {"year": 12, "quarter": 3, "month": 1}
+PERIOD = tuple(MONTHS_IN)
 KEYS = ("channel", "country", *PERIOD)
 
-_CHANNEL_LEVELS = [(), ("channel",)]
-_COUNTRY_LEVELS = [(), ("country",)]
-_PERIOD_LEVELS = [PERIOD[:depth] for depth in range(len(PERIOD) + 1)]
+
+@dataclass(frozen=True)
+class _Level:
+    """A grouping within one channel: by country or not, and by the leading parts of the period.
+
+    No customer belongs to two channels, so their counts add up and need no level of their own.
+    """
+
+    country: tuple[str, ...]
+    period: tuple[str, ...]
+
+    @property
+    def keys(self) -> list[str]:
+        return [*self.country, *self.period]
+
+    @property
+    def flag(self) -> str:
+        return "_".join(["first", *self.keys])
+
+    def is_first_visit(self) -> Column:
+        """Whether a customer's month in a country is their first in its group at this level."""
+        history = Window.partitionBy(*CUSTOMER, *self.country).orderBy("month_number")
+        previous = F.lag("month_number").over(history)
+        is_first = previous.isNull()
+        if self.period:
+            month = F.col("month_number")
+            is_first |= previous < month - F.pmod(month, MONTHS_IN[self.period[-1]])
+        return F.isnotnull("customer_id") & is_first
+
+    def is_current_grouping(self) -> Column:
+        period_parts = sum(1 - F.grouping(part) for part in PERIOD)
+        by_country = 1 - F.grouping("country")
+        return (by_country == len(self.country)) & (period_parts == len(self.period))
+
+
+_LEVELS = [
+    _Level(country, PERIOD[:depth])
+    for country in [(), ("country",)]
+    for depth in range(len(PERIOD) + 1)
+]
 
 
 def sales_cube(sales: DataFrame) -> DataFrame:
@@ -22,60 +62,31 @@ def sales_cube(sales: DataFrame) -> DataFrame:
     each customer's first month in a group is flagged once. Flags add up like any other measure,
     so the grouping sets only expand one row per channel, country and month.
     """
-    visits = sales.groupBy(
-        "channel",
-        "customer_id",
-        "country",
-        F.year("sale_date").alias("year"),
-        F.quarter("sale_date").alias("quarter"),
-        F.month("sale_date").alias("month"),
-    ).agg(
+    month = month_number("sale_date").alias("month_number")
+    # Even a walk-in account has only one row per country and month when the windows see it.
+    visits = sales.groupBy(*CUSTOMER, "country", month).agg(
         F.count("*").alias("sale_count"),
         F.count("amount").alias("priced"),
-        F.sum("amount").alias("revenue"),
         F.sum("units").alias("units"),
+        exact_sum("amount").alias("revenue"),
     )
-    levels = list(product(_COUNTRY_LEVELS, _PERIOD_LEVELS))
-    flags = {_flag_name(*level): _is_first_visit(*level).cast("long") for level in levels}
     months = (
-        visits.withColumns(flags)
-        .groupBy(*KEYS)
-        .agg(*(F.sum(m).alias(m) for m in ["sale_count", "priced", "revenue", "units", *flags]))
-    )
-
-    groupings = [[*channel, *country, *period] for channel in _CHANNEL_LEVELS for country, period in levels]
-    customers = F.coalesce(
-        *(F.when(_is_grouping(*level), F.sum(_flag_name(*level))) for level in levels)
-    )
-    return (
-        months.groupingSets(groupings, *KEYS)
+        visits.withColumns({level.flag: level.is_first_visit() for level in _LEVELS})
+        .groupBy("channel", "country", "month_number")
         .agg(
-            F.sum("sale_count").alias("sale_count"),
-            sum_money("revenue").alias("revenue"),
-            sum_units("units").alias("units"),
-            quotient_in_cents(sum_money("revenue"), F.sum("priced")).alias("average_revenue"),
-            customers.alias("num_customers"),
+            *(F.sum(name).alias(name) for name in ("sale_count", "priced", "units")),
+            exact_sum("revenue").alias("revenue"),
+            *(F.count_if(level.flag).alias(level.flag) for level in _LEVELS),
         )
-        .where(F.col("sale_count") > 0)
+        .withColumns(calendar_parts(month_start(F.col("month_number"))))
     )
 
-
-def _flag_name(country: tuple[str, ...], period: tuple[str, ...]) -> str:
-    return "_".join(["first", *country, *period])
-
-
-def _is_first_visit(country: tuple[str, ...], period: tuple[str, ...]) -> Column:
-    """Whether a row is its customer's first in the group of that country and period level.
-
-    Even a walk-in account has only one row per country and month by now.
-    """
-    history = Window.partitionBy("channel", "customer_id", *country).orderBy(*PERIOD, "country")
-    is_first = F.row_number().over(history) == 1
-    for part in period:
-        is_first |= F.lag(part).over(history) != F.col(part)
-    return F.col("customer_id").isNotNull() & is_first
-
-
-def _is_grouping(country: tuple[str, ...], period: tuple[str, ...]) -> Column:
-    kept = [1 - F.grouping(part) for part in PERIOD]
-    return (F.grouping("country") == 1 - len(country)) & (sum(kept) == len(period))
+    groupings = [[*channel, *level.keys] for channel in ([], ["channel"]) for level in _LEVELS]
+    customers = (F.when(level.is_current_grouping(), F.sum(level.flag)) for level in _LEVELS)
+    return months.groupingSets(groupings, *KEYS).agg(
+        F.sum("sale_count").alias("sale_count"),
+        sum_money("revenue").alias("revenue"),
+        sum_units("units").alias("units"),
+        quotient_in_cents(exact_sum("revenue"), F.sum("priced")).alias("average_revenue"),
+        F.coalesce(*customers).alias("num_customers"),
+    )

@@ -20,7 +20,7 @@ PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def daily_customer_sketches(sales: DataFrame) -> DataFrame:
-    """The number of sales and a HyperLogLog sketch of their customers per day, country and channel."""
+    """Per day, country and channel, the sales' number and a HyperLogLog sketch of their buyers."""
     return sales.groupBy(*GRAIN).agg(
         F.count("*").alias("sale_count"),
         F.hll_sketch_agg("customer_id", SKETCH_PRECISION).alias("customers"),
@@ -74,10 +74,11 @@ def _frequent_in_channel(purchases: DataFrame, channel: str, one_in: int) -> Dat
     # Asking for a slightly smaller share keeps a customer who sits exactly on the limit.
     candidates = rows.freqItems(["customer_id"], 1 / (one_in + 2)).first()[0]
     candidate = F.when(F.col("customer_id").isin(candidates), F.col("customer_id"))
+    everyone = F.sum("approx_purchases").over(Window.partitionBy("channel"))
     return (
         rows.groupBy("channel", candidate.alias("customer_id"))
         .agg(F.count("*").alias("approx_purchases"))
-        .withColumn("channel_purchases", F.sum("approx_purchases").over(Window.partitionBy("channel")))
+        .withColumn("channel_purchases", everyone)
         .where(F.col("approx_purchases") * one_in >= F.col("channel_purchases"))
         .dropna(subset=["customer_id"])
     )

@@ -43,8 +43,8 @@ def backtest(sales: DataFrame, horizon: int = 6) -> DataFrame:
     the twelve months before.
     """
     monthly = materialize(monthly_totals(sales))
-    first = (monthly.agg(F.max("month")).first()[0] or 0) + 1 - horizon
-    held_out = monthly.select("channel", "country", month_start(F.col("month")).alias("month_start"), "revenue")
+    first = _month_after(monthly) - horizon
+    held_out = monthly.withColumn("month_start", month_start(F.col("month")))
     return (
         forecast(monthly, first, horizon)
         .join(held_out, ["channel", "country", "month_start"], "left")
@@ -59,6 +59,12 @@ def backtest(sales: DataFrame, horizon: int = 6) -> DataFrame:
     )
 
 
+def outlook(sales: DataFrame, horizon: int = 6) -> DataFrame:
+    """Forecast the ``horizon`` months after that of the last sale, which is taken as complete."""
+    monthly = materialize(monthly_totals(sales))
+    return forecast(monthly, _month_after(monthly), horizon)
+
+
 def monthly_totals(sales: DataFrame) -> DataFrame:
     """Revenue and number of sales per channel, country and month number."""
     return sales.groupBy("channel", "country", month_number("sale_date").alias("month")).agg(
@@ -84,6 +90,10 @@ def forecast(monthly: DataFrame, first: int, horizon: int) -> DataFrame:
     )
 
 
+def _month_after(monthly: DataFrame) -> int:
+    return (monthly.agg(F.max("month")).first()[0] or 0) + 1
+
+
 def _activity(history: DataFrame, first: int, horizon: int) -> DataFrame:
     """How busy each channel is in the last two years' months and the coming ones.
 
@@ -125,8 +135,10 @@ def _activity(history: DataFrame, first: int, horizon: int) -> DataFrame:
 def _season(trade: DataFrame) -> DataFrame:
     """Each calendar month's sales relative to the full year around it, over all channels."""
     around = Window.partitionBy("channel").orderBy("month").rangeBetween(-YEAR // 2, YEAR // 2 - 1)
-    relative = F.when(F.count("*").over(around) == YEAR, F.col("sales") / F.avg("sales").over(around))
-    pulled_to_flat = (F.sum("relative") + SEASON_PRIOR_YEARS) / (F.count("relative") + SEASON_PRIOR_YEARS)
+    is_full_year = F.count("*").over(around) == YEAR
+    relative = F.when(is_full_year, F.col("sales") / F.avg("sales").over(around))
+    evidence = F.count("relative") + SEASON_PRIOR_YEARS
+    pulled_to_flat = (F.sum("relative") + SEASON_PRIOR_YEARS) / evidence
     return (
         trade.withColumn("relative", relative)
         .groupBy(F.pmod("month", YEAR).alias("calendar_month"))
@@ -149,7 +161,8 @@ def _market_rates(weighted: DataFrame, first: int) -> DataFrame:
     )
     closed = F.col("pace") * F.col("silence") > CLOSED_AFTER_MISSED_SALES
     usual_sale = ratio(
-        F.col("revenue") + USUAL_SALE_PRIOR * F.col("channel_sale"), F.col("sales") + USUAL_SALE_PRIOR
+        F.col("revenue") + USUAL_SALE_PRIOR * F.col("channel_sale"),
+        F.col("sales") + USUAL_SALE_PRIOR,
     )
     return markets.join(F.broadcast(channels), "channel").select(
         "channel",

@@ -7,7 +7,7 @@ reports only add these up, so its rows may be single sales, daily facts or quart
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import MONEY
+from tallystar.functions.money import exact_sum
 from tallystar.mart.star import Mart
 from tallystar.storage.scratch import materialize
 
@@ -25,7 +25,7 @@ def from_mart(mart: Mart) -> DataFrame:
 def summarized(ledger: DataFrame) -> DataFrame:
     """The ledger as stored quarterly totals, for reports that read it more than once."""
     totals = ledger.groupBy("channel", "country", "year", "quarter").agg(
-        F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("units").alias("units")
+        exact_sum("revenue").alias("revenue"), F.sum("units").alias("units")
     )
     return materialize(totals)
 

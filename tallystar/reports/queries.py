@@ -12,14 +12,26 @@ from pyspark.sql.types import DataType, IntegerType, LongType, MapType
 from tallystar.functions.money import MONEY
 from tallystar.mart import rollup
 from tallystar.mart.load import load_mart
-from tallystar.reports import business, buyers, cube, estimates, forecast, ledger, revenue, trends, units
+from tallystar.reports import (
+    business,
+    buyers,
+    cube,
+    estimates,
+    forecast,
+    ledger,
+    revenue,
+    trends,
+    units,
+)
 from tallystar.sources import sales
 from tallystar.sources.catalog import open_sources
 from tallystar.storage.scratch import materialize
 from tallystar.storage.store import TableStore
 
 
-def business_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def business_report(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the mart, write the whole report from it, and return every cell of its five tables."""
     store = TableStore(spark, output_dir)
     mart = load_mart(store, open_sources(spark, source_dir))
@@ -116,6 +128,12 @@ def units_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def units_by_country_and_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every country's units split into film and music in each of the three latest years."""
+    quarters = ledger.summarized(_ledger(spark, source_dir))
+    return units.by_country_and_channel(quarters, ledger.years_with_sales(quarters)[-3:])
+
+
 def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many buyers there are, in how many countries, and the three countries with the most."""
     return buyers.summary(materialize(_buyer_counts(spark, source_dir)))
@@ -149,7 +167,7 @@ def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_buyers_rollup(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store daily customer sketches, and estimate distinct customers by market and year from them."""
+    """Store daily sketches of the customers, and estimate their number by market and year."""
     sketches = estimates.daily_customer_sketches(_sales(spark, source_dir))
     stored = TableStore(spark, output_dir).keep("daily_customer_sketches", sketches)
     return estimates.customers_from_sketches(stored)
@@ -170,6 +188,11 @@ def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.backtest(_sales(spark, source_dir))
 
 
+def monthly_revenue_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast every market's revenue for the six months after that of the last sale."""
+    return forecast.outlook(_sales(spark, source_dir))
+
+
 def _sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.all_sales(open_sources(spark, source_dir))
 

@@ -68,7 +68,8 @@ def top_countries_in_years(ledger: DataFrame, years: Sequence[int], k: int = 5)
             F.bool_or(F.col("year").isin(list(years))).alias("still_open"),
         )
     )
-    return top_ranked(by_country.where("still_open").drop("still_open"), k, F.desc("total"), "country")
+    open_markets = by_country.where("still_open").drop("still_open")
+    return top_ranked(open_markets, k, F.desc("total"), "country")
 
 
 def top_countries_by_quarter(ledger: DataFrame, k: int = 5) -> DataFrame:
@@ -90,7 +91,7 @@ def channels_by_year(ledger: DataFrame, years: Sequence[int]) -> DataFrame:
 
 
 def quarterly_series(ledger: DataFrame) -> DataFrame:
-    """Each channel's revenue per quarter with sales, labelled and placed on one shared time axis."""
+    """Each channel's revenue per quarter with sales, labelled and placed on one time axis."""
     totals = ledger.groupBy("channel", "year", "quarter").agg(sum_money("revenue").alias("revenue"))
     # The window holds one row per channel and calendar quarter, however many sales there are.
     place = F.dense_rank().over(Window.orderBy("year", "quarter"))

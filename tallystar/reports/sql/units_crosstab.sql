@@ -19,7 +19,8 @@ summed AS (
 lines AS (
     SELECT * FROM summed
     UNION ALL
-    SELECT rank, country, years, 'Average', round_even(avg(units_1), 0), round_even(avg(units_2), 0),
+    SELECT rank, country, years, 'Average',
+           round_even(avg(units_1), 0), round_even(avg(units_2), 0),
            round_even(avg(units_3), 0), round_even(avg(total), 0), round_even(avg(average), 0)
     FROM summed
     WHERE line_label <> 'Total'

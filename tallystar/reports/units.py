@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import sum_units, whole_mean
+from tallystar.functions.money import ratio, sum_units, whole_mean
 from tallystar.operators.ranking import top_ranked
 from tallystar.operators.reshape import spread, stack
 
@@ -19,6 +19,14 @@ def top_countries(ledger: DataFrame, years: Sequence[int], k: int = 3) -> DataFr
     return top_ranked(totals, k, F.desc("units"), "country")
 
 
+def by_country_and_channel(ledger: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Every country's units per channel in each of ``years``, and the channel's share of them."""
+    in_years = ledger.where(F.col("year").isin(list(years)))
+    totals = in_years.groupBy("country", "year", "channel").agg(sum_units("units").alias("units"))
+    all_channels = F.sum("units").over(Window.partitionBy("country", "year"))
+    return totals.withColumn("channel_share", ratio(F.col("units"), all_channels))
+
+
 def crosstab(ledger: DataFrame, years: Sequence[int], k: int = 3) -> DataFrame:
     """For each of :func:`top_countries`, units by quarter and year with margins both ways.
 

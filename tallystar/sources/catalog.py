@@ -8,6 +8,8 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
+    DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     IntegralType,
@@ -16,13 +18,28 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 from tallystar.functions.money import MONEY
 from tallystar.storage.files import SharedPath
 from tallystar.storage.store import TableStore
 
-WHOLE, TEXT, TIME = LongType(), StringType(), TimestampNTZType()
+WHOLE, SMALL, TEXT = LongType(), IntegerType(), StringType()
+DAY, TIME = DateType(), TimestampNTZType()
+
+_KINDS = {
+    "integer": IntegralType,
+    "decimal": DecimalType,
+    "text": StringType,
+    "timestamp": (TimestampNTZType, TimestampType),
+}
+
+
+def kind_of(data_type: DataType) -> str:
+    """``integer``, ``decimal``, ``text`` or ``timestamp``; any other type is its own kind."""
+    kinds = (kind for kind, types in _KINDS.items() if isinstance(data_type, types))
+    return next(kinds, data_type.simpleString())
 
 
 def columns(**types: DataType) -> StructType:
@@ -85,8 +102,8 @@ ORDER_TABLES = {
         o_orderkey=WHOLE, o_custkey=WHOLE, o_totalprice=DoubleType(), o_orderdate=TIME
     ),
     "lineitem": columns(l_orderkey=WHOLE, l_quantity=DoubleType()),
-    "customer": columns(c_custkey=WHOLE, c_nationkey=IntegerType()),
-    "nation": columns(n_nationkey=IntegerType(), n_name=TEXT),
+    "customer": columns(c_custkey=WHOLE, c_nationkey=SMALL),
+    "nation": columns(n_nationkey=SMALL, n_name=TEXT),
 }
 
 SYSTEMS = {"film": FILM_TABLES, "music": MUSIC_TABLES}
@@ -176,15 +193,17 @@ def _stored_schema(spark: SparkSession, location: str, fingerprint: tuple[int, i
 
 
 def _conform(name: str, table: DataFrame) -> DataFrame:
-    """The declared columns of a table. Only whole numbers may be stored in another width."""
+    """The declared columns of a table. They may be stored in another width of the same kind."""
     declared = SCHEMAS[name]
+    if table.schema == declared:
+        return table
     stored = {column.name: column.dataType for column in table.schema}
     for column in declared:
         wanted, found = column.dataType, stored.get(column.name)
         if found is None:
             raise SourceSchemaError(f"table {name} has no column {column.name}")
-        if found != wanted and not all(isinstance(t, IntegralType) for t in (found, wanted)):
+        if kind_of(found) != kind_of(wanted) or getattr(found, "scale", 0) > MONEY.scale:
             raise SourceSchemaError(
                 f"{name}.{column.name} is {found.simpleString()}, not {wanted.simpleString()}"
             )
-    return table if table.schema == declared else table.to(declared)
+    return table.select([table[c.name].cast(c.dataType).alias(c.name) for c in declared])

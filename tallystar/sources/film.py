@@ -55,9 +55,8 @@ def staff_countries(sources: Sources) -> Lookup:
 
     ``located`` tells a country whose name is null from a path that reaches no country at all.
     """
-    staff = _extend(
-        _store_countries(sources), sources["film_staff"], "staff_id", sources["film_country"], "left"
-    )
+    country = sources["film_country"]
+    staff = _extend(_store_countries(sources), sources["film_staff"], "staff_id", country, "left")
     return Lookup(staff.table.withColumn("employed", F.lit(True)), staff.keys, staff.sized_by)
 
 

@@ -4,29 +4,23 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DecimalType,
-    IntegralType,
-    StringType,
-    TimestampNTZType,
-    TimestampType,
-)
 
 from tallystar.functions.money import MONEY, sum_units
 from tallystar.operators.reshape import stack
-from tallystar.sources.catalog import SOURCE_TABLES, SYSTEMS, TIME, SourceFolder, Sources, id_column
+from tallystar.sources.catalog import (
+    SOURCE_TABLES,
+    SYSTEMS,
+    TIME,
+    SourceFolder,
+    Sources,
+    id_column,
+    kind_of,
+)
 
 logger = logging.getLogger(__name__)
 
 MISSING = "missing"
 
-_KINDS = {
-    "integer": IntegralType,
-    "decimal": DecimalType,
-    "text": StringType,
-    "timestamp": (TimestampNTZType, TimestampType),
-}
 _SALES_TABLE_AMOUNTS = {"film_payment": "amount", "music_invoices": "total"}
 
 
@@ -41,9 +35,9 @@ def profile(spark: SparkSession, folder: SourceFolder) -> DataFrame:
     for system, declared in SYSTEMS.items():
         logger.info("%s tables: %s", system, [t for t in present if t.startswith(f"{system}_")])
         for table in declared:
-            described = _describe(folder.read(table)) if table in present else _missing(spark, table)
+            rows = _describe(folder.read(table)) if table in present else _missing(spark, table)
             names = F.lit(system).alias("source"), F.lit(table).alias("table_name")
-            profiles.append(described.select(*names, "*"))
+            profiles.append(rows.select(*names, "*"))
     return stack(profiles)
 
 
@@ -74,7 +68,7 @@ def _describe(table: DataFrame) -> DataFrame:
         F.struct(
             F.lit(column.name).alias("column_name"),
             F.lit(ordinal).alias("ordinal"),
-            F.lit(_kind(column.dataType)).alias("kind"),
+            F.lit(kind_of(column.dataType)).alias("kind"),
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(table[ordinal - 1])).alias("null_count"),
         )
@@ -94,21 +88,17 @@ def _missing(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def _kind(data_type: DataType) -> str:
-    kinds = (kind for kind, types in _KINDS.items() if isinstance(data_type, types))
-    return next(kinds, data_type.simpleString())
-
-
 def _control_figures(name: str, table: DataFrame) -> DataFrame:
     def of_kind(kind: str) -> list[Column]:
-        return [F.col(column.name) for column in table.schema if _kind(column.dataType) == kind]
+        return [F.col(column.name) for column in table.schema if kind_of(column.dataType) == kind]
 
     money = next(iter(of_kind("decimal")), F.lit(None).cast(MONEY))
+    characters = sum((sum_units(F.length(text)) for text in of_kind("text")), F.lit(0))
     return table.agg(
         F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),
         sum(F.count("*") - F.count(column) for column in table.columns).alias("null_cells"),
-        sum((sum_units(F.length(t)) for t in of_kind("text")), F.lit(0)).cast("long").alias("text_chars"),
+        characters.cast("long").alias("text_chars"),
         F.sum(money).cast(MONEY).alias("money_total"),
         F.array_max(F.array(*map(F.max, of_kind("timestamp")))).cast(TIME).alias("latest_time"),
     )

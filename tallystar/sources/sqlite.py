@@ -22,7 +22,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.sources.catalog import SCHEMAS, SYSTEMS, TEXT, WHOLE, Sources, SourceSchemaError, columns
+from tallystar.sources.catalog import (
+    SCHEMAS,
+    SYSTEMS,
+    TEXT,
+    WHOLE,
+    Sources,
+    SourceSchemaError,
+    columns,
+)
 from tallystar.storage.files import mounted_path
 from tallystar.storage.store import TableStore
 
@@ -85,8 +93,7 @@ def _range_reads(name: str, shard: Row, rows_per_task: int) -> list[tuple[str, s
     for column in SCHEMAS[name]:
         if _loosely(column.name) not in stored:
             raise SourceSchemaError(f"table {name} has no column {column.name} in {shard.path}")
-        value = _quoted(stored[_loosely(column.name)])
-        values.append(value if column.dataType == WHOLE else f"CAST({value} AS TEXT)")
+        values.append(_value_of(stored[_loosely(column.name)], column.dataType == WHOLE))
     select = f"SELECT {', '.join(values)} FROM {_quoted(shard.name)}"
     if shard.first is None:
         return [(shard.path, select)]
@@ -100,6 +107,13 @@ def _range_reads(name: str, shard: Row, rows_per_task: int) -> list[tuple[str, s
     ]
 
 
+def _value_of(column: str, is_whole: bool) -> str:
+    """SQLite lets a column hold anything. What is not a whole number stays text, and is refused."""
+    value = _quoted(column)
+    text, whole = f"CAST({value} AS TEXT)", f"CAST({value} AS INTEGER)"
+    return f"CASE WHEN {whole} = {value} THEN {whole} ELSE {text} END" if is_whole else text
+
+
 def _scan(spark: SparkSession, name: str, reads: list[tuple[str, str]]) -> DataFrame:
     """Money and times leave SQLite as text and are cast by Spark, so no digit passes a float."""
     declared = SCHEMAS[name]
@@ -110,7 +124,9 @@ def _scan(spark: SparkSession, name: str, reads: list[tuple[str, str]]) -> DataF
     return rows.select([F.col(column.name).cast(column.dataType) for column in declared])
 
 
-def _describe_files(paths: list[str], numbers: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe_files(
+    paths: list[str], numbers: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     text, whole = pa.string(), pa.int64()
     schema = pa.schema(
         dict(path=text, name=text, columns=pa.list_(text), first=whole, last=whole, bytes=whole)
@@ -148,7 +164,8 @@ def _assigned(work: list, numbers: Iterable[pa.RecordBatch]) -> Iterator:
 
 
 def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(v, t) for v, t in zip(zip(*rows), schema.types)], schema=schema)
+    arrays = [pa.array(values, data_type) for values, data_type in zip(zip(*rows), schema.types)]
+    return pa.record_batch(arrays, schema=schema)
 
 
 def _connect(path: str) -> sqlite3.Connection:

@@ -17,7 +17,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = str(location).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -70,18 +70,28 @@ class SharedPath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
-    def make_temporary_folder(self, prefix: str) -> SharedPath:
-        """Make a new folder in this one that lasts until the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(folder._path)
-        self._fs.deleteOnExit(folder._path)
-        return folder
-
     def _matches(self, pattern: str) -> Sequence:
         literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self._location)
         return self._fs.globStatus(SharedPath(self._spark, f"{literal}/{pattern}")._path) or []
 
 
+class TemporaryFolder(SharedPath):
+    """A folder with a fresh name, made under ``parent`` and removed when the application ends.
+
+    These are the only paths that the library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+
+
 def mounted_path(location: str) -> str:
     """A location as a plain path, for libraries that cannot use Spark's file systems."""
     parts = urlparse(str(location))

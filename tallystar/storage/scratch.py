@@ -1,30 +1,52 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
+from __future__ import annotations
+
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.storage.files import SharedPath
+from tallystar.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    shared = SharedPath(spark, _checkpoint_root(spark))
-    return str(shared.make_temporary_folder(f"tallystar-{purpose}"))
+    return str(TemporaryFolder(spark, _checkpoint_root(spark), f"tallystar-{purpose}"))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, write them to scratch space and return the written table.
+class Scratch:
+    """A new folder of intermediate tables.
 
-    Unlike a cache, the table outlives any executor and has no lineage. Spark also learns its
-    true size, so later joins broadcast it only if it really is small.
+    It lasts until the application ends or, in a ``with`` statement, until that block does.
     """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = TemporaryFolder(spark, _checkpoint_root(spark), "tallystar-steps")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.remove()
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, write them here and return the written table.
+
+        Unlike a cache, the table outlives any executor and has no lineage. Spark also learns its
+        true size, so later joins broadcast it only if it really is small.
+        """
+        location = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(location)
+        return self._spark.read.schema(rows.schema).parquet(location)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """:meth:`Scratch.materialize` for a table that a lazy result may read at any later time."""
+    return Scratch(rows.sparkSession).materialize(rows)
 
 
 def runs_locally(spark: SparkSession) -> bool:

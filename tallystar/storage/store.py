@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -87,7 +87,7 @@ class Draft(Snapshot):
     def replace_periods(
         self, name: str, rows: DataFrame, period: Column, periods: Collection[str]
     ) -> None:
-        """Make ``rows`` the content of some ``periods`` of a table, without rewriting the others."""
+        """Make ``rows`` the content of some ``periods`` of a table, and leave the others be."""
         untouched = [f for f in self._folders(name, rows) if _period_of(f) not in periods]
         self._assign(name, rows.schema, untouched + self._write(name, rows, period))
 
@@ -133,6 +133,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "store")
+        self._versions = SharedPath(spark, f"{self.root}/versions")
 
     def latest(self) -> Snapshot:
         """The newest version. It stays readable whatever is committed afterwards."""
@@ -152,13 +153,25 @@ class TableStore:
         draft.replace(name, rows, period)
         return draft.commit().read(name)
 
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that only older versions than the newest ``keep_versions`` still use.
+
+        Whoever manages retention may delete them once no reader is on such a version.
+        """
+        if keep_versions < 1:
+            raise ValueError("the newest version must be kept")
+        history = [self._version(name)["tables"] for name in self._versions.names("*.json")]
+        used = [{f for table in tables.values() for f in table["folders"]} for tables in history]
+        superseded = set().union(*used[:-keep_versions]).difference(*used[-keep_versions:])
+        return sorted(f"{self.root}/{folder}" for folder in superseded)
+
     def _newest_version(self) -> dict[str, Any]:
-        versions = SharedPath(self.spark, f"{self.root}/versions")
-        newest = versions.last_name("*.json")
-        if newest is None:
-            return {}
-        content = json.loads((versions / newest).read_text())
-        return {"version": int(newest.removesuffix(".json")), **content}
+        newest = self._versions.last_name("*.json")
+        return {} if newest is None else self._version(newest)
+
+    def _version(self, file_name: str) -> dict[str, Any]:
+        content = json.loads((self._versions / file_name).read_text())
+        return {"version": int(file_name.removesuffix(".json")), **content}
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.functions.dates import quarter_of
-from tallystar.functions.money import MONEY, quotient_in_cents
+from tallystar.functions.money import CENTS, MONEY, exact_sum, quotient_in_cents
 from tallystar.mart import rollup
 from tallystar.operators.lookup import Lookup
 from tallystar.sources import film, music, sales
-from tallystar.sources.catalog import Sources
-from tallystar.storage.scratch import materialize
+from tallystar.sources.catalog import DAY, TEXT, WHOLE, Sources, columns
+from tallystar.storage.scratch import Scratch, materialize
 from tallystar.storage.store import Draft, TableStore, periods_in
 from tallystar.streaming.feeds import first_arrivals, maintain
 from tallystar.streaming.totals import added_to_stored
@@ -27,10 +27,46 @@ BUYERS_BY_COUNTRY = "buyers_by_country"
 # Every state that an invoice has been in; the one with the most lines is current.
 INVOICE_STATES = "invoice_states"
 
-_DAY = ["sale_date", "country"]
-
-
-def daily_payment_sales(sources: Sources, store: TableStore, every: str | None = None) -> StreamingQuery:
+_CELL = ["sale_date", "country"]
+
+_PAYMENT_TABLES = {
+    DAILY_PAYMENT_SALES: columns(
+        sale_date=DAY,
+        country=TEXT,
+        total_revenue=MONEY,
+        total_units=WHOLE,
+        priced_units=WHOLE,
+        num_customers=WHOLE,
+        average_revenue=CENTS,
+    )
+}
+_INVOICE_TABLES = {
+    DAILY_INVOICE_SALES: columns(
+        sale_date=DAY,
+        country=TEXT,
+        invoices=WHOLE,
+        total_revenue=MONEY,
+        total_units=WHOLE,
+        min_units=WHOLE,
+        max_units=WHOLE,
+        num_customers=WHOLE,
+    ),
+    INVOICE_STATES: columns(
+        invoice_id=WHOLE,
+        sale_date=DAY,
+        country=TEXT,
+        customer_id=WHOLE,
+        amount=MONEY,
+        lines=WHOLE,
+        units=WHOLE,
+    ),
+}
+_BUYER_TABLES = {BUYERS_BY_COUNTRY: columns(channel=TEXT, country=TEXT, num_customers=WHOLE)}
+
+
+def daily_payment_sales(
+    sources: Sources, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Keep film sales per day and country current from a ``film_payment`` stream.
 
     A customer's first payment of a day in a country is what counts them, so distinct customers
@@ -38,40 +74,42 @@ def daily_payment_sales(sources: Sources, store: TableStore, every: str | None =
     """
     staff = film.staff_countries(sources).materialized()
     sold = sales.sales_among(film.credit_by_staff(sources["film_payment"], staff))
-    newcomers = first_arrivals(sold.dropna(subset=["customer_id"]), [*_DAY, "customer_id"])
-    events = sold.select(*_DAY, "amount", "units").unionByName(newcomers, allowMissingColumns=True)
+    newcomers = first_arrivals(sold.dropna(subset=["customer_id"]), [*_CELL, "customer_id"])
+    events = sold.select(*_CELL, "amount", "units").unionByName(newcomers, allowMissingColumns=True)
 
-    def add_batch(draft: Draft, batch: DataFrame) -> None:
-        increments = materialize(
-            batch.groupBy(_DAY).agg(
-                F.sum("amount").cast(MONEY).alias("total_revenue"),
+    def add_batch(batch: DataFrame, draft: Draft, scratch: Scratch) -> None:
+        increments = scratch.materialize(
+            batch.groupBy(_CELL).agg(
+                exact_sum("amount").alias("total_revenue"),
                 F.count("units").alias("total_units"),
                 F.count("amount").alias("priced_units"),
                 F.count("customer_id").alias("num_customers"),
             )
         )
         quarters = periods_in(increments, quarter_of("sale_date"))
-        days = added_to_stored(draft, DAILY_PAYMENT_SALES, increments, _DAY, quarters).withColumn(
+        days = added_to_stored(draft, DAILY_PAYMENT_SALES, increments, _CELL, quarters).withColumn(
             "average_revenue", quotient_in_cents(F.col("total_revenue"), F.col("priced_units"))
         )
         draft.replace_periods(DAILY_PAYMENT_SALES, days, quarter_of("sale_date"), quarters)
 
-    return maintain(store, DAILY_PAYMENT_SALES, events, add_batch, every)
+    return maintain(store, _PAYMENT_TABLES, events, add_batch, every)
 
 
-def daily_invoice_sales(sources: Sources, store: TableStore, every: str | None = None) -> StreamingQuery:
+def daily_invoice_sales(
+    sources: Sources, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Keep music sales per day and country current from streams of invoices and of their lines.
 
     Both streams meet in one state row per invoice, whichever comes first. A further line can
     take away a day's smallest invoice, which no running total could undo, so the days that a
     batch touches are recomputed from their stored invoices.
     """
-    heading = [*_DAY, "customer_id", "amount"]
+    heading = [*_CELL, "customer_id", "amount"]
     headings = music.describe_invoices(sources["music_invoices"]).where(sales.has_day_and_country())
-    lines = sources["music_invoice_items"].dropna(subset=["invoice_id"])
+    lines = sources["music_invoice_items"].select("invoice_id", "invoice_line_id", "quantity")
     invoices = (
         headings.select("invoice_id", *heading)
-        .unionByName(lines.select("invoice_id", "invoice_line_id", "quantity"), allowMissingColumns=True)
+        .unionByName(lines.where(F.isnotnull("invoice_id")), allowMissingColumns=True)
         .groupBy("invoice_id")
         .agg(
             *(F.max(name).alias(name) for name in heading),
@@ -80,42 +118,43 @@ def daily_invoice_sales(sources: Sources, store: TableStore, every: str | None =
         )
         .where(F.isnotnull("sale_date") & (F.col("lines") > 0))
     )
-    return maintain(store, DAILY_INVOICE_SALES, invoices, _upsert_invoice_days, every)
+    return maintain(store, _INVOICE_TABLES, invoices, _upsert_invoice_days, every)
 
 
-def buyers_by_country(sources: Sources, store: TableStore, every: str | None = None) -> StreamingQuery:
+def buyers_by_country(
+    sources: Sources, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Keep the buyers per channel and home country current from payment and invoice streams."""
     homes = materialize(sales.named_homes(sources))
 
-    def add_batch(draft: Draft, newcomers: DataFrame) -> None:
-        increments = rollup.buyers_by_country(materialize(newcomers), homes)
+    def add_batch(newcomers: DataFrame, draft: Draft, scratch: Scratch) -> None:
+        increments = rollup.buyers_by_country(scratch.materialize(newcomers), homes)
         totals = added_to_stored(draft, BUYERS_BY_COUNTRY, increments, ["channel", "country"])
         draft.replace(BUYERS_BY_COUNTRY, totals)
 
     first_purchases = first_arrivals(sales.purchases(sources), sales.CUSTOMER)
-    return maintain(store, BUYERS_BY_COUNTRY, first_purchases, add_batch, every)
+    return maintain(store, _BUYER_TABLES, first_purchases, add_batch, every)
 
 
-def _upsert_invoice_days(draft: Draft, batch: DataFrame) -> None:
-    changed, quarter = materialize(batch), quarter_of("sale_date")
+def _upsert_invoice_days(batch: DataFrame, draft: Draft, scratch: Scratch) -> None:
+    changed, quarter = scratch.materialize(batch), quarter_of("sale_date")
     quarters = periods_in(changed, quarter)
     draft.append(INVOICE_STATES, changed, quarter)
 
-    touched = Lookup(changed.select(_DAY).distinct(), _DAY).materialized()
+    touched = Lookup(scratch.materialize(changed.select(_CELL).distinct()), _CELL)
     days = (
         touched.join_to(draft.read(INVOICE_STATES, quarters), "left_semi")
-        .groupBy("invoice_id", *_DAY, "customer_id", "amount")
+        .groupBy("invoice_id", *_CELL, "customer_id", "amount")
         .agg(F.max_by("units", "lines").alias("units"))
-        .groupBy(_DAY)
+        .groupBy(_CELL)
         .agg(
             F.count("*").alias("invoices"),
-            F.sum("amount").cast(MONEY).alias("total_revenue"),
+            exact_sum("amount").alias("total_revenue"),
             F.sum("units").alias("total_units"),
             F.min("units").alias("min_units"),
             F.max("units").alias("max_units"),
             F.count_distinct("customer_id").alias("num_customers"),
         )
     )
-    if DAILY_INVOICE_SALES in draft:
-        days = days.unionByName(touched.join_to(draft.read(DAILY_INVOICE_SALES, quarters), "left_anti"))
-    draft.replace_periods(DAILY_INVOICE_SALES, days, quarter, quarters)
+    kept = touched.join_to(draft.read(DAILY_INVOICE_SALES, quarters), "left_anti")
+    draft.replace_periods(DAILY_INVOICE_SALES, days.unionByName(kept), quarter, quarters)

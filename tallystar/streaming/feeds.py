@@ -4,14 +4,16 @@ No job sets a watermark, because a sale must count however late it comes. State
 with the keys seen and is kept in RocksDB, off the executors' heaps.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallystar.sources.catalog import SCHEMAS
+from tallystar.storage.scratch import Scratch
 from tallystar.storage.store import Draft, TableStore
 
 # Used unless the session has made its own choice.
@@ -20,6 +22,7 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -37,22 +40,23 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each value of ``keys`` once, in the batch that first brings it. Needs update mode.
 
     ``dropDuplicates`` would send every copy of a key to one task. An aggregate collapses them
-    before the shuffle, and a key is new if the batch that it was first seen in is this one.
+    before the shuffle, and a key that this batch updates is new if no other batch has held it.
     """
     stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*keys).agg(F.min("batch_time").alias("first_seen"))
-    return seen.where(F.col("first_seen") == F.current_timestamp()).drop("first_seen")
+    seen = stamped.groupBy(*keys).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")
 
 
 def maintain(
     store: TableStore,
-    job: str,
+    tables: Mapping[str, StructType],
     stream: DataFrame,
-    apply_batch: Callable[[Draft, DataFrame], None],
+    apply_batch: Callable[[DataFrame, Draft, Scratch], None],
     every: str | None,
 ) -> StreamingQuery:
-    """Start applying each batch of an update-mode stream to a store, exactly once.
+    """Start applying each batch of an update-mode stream to ``tables``, exactly once.
 
+    Tables that the store lacks are created empty; the first one names the job and its checkpoint.
     The writes of ``apply_batch`` are committed together with the batch number, so a batch that
     Spark replays after a stop changes nothing. If the stream has state, ``apply_batch`` must
     compute its batch once and in full.
@@ -60,7 +64,9 @@ def maintain(
     ``every`` is a trigger interval such as ``"1 minute"``; without one, the job takes what has
     arrived and ends. Give each job a store of its own, since a store takes one writer at a time.
     """
+    job = next(iter(tables))
     last_batch = f"{job}_last_batch"
+    _create_missing(store, tables)
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         draft = store.draft()
@@ -68,7 +74,8 @@ def maintain(
             # The stream's own state only advances when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        apply_batch(draft, batch)
+        with Scratch(store.spark) as scratch:
+            apply_batch(batch, draft, scratch)
         draft.commit({last_batch: number})
 
     writer = (
@@ -81,6 +88,15 @@ def maintain(
         return writer.start()
 
 
+def _create_missing(store: TableStore, tables: Mapping[str, StructType]) -> None:
+    draft = store.draft()
+    missing = [name for name in tables if name not in draft]
+    for name in missing:
+        draft.create(name, tables[name])
+    if missing:
+        draft.commit()
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are only set for that moment."""

@@ -8,15 +8,16 @@ Static tables are read as they were when the job started.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tallystar.functions.money import ONE_CENT, sum_money
+from tallystar.functions.money import MONEY, ONE_CENT, sum_money
 from tallystar.operators.ranking import top_per_group
 from tallystar.operators.reshape import stack
 from tallystar.quality import audits, reconcile
 from tallystar.reports import ledger
 from tallystar.sources import film, music, sales
-from tallystar.sources.catalog import Sources
-from tallystar.storage.scratch import materialize
+from tallystar.sources.catalog import SCHEMAS, SMALL, TEXT, WHOLE, Sources, columns
+from tallystar.storage.scratch import Scratch, materialize
 from tallystar.storage.store import Draft, TableStore
 from tallystar.streaming.feeds import first_arrivals, maintain
 from tallystar.streaming.totals import added_to_stored
@@ -26,15 +27,28 @@ REVENUE_GAP = "revenue_gap"
 COUNTRY_REVENUE = "country_revenue"
 TOP_COUNTRIES = "top_countries"
 
+_LANDING_TABLES = {PAYMENTS: SCHEMAS["film_payment"]}
+_GAP_TABLES = {
+    REVENUE_GAP: columns(
+        period=TEXT, source_value=MONEY, mart_value=MONEY, rejected_rows=WHOLE, status=TEXT
+    ),
+    audits.REJECTED_PAYMENTS: StructType([*SCHEMAS["film_payment"], *columns(reason=TEXT)]),
+}
+_RANKING_TABLES = {
+    TOP_COUNTRIES: columns(year=SMALL, rank=SMALL, country=TEXT, revenue=MONEY),
+    COUNTRY_REVENUE: columns(year=SMALL, country=TEXT, revenue=MONEY),
+}
+
 
 def payments_once(sources: Sources, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Land a ``film_payment`` stream, dropping a repeated row however much later it comes."""
     payments = sources["film_payment"]
+    unseen = first_arrivals(payments, payments.columns)
 
-    def append_batch(draft: Draft, batch: DataFrame) -> None:
+    def append_batch(batch: DataFrame, draft: Draft, _: Scratch) -> None:
         draft.append(PAYMENTS, batch)
 
-    return maintain(store, PAYMENTS, first_arrivals(payments, payments.columns), append_batch, every)
+    return maintain(store, _LANDING_TABLES, unseen, append_batch, every)
 
 
 def revenue_gap(sources: Sources, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -44,20 +58,21 @@ def revenue_gap(sources: Sources, store: TableStore, every: str | None = None) -
     """
     staff = film.staff_countries(sources).materialized()
 
-    def check_batch(draft: Draft, payments: DataFrame) -> None:
+    def check_batch(payments: DataFrame, draft: Draft, _: Scratch) -> None:
         transactions = film.credit_by_staff(payments, staff)
         accepted = sales.outcome() == sales.LOADED
-        period = F.coalesce(F.date_format("payment_date", "yyyy-MM"), F.lit("unknown"))
+        period = F.coalesce(F.date_format("sale_date", "yyyy-MM"), F.lit("unknown"))
         increments = transactions.groupBy(period.alias("period")).agg(
             sum_money("amount").alias("source_value"),
             sum_money(F.when(accepted, F.col("amount"))).alias("mart_value"),
             F.count_if(~accepted).alias("rejected_rows"),
         )
         months = added_to_stored(draft, REVENUE_GAP, increments, ["period"])
-        draft.replace(REVENUE_GAP, months.select("*", reconcile.verdict(reconcile.difference() <= ONE_CENT)))
+        status = reconcile.verdict(reconcile.difference() <= ONE_CENT)
+        draft.replace(REVENUE_GAP, months.select("*", status))
         draft.append(audits.REJECTED_PAYMENTS, audits.rejected(transactions, payments.columns))
 
-    return maintain(store, REVENUE_GAP, sources["film_payment"], check_batch, every)
+    return maintain(store, _GAP_TABLES, sources["film_payment"], check_batch, every)
 
 
 def top_countries(
@@ -67,17 +82,20 @@ def top_countries(
 
     Refunds can push a leader back, so the totals of all countries are kept and ranked afresh.
     """
+    staff = film.staff_countries(sources).materialized()
+    units = materialize(music.invoice_units(sources))
     channels = [
-        film.credit_by_staff(sources["film_payment"], film.staff_countries(sources).materialized()),
-        music.credit_by_billing(sources["music_invoices"], materialize(music.invoice_units(sources))),
+        film.credit_by_staff(sources["film_payment"], staff),
+        music.credit_by_billing(sources["music_invoices"], units),
     ]
     keys = ["year", "country"]
 
-    def rank_batch(draft: Draft, batch: DataFrame) -> None:
+    def rank_batch(batch: DataFrame, draft: Draft, _: Scratch) -> None:
         increments = batch.groupBy(keys).agg(sum_money("revenue").alias("revenue"))
         draft.replace(COUNTRY_REVENUE, added_to_stored(draft, COUNTRY_REVENUE, increments, keys))
-        leaders = top_per_group(draft.read(COUNTRY_REVENUE), ["year"], k, F.desc("revenue"), "country")
+        totals = draft.read(COUNTRY_REVENUE)
+        leaders = top_per_group(totals, ["year"], k, F.desc("revenue"), "country")
         draft.replace(TOP_COUNTRIES, leaders.select("year", "rank", "country", "revenue"))
 
     sold = stack(ledger.from_sales(sales.sales_among(rows)) for rows in channels)
-    return maintain(store, TOP_COUNTRIES, sold.select(*keys, "revenue"), rank_batch, every)
+    return maintain(store, _RANKING_TABLES, sold.select(*keys, "revenue"), rank_batch, every)

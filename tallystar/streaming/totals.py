@@ -17,10 +17,8 @@ def added_to_stored(
 ) -> DataFrame:
     """A table's totals per ``keys``, or those of some of its periods, with ``increments`` added.
 
-    Every column of ``increments`` but the keys is a total. The table need not exist yet.
+    Every column of ``increments`` but the keys is a total.
     """
-    rows = increments
-    if table in snapshot:
-        rows = rows.unionByName(snapshot.read(table, periods).select(increments.columns))
+    rows = increments.unionByName(snapshot.read(table, periods).select(increments.columns))
     totals = [column for column in increments.schema if column.name not in keys]
     return rows.groupBy(*keys).agg(*(F.sum(c.name).cast(c.dataType).alias(c.name) for c in totals))

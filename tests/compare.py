@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tallystar.mart.schema import TABLES
+from tallystar.mart.star import Mart
 from tallystar.specs import expand
 
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
@@ -57,3 +59,14 @@ def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return found == wanted
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would run, with filters and scanned columns in full."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
+
+
+def contents(mart: Mart) -> dict[str, list[tuple]]:
+    """The sorted rows of each of a mart's tables."""
+    return {table.name: ordered(mart.table(table.name).collect()) for table in TABLES}
