@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.money import sum_money
 from tallystar.functions.text import non_empty
 from tallystar.mart import keys, rollup
-from tallystar.mart.constraints import require_valid
+from tallystar.mart.constraints import ConstraintError, require_valid
 from tallystar.mart.rollup import Rollups
 from tallystar.mart.schema import DIM_CHANNEL, DIM_COUNTRY, DIM_DATE, FACT_CUSTOMER, FACT_SALES
 from tallystar.mart.star import Mart
@@ -25,8 +25,8 @@ from tallystar.storage.store import Draft, TableStore
 
 logger = logging.getLogger(__name__)
 
-# The table that counts what the latest full load left out, and why.
-SET_ASIDE = "set_aside"
+# The rows that the latest full load read, by the ``reason`` they were set aside for, if any.
+LOAD_TALLY = "load_tally"
 
 # The store's note on whether it holds the sales history behind its facts, which merges build on.
 MERGEABLE = "mergeable"
@@ -46,9 +46,12 @@ def create_star_schema(
     return Mart.read(emptied(draft).commit({MERGEABLE: False}))
 
 
-def load_mart(store: TableStore, sources: Sources) -> Mart:
-    """Replace the mart with everything that the film and music systems hold."""
-    return FullLoad.of(store, sources).run()
+def load_mart(store: TableStore, sources: Sources, max_set_aside: float = 1.0) -> Mart:
+    """Replace the mart with everything that the film and music systems hold.
+
+    The old mart stays if a larger share of the transactions than ``max_set_aside`` is set aside.
+    """
+    return FullLoad.of(store, sources).run(max_set_aside)
 
 
 class FullLoad:
@@ -59,26 +62,29 @@ class FullLoad:
     """
 
     def __init__(self, store: TableStore, transactions: DataFrame, buyers: DataFrame | None = None):
-        daily = rollup.daily_sales(transactions.withColumn("outcome", sales.outcome()), "outcome")
+        daily = rollup.daily_sales(transactions.withColumn("reason", sales.rejection()), "reason")
         extracted = Rollups.of_sales(daily) if buyers is None else Rollups(daily, buyers)
         self._draft = emptied(store.draft())
         self._extracted = extracted.materialized()
         self._accepted = Rollups(
-            self._extracted.daily.where(F.col("outcome") == sales.LOADED),
+            self._extracted.daily.where(F.isnull("reason")),
             self._extracted.buyers.where(non_empty(F.col("country"))),
         )
 
     @classmethod
-    def of(cls, store: TableStore, sources: Sources) -> FullLoad:
-        """A reload from the film and music systems. A missing table or column stops it here."""
+    def of(cls, store: TableStore, sources: Sources, *others: DataFrame) -> FullLoad:
+        """A reload of film, music and the transactions of any other channels of the mart.
+
+        A missing source table or column stops it here.
+        """
         buyers = rollup.buyers_by_country(sales.purchases(sources), sales.homes(sources))
-        return cls(store, sales.all_transactions(sources), buyers)
+        return cls(store, sales.all_transactions(sources, *others), buyers)
 
-    def run(self) -> Mart:
+    def run(self, max_set_aside: float = 1.0) -> Mart:
         """Take all steps and return the published mart."""
         self.write_dimensions()
         self.write_facts()
-        return self.publish()
+        return self.publish(max_set_aside)
 
     def write_dimensions(self) -> None:
         """Write the dates and countries with their surrogate keys."""
@@ -87,32 +93,31 @@ class FullLoad:
     def write_facts(self) -> None:
         """Write both facts with the keys just written, and the count of rows set aside."""
         facts = keyed_facts(self._draft, self._accepted)
-        self._draft.replace_all(facts | {SET_ASIDE: self._set_aside()})
-
-    def publish(self) -> Mart:
-        """Check the written tables and, if they hold, put them in place of the old ones."""
-        mart = check_and_commit(self._draft)
-        if logger.isEnabledFor(logging.INFO):
-            for subject, channel, reason, row_count, _ in self._draft.read(SET_ASIDE).collect():
-                logger.info("set aside %d %s %s: %s", row_count, channel, subject, reason)
-        return mart
-
-    def _set_aside(self) -> DataFrame:
-        unloaded = (
-            self._extracted.daily.where(F.col("outcome") != sales.LOADED)
-            .groupBy(F.lit("sales").alias("subject"), "channel", F.col("outcome").alias("reason"))
-            .agg(
-                F.sum("sale_count").alias("row_count"),
-                sum_money("total_revenue").alias("revenue"),
-            )
-        )
-        nameless = (
-            self._extracted.buyers.where(~non_empty(F.col("country")))
-            .groupBy(F.lit("buyers").alias("subject"), "channel")
-            .agg(F.sum("num_customers").alias("row_count"))
-            .withColumn("reason", F.lit("no_country_name"))
-        )
-        return unloaded.unionByName(nameless, allowMissingColumns=True)
+        self._draft.replace_all(facts | {LOAD_TALLY: self._tally()})
+
+    def publish(self, max_set_aside: float = 1.0) -> Mart:
+        """Report what was set aside, check the tables, and put them in place of the old ones."""
+        tally = self._draft.read(LOAD_TALLY).collect()
+        for subject, channel, reason, row_count, _ in tally:
+            if reason:
+                logger.warning("set aside %d %s %s: %s", row_count, channel, subject, reason)
+
+        transactions = [row for row in tally if row.subject == "transactions"]
+        read = sum(row.row_count for row in transactions)
+        set_aside = sum(row.row_count for row in transactions if row.reason)
+        if set_aside > max_set_aside * read:
+            raise ConstraintError(f"{set_aside} of {read} transactions would be set aside")
+        return check_and_commit(self._draft)
+
+    def _tally(self) -> DataFrame:
+        transactions = self._extracted.daily.groupBy(
+            F.lit("transactions").alias("subject"), "channel", "reason"
+        ).agg(F.sum("sale_count").alias("row_count"), sum_money("total_revenue").alias("revenue"))
+        nameless = F.when(~non_empty(F.col("country")), sales.NO_COUNTRY_NAME)
+        buyers = self._extracted.buyers.groupBy(
+            F.lit("buyers").alias("subject"), "channel", nameless.alias("reason")
+        ).agg(F.sum("num_customers").alias("row_count"))
+        return transactions.unionByName(buyers, allowMissingColumns=True)
 
 
 def add_channel(store: TableStore, channel: str, transactions: DataFrame) -> Mart:

@@ -15,6 +15,7 @@ from tallystar.mart.star import Mart
 from tallystar.plans import end_to_end
 from tallystar.quality import queries as quality_queries
 from tallystar.quality import reconcile, verdicts
+from tallystar.quality.countries import with_countries_renamed
 from tallystar.reports import business
 from tallystar.reports import queries as report_queries
 from tallystar.sources import profile, sqlite
@@ -79,8 +80,14 @@ def _create(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the mart with everything that the sources hold."""
-    reload = merge.load_mergeable_mart if options.mergeable else load.load_mart
-    reload(TableStore(spark, options.mart), open_sources(spark, options.source))
+    sources = with_countries_renamed(open_sources(spark, options.source), dict(options.rename))
+    store = TableStore(spark, options.mart)
+    if options.mergeable and options.max_set_aside < 1:
+        raise SystemExit("--max-set-aside cannot be combined with --mergeable")
+    if options.mergeable:
+        merge.load_mergeable_mart(store, sources)
+    else:
+        load.load_mart(store, sources, options.max_set_aside)
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,7 +97,8 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     if not tables.keys() & delivery.table_names():
         raise SystemExit(f"{options.delivery} holds neither {' nor '.join(tables)}")
     tables |= {name: delivery.read(name) for name in delivery.table_names()}
-    merge.merge_delivery(TableStore(spark, options.mart), sources.replacing(**tables))
+    delivered = with_countries_renamed(sources.replacing(**tables), dict(options.rename))
+    merge.merge_delivery(TableStore(spark, options.mart), delivered)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -155,6 +163,8 @@ def _parser() -> argparse.ArgumentParser:
             )
         return subparser.add_argument
 
+    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+
     option = command("run", _run, "source", "mart")
     option("--stop-after", choices=list(end_to_end.STAGES))
     option("--restart", action="store_true", help="begin anew instead of resuming")
@@ -168,9 +178,18 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("load", _load, "source", "mart")
     option("--mergeable", action="store_true", help="keep the history that merges need")
+    option("--rename", **assignments, help="load one country name as another")
+    option(
+        "--max-set-aside",
+        type=float,
+        default=1.0,
+        metavar="SHARE",
+        help="keep the old mart if more of the transactions cannot be loaded",
+    )
 
     option = command("merge", _merge, "source", "mart")
     option("--delivery", required=True, help="a folder laid out like the source folder")
+    option("--rename", **assignments, help="the country names that the load was given")
 
     command("report", _report, "mart")
 
@@ -181,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("sql", _sql, "mart")
     option("statement")
-    option("--parameter", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
+    option("--parameter", **assignments, help="the value of a :NAME marker")
     option("--output", help="write the result to this new Parquet folder")
 
     option = command("query", _query, "source")

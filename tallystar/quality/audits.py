@@ -22,8 +22,8 @@ def broken_links(sources: Sources) -> DataFrame:
 
 def rejected(transactions: DataFrame, original_columns: list[str]) -> DataFrame:
     """The transactions that the mart cannot take, as their source has them, with the ``reason``."""
-    reasoned = transactions.select(*original_columns, sales.outcome().alias("reason"))
-    return reasoned.where(F.col("reason") != sales.LOADED)
+    reasoned = transactions.select(*original_columns, sales.rejection().alias("reason"))
+    return reasoned.where(F.isnotnull("reason"))
 
 
 def quarantine(sources: Sources, store: TableStore) -> DataFrame:
@@ -44,7 +44,8 @@ def quarantine(sources: Sources, store: TableStore) -> DataFrame:
 
 def gap_bridge(transactions: DataFrame) -> DataFrame:
     """Each channel's rows and revenue by outcome, which add up to the totals of its source."""
-    return transactions.groupBy("channel", sales.outcome().alias("outcome")).agg(
+    outcome = F.coalesce(sales.rejection(), F.lit("loaded"))
+    return transactions.groupBy("channel", outcome.alias("outcome")).agg(
         F.count("*").alias("row_count"), sum_money("amount").alias("revenue")
     )
 

@@ -22,6 +22,18 @@ _NAME_COLUMNS = {
 }
 
 
+def with_countries_renamed(sources: Sources, new_names: Mapping[str, str]) -> Sources:
+    """The sources with some country names replaced everywhere, to load them as one country."""
+    if not new_names:
+        return sources
+    return sources.replacing(
+        **{
+            table: sources[table].withColumn(column, aliased(column, new_names))
+            for table, column in _NAME_COLUMNS.values()
+        }
+    )
+
+
 def spelling_audit(sources: Sources) -> DataFrame:
     """Every spelling, where it is used, and the most used of the spellings that share its key."""
     uses = stack(

@@ -5,9 +5,11 @@ a load that sets rows aside rightly differs from its sources. Tolerances are inc
 and a relative one is a share of the source's value.
 
 The checks by country credit film sales to the store that owns the rented copy, while the mart
-credits the staff member's store. They thereby also show whether that choice matters.
+credits the staff member's store. They thereby also show whether that choice matters. Pass
+``payments=film.transactions`` to compare like with like.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,9 @@ from tallystar.sources.catalog import TIME, Sources
 
 PASS, FAIL = "PASS", "FAIL"
 
+# A way of crediting the film payments to countries.
+Attribution = Callable[[Sources], DataFrame]
+
 # The default tolerances for revenue by country and year, and for customer counts.
 FIVE_PERCENT = Decimal("0.05")
 TEN_PERCENT = Decimal("0.10")
@@ -51,7 +56,7 @@ def total_revenue(sources: Sources, mart: Mart, tolerance: Decimal = ONE_CENT) -
         _source_revenue(sources).select(booked.alias("source_value")),
         mart.fact_sales.agg(sum_money("total_revenue").alias("mart_value")),
     )
-    return _judge_money(both, difference() <= tolerance)
+    return _with_verdict(both, difference() <= tolerance)
 
 
 def channel_revenue(sources: Sources, mart: Mart, tolerance: Decimal = ONE_CENT) -> DataFrame:
@@ -68,35 +73,53 @@ def channel_revenue(sources: Sources, mart: Mart, tolerance: Decimal = ONE_CENT)
         for channel, scope in scopes
     ]
     both = side_by_side(_source_revenue(sources), loaded).select(F.inline(F.array(*comparisons)))
-    return _judge_money(both, difference() <= tolerance)
+    return _with_verdict(both, difference() <= tolerance)
 
 
-def top_country_year(sources: Sources, mart: Mart, tolerance: Decimal = FIVE_PERCENT) -> DataFrame:
+def top_country_year(
+    sources: Sources,
+    mart: Mart,
+    tolerance: Decimal = FIVE_PERCENT,
+    payments: Attribution = film.transactions_by_stock,
+) -> DataFrame:
     """Whether both sides name the same best country and year, with about the same revenue."""
+    sides = {"source": _revenue_ledger(sources, payments), "mart": ledger.from_mart(mart)}
     winners = [
         revenue.best_country_year(rows).toDF(f"{side}_year", f"{side}_country", f"{side}_value")
-        for side, rows in (("source", _stock_ledger(sources)), ("mart", ledger.from_mart(mart)))
+        for side, rows in sides.items()
     ]
     same_year = F.col("source_year") == F.col("mart_year")
     same_country = F.col("source_country") == F.col("mart_country")
-    return _judge_money(side_by_side(*winners), same_year & same_country & _within_share(tolerance))
+    agree = same_year & same_country & _within_share(tolerance)
+    return _with_verdict(side_by_side(*winners), agree)
 
 
-def country_years(sources: Sources, mart: Mart, tolerance: Decimal = FIVE_PERCENT) -> DataFrame:
+def country_years(
+    sources: Sources,
+    mart: Mart,
+    tolerance: Decimal = FIVE_PERCENT,
+    payments: Attribution = film.transactions_by_stock,
+) -> DataFrame:
     """Revenue on both sides for every country and year. A pair on only one side fails."""
     keys = ["year", "country"]
-    booked = revenue.known_revenue(_stock_ledger(sources), *keys).toDF(*keys, "source_value")
-    loaded = revenue.known_revenue(ledger.from_mart(mart), *keys).toDF(*keys, "mart_value")
-    return _judge_money(booked.join(loaded, keys, "full"), _within_share(tolerance))
+    booked = revenue.known_revenue(_revenue_ledger(sources, payments), *keys)
+    loaded = revenue.known_revenue(ledger.from_mart(mart), *keys)
+    both = booked.join(loaded, keys, "full").toDF(*keys, "source_value", "mart_value")
+    return _with_verdict(both, _within_share(tolerance))
 
 
 def top_country_units(
-    sources: Sources, mart: Mart, quarter: int = 1, tolerance: int = 1
+    sources: Sources,
+    mart: Mart,
+    quarter: int = 1,
+    tolerance: int = 1,
+    payments: Attribution = film.transactions_by_stock,
 ) -> DataFrame:
     """Whether both sides name the same top country by units in a quarter of the latest year."""
     year = mart.latest_year()
     years = [] if year is None else [year]
-    sides = {"source": _units_ledger(sources, year, quarter), "mart": ledger.from_mart(mart)}
+    booked = _units_ledger(sources, payments, year, quarter)
+    sides = {"source": booked, "mart": ledger.from_mart(mart)}
     winners = [
         units.top_countries(rows.where(F.col("quarter") == quarter), years, k=1).select(
             F.col("country").alias(f"{side}_country"), F.col("units").alias(f"{side}_value")
@@ -143,7 +166,7 @@ def _within_share(tolerance: Decimal) -> Column:
     return difference() <= F.abs("source_value") * tolerance
 
 
-def _judge_money(both: DataFrame, passes: Column) -> DataFrame:
+def _with_verdict(both: DataFrame, passes: Column) -> DataFrame:
     return both.select("*", difference().cast(MONEY).alias("abs_diff"), verdict(passes))
 
 
@@ -158,19 +181,21 @@ def _source_revenue(sources: Sources) -> DataFrame:
     )
 
 
-def _stock_ledger(sources: Sources) -> DataFrame:
-    """The revenue of payments by stock country and of all invoices. No lines are read."""
+def _revenue_ledger(sources: Sources, payments: Attribution) -> DataFrame:
+    """The revenue of the payments and of all invoices, whose lines are not read."""
     invoices = music.describe_invoices(sources["music_invoices"]).withColumn("units", F.lit(None))
-    return stack(map(ledger.from_sales, [film.transactions_by_stock(sources), invoices]))
+    return stack(map(ledger.from_sales, [payments(sources), invoices]))
 
 
-def _units_ledger(sources: Sources, year: int | None, quarter: int) -> DataFrame:
-    """The units of one quarter's payments by stock country, and of invoices that have lines."""
+def _units_ledger(
+    sources: Sources, payments: Attribution, year: int | None, quarter: int
+) -> DataFrame:
+    """The units of one quarter's payments, and of the invoices that have lines."""
     start = F.make_date(F.lit(year), F.lit(3 * quarter - 2), F.lit(1))
     paid_at = F.col("payment_date")
     # A range reaches the Parquet scan, where year() and quarter() would not.
     in_quarter = (paid_at >= start.cast(TIME)) & (paid_at < F.add_months(start, 3).cast(TIME))
     narrowed = sources.replacing(film_payment=sources["film_payment"].where(in_quarter))
-    channels = [film.transactions_by_stock(narrowed), music.transactions(sources)]
+    channels = [payments(narrowed), music.transactions(sources)]
     sold = stack(ledger.from_sales(sales.linked(rows)) for rows in channels)
     return sold.where(F.isnotnull("country"))

@@ -5,10 +5,10 @@ Most markets sell too little to show a season or a trend of their own, so they b
     sales in a month = the market's recent pace * the season * its channel's growth
     revenue          = those sales * the market's usual sale, pulled towards its channel's
 
-Every part is a grouped sum, so all markets are fitted together in one Spark plan.
+Every part is a grouped sum or median of monthly totals, so all markets are fitted in one plan.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import month_number, month_start
@@ -32,6 +32,9 @@ USUAL_SALE_PRIOR = 30
 # its mean.
 MEDIAN_OFFSET_SALES = 0.5
 
+# A market's best month counts for at most this many times its second best.
+FREAK_MONTH_FACTOR = 2
+
 # A market counts as closed once its silence has cost it this many expected sales.
 CLOSED_AFTER_MISSED_SALES = 8
 
@@ -74,7 +77,7 @@ def monthly_totals(sales: DataFrame) -> DataFrame:
 
 def forecast(monthly: DataFrame, first: int, horizon: int) -> DataFrame:
     """Forecast ``horizon`` months from month number ``first`` on, using earlier months only."""
-    history = monthly.where(F.col("month") < first)
+    history = _without_freak_months(monthly.where(F.col("month") < first))
     # What is broadcast in this module has at most a row per channel and month of a few years.
     activity = F.broadcast(materialize(_activity(history, first, horizon)))
     markets = _market_rates(history.join(activity, ["channel", "month"], "left"), first)
@@ -94,6 +97,20 @@ def _month_after(monthly: DataFrame) -> int:
     return (monthly.agg(F.max("month")).first()[0] or 0) + 1
 
 
+def _without_freak_months(history: DataFrame) -> DataFrame:
+    """Scale down a month far beyond all others of its market, such as one that a bad load swelled.
+
+    ``booked`` keeps the revenue as it was.
+    """
+    market = Window.partitionBy("channel", "country").orderBy(F.desc("sales"))
+    runner_up = F.nth_value("sales", 2).over(
+        market.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    believed = F.least(F.col("sales"), FREAK_MONTH_FACTOR * runner_up)
+    scaled = F.col("revenue").cast("double") * believed / F.col("sales")
+    return history.withColumns({"sales": believed, "revenue": scaled, "booked": F.col("revenue")})
+
+
 def _activity(history: DataFrame, first: int, horizon: int) -> DataFrame:
     """How busy each channel is in the last two years' months and the coming ones.
 
@@ -103,13 +120,15 @@ def _activity(history: DataFrame, first: int, horizon: int) -> DataFrame:
     month = F.col("month")
     trade = history.groupBy("channel", "month").agg(F.sum("sales").alias("sales"))
 
-    def sales_in_year(years_back: int) -> Column:
-        inside = month.between(first - years_back * YEAR, first - (years_back - 1) * YEAR - 1)
-        return F.when(F.count_if(inside) == YEAR, F.sum(F.when(inside, F.col("sales"))))
-
-    growth = F.coalesce(sales_in_year(1) / sales_in_year(2), F.lit(1.0))
+    year_before = Window.partitionBy("channel").orderBy("month").rangeBetween(-YEAR, -YEAR)
+    rise = F.when(month >= first - YEAR, F.col("sales") / F.sum("sales").over(year_before))
+    growth = F.when(F.count("rise") >= YEAR // 2, F.median("rise")).otherwise(1.0)
     trusted = F.least(F.greatest(growth, F.lit(1 / MAX_YEARLY_GROWTH)), F.lit(MAX_YEARLY_GROWTH))
-    channels = trade.groupBy("channel").agg(trusted.alias("growth"), F.min(month).alias("opened"))
+    channels = (
+        trade.withColumn("rise", rise)
+        .groupBy("channel")
+        .agg(trusted.alias("growth"), F.min(month).alias("opened"))
+    )
 
     trend = F.pow("growth", GROWTH_DAMPING * (month - first) / YEAR)
     traded = month.between(F.col("opened"), first - 1)
@@ -137,8 +156,8 @@ def _season(trade: DataFrame) -> DataFrame:
     around = Window.partitionBy("channel").orderBy("month").rangeBetween(-YEAR // 2, YEAR // 2 - 1)
     is_full_year = F.count("*").over(around) == YEAR
     relative = F.when(is_full_year, F.col("sales") / F.avg("sales").over(around))
-    evidence = F.count("relative") + SEASON_PRIOR_YEARS
-    pulled_to_flat = (F.sum("relative") + SEASON_PRIOR_YEARS) / evidence
+    trust = F.count("relative") / (F.count("relative") + SEASON_PRIOR_YEARS)
+    pulled_to_flat = 1 + trust * (F.median("relative") - 1)
     return (
         trade.withColumn("relative", relative)
         .groupBy(F.pmod("month", YEAR).alias("calendar_month"))
@@ -148,7 +167,7 @@ def _season(trade: DataFrame) -> DataFrame:
 
 def _market_rates(weighted: DataFrame, first: int) -> DataFrame:
     """Each market's ``pace`` in sales per month of activity 1, ``usual_sale`` and ``baseline``."""
-    last_year = F.when(F.col("month") >= first - YEAR, F.col("revenue"))
+    last_year = F.when(F.col("month") >= first - YEAR, F.col("booked"))
     markets = weighted.groupBy("channel", "country").agg(
         F.sum(F.col("weight") * F.col("sales")).alias("pace"),
         F.sum(F.when(F.isnotnull("weight"), F.col("sales"))).alias("sales"),

@@ -17,7 +17,7 @@ from tallystar.sources.catalog import Sources
 
 CHANNELS = (film.CHANNEL, music.CHANNEL)
 SALE_COLUMNS = ["channel", "source_id", "sale_date", "country", "customer_id", "amount", "units"]
-LOADED = "loaded"
+NO_COUNTRY_NAME = "no_country_name"
 
 # Each system numbers its own customers, so an id means nothing without its channel.
 CUSTOMER = ["channel", "customer_id"]
@@ -49,13 +49,12 @@ def has_day_and_country() -> Column:
     return F.col("sale_date").isNotNull() & non_empty(F.col("country"))
 
 
-def outcome() -> Column:
-    """The first reason that keeps a transaction out of the mart, or ``loaded`` if none does."""
+def rejection() -> Column:
+    """The first reason that keeps a transaction out of the mart; null for a sale."""
     return (
         F.when(F.col("broken_link").isNotNull(), F.col("broken_link"))
         .when(F.col("sale_date").isNull(), "no_day")
-        .when(~non_empty(F.col("country")), "no_country_name")
-        .otherwise(LOADED)
+        .when(~non_empty(F.col("country")), NO_COUNTRY_NAME)
     )
 
 

@@ -60,7 +60,7 @@ def revenue_gap(sources: Sources, store: TableStore, every: str | None = None) -
 
     def check_batch(payments: DataFrame, draft: Draft, _: Scratch) -> None:
         transactions = film.credit_by_staff(payments, staff)
-        accepted = sales.outcome() == sales.LOADED
+        accepted = sales.rejection().isNull()
         period = F.coalesce(F.date_format("sale_date", "yyyy-MM"), F.lit("unknown"))
         increments = transactions.groupBy(period.alias("period")).agg(
             sum_money("amount").alias("source_value"),

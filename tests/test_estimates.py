@@ -91,6 +91,17 @@ def test_the_forecast_beats_the_baseline_without_seeing_the_test_months(spark, l
     assert_same_rows(inflated.collect(), [row[:3] + row[4:] for row in tested])
 
 
+def test_a_flood_of_repeated_rows_hardly_moves_the_forecast(spark, larger_sample_dir):
+    sold = sales.all_sales(open_sources(spark, larger_sample_dir))
+    one_sale = sold.where("sale_date >= '2023-03-01' AND country = 'USA'").orderBy("sale_date")
+    flood = one_sale.limit(1).withColumn("copy", F.explode(F.array_repeat(F.lit(0), 13_000)))
+    usual, flooded = (
+        forecast.outlook(rows).agg(F.sum("forecast")).first()[0]
+        for rows in (sold, sold.union(flood.drop("copy")))
+    )
+    assert flooded == pytest.approx(usual, rel=0.05)
+
+
 def test_the_outlook_follows_the_season_and_expects_nothing_of_a_closed_market(spark):
     def trade(country, years):
         return [

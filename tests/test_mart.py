@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallystar.mart import constraints, load, queries
 from tallystar.mart.schema import SALES_MEASURES, TABLES
 from tallystar.mart.star import Mart
-from tallystar.sources import orders
+from tallystar.quality.countries import with_countries_renamed
+from tallystar.sources import orders, sales
 from tallystar.sources.catalog import SourceSchemaError, open_sources
 from tests import datasets
 from tests.compare import assert_matches_sql, assert_same_rows, contents
@@ -43,11 +44,33 @@ def test_stored_tables_have_their_declared_schemas(small_mart):
 
 def test_a_load_counts_what_it_sets_aside(small_store):
     assert_same_rows(
-        small_store.read(load.SET_ASIDE).collect(),
-        [("sales", "film", "no_staff", 1, 9), ("sales", "music", "no_lines", 1, 4)],
+        small_store.read(load.LOAD_TALLY).collect(),
+        [
+            ("transactions", "film", None, 6, D("24.47")),
+            ("transactions", "film", "no_staff", 1, 9),
+            ("transactions", "music", None, 7, D("38.43")),
+            ("transactions", "music", "no_lines", 1, 4),
+            ("buyers", "film", None, 4, None),
+            ("buyers", "music", None, 5, None),
+        ],
     )
 
 
+def test_a_load_that_would_set_too_much_aside_publishes_nothing(store, small_sources):
+    unstaffed = small_sources.replacing(film_staff=small_sources["film_staff"].limit(0))
+    with pytest.raises(constraints.ConstraintError, match="8 of 15 transactions"):
+        load.load_mart(store, unstaffed, max_set_aside=0.5)
+    assert store.latest().version == 0
+
+
+def test_renamed_countries_are_one_country_in_sales_and_homes(small_sources):
+    renamed = with_countries_renamed(small_sources, {"United States": "USA", "Canada": "USA"})
+    for rows in (sales.all_sales(renamed), sales.homes(renamed)):
+        assert rows.where(F.col("country").isin("United States", "Canada")).isEmpty()
+    assert sales.all_sales(renamed).where("country = 'USA'").count() == 8
+    assert sales.homes(renamed).where("country = 'USA'").count() == 5
+
+
 def test_a_reload_depends_on_neither_old_contents_nor_row_order_nor_split_lines(
     spark, store, source_dir, odd_dir, small_mart
 ):
@@ -140,7 +163,11 @@ def test_adding_a_channel_keeps_existing_ids_and_can_be_repeated(
     assert once["dim_channel"] == [(1, "film"), (2, "music"), (3, "orders")]
     assert all(set(before[name]) <= set(once[name]) for name in before)
     assert len(once["fact_sales"]) > len(before["fact_sales"])
-    assert contents(load.add_channel(store, orders.CHANNEL, wholesale)) == once
+    again = load.add_channel(store, orders.CHANNEL, wholesale)
+    assert contents(again) == once
+
+    reloaded = load.FullLoad.of(store, small_sources, wholesale).run()
+    assert_same_rows(reloaded.daily_sales().collect(), again.daily_sales().collect())
 
 
 def test_the_country_dimension_numbers_every_name_once(spark, odd_dir):

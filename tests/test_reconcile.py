@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.quality import audits, reconcile, verdicts
+from tallystar.sources import film
 from tests.compare import assert_same_rows
 
 CHECKS = [
@@ -51,6 +52,17 @@ def test_tolerances_include_their_limit(small_sources, small_mart):
     assert status(reconcile.customer_count, "0.49") == "FAIL"
 
 
+def test_a_payment_taken_in_another_store_shows_only_when_credited_by_stock(
+    small_sources, small_mart
+):
+    def failing(**options):
+        compared = reconcile.country_years(small_sources, small_mart, **options)
+        return {row.country for row in compared.where("year = 2011 AND status = 'FAIL'").collect()}
+
+    assert failing() == {"Canada", "Australia"}
+    assert failing(payments=film.transactions) == set()
+
+
 def test_the_top_country_by_units_may_differ_in_case(small_sources, small_mart):
     names = small_mart.dim_country.withColumn("country_name", F.lower("country_name"))
     result = reconcile.top_country_units(small_sources, replace(small_mart, dim_country=names))
