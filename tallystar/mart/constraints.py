@@ -1,7 +1,7 @@
 """The key, not-null and length rules of the mart. Parquet enforces none, so a job tests them."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -18,14 +18,29 @@ logger = logging.getLogger(__name__)
 # An overlong name is stored uncut and only reported; the other rules stop a load.
 ADVISORY_RULES = {"length"}
 
+# The rules that a row keeps or breaks whatever the other rows of its table hold.
+_ROW_RULES = ("not_null", "foreign_key", "length")
+
 
 class ConstraintError(ValueError):
-    """The staged tables break a key or not-null rule, so they were not published."""
+    """The staged tables break a rule of the mart, so they were not published."""
 
 
 def violations(mart: Mart) -> DataFrame:
-    """The number of offending rows per ``table_name`` and ``rule_name``, 0 where a rule holds."""
-    return stack(_table_violations(mart, table) for table in TABLES)
+    """The number of offending rows per ``table_name`` and ``rule_name``, 0 where a rule holds.
+
+    All rules of all tables are counted in one aggregation.
+    """
+    per_key = (
+        stack(_offences(mart, table) for table in TABLES)
+        .groupBy("table_name", "key")
+        .agg(F.count("key").alias("holders"), *(F.sum(rule).alias(rule) for rule in _ROW_RULES))
+    )
+    counts = per_key.groupBy("table_name").agg(
+        sum_units(F.when(F.col("holders") > 1, F.col("holders"))).alias("primary_key"),
+        *(F.sum(rule).alias(rule) for rule in _ROW_RULES),
+    )
+    return counts.unpivot("table_name", None, "rule_name", "violations").dropna()
 
 
 def require_valid(mart: Mart) -> None:
@@ -41,30 +56,36 @@ def require_valid(mart: Mart) -> None:
         raise ConstraintError("; ".join(blocking))
 
 
-def _table_violations(mart: Mart, table: MartTable) -> DataFrame:
-    """Test all rules of a table in one scan of it."""
-    rows = mart.table(table.name)
-    offends = {"not_null": _any(F.isnull(name) for name in table.not_null)}
-    if table.max_lengths:
-        offends["length"] = _any(F.length(name) > n for name, n in table.max_lengths.items())
+def _offences(mart: Mart, table: MartTable) -> DataFrame:
+    """Per row, its ``key`` if that is whole, and 1 or 0 for each rule that the table has.
+
+    One more row without a key or an offence makes an empty table appear in the result.
+    """
+    offends = {"not_null": _any(map(F.isnull, table.not_null))}
     if table.foreign_keys:
-        for name, dimension in table.foreign_keys.items():
-            ids = mart.table(dimension.name).select(F.col(dimension.id_column).alias(name))
-            rows = rows.join(ids.distinct().withColumn(f"{name}_found", F.lit(True)), name, "left")
         offends["foreign_key"] = _any(
             F.isnotnull(name) & F.isnull(f"{name}_found") for name in table.foreign_keys
         )
+    if table.max_lengths:
+        offends["length"] = _any(F.length(name) > n for name, n in table.max_lengths.items())
 
-    per_key = rows.groupBy(*table.primary_key).agg(
-        F.count("*").alias("holders"), *(F.count_if(o).alias(rule) for rule, o in offends.items())
-    )
-    key_is_shared = (F.col("holders") > 1) & ~_any(F.isnull(name) for name in table.primary_key)
-    counts = per_key.agg(
-        F.lit(table.name).alias("table_name"),
-        sum_units(F.when(key_is_shared, F.col("holders"))).alias("primary_key"),
-        *(sum_units(rule).alias(rule) for rule in offends),
-    )
-    return counts.unpivot("table_name", ["primary_key", *offends], "rule_name", "violations")
+    def outcome(key: Column, rules: Mapping[str, Column]) -> list[Column]:
+        flags = (rules.get(rule, F.lit(None)).cast("int").alias(rule) for rule in _ROW_RULES)
+        return [F.lit(table.name).alias("table_name"), key.alias("key"), *flags]
+
+    key = F.when(~_any(map(F.isnull, table.primary_key)), F.concat_ws(",", *table.primary_key))
+    rows = _with_dimension_matches(mart, table).select(outcome(key, offends))
+    blameless = outcome(F.lit(None), dict.fromkeys(offends, F.lit(False)))
+    return rows.union(rows.sparkSession.range(1, numPartitions=1).select(blameless))
+
+
+def _with_dimension_matches(mart: Mart, table: MartTable) -> DataFrame:
+    """A table with ``<foreign key>_found``, which is null where the dimension lacks the id."""
+    rows = mart.table(table.name)
+    for name, dimension in table.foreign_keys.items():
+        ids = mart.table(dimension.name).select(F.col(dimension.id_column).alias(name)).distinct()
+        rows = rows.join(ids.withColumn(f"{name}_found", F.lit(True)), name, "left")
+    return rows
 
 
 def _any(conditions: Iterable[Column]) -> Column:

@@ -107,10 +107,14 @@ def _sales_and_customers(sources: Sources) -> tuple[DataFrame, DataFrame]:
 
 
 def _stored_sales_beside(draft: Draft, delivered: DataFrame) -> DataFrame:
-    """The stored sales that share their day, country and channel with a delivered one."""
-    touched = materialize(delivered.select(rollup.GRAIN).distinct())
+    """The stored sales that share their day and channel with a delivered one.
+
+    All countries are read: a payment that comes again has another if its staff member has moved.
+    """
+    keys = ["sale_date", "channel"]
+    touched = materialize(delivered.select(keys).distinct())
     history = draft.read(SALES_HISTORY, periods_in(touched, quarter_of("sale_date")))
-    return Lookup(touched, rollup.GRAIN).join_to(history, "left_semi")
+    return Lookup(touched, keys).join_to(history, "left_semi")
 
 
 def _upsert_facts(draft: Draft, daily: DataFrame, sources: Sources) -> DataFrame:

@@ -69,8 +69,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy both systems from their SQLite files into the source folder."""
     databases = {"film": options.film, "music": options.music}
-    imported = sqlite.import_databases(databases, TableStore(spark, options.source))
-    _show(profile.control_figures(imported))
+    store = TableStore(spark, options.source)
+    _show(profile.control_figures(sqlite.import_databases(databases, store, options.optional)))
 
 
 def _create(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -104,7 +104,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the business report from the stored mart, and show it."""
     store = TableStore(spark, options.mart)
-    report = business.write_business_report(Mart.read(store.latest()), store)
+    report = business.write_business_report(_mart(spark, options), store)
     for name in sorted(report.tables):
         if name.startswith(business.PREFIX) and name != business.CELLS:
             print(name)
@@ -113,23 +113,21 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check the stored mart against the sources, and store and show the verdicts."""
-    store, sources = TableStore(spark, options.mart), open_sources(spark, options.source)
-    stored = verdicts.write_verdicts(sources, Mart.read(store.latest()), store)
+    sources = with_countries_renamed(open_sources(spark, options.source), dict(options.rename))
+    store = TableStore(spark, options.mart)
+    stored = verdicts.write_verdicts(sources, _mart(spark, options), store)
     _show(stored)
     return int(options.strict and not stored.where(stored.status == reconcile.FAIL).isEmpty())
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the stored mart to the database that TALLYSTAR_JDBC_URL names."""
-    database = Database.from_environment(spark)
-    if database is None:
-        raise SystemExit(f"{URL_VARIABLE} is not set")
-    export.export_mart(Mart.read(TableStore(spark, options.mart).latest()), database)
+    export.export_mart(Mart.read(TableStore(spark, options.mart).latest()), _database(spark))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a statement over the five tables of the stored mart."""
-    mart = Mart.read(TableStore(spark, options.mart).latest())
+    mart = _mart(spark, options)
     _show_or_write(mart.sql(options.statement, **dict(options.parameter)), options.output)
 
 
@@ -164,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser.add_argument
 
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    exported = {"action": "store_true", "help": f"read the mart that ${URL_VARIABLE} names"}
 
     option = command("run", _run, "source", "mart")
     option("--stop-after", choices=list(end_to_end.STAGES))
@@ -172,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("import", _import, "source")
     option("--film", required=True, help="path or glob of the film system's files")
     option("--music", required=True, help="path or glob of the music system's files")
+    option("--optional", nargs="+", default=[], metavar="TABLE.COLUMN", help="null where absent")
 
     option = command("create", _create, "mart")
     option("--replace", action="store_true", help="empty an existing mart")
@@ -191,15 +191,19 @@ def _parser() -> argparse.ArgumentParser:
     option("--delivery", required=True, help="a folder laid out like the source folder")
     option("--rename", **assignments, help="the country names that the load was given")
 
-    command("report", _report, "mart")
+    option = command("report", _report, "mart")
+    option("--from-database", **exported)
 
     option = command("reconcile", _reconcile, "source", "mart")
     option("--strict", action="store_true", help="exit with status 1 if a check fails")
+    option("--from-database", **exported)
+    option("--rename", **assignments, help="the country names that the load was given")
 
     command("export", _export, "mart")
 
     option = command("sql", _sql, "mart")
     option("statement")
+    option("--from-database", **exported)
     option("--parameter", **assignments, help="the value of a :NAME marker")
     option("--output", help="write the result to this new Parquet folder")
 
@@ -216,6 +220,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _mart(spark: SparkSession, options: argparse.Namespace) -> Mart:
+    if options.from_database:
+        return export.read_mart(_database(spark))
+    return Mart.read(TableStore(spark, options.mart).latest())
+
+
+def _database(spark: SparkSession) -> Database:
+    database = Database.from_environment(spark)
+    if database is None:
+        raise SystemExit(f"{URL_VARIABLE} is not set")
+    return database
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:

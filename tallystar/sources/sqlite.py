@@ -9,12 +9,14 @@ prefix: ``invoices.InvoiceId`` is read as ``music_invoices.invoice_id``.
 """
 
 import glob
+import math
 import os
 import sqlite3
 import sys
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import closing
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -46,12 +48,14 @@ _FOUND_TABLE = "path string, name string, columns array<string>, first long, las
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def import_databases(databases: Mapping[str, str], store: TableStore) -> Sources:
+def import_databases(
+    databases: Mapping[str, str], store: TableStore, optional: Collection[str] = ()
+) -> Sources:
     """Copy every table of the given systems into a store, in place of an earlier import.
 
     A missing table or column stops the import before anything is written.
     """
-    sources = open_databases(store.spark, databases)
+    sources = open_databases(store.spark, databases, optional)
     tables = {name: sources[name] for system in databases for name in SYSTEMS[system]}
     draft = store.draft()
     draft.replace_all(tables)
@@ -59,9 +63,15 @@ def import_databases(databases: Mapping[str, str], store: TableStore) -> Sources
 
 
 def open_databases(
-    spark: SparkSession, databases: Mapping[str, str], rows_per_task: int = ROWS_PER_TASK
+    spark: SparkSession,
+    databases: Mapping[str, str],
+    optional: Collection[str] = (),
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> Sources:
-    """The sources in SQLite files. ``databases`` maps ``film`` and ``music`` to a path or glob."""
+    """The sources in SQLite files. ``databases`` maps ``film`` and ``music`` to a path or glob.
+
+    ``optional`` names columns, as ``table.column``, that read as null if a database lacks them.
+    """
     found = {system: _find_tables(spark, pattern) for system, pattern in databases.items()}
 
     def open_table(name: str) -> DataFrame:
@@ -70,7 +80,11 @@ def open_databases(
         shards = [table for table in found.get(system, []) if _loosely(table.name) in accepted]
         if not shards:
             raise SourceSchemaError(f"table {name} is missing from the {system} database")
-        reads = [read for shard in shards for read in _range_reads(name, shard, rows_per_task)]
+        reads = [
+            (shard.path, f"{_select(name, shard, optional)} {row_filter}")
+            for shard in shards
+            for row_filter in _row_filters(shard, rows_per_task)
+        ]
         return _scan(spark, name, reads)
 
     return Sources(open_table)
@@ -86,25 +100,28 @@ def _find_tables(spark: SparkSession, pattern: str) -> list[Row]:
     return numbers.mapInArrow(partial(_describe_files, paths), _FOUND_TABLE).collect()
 
 
-def _range_reads(name: str, shard: Row, rows_per_task: int) -> list[tuple[str, str]]:
-    """The file and statement of each task that reads a part of one file's table."""
+def _select(name: str, shard: Row, optional: Collection[str]) -> str:
+    """The statement that reads the declared columns of a table from one file."""
     stored = {_loosely(column): column for column in shard.columns}
     values = []
     for column in SCHEMAS[name]:
-        if _loosely(column.name) not in stored:
+        if _loosely(column.name) in stored:
+            values.append(_value_of(stored[_loosely(column.name)], column.dataType == WHOLE))
+        elif f"{name}.{column.name}" in optional:
+            values.append("NULL")
+        else:
             raise SourceSchemaError(f"table {name} has no column {column.name} in {shard.path}")
-        values.append(_value_of(stored[_loosely(column.name)], column.dataType == WHOLE))
-    select = f"SELECT {', '.join(values)} FROM {_quoted(shard.name)}"
-    if shard.first is None:
-        return [(shard.path, select)]
+    return f"SELECT {', '.join(values)} FROM {_quoted(shard.name)}"
+
 
+def _row_filters(shard: Row, rows_per_task: int) -> list[str]:
+    """One ``WHERE`` clause per task; together they cover every row id of the table once."""
+    if shard.first is None:
+        return [""]
     span = shard.last - shard.first + 1
-    tasks = -(-min(span, shard.bytes // _MIN_ROW_BYTES) // rows_per_task)
+    tasks = math.ceil(min(span, shard.bytes // _MIN_ROW_BYTES) / rows_per_task)
     starts = [shard.first + span * n // tasks for n in range(tasks + 1)]
-    return [
-        (shard.path, f"{select} WHERE rowid BETWEEN {start} AND {following - 1}")
-        for start, following in zip(starts, starts[1:])
-    ]
+    return [f"WHERE rowid BETWEEN {start} AND {end - 1}" for start, end in pairwise(starts)]
 
 
 def _value_of(column: str, is_whole: bool) -> str:

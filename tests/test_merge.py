@@ -46,7 +46,8 @@ def test_a_stopped_and_then_repeated_merge_adds_nothing_twice(
     assert contents(Mart.read(store.latest())) == before
 
     once = contents(merge.merge_delivery(store, later))
-    assert contents(merge.merge_delivery(store, later)) == once
+    moved_staff = small_sources["film_staff"].withColumn("store_id", F.lit(5))
+    assert contents(merge.merge_delivery(store, later.replacing(film_staff=moved_staff))) == once
 
     marked = merge.sales_with_merge_action(store)
     assert_same_rows(marked.drop("merge_action").collect(), small_mart.daily_sales().collect())

@@ -51,7 +51,9 @@ def test_the_life_of_a_mart_on_the_command_line(capsys, monkeypatch, spark, smal
     database = Database.embedded(spark)
     monkeypatch.setenv(URL_VARIABLE, database.url)
     assert cli.main(["export"]) == 0
-    assert database.read("fact_sales", "date_id").count() == 11
+    capsys.readouterr()
+    cli.main(["sql", "SELECT count(*) AS n FROM fact_sales", "--from-database"])
+    assert "|11 |" in capsys.readouterr().out
 
 
 def test_single_queries_and_streams_on_the_command_line(capsys, spark, small_dir, tmp_path):

@@ -148,3 +148,10 @@ def test_an_incomplete_database_stops_the_import(store, tmp_path, old, new, comp
     with pytest.raises(SourceSchemaError, match=complaint):
         sqlite.import_databases({"music": path}, store)
     assert store.latest().version == 0
+
+
+def test_a_column_that_is_declared_optional_may_be_absent(spark, tmp_path):
+    ddl = MUSIC_DDL.replace("TrackId", "SongId")
+    path = write_database(tmp_path / "music.db", ddl, invoice_items=[(1, 2, 3, "4", 5)])
+    sources = sqlite.open_databases(spark, {"music": path}, ["music_invoice_items.track_id"])
+    assert sources["music_invoice_items"].collect() == [(1, 2, None, 4, 5)]
