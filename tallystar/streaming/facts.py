@@ -2,7 +2,8 @@
 
 Each job takes sources in which the named tables are streams (see ``Sources.replacing``), and
 returns its running query. Order, batching and lateness do not change what is finally stored.
-Static tables are read as they were when the job started.
+Static tables are read as they were when the job started. The daily tables are stored by year,
+and a batch rewrites only the years that it touches.
 """
 
 from pyspark.sql import DataFrame
@@ -86,11 +87,11 @@ def daily_payment_sales(
                 F.count("customer_id").alias("num_customers"),
             )
         )
-        quarters = periods_in(increments, quarter_of("sale_date"))
-        days = added_to_stored(draft, DAILY_PAYMENT_SALES, increments, _CELL, quarters).withColumn(
+        years = periods_in(increments, F.year("sale_date"))
+        days = added_to_stored(draft, DAILY_PAYMENT_SALES, increments, _CELL, years).withColumn(
             "average_revenue", quotient_in_cents(F.col("total_revenue"), F.col("priced_units"))
         )
-        draft.replace_periods(DAILY_PAYMENT_SALES, days, quarter_of("sale_date"), quarters)
+        draft.replace_periods(DAILY_PAYMENT_SALES, days, F.year("sale_date"), years)
 
     return maintain(store, _PAYMENT_TABLES, events, add_batch, every)
 
@@ -156,5 +157,6 @@ def _upsert_invoice_days(batch: DataFrame, draft: Draft, scratch: Scratch) -> No
             F.count_distinct("customer_id").alias("num_customers"),
         )
     )
-    kept = touched.join_to(draft.read(DAILY_INVOICE_SALES, quarters), "left_anti")
-    draft.replace_periods(DAILY_INVOICE_SALES, days.unionByName(kept), quarter, quarters)
+    years = periods_in(touched.table, F.year("sale_date"))
+    kept = touched.join_to(draft.read(DAILY_INVOICE_SALES, years), "left_anti")
+    draft.replace_periods(DAILY_INVOICE_SALES, days.unionByName(kept), F.year("sale_date"), years)
