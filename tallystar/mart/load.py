@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,13 +64,8 @@ class FullLoad:
 
     def __init__(self, store: TableStore, transactions: DataFrame, buyers: DataFrame | None = None):
         daily = rollup.daily_sales(transactions.withColumn("reason", sales.rejection()), "reason")
-        extracted = Rollups.of_sales(daily) if buyers is None else Rollups(daily, buyers)
-        self._draft = emptied(store.draft())
-        self._extracted = extracted.materialized()
-        self._accepted = Rollups(
-            self._extracted.daily.where(F.isnull("reason")),
-            self._extracted.buyers.where(non_empty(F.col("country"))),
-        )
+        self._rollups = Rollups.of_sales(daily) if buyers is None else Rollups(daily, buyers)
+        self.draft = emptied(store.draft())
 
     @classmethod
     def of(cls, store: TableStore, sources: Sources, *others: DataFrame) -> FullLoad:
@@ -82,22 +78,26 @@ class FullLoad:
 
     def run(self, max_set_aside: float = 1.0) -> Mart:
         """Take all steps and return the published mart."""
+        self.write_tables()
+        return self.publish(max_set_aside)
+
+    def write_tables(self) -> None:
+        """Write everything into the draft, dimensions first."""
         self.write_dimensions()
         self.write_facts()
-        return self.publish(max_set_aside)
 
     def write_dimensions(self) -> None:
         """Write the dates and countries with their surrogate keys."""
-        extend_dimensions(self._draft, self._accepted)
+        extend_dimensions(self.draft, self._accepted)
 
     def write_facts(self) -> None:
         """Write both facts with the keys just written, and the count of rows set aside."""
-        facts = keyed_facts(self._draft, self._accepted)
-        self._draft.replace_all(facts | {LOAD_TALLY: self._tally()})
+        facts = keyed_facts(self.draft, self._accepted)
+        self.draft.replace_all(facts | {LOAD_TALLY: self._tally()})
 
-    def publish(self, max_set_aside: float = 1.0) -> Mart:
+    def publish(self, max_set_aside: float = 1.0, mergeable: bool = False) -> Mart:
         """Report what was set aside, check the tables, and put them in place of the old ones."""
-        tally = self._draft.read(LOAD_TALLY).collect()
+        tally = self.draft.read(LOAD_TALLY).collect()
         for subject, channel, reason, row_count, _ in tally:
             if reason:
                 logger.warning("set aside %d %s %s: %s", row_count, channel, subject, reason)
@@ -107,7 +107,18 @@ class FullLoad:
         set_aside = sum(row.row_count for row in transactions if row.reason)
         if set_aside > max_set_aside * read:
             raise ConstraintError(f"{set_aside} of {read} transactions would be set aside")
-        return check_and_commit(self._draft)
+        return check_and_commit(self.draft, mergeable)
+
+    @cached_property
+    def _extracted(self) -> Rollups:
+        return self._rollups.materialized()
+
+    @property
+    def _accepted(self) -> Rollups:
+        return Rollups(
+            self._extracted.daily.where(F.isnull("reason")),
+            self._extracted.buyers.where(non_empty(F.col("country"))),
+        )
 
     def _tally(self) -> DataFrame:
         transactions = self._extracted.daily.groupBy(

@@ -36,20 +36,20 @@ FACT_CHANGES = "fact_changes"
 _SALE_ID = ["channel", "source_id"]
 
 
-def load_mergeable_mart(store: TableStore, sources: Sources) -> Mart:
-    """Replace the mart as a full load does, and keep the history that later merges need."""
-    draft = load.emptied(store.draft())
-    delivered, customers = _sales_and_customers(sources)
+def load_mergeable_mart(store: TableStore, sources: Sources, max_set_aside: float = 1.0) -> Mart:
+    """Replace the mart as ``load_mart`` does, and keep the history that later merges need."""
+    reload = load.FullLoad.of(store, sources)
+    sold, customers = _sales_and_customers(sources)
     run_together(
         store.spark,
         [
-            partial(draft.replace, SALES_HISTORY, delivered, quarter_of("sale_date")),
-            partial(draft.replace, CUSTOMER_HISTORY, customers),
+            reload.write_tables,
+            partial(reload.draft.replace, SALES_HISTORY, sold, quarter_of("sale_date")),
+            partial(reload.draft.replace, CUSTOMER_HISTORY, customers),
         ],
     )
-    _upsert_facts(draft, rollup.daily_sales(draft.read(SALES_HISTORY)), sources)
-    draft.create(FACT_CHANGES, columns(fact_sales_id=WHOLE, merge_action=TEXT))
-    return load.check_and_commit(draft, mergeable=True)
+    reload.draft.create(FACT_CHANGES, columns(fact_sales_id=WHOLE, merge_action=TEXT))
+    return reload.publish(max_set_aside, mergeable=True)
 
 
 def merge_delivery(store: TableStore, delivery: Sources) -> Mart:

@@ -81,13 +81,8 @@ def _create(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the mart with everything that the sources hold."""
     sources = with_countries_renamed(open_sources(spark, options.source), dict(options.rename))
-    store = TableStore(spark, options.mart)
-    if options.mergeable and options.max_set_aside < 1:
-        raise SystemExit("--max-set-aside cannot be combined with --mergeable")
-    if options.mergeable:
-        merge.load_mergeable_mart(store, sources)
-    else:
-        load.load_mart(store, sources, options.max_set_aside)
+    reload = merge.load_mergeable_mart if options.mergeable else load.load_mart
+    reload(TableStore(spark, options.mart), sources, options.max_set_aside)
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:

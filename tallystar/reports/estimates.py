@@ -46,7 +46,10 @@ def customers_from_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def sale_percentiles(sales: DataFrame, percentiles: Mapping[str, float] = PERCENTILES) -> DataFrame:
-    """Percentiles of the known amounts per channel, country and year; each is a real amount."""
+    """Percentiles of the known amounts per channel, country and year.
+
+    Each is an amount that occurs, given that the summary holds them as doubles: to 15 digits.
+    """
     estimates = F.percentile_approx("amount", list(percentiles.values()), PERCENTILE_ACCURACY)
     return (
         sales.where(F.col("amount").isNotNull())

@@ -63,8 +63,11 @@ def backtest(sales: DataFrame, horizon: int = 6) -> DataFrame:
 
 
 def outlook(sales: DataFrame, horizon: int = 6) -> DataFrame:
-    """Forecast the ``horizon`` months after that of the last sale, which is taken as complete."""
-    monthly = materialize(monthly_totals(sales))
+    """Forecast the ``horizon`` months after that of the last sale, which is taken as complete.
+
+    A sale dated in the future is a typing error that would move the whole outlook, and is ignored.
+    """
+    monthly = materialize(monthly_totals(sales.where(F.col("sale_date") <= F.current_date())))
     return forecast(monthly, _month_after(monthly), horizon)
 
 

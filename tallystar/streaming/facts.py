@@ -125,7 +125,10 @@ def daily_invoice_sales(
 def buyers_by_country(
     sources: Sources, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the buyers per channel and home country current from payment and invoice streams."""
+    """Keep the buyers per channel and home country current from payment and invoice streams.
+
+    A customer is counted at their first purchase, so the register must list them by then.
+    """
     homes = materialize(sales.named_homes(sources))
 
     def add_batch(newcomers: DataFrame, draft: Draft, scratch: Scratch) -> None:

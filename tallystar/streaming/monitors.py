@@ -81,6 +81,7 @@ def top_countries(
     """Keep each year's top countries by revenue current from payment and invoice streams.
 
     Refunds can push a leader back, so the totals of all countries are kept and ranked afresh.
+    An invoice counts only if the static table of lines already holds one of its own.
     """
     staff = film.staff_countries(sources).materialized()
     units = materialize(music.invoice_units(sources))

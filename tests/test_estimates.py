@@ -112,6 +112,7 @@ def test_the_outlook_follows_the_season_and_expects_nothing_of_a_closed_market(s
         ]
 
     rows = trade("Open", range(2019, 2024)) + trade("Closed", [2021, 2022])[::10]
+    rows.append(("film", "Open", date(9999, 12, 31), Decimal(10)))
     schema = "channel string, country string, sale_date date, amount decimal"
     outlook = forecast.outlook(spark.createDataFrame(rows, schema))
     expected = {(row.country, row.month_start): row.forecast for row in outlook.collect()}

@@ -119,6 +119,22 @@ def test_top_countries(replay_with_crashes, store, odd_dir):
     assert_same_rows(store.read(monitors.TOP_COUNTRIES).collect(), sql_rows(odd_dir, leaders))
 
 
+def test_a_job_with_an_interval_keeps_running(spark, small_sources, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    sources = small_sources.replacing(film_payment=read_feed(spark, "film_payment", str(inbox)))
+    query = monitors.payments_once(sources, store, every="100 milliseconds")
+    try:
+        for n in (1, 2):
+            arriving = tmp_path / f"{n}.parquet"
+            datasets.write_table(arriving, "film_payment", [{"payment_id": 1}, {"payment_id": n}])
+            arriving.rename(inbox / arriving.name)
+            query.processAllAvailable()
+            assert store.read(monitors.PAYMENTS).count() == n
+    finally:
+        query.stop()
+
+
 def test_a_refund_takes_a_leader_off_the_list(deliver, store, small_dir):
     def leader_after(*payments):
         paid = rows("payment_id staff_id amount payment_date", *payments)
