@@ -68,12 +68,8 @@ def merge_delivery(store: TableStore, delivery: Sources) -> Mart:
         [partial(materialize, delivered), partial(draft.append, CUSTOMER_HISTORY, new_customers)],
     )
 
-    earlier = materialize(_stored_sales_beside(draft, delivered))
-    seen = Lookup(earlier.select(_SALE_ID).distinct(), _SALE_ID, sized_by=[earlier])
-    unseen = materialize(seen.join_to(delivered, "left_anti").select(sales.SALE_COLUMNS))
-    daily = rollup.daily_sales(earlier.unionByName(unseen)).join(
-        unseen.select(rollup.GRAIN).distinct(), rollup.GRAIN
-    )
+    unseen = materialize(_unseen_sales(draft, delivered))
+    daily = rollup.daily_sales(unseen.unionByName(_stored_beside(draft, unseen, rollup.GRAIN)))
     actions, _ = run_together(
         store.spark,
         [
@@ -106,15 +102,22 @@ def _sales_and_customers(sources: Sources) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _stored_sales_beside(draft: Draft, delivered: DataFrame) -> DataFrame:
-    """The stored sales that share their day and channel with a delivered one.
+def _unseen_sales(draft: Draft, delivered: DataFrame) -> DataFrame:
+    """The delivered sales whose id the history lacks.
 
-    All countries are read: a payment that comes again has another if its staff member has moved.
+    Ids are sought in all countries: a payment that comes again has another if its staff has moved.
     """
-    keys = ["sale_date", "channel"]
-    touched = materialize(delivered.select(keys).distinct())
-    history = draft.read(SALES_HISTORY, periods_in(touched, quarter_of("sale_date")))
-    return Lookup(touched, keys).join_to(history, "left_semi")
+    stored_ids = _stored_beside(draft, delivered, ["sale_date", "channel"]).select(_SALE_ID)
+    seen = stored_ids.distinct().join(delivered.select(_SALE_ID).distinct(), _SALE_ID)
+    unseen = Lookup(seen, _SALE_ID).materialized().join_to(delivered, "left_anti")
+    return unseen.select(sales.SALE_COLUMNS)
+
+
+def _stored_beside(draft: Draft, new_sales: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored sales that share ``keys``, which include the day, with one of the new sales."""
+    touched = Lookup(new_sales.select(keys).distinct(), keys).materialized()
+    history = draft.read(SALES_HISTORY, periods_in(touched.table, quarter_of("sale_date")))
+    return touched.join_to(history, "left_semi")
 
 
 def _upsert_facts(draft: Draft, daily: DataFrame, sources: Sources) -> DataFrame:

@@ -1,8 +1,9 @@
 """Country names that were typed in several ways, which the mart keeps apart."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import sum_money, sum_units
@@ -11,6 +12,7 @@ from tallystar.operators.ranking import top_per_group
 from tallystar.operators.reshape import spread, stack
 from tallystar.operators.similarity import join_within_distance
 from tallystar.sources.catalog import Sources
+from tallystar.sources.sales import all_sales
 from tallystar.storage.scratch import materialize
 
 MAX_TYPOS = 2
@@ -26,12 +28,7 @@ def with_countries_renamed(sources: Sources, new_names: Mapping[str, str]) -> So
     """The sources with some country names replaced everywhere, to load them as one country."""
     if not new_names:
         return sources
-    return sources.replacing(
-        **{
-            table: sources[table].withColumn(column, aliased(column, new_names))
-            for table, column in _NAME_COLUMNS.values()
-        }
-    )
+    return _with_country_names(sources, partial(aliased, aliases=new_names))
 
 
 def spelling_audit(sources: Sources) -> DataFrame:
@@ -101,16 +98,29 @@ def resolved_countries(
     )
 
 
-def revenue_by_key(sales: DataFrame, aliases: Mapping[str, str] = COUNTRY_ALIASES) -> DataFrame:
-    """Yearly sales per channel and country key, so that all spellings of a country add up."""
+def revenue_by_key(sources: Sources, aliases: Mapping[str, str] = COUNTRY_ALIASES) -> DataFrame:
+    """Yearly sales per channel and country key, so that all spellings of a country add up.
+
+    Names become keys in the sources, which for film is once per country and not per payment.
+    """
+    unified = with_countries_renamed(_with_country_names(sources, country_key), aliases)
+    year = F.year("sale_date").alias("year")
     return (
-        sales.withColumn("country_key", country_key("country"))
-        .withColumn("country_key", aliased("country_key", aliases))
-        .where(F.col("country_key") != "")
-        .groupBy("country_key", "channel", F.year("sale_date").alias("year"))
+        all_sales(unified)
+        .groupBy(F.col("country").alias("country_key"), "channel", year)
         .agg(
             sum_money("amount").alias("revenue"),
             sum_units("units").alias("units"),
             F.count_distinct("customer_id").alias("num_customers"),
         )
     )
+
+
+def _with_country_names(sources: Sources, new_name: Callable[[str], Column]) -> Sources:
+    name_columns = dict(_NAME_COLUMNS.values())
+
+    def open_table(table: str) -> DataFrame:
+        column = name_columns.get(table)
+        return sources[table].withColumn(column, new_name(column)) if column else sources[table]
+
+    return Sources(open_table)

@@ -116,7 +116,7 @@ def revenue_by_unified_country(
     spark: SparkSession, source_dir: str, aliases: Mapping[str, str] = COUNTRY_ALIASES
 ) -> DataFrame:
     """Yearly sales per country after its spellings and aliases have been merged."""
-    return countries.revenue_by_key(sales.all_sales(open_sources(spark, source_dir)), aliases)
+    return countries.revenue_by_key(open_sources(spark, source_dir), aliases)
 
 
 def _sources_and_mart(spark: SparkSession, source_dir: str) -> tuple[Sources, Mart]:

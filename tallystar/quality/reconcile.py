@@ -126,7 +126,9 @@ def top_country_units(
         )
         for side, rows in sides.items()
     ]
-    same_country = F.upper("source_country") == F.upper("mart_country")
+    in_source, in_mart = F.col("source_country"), F.col("mart_country")
+    # Spark takes seconds to load its case tables, which equal names do not need.
+    same_country = (in_source == in_mart) | (F.upper(in_source) == F.upper(in_mart))
     return side_by_side(*winners).select(
         F.lit(year).cast("int").alias("year"),
         "*",
