@@ -5,6 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,11 +60,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Create, load, report and reconcile, resuming a run that stopped."""
-    ran = end_to_end.run_mart(
-        spark, options.source, options.mart, options.stop_after, resume=not options.restart
-    )
-    if "reconcile" in ran:
-        _show(end_to_end.run_summary(TableStore(spark, options.mart).latest()))
+    run = _mart_run(spark, options)
+    if "reconcile" in run.run(options.stop_after, resume=not options.restart):
+        _show(end_to_end.run_summary(run.store.latest()))
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -80,9 +79,7 @@ def _create(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the mart with everything that the sources hold."""
-    sources = with_countries_renamed(open_sources(spark, options.source), dict(options.rename))
-    reload = merge.load_mergeable_mart if options.mergeable else load.load_mart
-    reload(TableStore(spark, options.mart), sources, options.max_set_aside)
+    _mart_run(spark, options).load()
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -128,7 +125,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compute one report, check or analysis straight from the sources."""
-    _show_or_write(QUERIES[options.name](spark, options.source), options.output)
+    query = QUERIES[options.name]
+    if options.store:
+        if "output_dir" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} stores no tables of its own; use --output")
+        query = partial(query, output_dir=options.store)
+    _show_or_write(query(spark, options.source), options.output)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -159,8 +161,20 @@ def _parser() -> argparse.ArgumentParser:
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     exported = {"action": "store_true", "help": f"read the mart that ${URL_VARIABLE} names"}
 
+    def add_load_options(option: Callable) -> None:
+        option("--mergeable", action="store_true", help="keep the history that merges need")
+        option("--rename", **assignments, help="load one country name as another")
+        option(
+            "--max-set-aside",
+            type=float,
+            default=1.0,
+            metavar="SHARE",
+            help="keep the old mart if more of the transactions cannot be loaded",
+        )
+
     option = command("run", _run, "source", "mart")
-    option("--stop-after", choices=list(end_to_end.STAGES))
+    add_load_options(option)
+    option("--stop-after", choices=end_to_end.STAGES)
     option("--restart", action="store_true", help="begin anew instead of resuming")
 
     option = command("import", _import, "source")
@@ -171,16 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("create", _create, "mart")
     option("--replace", action="store_true", help="empty an existing mart")
 
-    option = command("load", _load, "source", "mart")
-    option("--mergeable", action="store_true", help="keep the history that merges need")
-    option("--rename", **assignments, help="load one country name as another")
-    option(
-        "--max-set-aside",
-        type=float,
-        default=1.0,
-        metavar="SHARE",
-        help="keep the old mart if more of the transactions cannot be loaded",
-    )
+    add_load_options(command("load", _load, "source", "mart"))
 
     option = command("merge", _merge, "source", "mart")
     option("--delivery", required=True, help="a folder laid out like the source folder")
@@ -204,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("query", _query, "source")
     option("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
+    option("--store", help="keep the tables that the query writes on its way in this folder")
     option("--output", help="write the result to this new Parquet folder")
 
     option = command("stream", _stream, "source")
@@ -215,6 +221,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _mart_run(spark: SparkSession, options: argparse.Namespace) -> end_to_end.MartRun:
+    store = TableStore(spark, options.mart)
+    return end_to_end.MartRun(
+        options.source, store, dict(options.rename), options.max_set_aside, options.mergeable
+    )
+
+
 def _mart(spark: SparkSession, options: argparse.Namespace) -> Mart:
     if options.from_database:
         return export.read_mart(_database(spark))

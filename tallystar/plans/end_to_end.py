@@ -1,65 +1,97 @@
 """One run that creates, loads, reports and reconciles the mart, and resumes after a stop."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import MONEY, sum_money
-from tallystar.mart import load
+from tallystar.mart.load import create_star_schema, load_mart
+from tallystar.mart.merge import load_mergeable_mart
 from tallystar.mart.schema import DIM_CHANNEL, DIM_COUNTRY, DIM_DATE, FACT_CUSTOMER, FACT_SALES
 from tallystar.mart.star import Mart
 from tallystar.operators.reshape import stack
-from tallystar.quality import reconcile, verdicts
+from tallystar.quality import verdicts
+from tallystar.quality.countries import with_countries_renamed
+from tallystar.quality.reconcile import FAIL
 from tallystar.reports import business
 from tallystar.sources.catalog import Sources, open_sources
 from tallystar.storage.store import Snapshot, TableStore
 
 logger = logging.getLogger(__name__)
 
-# The store's note on the latest run: its source and the stages that it has finished.
+# The store's note on the latest run: its settings and the stages that it has finished.
 PROGRESS = "run"
 
-# Stages hand nothing to each other in memory; each reads what earlier ones stored.
-STAGES: dict[str, Callable[[Sources, TableStore], object]] = {
-    "create": lambda sources, store: load.create_star_schema(store),
-    "load": lambda sources, store: load.load_mart(store, sources),
-    "report": lambda sources, store: business.write_business_report(_mart(store), store),
-    "reconcile": lambda sources, store: verdicts.write_verdicts(sources, _mart(store), store),
-}
-
-
-def run_mart(
-    spark: SparkSession,
-    source_dir: str,
-    mart_dir: str,
-    stop_after: str | None = None,
-    resume: bool = True,
-) -> list[str]:
-    """Run the stages in order, and return the names of those that this call ran.
-
-    An unfinished run from the same source resumes at its first unfinished stage, unless ``resume``
-    is false; otherwise a new run begins. Every stage replaces its outputs, so one that was cut
-    short just before it was recorded does no harm by running twice.
+STAGES = ("create", "load", "report", "reconcile")
+
+
+@dataclass(frozen=True)
+class MartRun:
+    """A run from a source folder into a store. Each of :data:`STAGES` is a method.
+
+    Stages hand nothing to each other in memory: each reads what earlier ones stored.
+    ``new_country_names`` is applied to the sources for the load and the checks alike.
     """
-    if stop_after is not None and stop_after not in STAGES:
-        raise ValueError(f"no stage is called {stop_after}; there are {', '.join(STAGES)}")
-    sources, store = open_sources(spark, source_dir), TableStore(spark, mart_dir)
-    last_run = store.latest().notes.get(PROGRESS, {})
-    unfinished = last_run.get("source") == str(source_dir) and last_run["finished"] != list(STAGES)
-    earlier = last_run["finished"] if resume and unfinished else []
-
-    ran = []
-    for stage, run_stage in STAGES.items():
-        if stage not in earlier:
-            logger.info("running stage %s", stage)
-            run_stage(sources, store)
-            ran.append(stage)
-            store.draft().commit({PROGRESS: {"source": str(source_dir), "finished": earlier + ran}})
-        if stage == stop_after:
-            break
-    return ran
+
+    source_dir: str
+    store: TableStore
+    new_country_names: Mapping[str, str] = field(default_factory=dict)
+    max_set_aside: float = 1.0
+    mergeable: bool = False
+
+    def run(self, stop_after: str | None = None, resume: bool = True) -> list[str]:
+        """Run the stages in order, and return the names of those that this call ran.
+
+        An unfinished run with the same settings resumes at its first unfinished stage, unless
+        ``resume`` is false; otherwise a new run begins. Every stage replaces its outputs, so one
+        that was cut short just before it was recorded does no harm by running twice.
+        """
+        if stop_after is not None and stop_after not in STAGES:
+            raise ValueError(f"no stage is called {stop_after}; there are {', '.join(STAGES)}")
+        settings = [str(self.source_dir), dict(self.new_country_names), self.mergeable]
+        last = self.store.latest().notes.get(PROGRESS, {})
+        unfinished = last.get("settings") == settings and last["finished"] != list(STAGES)
+        earlier = last["finished"] if resume and unfinished else []
+
+        ran = []
+        for stage in STAGES:
+            if stage not in earlier:
+                logger.info("running stage %s", stage)
+                getattr(self, stage)()
+                ran.append(stage)
+                progress = {"settings": settings, "finished": earlier + ran}
+                self.store.draft().commit({PROGRESS: progress})
+            if stage == stop_after:
+                break
+        return ran
+
+    def create(self) -> Mart:
+        """Create the star schema, unless the store has one."""
+        return create_star_schema(self.store)
+
+    def load(self) -> Mart:
+        """Replace the mart with what the sources hold."""
+        reload = load_mergeable_mart if self.mergeable else load_mart
+        return reload(self.store, self._sources(), self.max_set_aside)
+
+    def report(self) -> Snapshot:
+        """Write the business report from the stored mart."""
+        return business.write_business_report(Mart.read(self.store.latest()), self.store)
+
+    def reconcile(self) -> DataFrame:
+        """Store the verdicts of the standard checks. A failed one is logged and stops nothing."""
+        mart = Mart.read(self.store.latest())
+        stored = verdicts.write_verdicts(self._sources(), mart, self.store)
+        for failed in stored.where(F.col("status") == FAIL).collect():
+            logger.warning("check %s failed by %s", failed.check_name, failed.abs_diff)
+        return stored
+
+    def _sources(self) -> Sources:
+        sources = open_sources(self.store.spark, self.source_dir)
+        return with_countries_renamed(sources, self.new_country_names)
 
 
 def run_summary(snapshot: Snapshot) -> DataFrame:
@@ -72,7 +104,7 @@ def run_summary(snapshot: Snapshot) -> DataFrame:
         ("load", FACT_SALES.name, sum_money("total_revenue")),
         ("load", FACT_CUSTOMER.name, sum_money("num_customers")),
         ("report", business.CELLS, sum_money("amount")),
-        ("reconcile", verdicts.VERDICTS, F.count_if(F.col("status") == reconcile.FAIL)),
+        ("reconcile", verdicts.VERDICTS, F.count_if(F.col("status") == FAIL)),
     ]
     return stack(
         snapshot.read(name).agg(
@@ -90,10 +122,6 @@ def run_mart_end_to_end(
 ) -> DataFrame:
     """Run up to the load, resume for the report and the checks, and summarize what was stored."""
     store = TableStore(spark, output_dir)
-    run_mart(spark, source_dir, store.root, stop_after="load")
-    run_mart(spark, source_dir, store.root)
+    MartRun(source_dir, store).run(stop_after="load")
+    MartRun(source_dir, store).run()
     return run_summary(store.latest())
-
-
-def _mart(store: TableStore) -> Mart:
-    return Mart.read(store.latest())

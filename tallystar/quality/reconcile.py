@@ -54,7 +54,7 @@ def total_revenue(sources: Sources, mart: Mart, tolerance: Decimal = ONE_CENT) -
     booked = (F.col("film_staffed") + F.col("music_all")).cast(MONEY)
     both = side_by_side(
         _source_revenue(sources).select(booked.alias("source_value")),
-        mart.fact_sales.agg(sum_money("total_revenue").alias("mart_value")),
+        _mart_ledger(mart).agg(sum_money("revenue").alias("mart_value")),
     )
     return _with_verdict(both, difference() <= tolerance)
 
@@ -83,7 +83,7 @@ def top_country_year(
     payments: Attribution = film.transactions_by_stock,
 ) -> DataFrame:
     """Whether both sides name the same best country and year, with about the same revenue."""
-    sides = {"source": _revenue_ledger(sources, payments), "mart": ledger.from_mart(mart)}
+    sides = {"source": _revenue_ledger(sources, payments), "mart": _mart_ledger(mart)}
     winners = [
         revenue.best_country_year(rows).toDF(f"{side}_year", f"{side}_country", f"{side}_value")
         for side, rows in sides.items()
@@ -103,7 +103,7 @@ def country_years(
     """Revenue on both sides for every country and year. A pair on only one side fails."""
     keys = ["year", "country"]
     booked = revenue.known_revenue(_revenue_ledger(sources, payments), *keys)
-    loaded = revenue.known_revenue(ledger.from_mart(mart), *keys)
+    loaded = revenue.known_revenue(_mart_ledger(mart), *keys)
     both = booked.join(loaded, keys, "full").toDF(*keys, "source_value", "mart_value")
     return _with_verdict(both, _within_share(tolerance))
 
@@ -116,10 +116,10 @@ def top_country_units(
     payments: Attribution = film.transactions_by_stock,
 ) -> DataFrame:
     """Whether both sides name the same top country by units in a quarter of the latest year."""
-    year = mart.latest_year()
+    year = _mart_ledger(mart).agg(F.max("year")).first()[0]
     years = [] if year is None else [year]
     booked = _units_ledger(sources, payments, year, quarter)
-    sides = {"source": booked, "mart": ledger.from_mart(mart)}
+    sides = {"source": booked, "mart": _mart_ledger(mart)}
     winners = [
         units.top_countries(rows.where(F.col("quarter") == quarter), years, k=1).select(
             F.col("country").alias(f"{side}_country"), F.col("units").alias(f"{side}_value")
@@ -172,6 +172,12 @@ def _with_verdict(both: DataFrame, passes: Column) -> DataFrame:
     return both.select("*", difference().cast(MONEY).alias("abs_diff"), verdict(passes))
 
 
+def _mart_ledger(mart: Mart) -> DataFrame:
+    """The mart's facts without those of added channels, which the two systems know nothing of."""
+    channel = F.col("channel")
+    return ledger.from_mart(mart).where(channel.isNull() | channel.isin(*sales.CHANNELS))
+
+
 def _source_revenue(sources: Sources) -> DataFrame:
     """One row with the sums ``film_all``, ``film_staffed`` and ``music_all``."""
     staffed = F.when(F.isnotnull("staff_id"), F.col("amount"))

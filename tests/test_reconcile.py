@@ -7,9 +7,12 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from tallystar.mart import load
 from tallystar.quality import audits, reconcile, verdicts
-from tallystar.sources import film
+from tallystar.sources import film, orders
+from tallystar.sources.catalog import open_sources
 from tests.compare import assert_same_rows
+from tests.datasets import rows
 
 CHECKS = [
     reconcile.customer_count,
@@ -43,6 +46,20 @@ def test_a_check_passes_until_the_facts_are_loaded_twice(tidy_sources, small_mar
     assert {row.status for row in check(tidy_sources, doubled).collect()} == {"FAIL"}
 
 
+def test_an_added_channel_does_not_upset_the_checks(spark, tidy_sources, store, source_dir):
+    wholesale = {
+        "nation": rows("n_nationkey n_name", (1, "India")),
+        "customer": rows("c_custkey c_nationkey", (1, 1)),
+        "orders": rows("o_orderkey o_custkey o_totalprice o_orderdate", (1, 1, 90.0, "2020-01-01")),
+        "lineitem": rows("l_orderkey l_quantity", (1, 50.0)),
+    }
+    load.load_mart(store, tidy_sources)
+    added = orders.transactions(open_sources(spark, source_dir(wholesale)))
+    mart = load.add_channel(store, orders.CHANNEL, added)
+    assert mart.latest_year() == 2020
+    assert verdicts.write_verdicts(tidy_sources, mart, store).where("status = 'FAIL'").isEmpty()
+
+
 def test_tolerances_include_their_limit(small_sources, small_mart):
     def status(check, tolerance):
         return check(small_sources, small_mart, tolerance=D(tolerance)).first().status

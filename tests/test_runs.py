@@ -2,7 +2,8 @@
 
 import pytest
 
-from tallystar.plans import cli, end_to_end
+from tallystar.plans import cli
+from tallystar.plans.end_to_end import STAGES, MartRun
 from tallystar.storage.database import URL_VARIABLE, Database
 from tallystar.storage.store import TableStore
 from tests import datasets
@@ -10,27 +11,38 @@ from tests import datasets
 
 @pytest.fixture
 def idle_stages(monkeypatch):
-    for stage in end_to_end.STAGES:
-        monkeypatch.setitem(end_to_end.STAGES, stage, lambda sources, store: None)
+    for stage in STAGES:
+        monkeypatch.setattr(MartRun, stage, lambda run: None)
 
 
-def test_a_run_resumes_at_the_stage_that_failed(idle_stages, monkeypatch, spark, small_dir, store):
-    def fail(sources, store):
+def test_a_run_resumes_at_the_stage_that_failed(idle_stages, monkeypatch, small_dir, store):
+    def fail(run):
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setitem(end_to_end.STAGES, "report", fail)
-        end_to_end.run_mart(spark, small_dir, store.root)
+        patched.setattr(MartRun, "report", fail)
+        MartRun(small_dir, store).run()
 
-    assert end_to_end.run_mart(spark, small_dir, store.root) == ["report", "reconcile"]
-    assert end_to_end.run_mart(spark, small_dir, store.root) == list(end_to_end.STAGES)
+    assert MartRun(small_dir, store).run() == ["report", "reconcile"]
+    assert MartRun(small_dir, store).run() == list(STAGES)
 
 
-def test_another_source_or_a_restart_begins_anew(idle_stages, spark, small_dir, odd_dir, store):
-    assert end_to_end.run_mart(spark, small_dir, store.root, "load") == ["create", "load"]
-    assert end_to_end.run_mart(spark, odd_dir, store.root, "load") == ["create", "load"]
-    assert end_to_end.run_mart(spark, odd_dir, store.root, "load") == []
-    assert end_to_end.run_mart(spark, odd_dir, store.root, "create", resume=False) == ["create"]
+def test_other_settings_or_a_restart_begin_anew(idle_stages, small_dir, odd_dir, store):
+    assert MartRun(small_dir, store).run("load") == ["create", "load"]
+    assert MartRun(odd_dir, store).run("load") == ["create", "load"]
+
+    renaming = MartRun(odd_dir, store, {"United States": "USA"})
+    assert renaming.run("load") == ["create", "load"]
+    assert renaming.run("load") == []
+    assert renaming.run("create", resume=False) == ["create"]
+
+
+def test_failed_checks_are_reported_and_do_not_stop_a_run(caplog, capsys, small_dir, store):
+    options = ["--source", small_dir, "--mart", store.root, "--rename", "United States=USA"]
+    assert cli.main(["run", *options]) == 0
+    assert "check customer_count failed by 2" in caplog.text
+    assert "|reconcile|verdicts     |5        |2.0000 " in capsys.readouterr().out
+    assert store.read("dim_country").count() == 8
 
 
 def test_the_life_of_a_mart_on_the_command_line(capsys, monkeypatch, spark, small_dir, tmp_path):
@@ -60,6 +72,9 @@ def test_single_queries_and_streams_on_the_command_line(capsys, spark, small_dir
     cli.main(["query", "year_range", "--source", small_dir])
     assert "|2010      |2013    |" in capsys.readouterr().out
 
+    cli.main(["query", "rejected_sales", "--source", small_dir, "--store", str(tmp_path / "kept")])
+    assert TableStore(spark, str(tmp_path / "kept")).read("rejected_invoices").count() == 1
+
     feed, landed = tmp_path / "feed", str(tmp_path / "landed")
     feed.mkdir()
     datasets.write_table(feed / "1.parquet", "film_payment", [{"payment_id": 1}] * 2)
