@@ -89,7 +89,10 @@ class Draft(Snapshot):
     ) -> None:
         """Make ``rows`` the content of some ``periods`` of a table, and leave the others be."""
         untouched = [f for f in self._folders(name, rows) if _period_of(f) not in periods]
-        self._assign(name, rows.schema, untouched + self._write(name, rows, period))
+        written = self._write(name, rows, period)
+        if strays := set(map(_period_of, written)).difference(periods):
+            raise ValueError(f"rows for {name} lie in other periods too: {sorted(strays)}")
+        self._assign(name, rows.schema, untouched + written)
 
     def commit(self, notes: Mapping[str, Any] | None = None) -> Snapshot:
         """Publish every change of this draft in one step, together with ``notes``."""

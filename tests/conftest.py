@@ -25,7 +25,7 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
@@ -40,6 +40,8 @@ def spark(tmp_path_factory):
         # The tests run thousands of tiny jobs, so their time goes into planning and compiling.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.codegen.useIdInClassName", "false")
+        .config("spark.default.parallelism", "2")
         .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         # A zone far from UTC, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

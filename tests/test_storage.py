@@ -58,6 +58,8 @@ def test_replacing_periods_leaves_the_files_of_the_others_alone(spark, store):
     draft.replace_periods("a", spark.range(11, 13), tens, {"1", "2"})
     assert ids(draft.read("a")) == [0, 5, 11, 12]
     assert draft.read("a", {"0"}).inputFiles() == untouched
+    with pytest.raises(ValueError, match="other periods"):
+        draft.replace_periods("a", spark.range(9, 11), tens, {"1"})
 
 
 def test_rows_of_another_shape_cannot_be_appended(spark, store):
