@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,3 +24,14 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
         # Each job needs its own copy of the caller's job group and scheduler pool.
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def once(job: Callable[[], Result]) -> Callable[[], Result]:
+    """A job that runs when it is first needed, for concurrent jobs that share its result."""
+    remembered, lock = cache(job), Lock()
+
+    def shared() -> Result:
+        with lock:
+            return remembered()
+
+    return shared

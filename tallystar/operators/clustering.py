@@ -6,7 +6,7 @@ distance, so starting from a known partition gives a repeatable result that is a
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 Centres = Mapping[int, Sequence[float]]
@@ -28,25 +28,37 @@ def refine_clusters(
     Steps end once at most ``settled_share`` of the points are nearer to another cluster's mean
     than to their own. Every step reads ``points`` and collects ``k`` rows, so materialize them.
     """
-    previous, current = None, start
+    clusters = _summarize(points, features, start, start)
+    if not clusters:
+        return start
+    current = _reassigned(points, features, clusters, k)
+    clusters = _summarize(points, features, current, current)
     for _ in range(max_steps):
-        moved = F.lit(True) if previous is None else previous != current
-        clusters = (
-            points.groupBy(current.alias("cluster"))
-            .agg(
-                F.count("*").alias("members"),
-                F.count_if(moved).alias("moved"),
-                F.array(*(F.avg(name) for name in features)).alias("centre"),
-            )
-            .collect()
-        )
+        proposed = _reassigned(points, features, clusters, k)
+        clusters = _summarize(points, features, proposed, current)
         if sum(c.moved for c in clusters) <= settled_share * sum(c.members for c in clusters):
-            return current if previous is None else previous
-        centres = {c.cluster: c.centre for c in clusters}
-        previous, current = current, _nearest(features, _refilled(points, features, centres, k))
+            break
+        current = proposed
     return current
 
 
+def _summarize(
+    points: DataFrame, features: Sequence[str], cluster: Column, before: Column
+) -> list[Row]:
+    """Each cluster's ``centre``, its ``members``, and how many of them have ``moved`` into it."""
+    clusters = points.groupBy(cluster.alias("cluster")).agg(
+        F.array(*(F.avg(name) for name in features)).alias("centre"),
+        F.count("*").alias("members"),
+        F.count_if(cluster != before).alias("moved"),
+    )
+    return clusters.collect()
+
+
+def _reassigned(points: DataFrame, features: Sequence[str], clusters: list[Row], k: int) -> Column:
+    centres = {row.cluster: row.centre for row in clusters}
+    return _nearest(features, _refilled(points, features, centres, k))
+
+
 def _distances(features: Sequence[str], centres: Centres) -> list[Column]:
     """The squared distance to each centre, in cluster order."""
     return [

@@ -7,11 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.concurrency import run_together
-from tallystar.functions.money import MONEY
+from tallystar.concurrency import once, run_together
+from tallystar.functions.money import MONEY, exact_sum
+from tallystar.mart.rollup import GRAIN
 from tallystar.mart.star import Mart
 from tallystar.operators.reshape import stack
 from tallystar.quality import reconcile
+from tallystar.sources import film, sales
 from tallystar.sources.catalog import SMALL, TEXT, Sources, columns
 from tallystar.storage.scratch import materialize
 from tallystar.storage.store import TableStore
@@ -33,46 +35,55 @@ SCHEMA = columns(
     status=TEXT,
 )
 
-Check = Callable[[Sources, Mart], DataFrame]
+Check = Callable[[], DataFrame]
 
 
 class CheckError(RuntimeError):
     """Some checks could not be computed. The verdicts of the others are stored."""
 
 
-def _film_revenue(sources: Sources, mart: Mart) -> DataFrame:
-    """Film's part of the total revenue check: a figure that helps to read it, not a verdict."""
-    by_channel = reconcile.channel_revenue(sources, mart)
-    return by_channel.where(F.col("source_scope") == "staffed").drop("status")
+def standard_checks(sources: Sources, mart: Mart) -> dict[str, Check]:
+    """The five checks that follow a load.
 
+    Joining payments to rentals is most of their cost, so the two checks that need it share it.
+    """
+    stock_totals = once(partial(_daily_totals_by_stock, sources))
+
+    def by_stock(_: Sources) -> DataFrame:
+        return stock_totals()
 
-def _top_country_units(sources: Sources, mart: Mart) -> DataFrame:
-    examined = {"source_year": F.col("year"), "mart_year": F.col("year")}
-    return reconcile.top_country_units(sources, mart).withColumns(examined)
+    def film_revenue() -> DataFrame:
+        """Film's part of the total revenue check: a figure that helps to read it, not a verdict."""
+        by_channel = reconcile.channel_revenue(sources, mart)
+        return by_channel.where(F.col("source_scope") == "staffed").drop("status")
 
+    def top_country_units() -> DataFrame:
+        examined = {"source_year": F.col("year"), "mart_year": F.col("year")}
+        return reconcile.top_country_units(sources, mart, payments=by_stock).withColumns(examined)
 
-STANDARD_CHECKS: Mapping[str, Check] = {
-    "customer_count": reconcile.customer_count,
-    "total_revenue": reconcile.total_revenue,
-    "film_revenue": _film_revenue,
-    "top_country_year": reconcile.top_country_year,
-    "top_country_units": _top_country_units,
-}
+    return {
+        "customer_count": partial(reconcile.customer_count, sources, mart),
+        "total_revenue": partial(reconcile.total_revenue, sources, mart),
+        "film_revenue": film_revenue,
+        "top_country_year": partial(reconcile.top_country_year, sources, mart, payments=by_stock),
+        "top_country_units": top_country_units,
+    }
 
 
 def write_verdicts(
-    sources: Sources, mart: Mart, store: TableStore, checks: Mapping[str, Check] = STANDARD_CHECKS
+    sources: Sources, mart: Mart, store: TableStore, checks: Mapping[str, Check] | None = None
 ) -> DataFrame:
-    """Run every check, store one row for each, and return the stored rows.
+    """Run ``checks`` or else the standard ones, store their verdicts, and return those.
 
     A ``FAIL`` is just a row. A check that cannot be computed is stored as ``ERROR`` without
     holding up the others, and :class:`CheckError` is raised once all are stored.
     """
+    checks = checks or standard_checks(sources, mart)
     errors: dict[str, Exception] = {}
 
     def run(name: str) -> DataFrame:
         try:
-            return materialize(_as_verdict(name, checks[name](sources, mart)))
+            return materialize(_as_verdict(name, checks[name]()))
         except Exception as error:
             logger.exception("check %s could not be computed", name)
             errors[name] = error
@@ -85,6 +96,12 @@ def write_verdicts(
     return stored
 
 
+def _daily_totals_by_stock(sources: Sources) -> DataFrame:
+    """One transaction per day and stock country, which does as well as many for adding up."""
+    days = sales.linked(film.transactions_by_stock(sources)).groupBy(*GRAIN, "broken_link")
+    return materialize(days.agg(exact_sum("amount").alias("amount"), F.sum("units").alias("units")))
+
+
 def _as_verdict(name: str, result: DataFrame) -> DataFrame:
     """A check's result in the common schema, with nulls for the columns that it lacks."""
     named = result.withColumn("check_name", F.lit(name))

@@ -112,8 +112,8 @@ def test_a_check_that_cannot_be_computed_does_not_hold_up_the_others(
     small_sources, small_mart, store
 ):
     checks = {
-        "broken": lambda sources, mart: mart.fact_sales.select("no_such_column"),
-        "total_revenue": reconcile.total_revenue,
+        "broken": lambda: small_mart.fact_sales.select("no_such_column"),
+        "total_revenue": lambda: reconcile.total_revenue(small_sources, small_mart),
     }
     with pytest.raises(verdicts.CheckError, match="broken"):
         verdicts.write_verdicts(small_sources, small_mart, store, checks)
