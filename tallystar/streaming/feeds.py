@@ -29,7 +29,10 @@ STATE_DEFAULTS = {
 def read_feed(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive under ``folder``, as a stream of a declared source table."""
+    """The Parquet files that arrive under ``folder``, as a stream of a declared source table.
+
+    Files must appear whole, by a rename, and have every column: a missing one reads as null.
+    """
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -102,7 +102,7 @@ def small_shop() -> Tables:
 ODD_COUNTRIES = [
     *["USA"] * 6,
     *["usa", " USA ", "U.S.A.", "United States", "UAS"],
-    *["Éire", "Éire", "Éir", "O'Land", "\U0001f30d Isle", "Ｚone", "Тарвия"],
+    *["Éire", "E\u0301ire", "Éir", "O'Land", "\U0001f30d Isle", "Ｚone", "Тарвия"],
     *["Long" * 26, " ", "", None],
 ]
 ODD_AMOUNTS = ["0.0050", "0.0150", "-0.0050", "0", "0.50", "1.50", "2.50", "-2.50", "1200", None]

@@ -1,4 +1,4 @@
-"""Column expressions against plain Python."""
+"""Column expressions against plain Python. The names and malformed texts are made up."""
 
 import unicodedata
 from datetime import date
@@ -81,7 +81,7 @@ def test_currency_is_whole_with_separators_and_an_unsigned_zero(spark):
     assert applied(spark, money.format_currency, expected, "decimal(18,4)") == expected
 
 
-@given(st.lists(st.text("aEÉȩ́ΣσİЖ \t 한하\U0001f30d"), min_size=20))
+@given(st.lists(st.text("aEÉe\u0301\u0327ΣσİЖ \t\u00a0한\u1112\u1161\U0001f30d"), min_size=20))
 def test_country_keys_follow_unicode(spark, names):
     expected = {name: unicodedata.normalize("NFC", name.strip(" ")).lower() for name in names}
     assert applied(spark, text.country_key, expected) == expected
@@ -102,6 +102,6 @@ def test_name_keys_drop_case_accents_and_punctuation(spark):
 def test_placeholders_are_not_contacts(spark):
     # Made-up contacts.
     emails = {" Ann@Shop.Example ": "ann@shop.example", "n/a": None, "": None}
-    phones = {"(999) 000-1": "9990001", "999 000": None, "٩٩٩٠٠٠١": None}
+    phones = {"(999) 000-1": "9990001", "999 000": None, "\u0669" * 7: None}
     assert applied(spark, text.email_key, emails) == emails
     assert applied(spark, text.phone_key, phones) == phones
