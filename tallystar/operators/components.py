@@ -6,8 +6,13 @@ close up. The graph shrinks by a constant factor per pass, so a chain of n links
 log n passes where spreading labels would take n, and finished components cost nothing further.
 """
 
+import sys
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +23,24 @@ from tallystar.storage.scratch import materialize
 # keeps long chains shrinking.
 PASSES_PER_ORDER = 2
 
+# Tasks get this module's functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def connected_components(edges: DataFrame) -> Lookup:
+
+def connected_components(edges: DataFrame, task_edges: int = 0) -> Lookup:
     """Label the graph whose edges are the whole numbers ``node`` and ``neighbour``.
 
     The lookup gives every ``node`` on an edge between two different nodes its ``component``,
-    which is one of that component's nodes.
+    which is one of that component's nodes. Once contraction has left at most ``task_edges``
+    edges, one task finishes them, which saves the many small passes at the end.
     """
     edges = materialize(_open_edges(edges))
     passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
+    while (remaining := edges.count()) or not passes:
+        if 0 < remaining <= task_edges:
+            last = edges.coalesce(1).mapInArrow(_final_moves, "node long, target long")
+            passes.append(materialize(last))
+            break
         moves = materialize(_moves(edges, seed=len(passes) // PASSES_PER_ORDER))
         moved = _follow(_follow(edges, "node", moves, moves), "neighbour", moves, moves)
         edges = materialize(_open_edges(moved))
@@ -59,6 +72,21 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _final_moves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook every root onto its least neighbour and jump pointers, until no edge joins two roots."""
+    edges = pa.Table.from_batches(batches)
+    ends = np.concatenate([column.to_numpy() for column in edges.columns]).astype(np.int64)
+    nodes, ends = np.unique(ends, return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    yield pa.record_batch({"node": nodes, "target": nodes[roots]})
+
+
 def _follow(rows: DataFrame, column: str, moves: DataFrame, sized_by: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` with their targets; those without one stay."""
     renamed = moves.select(F.col("node").alias(column), F.col("target").alias("moved_to"))
