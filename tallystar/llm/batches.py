@@ -32,6 +32,7 @@ def map_column(
     arrow_type = to_arrow_type(result_type)
 
     def in_slices(*arrays):
+        _reuse_freed_memory()
         parts = (kernel(*(array[rows] for array in arrays)) for rows in _slices(arrays[0], size))
         typed = [part.cast(arrow_type) for part in parts]
         return pa.chunked_array(typed, arrow_type).combine_chunks()
@@ -59,6 +60,7 @@ def map_rows(
         rows = rows.repartition(together).sortWithinPartitions(together)
 
     def in_batches(batches):
+        _reuse_freed_memory()
         for batch in _rebatched(batches, size, together):
             for columns in kernel(batch):
                 yield pa.record_batch(columns).select(arrow_schema.names).cast(arrow_schema)
@@ -73,6 +75,11 @@ def _bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def _reuse_freed_memory() -> None:
+    """Free one large block, after which glibc keeps smaller ones instead of mapping each anew."""
+    np.empty(16 << 20, np.uint8)
+
+
 def _row_sizes(array: pa.Array) -> np.ndarray:
     if pa.types.is_list(array.type):
         return array.value_lengths().fill_null(0).to_numpy() + 8

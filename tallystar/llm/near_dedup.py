@@ -41,8 +41,11 @@ THRESHOLD = 0.8
 BLOCK_SHINGLES = 200_000
 # A node fills a block as if it had this many more shingles, which bounds the nodes in a tile too.
 NODE_SHINGLES = 200
+# The links are contracted over the cluster until no more than this many are left.
+TASK_LINKS = 200_000
 
-_SEATS = "tile long, node long, component long, probe boolean, partner boolean, sketch binary"
+_SEATS = """tile long, component long, probe boolean, partner boolean, sketch binary,
+    doc struct<doc_id: long, text_hash: long>"""
 
 
 def near_copy_groups(
@@ -183,17 +186,15 @@ class _Linker:
 
     def _link(self, seats: DataFrame) -> Lookup:
         """Compare within the tiles, and give the components that links join a common label."""
-        sketched = seats.join(self._nodes.select("node", "sketch"), "node")
+        sketched = seats.join(self._nodes.select("node", "sketch", "claim.doc"), "node")
         screen = partial(_plausible_seats, self._sketcher)
         plausible = self._store(map_rows(sketched, screen, _SEATS, together="tile"))
 
-        owners = self._nodes.select("node", "claim.doc")
-        wanted = self._store(owners.join(plausible.select("node").distinct(), "node"))
-        texts = KeyFilter(wanted.select("doc")).candidates(self._texts).dropDuplicates(["doc"])
-        with_texts = plausible.join(texts.join(wanted, "doc").drop("doc"), "node")
+        texts = KeyFilter(plausible.select("doc")).candidates(self._texts).dropDuplicates(["doc"])
+        with_texts = plausible.join(texts, "doc").drop("doc")
         confirm = partial(_confirmed_links, self._sketcher)
         links = map_rows(with_texts, confirm, "node long, neighbour long", together="tile")
-        return connected_components(self._store(links)).materialized()
+        return connected_components(links, TASK_LINKS)
 
 
 def _block_of(blocks: Column) -> Column:
@@ -203,7 +204,7 @@ def _block_of(blocks: Column) -> Column:
 def _relabelled(rows: DataFrame, labels: Lookup) -> DataFrame:
     """Replace each ``component`` that has a label with that label."""
     renamed = labels.table.select("node", "component").toDF("component", "label")
-    joined = Lookup(renamed, ["component"]).join_to(rows, "left")
+    joined = Lookup(renamed, ["component"], labels.sized_by).join_to(rows, "left")
     return joined.withColumn("component", F.coalesce("label", "component")).drop("label")
 
 

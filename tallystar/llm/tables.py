@@ -38,7 +38,8 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """What tells documents apart even where ids are null or repeated. Repeated rows share it."""
-    return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64(whole_text()).alias("text_hash"))
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
@@ -92,7 +93,7 @@ class KeyFilter:
         self._word = F.pmod(F.shiftright(digest, 6), FILTER_WORDS)
         self._bit = F.call_function("shiftleft", one, F.pmod(digest, 64).cast("int"))
         words = keys.groupBy(self._word.alias("filter_word"))
-        self._words = stored(words.agg(F.bit_or(self._bit).alias("filter_bits")))
+        self._words = stored(words.agg(F.bit_or(self._bit).alias("filter_bits")).repartition(1))
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """The rows whose key columns may hold one of the keys."""
