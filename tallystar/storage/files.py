@@ -53,14 +53,27 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Make a file that appears whole or not at all; never replaces an existing one."""
+        """Make a file that appears whole or not at all, or raise ``FileExistsError``.
+
+        Of competing writers exactly one succeeds on HDFS, whose rename refuses an existing
+        target, and on a mounted disk, where a hard link does. An object store must offer an
+        atomic rename for the same to hold.
+        """
         pending = SharedPath(self._spark, f"{self._location}.{uuid.uuid4().hex}.pending")
         stream = self._fs.create(pending._path, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        pending.move_to(self)
+        try:
+            written = self._fs.resolvePath(pending._path).toUri()
+            if written.getScheme() == "file":
+                folder = os.path.dirname(written.getPath())
+                os.link(written.getPath(), os.path.join(folder, self._path.getName()))
+            else:
+                pending.move_to(self)
+        finally:
+            self._fs.delete(pending._path, False)
 
     def move_to(self, target: SharedPath) -> None:
         """Rename this file or folder; never replaces an existing one."""
@@ -68,7 +81,8 @@ class SharedPath:
             raise FileExistsError(str(target))
         self._fs.mkdirs(target._path.getParent())
         if not self._fs.rename(self._path, target._path):
-            raise OSError(f"could not rename {self} to {target}")
+            failure = FileExistsError if target.exists() else OSError
+            raise failure(f"could not rename {self} to {target}")
 
     def _matches(self, pattern: str) -> Sequence:
         literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self._location)
@@ -78,7 +92,7 @@ class SharedPath:
 class TemporaryFolder(SharedPath):
     """A folder with a fresh name, made under ``parent`` and removed when the application ends.
 
-    These are the only paths that the library ever deletes.
+    Apart from the drafts of its own small files, these are the only paths the library deletes.
     """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
@@ -92,9 +106,14 @@ class TemporaryFolder(SharedPath):
         self._fs.delete(self._path, True)
 
 
+def is_mounted(location: str) -> bool:
+    """Whether a location is a plain path or a ``file:`` one."""
+    return urlparse(str(location)).scheme in ("", "file")
+
+
 def mounted_path(location: str) -> str:
     """A location as a plain path, for libraries that cannot use Spark's file systems."""
     parts = urlparse(str(location))
-    if parts.scheme not in ("", "file"):
+    if not is_mounted(location):
         raise ValueError(f"{location} is not on a mounted file system")
     return parts.path if parts.scheme else os.path.abspath(location)

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -28,7 +29,11 @@ from tallystar.concurrency import run_together
 from tallystar.storage.files import SharedPath
 from tallystar.storage.scratch import scratch_folder
 
+# So many folders of about one size are compacted into one.
+FOLDERS_PER_TIER = 16
+
 _PERIOD = "stored_period"
+_COMPACTED = "-compacted"
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -55,7 +60,9 @@ class Snapshot:
         folders = self.tables[name]["folders"]
         if periods is not None:
             folders = [folder for folder in folders if _period_of(folder) in periods]
-        schema = StructType.fromJson(self.tables[name]["schema"])
+        return self._read_folders(StructType.fromJson(self.tables[name]["schema"]), folders)
+
+    def _read_folders(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{f}" for f in folders))
@@ -68,28 +75,59 @@ class Draft(Snapshot):
         """Make ``name`` an empty table, whatever it held."""
         self._assign(name, schema, [])
 
-    def replace(self, name: str, rows: DataFrame, period: Column | None = None) -> None:
-        """Make ``rows`` the whole table, in a folder per value of ``period`` if that is given."""
-        self._assign(name, rows.schema, self._write(name, rows, period))
+    def replace(
+        self, name: str, rows: DataFrame, period: Column | None = None, order: Sequence[str] = ()
+    ) -> None:
+        """Make ``rows`` the whole table, in a folder per value of ``period`` if that is given.
+
+        A period's files are sorted by ``order``, so that a filter on it skips most of each.
+        """
+        self._assign(name, rows.schema, self._write(name, rows, period, order))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables that do not depend on each other."""
         run_together(self.spark, (partial(self.replace, *table) for table in tables.items()))
 
-    def append(self, name: str, rows: DataFrame, period: Column | None = None) -> None:
+    def append(
+        self, name: str, rows: DataFrame, period: Column | None = None, order: Sequence[str] = ()
+    ) -> None:
         """Add ``rows`` to a table, creating it if need be."""
-        self._assign(name, rows.schema, self._folders(name, rows) + self._write(name, rows, period))
+        folders = self._folders(name, rows) + self._write(name, rows, period, order)
+        self._assign(name, rows.schema, folders)
+
+    def compact(self, name: str) -> None:
+        """Join the folders that many appends have left, tier by tier within each period.
+
+        A table's folders and a row's rewrites both grow with the logarithm of the appends.
+        """
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        tiers, folders = defaultdict(list), []
+        for folder in self.tables[name]["folders"]:
+            write, slash, period = folder.removeprefix(f"data/{name}/").partition("/")
+            tiers[write.count(_COMPACTED), slash + period].append(folder)
+        for (tier, period), members in tiers.items():
+            if len(members) >= FOLDERS_PER_TIER:
+                joined = f"data/{name}/{uuid.uuid4().hex}{_COMPACTED * (tier + 1)}{period}"
+                self._read_folders(schema, members).write.parquet(f"{self.root}/{joined}")
+                members = [joined]
+            folders += members
+        self._assign(name, schema, folders)
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Append to several tables that do not depend on each other."""
         run_together(self.spark, (partial(self.append, *table) for table in tables.items()))
 
     def replace_periods(
-        self, name: str, rows: DataFrame, period: Column, periods: Collection[str]
+        self,
+        name: str,
+        rows: DataFrame,
+        period: Column,
+        periods: Collection[str],
+        order: Sequence[str] = (),
     ) -> None:
         """Make ``rows`` the content of some ``periods`` of a table, and leave the others be."""
         untouched = [f for f in self._folders(name, rows) if _period_of(f) not in periods]
-        written = self._write(name, rows, period)
+        written = self._write(name, rows, period, order)
         if strays := set(map(_period_of, written)).difference(periods):
             raise ValueError(f"rows for {name} lie in other periods too: {sorted(strays)}")
         self._assign(name, rows.schema, untouched + written)
@@ -98,7 +136,7 @@ class Draft(Snapshot):
         """Publish every change of this draft in one step, together with ``notes``."""
         content = {"tables": dict(self.tables), "notes": {**self.notes, **(notes or {})}}
         version = self.version + 1
-        version_file = SharedPath(self.spark, f"{self.root}/versions/{version:010d}.json")
+        version_file = SharedPath(self.spark, f"{self.root}/versions/{_file_name(version)}")
         try:
             version_file.create_text(json.dumps(content))
         except FileExistsError as error:
@@ -117,7 +155,9 @@ class Draft(Snapshot):
             raise ValueError(f"{name} holds {stored}, not {incoming.schema.simpleString()}")
         return self.tables[name]["folders"]
 
-    def _write(self, name: str, rows: DataFrame, period: Column | None) -> list[str]:
+    def _write(
+        self, name: str, rows: DataFrame, period: Column | None, order: Sequence[str]
+    ) -> list[str]:
         folder = f"data/{name}/{uuid.uuid4().hex}"
         location = f"{self.root}/{folder}"
         if period is None:
@@ -125,7 +165,7 @@ class Draft(Snapshot):
             return [folder]
         # Rebalancing gives a quiet period one file and splits a busy one over many tasks.
         by_period = rows.withColumn(_PERIOD, period).hint("rebalance", _PERIOD)
-        by_period.write.partitionBy(_PERIOD).parquet(location)
+        by_period.sortWithinPartitions(_PERIOD, *order).write.partitionBy(_PERIOD).parquet(location)
         written = SharedPath(self.spark, location).names(f"{_PERIOD}=*")
         return [f"{folder}/{period_folder}" for period_folder in written]
 
@@ -137,6 +177,7 @@ class TableStore:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "store")
         self._versions = SharedPath(spark, f"{self.root}/versions")
+        self._last_seen = 0
 
     def latest(self) -> Snapshot:
         """The newest version. It stays readable whatever is committed afterwards."""
@@ -169,8 +210,12 @@ class TableStore:
         return sorted(f"{self.root}/{folder}" for folder in superseded)
 
     def _newest_version(self) -> dict[str, Any]:
-        newest = self._versions.last_name("*.json")
-        return {} if newest is None else self._version(newest)
+        """Versions are listed until one is found. After that, only its successors are sought."""
+        newest = self._last_seen or int((self._versions.last_name("*.json") or "0").split(".")[0])
+        while (self._versions / _file_name(newest + 1)).exists():
+            newest += 1
+        self._last_seen = newest
+        return self._version(_file_name(newest)) if newest else {}
 
     def _version(self, file_name: str) -> dict[str, Any]:
         content = json.loads((self._versions / file_name).read_text())
@@ -188,6 +233,10 @@ def periods_in(rows: DataFrame, period: Column) -> set[str]:
     return {row[0] for row in rows.select(period.cast("string")).distinct().collect()}
 
 
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _period_of(folder: str) -> str:
     _, found, period = folder.rpartition(f"/{_PERIOD}=")
     if not found:

@@ -1,11 +1,14 @@
 """Versioned tables and scratch space."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallystar.storage import store as stores
 from tallystar.storage.files import mounted_path
 from tallystar.storage.scratch import CHECKPOINT_SETTING, Scratch, scratch_folder
 from tallystar.storage.store import ConcurrentCommitError, TableStore
@@ -43,6 +46,34 @@ def test_the_second_of_two_competing_commits_is_refused(spark, store):
     assert store.latest().notes == {"winner": "first"}
 
 
+def test_exactly_one_commit_wins_every_race(spark, store):
+    start = Barrier(2)
+
+    def compete(name):
+        draft = TableStore(spark, store.root).draft()
+        start.wait()
+        try:
+            return draft.commit({"winner": name}).notes
+        except ConcurrentCommitError:
+            return None
+
+    with ThreadPoolExecutor(2) as pool:
+        for _ in range(100):
+            assert list(filter(None, pool.map(compete, "ab"))) == [store.latest().notes]
+    assert len(list(Path(store.root, "versions").iterdir())) == 100
+
+
+def test_compaction_keeps_few_folders_and_all_rows_of_each_period(monkeypatch, spark, store):
+    monkeypatch.setattr(stores, "FOLDERS_PER_TIER", 2)
+    draft = store.draft()
+    for n in range(5):
+        draft.append("a", spark.range(2 * n, 2 * n + 2), F.col("id") % 2)
+        draft.compact("a")
+    assert len(draft.tables["a"]["folders"]) == 4
+    assert ids(draft.read("a")) == list(range(10))
+    assert ids(draft.read("a", {"1"})) == [1, 3, 5, 7, 9]
+
+
 def test_versions_and_notes_carry_on_past_ten_commits(store):
     for n in range(12):
         store.draft().commit({f"note_{n}": n})
