@@ -21,7 +21,9 @@ def match_by_name(accounts: DataFrame, homes: DataFrame, known_countries: DataFr
     Accounts that lack a first name, a last name or a country are too vague to match.
 
     ``candidates`` counts the film accounts that fit best. Where there are several, picking one
-    would be a guess: the row is kept for someone to look at, with a null ``film_customer_id``.
+    would be a guess: the row has a ``tie_id`` in place of a ``film_customer_id``, and each of the
+    candidates follows in a row with that ``tie_id`` and no ``music_customer_id``. Music namesakes
+    share one tie, so its candidates are listed once.
     """
     profiles = materialize(_profiles(accounts, homes, known_countries))
     unlinked = materialize(
@@ -31,35 +33,36 @@ def match_by_name(accounts: DataFrame, homes: DataFrame, known_countries: DataFr
     )
 
     # Namesakes are one row on each side, so a placeholder name cannot multiply the pairs.
-    film_names = (
-        profiles.where(F.col("channel") == film.CHANNEL)
-        .groupBy("country_key", F.col("name").alias("film_name"))
-        .agg(F.min("customer_id").alias("first_id"), F.count("*").alias("namesakes"))
+    film_accounts = profiles.where(F.col("channel") == film.CHANNEL).select(
+        "customer_id", "country_key", F.col("name").alias("film_name")
     )
-    name = ["country_key", "music_name"]
-    pairs = join_one_slip_apart(
-        unlinked.select(name).distinct(), "music_name", film_names, "film_name", ["country_key"]
+    name, film_name = ["country_key", "music_name"], ["country_key", "film_name"]
+    film_names = materialize(
+        film_accounts.groupBy(film_name).agg(
+            F.min("customer_id").alias("first_id"), F.count("*").alias("namesakes")
+        )
     )
+    music_names = materialize(unlinked.groupBy(name).agg(F.min("customer_id").alias("tie_id")))
+    pairs = join_one_slip_apart(music_names, "music_name", film_names, "film_name", ["country_key"])
     nearest_first = Window.partitionBy(name).orderBy("slips")
-    best = (
+    best = materialize(
         pairs.withColumn("candidates", F.sum("namesakes").over(nearest_first))
+        .withColumn("fit", F.rank().over(nearest_first))
         .withColumn("place", F.row_number().over(nearest_first.orderBy("slips", "first_id")))
-        .where(F.col("place") == 1)
-    )
-    return (
-        Lookup(best, name, sized_by=[unlinked])
-        .join_to(unlinked)
-        .select(
-            F.col("customer_id").alias("music_customer_id"),
-            F.when(F.col("candidates") == 1, F.col("first_id")).alias("film_customer_id"),
-            "country_key",
-            "music_name",
-            "film_name",
-            F.col("slips").alias("name_slips"),
-            "candidates",
-        )
+        .where(F.col("fit") == 1)
     )
 
+    is_tie = F.col("candidates") > 1
+    details = [*name, "film_name", F.col("slips").alias("name_slips"), "candidates"]
+    details.append(F.when(is_tie, F.col("tie_id")).alias("tie_id"))
+    proposals = Lookup(best.where(F.col("place") == 1), name).join_to(unlinked)
+    tied = film_accounts.join(best.where(is_tie), film_name)
+    return proposals.select(
+        F.col("customer_id").alias("music_customer_id"),
+        F.when(~is_tie, F.col("first_id")).alias("film_customer_id"),
+        *details,
+    ).union(tied.select(F.lit(None), "customer_id", *details))
+
 
 def _profiles(accounts: DataFrame, homes: DataFrame, known_countries: DataFrame) -> DataFrame:
     """The accounts that can be matched, each with its comparable ``name`` and ``country_key``."""

@@ -21,12 +21,13 @@ def refine_clusters(
     start: Column,
     k: int,
     settled_share: float = 0.01,
-    max_steps: int = 100,
+    max_steps: int = 1000,
 ) -> Column:
     """An expression for each point's cluster, 0 to ``k - 1``, improved from the clusters ``start``.
 
     Steps end once at most ``settled_share`` of the points are nearer to another cluster's mean
     than to their own. Every step reads ``points`` and collects ``k`` rows, so materialize them.
+    Clusters that have not settled after ``max_steps`` raise ``RuntimeError``.
     """
     clusters = _summarize(points, features, start, start)
     if not clusters:
@@ -37,9 +38,9 @@ def refine_clusters(
         proposed = _reassigned(points, features, clusters, k)
         clusters = _summarize(points, features, proposed, current)
         if sum(c.moved for c in clusters) <= settled_share * sum(c.members for c in clusters):
-            break
+            return current
         current = proposed
-    return current
+    raise RuntimeError(f"the clusters have not settled after {max_steps} steps")
 
 
 def _summarize(

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
+import operator
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.storage.scratch import materialize
 
-HOT_KEY_SHARE = 0.01
 PROBE_FRACTION = 0.02
-MIN_SALTS = 64
+# A key is hot from this share of a task's rows on, and is split into pieces no larger than that.
+HOT_TASK_SHARE = 0.25
 
 _SALT = "lookup_salt"
 
@@ -51,16 +55,38 @@ class Lookup:
 
         A sample only decides which keys are salted; every row is joined. The salt follows the
         input partition, which separates even exact copies and is the same when a task is rerun.
+        Null keys match nothing, so they are spread without repeating anything.
         """
-        key_hash = F.xxhash64(*self.keys)
+        salts, partition = self._salts(rows), F.spark_partition_id()
+        has_null = reduce(operator.or_, map(F.isnull, self.keys))
+        own_salt = F.when(has_null, partition).otherwise(F.pmod(partition, salts))
+        repeated = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return rows.withColumn(_SALT, own_salt).join(repeated, [*self.keys, _SALT], how).drop(_SALT)
+
+    def _salts(self, rows: DataFrame) -> Column:
+        """Into how many pieces a key is split: a power of 4 that follows its count in a sample."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces, key_hash = math.ceil(partitions / HOT_TASK_SHARE), F.xxhash64(*self.keys)
         probe = rows.select(key_hash.alias("key")).sample(PROBE_FRACTION, seed=0)
-        is_hot = key_hash.isin(probe.freqItems(["key"], HOT_KEY_SHARE).first()[0])
-        salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        # The first row is the sample's size. No more than ``pieces`` keys can be hot.
+        counts = probe.rollup("key").count().orderBy(F.desc("count"), "key").take(pieces + 1)
+        keys_by_salts = defaultdict(list)
+        for key, count in counts[1:]:
+            if count > max(counts[0]["count"] / pieces, 1):
+                needed = count * pieces / counts[0]["count"]
+                keys_by_salts[4 ** math.ceil(math.log(needed, 4))].append(key)
+        hot = (F.when(key_hash.isin(keys), salts) for salts, keys in keys_by_salts.items())
+        return F.coalesce(*hot, F.lit(1))
 
-        own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), salts)).otherwise(0)
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        repeated = self.table.withColumn(_SALT, F.explode(every_salt))
-        return rows.withColumn(_SALT, own_salt).join(repeated, [*self.keys, _SALT], how).drop(_SALT)
+
+def rows_with_ids(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large ``table`` whose ``key`` occurs in the stored rows ``wanted``.
+
+    The range of the ids reaches the scan, so recent ids skip the files that hold only older ones.
+    """
+    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+    ids = Lookup(wanted.select(key).distinct(), [key], sized_by=[wanted.select(key)])
+    return ids.join_to(table.where(F.col(key).between(lowest, highest)), "left_semi")
 
 
 def fits_broadcast(*tables: DataFrame) -> bool:

@@ -51,26 +51,29 @@ def join_one_slip_apart(
     A slip drops, adds or replaces a character, or swaps two neighbours; ``slips`` is 0 or 1.
     Such texts become equal once each loses at most one character (Bocek et al., "Fast Similarity
     Search in Large Dictionaries", 2007). Only near-identical texts share such a signature, so a
-    popular first name makes no large block. Give each side one row per text and keys.
+    popular first name makes no large block. Give each side one row per text and keys, and
+    materialize it if it is costly: it is read twice, since signatures travel without their text.
     """
-    shared = [*keys, "signature"]
-    candidates = _deletions(left, left_text).join(_deletions(right, right_text), shared)
+    left = left.withColumn("left_id", F.xxhash64(*keys, left_text))
+    right = right.withColumn("right_id", F.xxhash64(*keys, right_text))
+    ours = left.select("left_id", _deletions(left_text, keys))
+    theirs = right.select("right_id", _deletions(right_text, keys))
+    pairs = ours.join(theirs, "signature").select("left_id", "right_id").distinct()
+    candidates = left.join(pairs, "left_id").join(right, [*keys, "right_id"])
     a, b = F.col(left_text), F.col(right_text)
     near = candidates.where((a == b) | (F.levenshtein(a, b, 1) >= 0) | _swapped(a, b))
-    return near.drop("signature").distinct().withColumn("slips", (a != b).cast("int"))
-
-
-def _deletions(rows: DataFrame, text: str) -> DataFrame:
-    """Each row once per ``signature``: a hash of its text, whole or less one character."""
-    gap, one = F.col("gap"), F.lit(1)
-    # All characters of a run leave the same text when dropped, so only the first one is.
-    starts_run = (gap == 1) | (F.substr(text, gap, one) != F.substr(text, gap - 1, one))
-    shortened = F.concat(F.substr(text, one, gap - 1), F.substr(text, gap + 1))
-    return (
-        rows.withColumn("gap", F.explode(F.sequence(one, F.length(text) + 1)))
-        .where(starts_run)
-        .select(*rows.columns, F.xxhash64(shortened).alias("signature"))
-    )
+    return near.drop("left_id", "right_id").withColumn("slips", (a != b).cast("int"))
+
+
+def _deletions(text: str, keys: Sequence[str]) -> Column:
+    """One row per ``signature``: a hash of the keys and the text, whole or less one character."""
+    one = F.lit(1)
+
+    def without(gap: Column) -> Column:
+        return F.xxhash64(*keys, F.concat(F.substr(text, one, gap - 1), F.substr(text, gap + 1)))
+
+    signatures = F.transform(F.sequence(one, F.length(text) + 1), without)
+    return F.explode(F.array_distinct(signatures)).alias("signature")
 
 
 def _swapped(a: Column, b: Column) -> Column:

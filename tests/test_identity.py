@@ -54,10 +54,12 @@ def test_accounts_match_across_spellings_but_not_across_countries(spark, source_
     assert_same_rows(
         matches.collect(),
         [
-            (11, 1, "usa", 0, 1),
-            (12, None, "veldrunia", 0, 2),
-            (13, None, "veldrunia", 1, 3),
-            (18, 4, "veldrunia", 1, 1),
+            (11, 1, "usa", 0, 1, None),
+            (12, None, "veldrunia", 0, 2, 12),
+            *((None, candidate, "veldrunia", 0, 2, 12) for candidate in (2, 3)),
+            (13, None, "veldrunia", 1, 3, 13),
+            *((None, candidate, "veldrunia", 1, 3, 13) for candidate in (2, 3, 4)),
+            (18, 4, "veldrunia", 1, 1, None),
         ],
     )
 
@@ -71,7 +73,10 @@ def test_a_placeholder_name_gives_one_row_per_account(spark, source_dir):
         | {"music_customers": rows("customer_id country first_name last_name", *music)}
     )
     matches = queries.fuzzy_customer_matching(spark, folder)
-    assert matches.select("film_customer_id", "candidates").collect() == [(None, 2000)] * 2000
+    assert_same_rows(
+        matches.select("music_customer_id", "film_customer_id", "candidates", "tie_id").collect(),
+        [(*ids, 2000, 0) for n in range(2000) for ids in [(n, None), (None, n)]],
+    )
 
 
 def test_matching_finds_known_people_when_their_contacts_are_hidden(spark, larger_sample_dir):
@@ -86,3 +91,10 @@ def test_matching_finds_known_people_when_their_contacts_are_hidden(spark, large
     answers = [person["film", proposed[n]] == person["music", n] for n in known if n in proposed]
     assert sum(answers) / len(answers) > 0.99
     assert sum(answers) / len(known) > 0.85
+
+    # With half of the film accounts gone, any match of their owners' music accounts is wrong.
+    halved = hidden.where("channel = 'music' OR customer_id % 2 = 0")
+    matches = matching.match_by_name(halved, sales.homes(sources), sources["film_country"])
+    proposed = dict(matches.select("music_customer_id", "film_customer_id").dropna().collect())
+    answers = [person["film", proposed[n]] == person["music", n] for n in known if n in proposed]
+    assert sum(answers) / len(answers) > 0.98

@@ -1,6 +1,7 @@
 """General operators against brute force, on ties, nulls and hot keys."""
 
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 from itertools import product
@@ -46,6 +47,15 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(configure, no_broadcasts, ske
     assert per_task.agg(F.max("count")).first()[0] < 48_000 / 4
 
 
+def test_a_key_is_hot_by_its_share_of_one_task(configure, no_broadcasts, spark, names):
+    rows = spark.range(200_000).select(F.when(F.col("id") % 200 > 0, F.col("id")).otherwise(7))
+    key_hash = str(spark.range(7, 8).select(F.xxhash64("id")).first()[0])
+    for partitions, is_salted in [(8, False), (2000, True)]:
+        configure("spark.sql.shuffle.partitions", partitions)
+        plan = physical_plan(Lookup(names, ["key"]).join_to(rows.toDF("key")))
+        assert (key_hash in plan) == is_salted
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(configure, skewed, names):
     stored = materialize(names)
     assert "BroadcastHashJoin" in physical_plan(Lookup(stored, ["key"]).join_to(skewed))
@@ -97,13 +107,15 @@ def test_an_empty_side_gives_nulls_beside_the_other(spark):
     assert both.collect() == [(5, None)]
 
 
-def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
+@pytest.mark.parametrize("task_edges", [0, 400])
+def test_components_of_a_long_chain_a_hub_and_random_edges(spark, task_edges):
     pick = random.Random(1)
     chain = [(n, n + 1) for n in range(1500)]
     hub = [(-(2**63), 2**63 - 1 - n) for n in range(1500)]
     loose = [(pick.randrange(5000, 6000), pick.randrange(6000, 7000)) for _ in range(900)]
     edges = chain + hub + loose + loose[:50] + [(3, 3)]
-    labels = connected_components(spark.createDataFrame(edges, "node long, neighbour long"))
+    graph = spark.createDataFrame(edges, "node long, neighbour long")
+    labels = connected_components(graph, task_edges)
     labelled = labels.table.select("node", "component").collect()
 
     assert brute_force.groups(labelled) == brute_force.components(edges)
@@ -130,6 +142,9 @@ def test_a_one_slip_join_finds_exactly_the_near_pairs_with_equal_keys(spark):
     found = similarity.join_one_slip_apart(left, "a", right, "b", ["key"])
     near = [(a, b) for a, b in product(WORDS, WORDS) if brute_force.one_slip_apart(a, b)]
     assert_same_rows(found.collect(), [(1, a, b, int(a != b)) for a, b in near])
+    exchanges = re.findall(r"Exchange\nInput.*", physical_plan(found))
+    by_signature = [columns for columns in exchanges if "signature" in columns]
+    assert by_signature and not any(re.search(r"\b[ab]#", columns) for columns in by_signature)
 
 
 def test_clusters_are_found_even_from_a_start_that_leaves_some_empty(spark):
@@ -139,3 +154,9 @@ def test_clusters_are_found_even_from_a_start_that_leaves_some_empty(spark):
     cluster = refine_clusters(points, ["x", "y"], start=F.lit(0), k=3)
     pairs = points.select("blob", cluster).distinct().collect()
     assert sorted(blob for blob, _ in pairs) == sorted(found for _, found in pairs) == [0, 1, 2]
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark):
+    points = spark.range(100).select(F.col("id").cast("double").alias("x"))
+    with pytest.raises(RuntimeError, match="not settled"):
+        refine_clusters(points, ["x"], (F.col("x") > 0).cast("int"), k=2, max_steps=1)
