@@ -1,24 +1,26 @@
 """Predicting which customers will buy again.
 
-The model learns from a question whose answer is already known at the cutoff: given what each
-customer had done one horizon earlier, who bought again? It is then asked the same at the cutoff.
+The model learns from questions whose answers are already known at the cutoff: given what each
+customer had done at some earlier moment, did they buy again within so many days? The moments are
+spread over the history there is, and the number of days is one of the model's inputs, so a short
+history teaches it as a long one does. It is then asked about the whole horizon at the cutoff.
 """
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import sum_money
 from tallystar.sources.sales import CUSTOMER
 from tallystar.storage.scratch import materialize
 
 HORIZON_DAYS = 180
+MOMENTS = 3
 REGULARIZATION = 0.001
 
-# With fewer examples of either outcome, a fitted model is no better than a rule of thumb.
-MIN_EXAMPLES_PER_OUTCOME = 10
+# The belief that no input matters weighs as much as this many examples.
+PRIOR_EXAMPLES = 5
 
 
 def backtest(purchases: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -28,23 +30,29 @@ def backtest(purchases: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFram
     and nothing else.
     """
     numbered = purchases.withColumn("day", F.unix_date("sale_date"))
-    cutoff = (numbered.agg(F.max("day")).first()[0] or 0) - horizon_days
-    histories = materialize(
-        numbered.groupBy(CUSTOMER).agg(
-            _history_at(cutoff - horizon_days, horizon_days).alias("earlier"),
-            _history_at(cutoff, horizon_days).alias("current"),
-        )
-    )
-    examples, customers = (
-        histories.select(*CUSTOMER, f"{moment}.*").where(F.col("purchases") > 0)
-        for moment in ("earlier", "current")
-    )
-    scored = _with_probability(examples, customers, horizon_days)
-    return scored.select(*CUSTOMER, "recency_days", "returned", "probability")
+    first, last = numbered.agg(F.min("day"), F.max("day")).fillna(0).first()
+    cutoff = last - horizon_days
+    step = max(min((cutoff - first) // (MOMENTS + 1), horizon_days // 2), 1)
+    moments = (_history_at(cutoff - n * step, horizon_days) for n in range(MOMENTS + 1))
+    histories = materialize(numbered.groupBy(CUSTOMER).agg(F.array(*moments).alias("at")))
+
+    def asked(*questions: tuple[int, float]) -> DataFrame:
+        """For each moment and number of days, the customers known then and if they returned."""
+        states = (F.col("at")[n].withField("days", F.lit(float(days))) for n, days in questions)
+        rows = histories.select(*CUSTOMER, F.inline(F.array(*states))).where("purchases > 0")
+        returned = F.coalesce(F.col("wait_days") <= F.col("days"), F.lit(False))
+        return rows.withColumns({**_features(horizon_days), "returned": returned})
+
+    followed = {n: min(n * step, horizon_days) for n in range(1, MOMENTS + 1)}
+    examples = asked(*((n, days * share) for n, days in followed.items() for share in (0.5, 1)))
+    assembler = VectorAssembler(inputCols=list(_features(horizon_days)), outputCol="features")
+    scored = _fit(examples, assembler).transform(assembler.transform(asked((0, horizon_days))))
+    probability = vector_to_array("probability")[1].alias("probability")
+    return scored.select(*CUSTOMER, "recency_days", "returned", probability)
 
 
 def _history_at(moment: int, horizon_days: int) -> Column:
-    """A customer's purchases up to a day number, and whether they ``returned`` after it."""
+    """A customer's purchases up to a day number, and the ``wait_days`` until the next one."""
     age = F.lit(moment) - F.col("day")
     past_age = F.when(age >= 0, age)
     return F.struct(
@@ -52,33 +60,28 @@ def _history_at(moment: int, horizon_days: int) -> Column:
         F.max(past_age).alias("tenure_days"),
         F.count(past_age).alias("purchases"),
         F.count_if(past_age < horizon_days // 2).alias("latest_purchases"),
-        F.count_if(past_age < horizon_days * 2).alias("recent_purchases"),
-        sum_money(F.when(age >= 0, F.col("amount"))).alias("spend"),
-        F.bool_or(age.between(-horizon_days, -1)).alias("returned"),
+        F.min(F.when(age < 0, -age)).alias("wait_days"),
     )
 
 
 def _features(horizon_days: int) -> dict[str, Column]:
     recency = F.col("recency_days")
     usual_gap = (F.col("tenure_days") - recency + horizon_days) / F.col("purchases")
-    counts = ["recency_days", "tenure_days", "purchases", "latest_purchases", "recent_purchases"]
     return {
-        **{f"log_{name}": F.log1p(name) for name in counts},
-        "log_spend": F.log1p(F.greatest("spend", F.lit(0))),
         "root_recency": F.sqrt(recency),
+        "log_latest_purchases": F.log1p("latest_purchases"),
         "log_gaps_missed": F.log1p(recency / usual_gap),
+        # Waiting longer helps less and less, since some customers have gone for good.
+        "time_given": F.col("days") / (F.col("days") + horizon_days / 9),
     }
 
 
-def _with_probability(examples: DataFrame, customers: DataFrame, horizon_days: int) -> DataFrame:
-    outcomes = examples.agg(F.count_if("returned"), F.count_if(~F.col("returned"))).first()
-    if min(outcomes) < MIN_EXAMPLES_PER_OUTCOME:
-        return customers.withColumn("probability", F.pow(0.5, F.col("recency_days") / horizon_days))
-
-    features = _features(horizon_days)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    labelled = examples.withColumns({**features, "label": F.col("returned").cast("double")})
-    learner = LogisticRegression(regParam=REGULARIZATION, probabilityCol="chances")
-    model = learner.fit(assembler.transform(labelled))
-    scored = model.transform(assembler.transform(customers.withColumns(features)))
-    return scored.withColumn("probability", vector_to_array("chances")[1])
+def _fit(examples: DataFrame, assembler: VectorAssembler) -> LogisticRegressionModel:
+    """Fit on the examples and an average customer of either outcome, so a fit always exists."""
+    inputs = assembler.getInputCols()
+    count, *means = examples.agg(F.count("*"), *map(F.avg, inputs)).fillna(0).first()
+    either = examples.sparkSession.range(2).select(*map(F.lit, means), F.col("id") == 1)
+    labelled = examples.select(*inputs, "returned").union(either)
+    labelled = labelled.withColumn("label", F.col("returned").cast("double"))
+    learner = LogisticRegression(regParam=REGULARIZATION + PRIOR_EXAMPLES / (count + 2))
+    return learner.fit(assembler.transform(labelled))

@@ -72,5 +72,15 @@ def test_predictions_beat_simple_rules_without_seeing_past_the_cutoff(spark, lar
     assert np.allclose(hidden.orderBy(sales.CUSTOMER).toPandas().probability, tested.probability)
 
 
+@pytest.mark.parametrize("days", [300, 350])
+def test_predictions_from_a_short_history_beat_simple_rules_too(spark, larger_sample_dir, days):
+    purchases = sales.dated_purchases(open_sources(spark, larger_sample_dir))
+    age = F.datediff(F.lit(purchases.agg(F.max("sale_date")).first()[0]), "sale_date")
+    tested = repeat.backtest(purchases.where(age < days)).toPandas()
+    by_recency = area_under_curve(-tested.recency_days, tested.returned)
+    assert area_under_curve(tested.probability, tested.returned) >= by_recency - 0.02
+    assert ((tested.probability - tested.returned) ** 2).mean() < tested.returned.var(ddof=0)
+
+
 def test_no_purchases_give_no_segments(spark, empty_dir):
     assert queries.customer_spend_clusters(spark, empty_dir).isEmpty()
