@@ -1,12 +1,14 @@
 """Figures that daily totals cannot give, estimated from summaries of bounded size."""
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.concurrency import run_together
+from tallystar.functions.money import MONEY
 from tallystar.mart.rollup import GRAIN
 from tallystar.operators.reshape import stack
 from tallystar.sources.sales import CHANNELS
@@ -14,8 +16,8 @@ from tallystar.sources.sales import CHANNELS
 # 2^14 registers: a standard error of 0.8%, and at most 16 KB per sketch.
 SKETCH_PRECISION = 14
 
-# A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 1000
+# The size of a KLL sketch at which a percentile's rank is off by about one part in a thousand.
+PERCENTILE_SKETCH_SIZE = 2048
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -48,15 +50,21 @@ def customers_from_sketches(sketches: DataFrame) -> DataFrame:
 def sale_percentiles(sales: DataFrame, percentiles: Mapping[str, float] = PERCENTILES) -> DataFrame:
     """Percentiles of the known amounts per channel, country and year.
 
-    Each is an amount that occurs, given that the summary holds them as doubles: to 15 digits.
+    Each is an amount that occurs, to the last digit: the sketch holds whole ten-thousandths.
     """
-    estimates = F.percentile_approx("amount", list(percentiles.values()), PERCENTILE_ACCURACY)
+    ten_thousandths = (F.col("amount") * 10_000).cast("long")
+    sketch = F.kll_sketch_agg_bigint(ten_thousandths, PERCENTILE_SKETCH_SIZE)
+
+    def amount_at(share: float) -> Column:
+        whole = F.kll_sketch_get_quantile_bigint("sketch", F.lit(float(share)))
+        return (whole * Decimal("0.0001")).cast(MONEY)
+
     return (
         sales.where(F.col("amount").isNotNull())
         .groupBy("channel", "country", F.year("sale_date").alias("year"))
-        .agg(F.count("*").alias("sale_count"), estimates.alias("estimates"))
-        .withColumns({name: F.col("estimates")[n] for n, name in enumerate(percentiles)})
-        .drop("estimates")
+        .agg(F.count("*").alias("sale_count"), sketch.alias("sketch"))
+        .withColumns({name: amount_at(share) for name, share in percentiles.items()})
+        .drop("sketch")
     )
 
 

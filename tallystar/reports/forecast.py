@@ -6,9 +6,13 @@ Most markets sell too little to show a season or a trend of their own, so they b
     revenue          = those sales * the market's usual sale, pulled towards its channel's
 
 Every part is a grouped sum or median of monthly totals, so all markets are fitted in one plan.
+Every month counts, the less the older or the more implausible it is, and what rests on few months
+is shrunk towards no growth and no season.
 """
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import month_number, month_start
@@ -17,12 +21,16 @@ from tallystar.storage.scratch import materialize
 
 YEAR = 12
 
-# A month weighs half as much in a market's pace as the month this much later.
+# A month weighs half as much as the month this much later: in a market's pace and a channel's
+# growth, and in a market's usual sale.
 HALF_LIFE_MONTHS = 6
+USUAL_SALE_HALF_LIFE_MONTHS = 18
 
-# Last year's growth is trusted up to this factor either way, and carried on at this strength.
-MAX_YEARLY_GROWTH = 2.0
+# Growth is carried on at this strength and fades over about this many years. No growth at all
+# counts for so many months of evidence.
 GROWTH_DAMPING = 0.8
+GROWTH_FADE_YEARS = 3
+GROWTH_PRIOR_MONTHS = 3
 
 # How many years of evidence the flat season counts for, and how many sales the channel's usual one.
 SEASON_PRIOR_YEARS = 0.25
@@ -32,8 +40,8 @@ USUAL_SALE_PRIOR = 30
 # its mean.
 MEDIAN_OFFSET_SALES = 0.5
 
-# A market's best month counts for at most this many times its second best.
-FREAK_MONTH_FACTOR = 2
+# A month with this many times the sales of its market's best other month has half its weight.
+FREAK_MONTH_FACTOR = 3
 
 # A market counts as closed once its silence has cost it this many expected sales.
 CLOSED_AFTER_MISSED_SALES = 8
@@ -62,12 +70,13 @@ def backtest(sales: DataFrame, horizon: int = 6) -> DataFrame:
     )
 
 
-def outlook(sales: DataFrame, horizon: int = 6) -> DataFrame:
+def outlook(sales: DataFrame, horizon: int = 6, as_of: date | None = None) -> DataFrame:
     """Forecast the ``horizon`` months after that of the last sale, which is taken as complete.
 
-    A sale dated in the future is a typing error that would move the whole outlook, and is ignored.
+    With ``as_of``, later sales are not yet known. A mistyped year then cannot move the outlook.
     """
-    monthly = materialize(monthly_totals(sales.where(F.col("sale_date") <= F.current_date())))
+    known = sales if as_of is None else sales.where(F.col("sale_date") <= as_of)
+    monthly = materialize(monthly_totals(known))
     return forecast(monthly, _month_after(monthly), horizon)
 
 
@@ -80,10 +89,10 @@ def monthly_totals(sales: DataFrame) -> DataFrame:
 
 def forecast(monthly: DataFrame, first: int, horizon: int) -> DataFrame:
     """Forecast ``horizon`` months from month number ``first`` on, using earlier months only."""
-    history = _without_freak_months(monthly.where(F.col("month") < first))
-    # What is broadcast in this module has at most a row per channel and month of a few years.
+    history = _with_credibility(monthly.where(F.col("month") < first))
+    # What is broadcast in this module has at most a row per channel and calendar month.
     activity = F.broadcast(materialize(_activity(history, first, horizon)))
-    markets = _market_rates(history.join(activity, ["channel", "month"], "left"), first)
+    markets = _market_rates(history.join(activity, ["channel", "month"]), first)
 
     expected_sales = F.col("pace") * F.col("activity")
     median_sales = F.greatest(expected_sales - MEDIAN_OFFSET_SALES, F.lit(0.0))
@@ -100,47 +109,49 @@ def _month_after(monthly: DataFrame) -> int:
     return (monthly.agg(F.max("month")).first()[0] or 0) + 1
 
 
-def _without_freak_months(history: DataFrame) -> DataFrame:
-    """Scale down a month far beyond all others of its market, such as one that a bad load swelled.
-
-    ``booked`` keeps the revenue as it was.
-    """
+def _with_credibility(history: DataFrame) -> DataFrame:
+    """Weigh down a month far beyond all others of its market, such as one a bad load swelled."""
     market = Window.partitionBy("channel", "country").orderBy(F.desc("sales"))
     runner_up = F.nth_value("sales", 2).over(
         market.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    believed = F.least(F.col("sales"), FREAK_MONTH_FACTOR * runner_up)
-    scaled = F.col("revenue").cast("double") * believed / F.col("sales")
-    return history.withColumns({"sales": believed, "revenue": scaled, "booked": F.col("revenue")})
+    excess = F.col("sales") / (FREAK_MONTH_FACTOR * F.coalesce(runner_up, "sales"))
+    return history.withColumn("credibility", 1 / (1 + excess**4))
+
+
+def _decay(first: int, half_life: int) -> Column:
+    """The weight of a month before ``first``."""
+    return F.pow(0.5, (first - 1 - F.col("month")) / half_life)
 
 
 def _activity(history: DataFrame, first: int, horizon: int) -> DataFrame:
-    """How busy each channel is in the last two years' months and the coming ones.
+    """How busy each channel is in every month since it opened, and in the coming ones.
 
-    ``activity`` is season times growth. Past months in which the channel traded also have a
-    ``weight``, scaled so that the weighted activity sums to 1, and the ``activity_since`` them.
+    ``activity`` is season times growth. Past months also have a ``weight``, scaled so that the
+    weighted activity sums to 1, and the ``activity_since`` them.
     """
     month = F.col("month")
     trade = history.groupBy("channel", "month").agg(F.sum("sales").alias("sales"))
 
     year_before = Window.partitionBy("channel").orderBy("month").rangeBetween(-YEAR, -YEAR)
-    rise = F.when(month >= first - YEAR, F.col("sales") / F.sum("sales").over(year_before))
-    growth = F.when(F.count("rise") >= YEAR // 2, F.median("rise")).otherwise(1.0)
-    trusted = F.least(F.greatest(growth, F.lit(1 / MAX_YEARLY_GROWTH)), F.lit(MAX_YEARLY_GROWTH))
+    rise = F.log(F.col("sales") / F.sum("sales").over(year_before))
+    # A weighted median takes its weights as whole numbers.
+    usual_rise = F.percentile("rise", 0.5, F.ceil(1e6 * _decay(first, HALF_LIFE_MONTHS)))
+    trust = F.count("rise") / (F.count("rise") + GROWTH_PRIOR_MONTHS)
+    growth = F.coalesce(trust * usual_rise, F.lit(0.0))
     channels = (
         trade.withColumn("rise", rise)
         .groupBy("channel")
-        .agg(trusted.alias("growth"), F.min(month).alias("opened"))
+        .agg(growth.alias("growth"), F.min(month).alias("opened"))
     )
 
-    trend = F.pow("growth", GROWTH_DAMPING * (month - first) / YEAR)
-    traded = month.between(F.col("opened"), first - 1)
-    recency = F.when(traded, F.pow(0.5, (first - 1 - month) / HALF_LIFE_MONTHS))
+    years = GROWTH_FADE_YEARS * F.tanh((month - first) / (YEAR * GROWTH_FADE_YEARS))
+    trend = F.exp(GROWTH_DAMPING * F.col("growth") * years)
+    recency = F.when(month < first, _decay(first, HALF_LIFE_MONTHS))
     channel = Window.partitionBy("channel")
-    later = channel.orderBy("month").rowsBetween(1, Window.unboundedFollowing)
-    months = F.sequence(F.lit(first - 2 * YEAR), F.lit(first + horizon - 1))
+    later = channel.orderBy(month.desc()).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        channels.withColumn("month", F.explode(months))
+        channels.withColumn("month", F.explode(F.sequence("opened", F.lit(first + horizon - 1))))
         .withColumn("calendar_month", F.pmod(month, YEAR))
         .join(_season(trade), "calendar_month", "left")
         .withColumn("activity", F.coalesce("season", F.lit(1.0)) * trend)
@@ -149,7 +160,7 @@ def _activity(history: DataFrame, first: int, horizon: int) -> DataFrame:
             "month",
             "activity",
             (recency / F.sum(recency * F.col("activity")).over(channel)).alias("weight"),
-            F.sum(F.when(traded, F.col("activity"))).over(later).alias("activity_since"),
+            F.sum(F.when(month < first, F.col("activity"))).over(later).alias("activity_since"),
         )
     )
 
@@ -158,7 +169,7 @@ def _season(trade: DataFrame) -> DataFrame:
     """Each calendar month's sales relative to the full year around it, over all channels."""
     around = Window.partitionBy("channel").orderBy("month").rangeBetween(-YEAR // 2, YEAR // 2 - 1)
     is_full_year = F.count("*").over(around) == YEAR
-    relative = F.when(is_full_year, F.col("sales") / F.avg("sales").over(around))
+    relative = F.when(is_full_year, F.col("sales") / F.exp(F.avg(F.log("sales")).over(around)))
     trust = F.count("relative") / (F.count("relative") + SEASON_PRIOR_YEARS)
     pulled_to_flat = 1 + trust * (F.median("relative") - 1)
     return (
@@ -170,11 +181,14 @@ def _season(trade: DataFrame) -> DataFrame:
 
 def _market_rates(weighted: DataFrame, first: int) -> DataFrame:
     """Each market's ``pace`` in sales per month of activity 1, ``usual_sale`` and ``baseline``."""
-    last_year = F.when(F.col("month") >= first - YEAR, F.col("booked"))
+    last_year = F.when(F.col("month") >= first - YEAR, F.col("revenue"))
+    weight, credibility = F.col("weight"), F.col("credibility")
+    doubted_activity = F.sum(weight * (1 - credibility) * F.col("activity"))
+    lasting = credibility * _decay(first, USUAL_SALE_HALF_LIFE_MONTHS)
     markets = weighted.groupBy("channel", "country").agg(
-        F.sum(F.col("weight") * F.col("sales")).alias("pace"),
-        F.sum(F.when(F.isnotnull("weight"), F.col("sales"))).alias("sales"),
-        F.sum(F.when(F.isnotnull("weight"), F.col("revenue"))).alias("revenue"),
+        ratio(F.sum(weight * credibility * F.col("sales")), 1 - doubted_activity).alias("pace"),
+        F.sum(lasting * F.col("sales")).alias("sales"),
+        F.sum(lasting * F.col("revenue")).alias("revenue"),
         F.max_by("activity_since", "month").alias("silence"),
         (sum_money(last_year).cast("double") / YEAR).alias("baseline"),
     )

@@ -1,15 +1,14 @@
 """The reports, each computed from a folder of source tables.
 
-A single report needs no surrogate keys or distinct counts, so it sums the sales directly. To run
-one on a stored mart, pass ``ledger.from_mart(mart)`` to the function that it calls.
+A single report needs no surrogate keys or distinct counts, so it sums the sales directly.
+``tallystar.plans.stored`` runs one on a stored mart instead.
 Where a function takes ``output_dir``, it keeps its tables there; the default is scratch space.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, LongType, MapType
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.functions.money import MONEY
 from tallystar.mart import rollup
 from tallystar.mart.load import load_mart
 from tallystar.reports import (
@@ -18,10 +17,10 @@ from tallystar.reports import (
     cube,
     estimates,
     forecast,
+    layouts,
     ledger,
     revenue,
     trends,
-    units,
 )
 from tallystar.sources import sales
 from tallystar.sources.catalog import open_sources
@@ -60,18 +59,7 @@ def year_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_countries_recent_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five largest open markets of all time, with their revenue in the two latest years."""
-    quarters = ledger.summarized(_ledger(spark, source_dir))
-    years = ledger.years_with_sales(quarters)[-2:]
-    previous, latest = ([None, None] + years)[-2:]
-    return revenue.top_countries_in_years(quarters, years).select(
-        "rank",
-        "country",
-        F.lit(previous).cast("int").alias("previous_year"),
-        _year_column(previous, MONEY).alias("previous_revenue"),
-        F.lit(latest).cast("int").alias("latest_year"),
-        _year_column(latest, MONEY).alias("latest_revenue"),
-        F.col("total").alias("total_revenue"),
-    )
+    return layouts.top_countries_recent_years(_ledger(spark, source_dir))
 
 
 def quarterly_revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,17 +71,7 @@ def revenue_by_channel_year(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write revenue as a table of channels by years, and return it cell by cell."""
-    quarters = ledger.summarized(_ledger(spark, source_dir))
-    years = ledger.years_with_sales(quarters)
-    wide = TableStore(spark, output_dir).keep(
-        "revenue_by_channel_year", revenue.channels_by_year(quarters, years)
-    )
-    cells = F.create_map(*(part for year in years for part in (F.lit(year), F.col(str(year)))))
-    return wide.select(
-        "channel",
-        F.explode(cells.cast(MapType(IntegerType(), MONEY))).alias("year", "revenue"),
-        F.col("total").alias("channel_total"),
-    )
+    return layouts.revenue_by_channel_year(_ledger(spark, source_dir), output_dir)
 
 
 def quarterly_revenue_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,30 +86,17 @@ def revenue_by_country_and_channel(spark: SparkSession, source_dir: str) -> Data
 
 def top_countries_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three countries that sold the most units in the three latest years."""
-    quarters = ledger.summarized(_ledger(spark, source_dir))
-    return units.top_countries(quarters, ledger.years_with_sales(quarters)[-3:])
+    return layouts.top_countries_by_units(_ledger(spark, source_dir))
 
 
 def units_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
     """Those three countries' units by quarter and year, with totals and averages both ways."""
-    quarters = ledger.summarized(_ledger(spark, source_dir))
-    years = ledger.years_with_sales(quarters)[-3:]
-    slots = dict(zip((1, 2, 3), [*years, None, None, None]))
-    return units.crosstab(quarters, years).select(
-        "rank",
-        "country",
-        "line_label",
-        *(F.lit(year).cast("int").alias(f"year_{n}") for n, year in slots.items()),
-        *(_year_column(year, LongType()).alias(f"units_{n}") for n, year in slots.items()),
-        "total",
-        "average",
-    )
+    return layouts.units_crosstab(_ledger(spark, source_dir))
 
 
 def units_by_country_and_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     """How every country's units split into film and music in each of the three latest years."""
-    quarters = ledger.summarized(_ledger(spark, source_dir))
-    return units.by_country_and_channel(quarters, ledger.years_with_sales(quarters)[-3:])
+    return layouts.units_by_country_and_channel(_ledger(spark, source_dir))
 
 
 def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -188,9 +153,11 @@ def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.backtest(_sales(spark, source_dir))
 
 
-def monthly_revenue_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_revenue_outlook(
+    spark: SparkSession, source_dir: str, as_of: date | None = None
+) -> DataFrame:
     """Forecast every market's revenue for the six months after that of the last sale."""
-    return forecast.outlook(_sales(spark, source_dir))
+    return forecast.outlook(_sales(spark, source_dir), as_of=as_of)
 
 
 def _sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,8 +171,3 @@ def _ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 def _buyer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = open_sources(spark, source_dir)
     return rollup.buyers_by_country(sales.purchases(sources), sales.named_homes(sources))
-
-
-def _year_column(year: int | None, data_type: DataType) -> Column:
-    """A cross-tab's column for a year, or nulls if the data has too few years to fill its place."""
-    return F.lit(None).cast(data_type) if year is None else F.col(str(year))

@@ -67,6 +67,13 @@ def test_percentiles_are_real_amounts_of_about_the_right_rank(spark, folder):
             assert sum(amount <= value for amount in amounts) / count >= share - 0.01
 
 
+def test_an_amount_of_eighteen_digits_comes_back_exactly(spark):
+    amount = Decimal("12345678901234.5678")
+    schema = "channel string, country string, sale_date date, amount decimal(18,4)"
+    sold = spark.createDataFrame([("film", "A", date(2024, 1, 1), amount)], schema)
+    assert estimates.sale_percentiles(sold).first()[4:] == (amount,) * 3
+
+
 def test_a_customer_exactly_on_the_limit_is_frequent(spark):
     n = F.col("id")
     customer = F.when(n % 200 == 0, -1).when((n % 200 == 1) & (n > 1), -2).otherwise(n)
@@ -91,6 +98,15 @@ def test_the_forecast_beats_the_baseline_without_seeing_the_test_months(spark, l
     assert_same_rows(inflated.collect(), [row[:3] + row[4:] for row in tested])
 
 
+@pytest.mark.parametrize("last_day", ["2021-12-31", "2022-09-30", "2023-06-30", "2024-03-31"])
+def test_the_forecast_beats_the_baseline_at_earlier_dates_too(spark, larger_sample_dir, last_day):
+    sold = sales.all_sales(open_sources(spark, larger_sample_dir))
+    tested = forecast.backtest(sold.where(F.col("sale_date") <= last_day))
+    errors = (F.sum(F.abs(F.col("actual") - F.col(guess))) for guess in ("forecast", "baseline"))
+    forecast_error, baseline_error = tested.agg(*errors).first()
+    assert forecast_error < baseline_error
+
+
 def test_a_flood_of_repeated_rows_hardly_moves_the_forecast(spark, larger_sample_dir):
     sold = sales.all_sales(open_sources(spark, larger_sample_dir))
     one_sale = sold.where("sale_date >= '2023-03-01' AND country = 'USA'").orderBy("sale_date")
@@ -112,12 +128,14 @@ def test_the_outlook_follows_the_season_and_expects_nothing_of_a_closed_market(s
         ]
 
     rows = trade("Open", range(2019, 2024)) + trade("Closed", [2021, 2022])[::10]
-    rows.append(("film", "Open", date(9999, 12, 31), Decimal(10)))
+    rows.append(("film", "Open", date(2223, 12, 31), Decimal(10)))
     schema = "channel string, country string, sale_date date, amount decimal"
-    outlook = forecast.outlook(spark.createDataFrame(rows, schema))
+    sold = spark.createDataFrame(rows, schema)
+    outlook = forecast.outlook(sold, as_of=date(2023, 12, 31))
     expected = {(row.country, row.month_start): row.forecast for row in outlook.collect()}
 
     assert len(expected) == 12
     assert expected["Open", date(2024, 2, 1)] == pytest.approx(400, rel=0.15)
     assert expected["Open", date(2024, 3, 1)] == pytest.approx(1200, rel=0.15)
     assert expected["Closed", date(2024, 3, 1)] == 0
+    assert forecast.outlook(sold).agg(F.min("month_start")).first()[0] == date(2224, 1, 1)
