@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -140,8 +140,10 @@ class SourceSchemaError(ValueError):
 class Sources:
     """The source tables by name. Each is opened on first use and checked against its schema."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._open_table = open_table
+    def __init__(
+        self, open_table: Callable[[str], DataFrame], reopen: Callable[[], Sources] | None = None
+    ):
+        self._open_table, self._reopen = open_table, reopen
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -151,7 +153,14 @@ class Sources:
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """These sources with some tables swapped, for instance for a stream or a delivery."""
-        return Sources(lambda name: tables[name] if name in tables else self[name])
+        return Sources(
+            lambda name: tables[name] if name in tables else self[name],
+            lambda: self.refreshed().replacing(**tables),
+        )
+
+    def refreshed(self) -> Sources:
+        """These sources as they are now. An opened table keeps to the files that it first saw."""
+        return self._reopen() if self._reopen else Sources(self._open_table)
 
 
 class SourceFolder:
@@ -183,7 +192,7 @@ class SourceFolder:
 
 def open_sources(spark: SparkSession, source_dir: str) -> Sources:
     """The sources in a :class:`SourceFolder`."""
-    return Sources(SourceFolder(spark, source_dir).read)
+    return Sources(SourceFolder(spark, source_dir).read, partial(open_sources, spark, source_dir))
 
 
 @lru_cache(maxsize=256)

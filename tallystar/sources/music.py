@@ -7,6 +7,7 @@ from tallystar.functions.dates import leading_day
 from tallystar.sources.catalog import Sources
 
 CHANNEL = "music"
+NO_LINES = "no_lines"
 
 
 def transactions(sources: Sources) -> DataFrame:
@@ -29,10 +30,15 @@ def credit_by_billing(invoices: DataFrame, units: DataFrame) -> DataFrame:
     return (
         describe_invoices(invoices)
         .join(units, "invoice_id", "left")
-        .withColumn("broken_link", F.when(F.col("has_lines").isNull(), "no_lines"))
+        .withColumn("broken_link", F.when(F.col("has_lines").isNull(), NO_LINES))
     )
 
 
+def invoices(sources: Sources) -> DataFrame:
+    """Every invoice with its day, country and amount. The lines are not read."""
+    return describe_invoices(sources["music_invoices"])
+
+
 def describe_invoices(invoices: DataFrame) -> DataFrame:
     """Add the transaction columns that an invoice supplies without its lines."""
     return invoices.withColumns(
@@ -48,8 +54,7 @@ def describe_invoices(invoices: DataFrame) -> DataFrame:
 
 def purchases(sources: Sources) -> DataFrame:
     """Who was invoiced how much on which day, whatever the lines or billing country."""
-    invoices = describe_invoices(sources["music_invoices"])
-    return invoices.select("channel", "customer_id", "sale_date", "amount")
+    return invoices(sources).select("channel", "customer_id", "sale_date", "amount")
 
 
 def homes(sources: Sources) -> DataFrame:

@@ -2,21 +2,22 @@
 
 Each job takes sources in which the named tables are streams (see ``Sources.replacing``), and
 returns its running query. Order, batching and lateness do not change what is finally stored.
-Static tables are read as they were when the job started. The daily tables are stored by year,
-and a batch rewrites only the years that it touches.
+The daily tables are stored by year, and a batch rewrites only the years that it touches.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.functions.dates import quarter_of
+from tallystar.concurrency import run_together
 from tallystar.functions.money import CENTS, MONEY, exact_sum, quotient_in_cents
-from tallystar.mart import rollup
-from tallystar.operators.lookup import Lookup
+from tallystar.operators.lookup import rows_with_ids
 from tallystar.sources import film, music, sales
 from tallystar.sources.catalog import DAY, TEXT, WHOLE, Sources, columns
-from tallystar.storage.scratch import Scratch, materialize
+from tallystar.storage.by_day import DAY_ORDER, read_days, sale_month
+from tallystar.storage.scratch import Scratch
 from tallystar.storage.store import Draft, TableStore, periods_in
 from tallystar.streaming.feeds import first_arrivals, maintain
 from tallystar.streaming.totals import added_to_stored
@@ -25,8 +26,12 @@ DAILY_PAYMENT_SALES = "daily_payment_sales"
 DAILY_INVOICE_SALES = "daily_invoice_sales"
 BUYERS_BY_COUNTRY = "buyers_by_country"
 
-# Every state that an invoice has been in; the one with the most lines is current.
-INVOICE_STATES = "invoice_states"
+# Per day and country: how many invoices have each number of units, and who was invoiced.
+INVOICE_SIZES = "invoice_sizes"
+INVOICED_CUSTOMERS = "invoiced_customers"
+
+# The buyers to whom the registers have not given a home country yet.
+WAITING_BUYERS = "waiting_buyers"
 
 _CELL = ["sale_date", "country"]
 
@@ -52,17 +57,15 @@ _INVOICE_TABLES = {
         max_units=WHOLE,
         num_customers=WHOLE,
     ),
-    INVOICE_STATES: columns(
-        invoice_id=WHOLE,
-        sale_date=DAY,
-        country=TEXT,
-        customer_id=WHOLE,
-        amount=MONEY,
-        lines=WHOLE,
-        units=WHOLE,
+    INVOICE_SIZES: columns(
+        sale_date=DAY, country=TEXT, units=WHOLE, invoices=WHOLE, priced=WHOLE, revenue=MONEY
     ),
+    INVOICED_CUSTOMERS: columns(sale_date=DAY, country=TEXT, customer_id=WHOLE),
+}
+_BUYER_TABLES = {
+    BUYERS_BY_COUNTRY: columns(channel=TEXT, country=TEXT, num_customers=WHOLE),
+    WAITING_BUYERS: columns(channel=TEXT, customer_id=WHOLE),
 }
-_BUYER_TABLES = {BUYERS_BY_COUNTRY: columns(channel=TEXT, country=TEXT, num_customers=WHOLE)}
 
 
 def daily_payment_sales(
@@ -72,6 +75,7 @@ def daily_payment_sales(
 
     A customer's first payment of a day in a country is what counts them, so distinct customers
     add up over batches like the other measures. ``priced_units`` is kept for the mean.
+    The stream's state is keyed by country, so the staff's countries are those at the job's start.
     """
     staff = film.staff_countries(sources).materialized()
     sold = sales.sales_among(film.credit_by_staff(sources["film_payment"], staff))
@@ -101,25 +105,23 @@ def daily_invoice_sales(
 ) -> StreamingQuery:
     """Keep music sales per day and country current from streams of invoices and of their lines.
 
-    Both streams meet in one state row per invoice, whichever comes first. A further line can
-    take away a day's smallest invoice, which no running total could undo, so the days that a
-    batch touches are recomputed from their stored invoices.
+    Both streams meet in one state row per invoice, whichever comes first. A batch holds the
+    changed states and the rows that changed them, and so knows each invoice before and after. No
+    invoice is stored. A further line can take away a day's smallest invoice, so the days keep a
+    count of their invoices by size.
     """
     heading = [*_CELL, "customer_id", "amount"]
-    headings = music.describe_invoices(sources["music_invoices"]).where(sales.has_day_and_country())
+    headings = music.invoices(sources).where(sales.has_day_and_country())
     lines = sources["music_invoice_items"].select("invoice_id", "invoice_line_id", "quantity")
-    invoices = (
-        headings.select("invoice_id", *heading)
-        .unionByName(lines.where(F.isnotnull("invoice_id")), allowMissingColumns=True)
-        .groupBy("invoice_id")
-        .agg(
-            *(F.max(name).alias(name) for name in heading),
-            F.count("invoice_line_id").alias("lines"),
-            F.sum("quantity").alias("units"),
-        )
-        .where(F.isnotnull("sale_date") & (F.col("lines") > 0))
+    arrivals = headings.select("invoice_id", *heading).unionByName(
+        lines.where(F.isnotnull("invoice_id")), allowMissingColumns=True
+    )
+    states = arrivals.groupBy("invoice_id").agg(
+        F.struct(*(F.max(name).alias(name) for name in heading)).alias("heading"),
+        _invoice_parts().alias("parts"),
     )
-    return maintain(store, _INVOICE_TABLES, invoices, _upsert_invoice_days, every)
+    events = states.unionByName(arrivals, allowMissingColumns=True)
+    return maintain(store, _INVOICE_TABLES, events, _upsert_invoice_days, every)
 
 
 def buyers_by_country(
@@ -127,39 +129,104 @@ def buyers_by_country(
 ) -> StreamingQuery:
     """Keep the buyers per channel and home country current from payment and invoice streams.
 
-    A customer is counted at their first purchase, so the register must list them by then.
+    Each batch looks its first-time buyers up in the registers as they are then. Those without a
+    home country wait in a table of their own, and are looked up again with every later batch.
     """
-    homes = materialize(sales.named_homes(sources))
 
     def add_batch(newcomers: DataFrame, draft: Draft, scratch: Scratch) -> None:
-        increments = rollup.buyers_by_country(scratch.materialize(newcomers), homes)
+        uncounted = scratch.materialize(newcomers.unionByName(draft.read(WAITING_BUYERS)))
+        homes = sales.named_homes(_registers_of(sources.refreshed(), uncounted, scratch))
+        located = scratch.materialize(uncounted.join(homes, sales.CUSTOMER, "left"))
+        markets = located.dropna(subset=["country"]).groupBy("channel", "country")
+        increments = markets.agg(F.count("*").alias("num_customers"))
         totals = added_to_stored(draft, BUYERS_BY_COUNTRY, increments, ["channel", "country"])
-        draft.replace(BUYERS_BY_COUNTRY, totals)
+        waiting = located.where(F.isnull("country")).select(sales.CUSTOMER)
+        draft.replace_all({BUYERS_BY_COUNTRY: totals, WAITING_BUYERS: waiting})
 
     first_purchases = first_arrivals(sales.purchases(sources), sales.CUSTOMER)
     return maintain(store, _BUYER_TABLES, first_purchases, add_batch, every)
 
 
+def _registers_of(sources: Sources, customers: DataFrame, scratch: Scratch) -> Sources:
+    """The sources with only these customers' accounts and addresses."""
+
+    def accounts(table: str, channel: str) -> DataFrame:
+        wanted = customers.where(F.col("channel") == channel)
+        return rows_with_ids(sources[table], wanted, "customer_id")
+
+    film_accounts = scratch.materialize(accounts("film_customer", film.CHANNEL))
+    return sources.replacing(
+        film_customer=film_accounts,
+        film_address=rows_with_ids(sources["film_address"], film_accounts, "address_id"),
+        music_customers=accounts("music_customers", music.CHANNEL),
+    )
+
+
+def _invoice_parts() -> Column:
+    """What some headings and lines add to their invoice."""
+    return F.struct(
+        F.count("sale_date").alias("headings"),
+        F.count("invoice_line_id").alias("lines"),
+        F.count("quantity").alias("quantities"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
+    )
+
+
+def _invoice_changes(events: DataFrame) -> DataFrame:
+    """Each changed invoice as it is, with ``sign`` 1, and as it was counted before, with -1."""
+    arrived = events.where(F.isnull("parts")).groupBy("invoice_id")
+    changed = events.where(F.isnotnull("parts")).join(
+        arrived.agg(_invoice_parts().alias("new")), "invoice_id"
+    )
+    names = events.schema["parts"].dataType.names
+    before = F.struct(*((F.col("parts")[name] - F.col("new")[name]).alias(name) for name in names))
+    signed = F.col("parts").withField("sign", F.lit(1)), before.withField("sign", F.lit(-1))
+    return (
+        changed.select("heading.*", F.inline(F.array(*signed)))
+        .where((F.col("headings") > 0) & (F.col("lines") > 0))
+        .withColumn("units", F.when(F.col("quantities") > 0, F.col("units")))
+    )
+
+
 def _upsert_invoice_days(batch: DataFrame, draft: Draft, scratch: Scratch) -> None:
-    changed, quarter = scratch.materialize(batch), quarter_of("sale_date")
-    quarters = periods_in(changed, quarter)
-    draft.append(INVOICE_STATES, changed, quarter)
+    changes = scratch.materialize(_invoice_changes(scratch.materialize(batch)))
+    sign, year = F.col("sign"), F.year("sale_date")
+    years = periods_in(changes, year)
+
+    moved = changes.groupBy(*_CELL, "units").agg(
+        F.sum(sign).alias("invoices"),
+        F.sum(F.when(F.isnotnull("amount"), sign)).alias("priced"),
+        exact_sum(sign * F.col("amount")).alias("revenue"),
+    )
+    sizes = added_to_stored(draft, INVOICE_SIZES, moved, [*_CELL, "units"], years)
+    customers = changes.select(*_CELL, "customer_id").dropna().distinct()
+    known = read_days(draft, INVOICED_CUSTOMERS, changes)
+    newcomers, _ = run_together(
+        draft.spark,
+        [
+            partial(scratch.materialize, customers.join(known, customers.columns, "left_anti")),
+            partial(draft.replace_periods, INVOICE_SIZES, sizes.where("invoices > 0"), year, years),
+        ],
+    )
 
-    touched = Lookup(scratch.materialize(changed.select(_CELL).distinct()), _CELL)
+    counted = newcomers.groupBy(_CELL).agg(F.count("*").alias("num_customers"))
     days = (
-        touched.join_to(draft.read(INVOICE_STATES, quarters), "left_semi")
-        .groupBy("invoice_id", *_CELL, "customer_id", "amount")
-        .agg(F.max_by("units", "lines").alias("units"))
+        draft.read(INVOICE_SIZES, years)
         .groupBy(_CELL)
         .agg(
-            F.count("*").alias("invoices"),
-            exact_sum("amount").alias("total_revenue"),
-            F.sum("units").alias("total_units"),
+            F.sum("invoices").alias("invoices"),
+            F.when(F.sum("priced") > 0, exact_sum("revenue")).alias("total_revenue"),
+            F.sum(F.col("units") * F.col("invoices")).alias("total_units"),
             F.min("units").alias("min_units"),
             F.max("units").alias("max_units"),
-            F.count_distinct("customer_id").alias("num_customers"),
         )
+        .join(added_to_stored(draft, DAILY_INVOICE_SALES, counted, _CELL, years), _CELL, "left")
+        .fillna({"num_customers": 0})
+    )
+    run_together(
+        draft.spark,
+        [
+            partial(draft.replace_periods, DAILY_INVOICE_SALES, days, year, years),
+            partial(draft.append, INVOICED_CUSTOMERS, newcomers, sale_month(), DAY_ORDER),
+        ],
     )
-    years = periods_in(touched.table, F.year("sale_date"))
-    kept = touched.join_to(draft.read(DAILY_INVOICE_SALES, years), "left_anti")
-    draft.replace_periods(DAILY_INVOICE_SALES, days.unionByName(kept), F.year("sale_date"), years)

@@ -79,6 +79,8 @@ def maintain(
             return
         with Scratch(store.spark) as scratch:
             apply_batch(batch, draft, scratch)
+        for table in tables:
+            draft.compact(table)
         draft.commit({last_batch: number})
 
     writer = (

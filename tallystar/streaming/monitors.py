@@ -2,7 +2,7 @@
 
 Each job takes sources in which the named tables are streams (see ``Sources.replacing``), and
 returns its running query. Order, batching and lateness do not change what is finally stored.
-Static tables are read as they were when the job started.
+Every batch reads the static tables as they are then.
 """
 
 from pyspark.sql import DataFrame
@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallystar.functions.money import MONEY, ONE_CENT, sum_money
+from tallystar.operators.lookup import rows_with_ids
 from tallystar.operators.ranking import top_per_group
 from tallystar.operators.reshape import stack
 from tallystar.quality import audits, reconcile
-from tallystar.reports import ledger
 from tallystar.sources import film, music, sales
-from tallystar.sources.catalog import SCHEMAS, SMALL, TEXT, WHOLE, Sources, columns
-from tallystar.storage.scratch import Scratch, materialize
+from tallystar.sources.catalog import DAY, SCHEMAS, SMALL, TEXT, WHOLE, Sources, columns
+from tallystar.storage.scratch import Scratch
 from tallystar.storage.store import Draft, TableStore
 from tallystar.streaming.feeds import first_arrivals, maintain
 from tallystar.streaming.totals import added_to_stored
@@ -26,6 +26,7 @@ PAYMENTS = "film_payment"
 REVENUE_GAP = "revenue_gap"
 COUNTRY_REVENUE = "country_revenue"
 TOP_COUNTRIES = "top_countries"
+WAITING_INVOICES = "waiting_invoices"
 
 _LANDING_TABLES = {PAYMENTS: SCHEMAS["film_payment"]}
 _GAP_TABLES = {
@@ -37,18 +38,23 @@ _GAP_TABLES = {
 _RANKING_TABLES = {
     TOP_COUNTRIES: columns(year=SMALL, rank=SMALL, country=TEXT, revenue=MONEY),
     COUNTRY_REVENUE: columns(year=SMALL, country=TEXT, revenue=MONEY),
+    WAITING_INVOICES: columns(invoice_id=WHOLE, sale_date=DAY, country=TEXT, amount=MONEY),
 }
 
 
 def payments_once(sources: Sources, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Land a ``film_payment`` stream, dropping a repeated row however much later it comes."""
     payments = sources["film_payment"]
-    unseen = first_arrivals(payments, payments.columns)
+    new_ids = first_arrivals(payments, ["payment_id"]).withColumn("is_new", F.lit(True))
 
     def append_batch(batch: DataFrame, draft: Draft, _: Scratch) -> None:
-        draft.append(PAYMENTS, batch)
+        # The state holds only ids. Rows with one id are equal, so their maximum is the row.
+        values = (F.max(name).alias(name) for name in batch.columns[1:])
+        once_each = batch.groupBy("payment_id").agg(*values)
+        draft.append(PAYMENTS, once_each.where("is_new").drop("is_new"))
 
-    return maintain(store, _LANDING_TABLES, unseen, append_batch, every)
+    events = payments.unionByName(new_ids, allowMissingColumns=True)
+    return maintain(store, _LANDING_TABLES, events, append_batch, every)
 
 
 def revenue_gap(sources: Sources, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -56,10 +62,10 @@ def revenue_gap(sources: Sources, store: TableStore, every: str | None = None) -
 
     The quarantine and the verdicts change in the same commit, so they always agree.
     """
-    staff = film.staff_countries(sources).materialized()
 
-    def check_batch(payments: DataFrame, draft: Draft, _: Scratch) -> None:
-        transactions = film.credit_by_staff(payments, staff)
+    def check_batch(payments: DataFrame, draft: Draft, scratch: Scratch) -> None:
+        staff = film.staff_countries(sources.refreshed())
+        transactions = scratch.materialize(film.credit_by_staff(payments, staff))
         accepted = sales.rejection().isNull()
         period = F.coalesce(F.date_format("sale_date", "yyyy-MM"), F.lit("unknown"))
         increments = transactions.groupBy(period.alias("period")).agg(
@@ -81,22 +87,36 @@ def top_countries(
     """Keep each year's top countries by revenue current from payment and invoice streams.
 
     Refunds can push a leader back, so the totals of all countries are kept and ranked afresh.
-    An invoice counts only if the static table of lines already holds one of its own.
+    A batch looks up only its own invoices' lines. Invoices that have none yet wait in a table of
+    their own, and count from the first later batch that finds one.
     """
-    staff = film.staff_countries(sources).materialized()
-    units = materialize(music.invoice_units(sources))
-    channels = [
-        film.credit_by_staff(sources["film_payment"], staff),
-        music.credit_by_billing(sources["music_invoices"], units),
-    ]
-    keys = ["year", "country"]
-
-    def rank_batch(batch: DataFrame, draft: Draft, _: Scratch) -> None:
-        increments = batch.groupBy(keys).agg(sum_money("revenue").alias("revenue"))
-        draft.replace(COUNTRY_REVENUE, added_to_stored(draft, COUNTRY_REVENUE, increments, keys))
+    keys, payment = ["year", "country"], SCHEMAS["film_payment"].names
+
+    def rank_batch(batch: DataFrame, draft: Draft, scratch: Scratch) -> None:
+        current, waiting = sources.refreshed(), draft.read(WAITING_INVOICES)
+        is_invoice = F.isnotnull("invoice_id")
+        invoices = batch.where(is_invoice).select(waiting.columns)
+        invoices = scratch.materialize(invoices.union(waiting))
+        lines = rows_with_ids(current["music_invoice_items"], invoices, "invoice_id")
+        backed = scratch.materialize(lines.select("invoice_id").distinct())
+        payments = film.credit_by_staff(
+            batch.where(~is_invoice).select(payment), film.staff_countries(current)
+        )
+        channels = [sales.sales_among(payments), invoices.join(backed, "invoice_id")]
+        year = F.year("sale_date").alias("year")
+        sold = stack(rows.select(year, "country", "amount") for rows in channels)
+        increments = sold.groupBy(keys).agg(sum_money("amount").alias("revenue"))
+        draft.replace_all(
+            {
+                COUNTRY_REVENUE: added_to_stored(draft, COUNTRY_REVENUE, increments, keys),
+                WAITING_INVOICES: invoices.join(backed, "invoice_id", "left_anti"),
+            }
+        )
         totals = draft.read(COUNTRY_REVENUE)
         leaders = top_per_group(totals, ["year"], k, F.desc("revenue"), "country")
         draft.replace(TOP_COUNTRIES, leaders.select("year", "rank", "country", "revenue"))
 
-    sold = stack(ledger.from_sales(sales.sales_among(rows)) for rows in channels)
-    return maintain(store, _RANKING_TABLES, sold.select(*keys, "revenue"), rank_batch, every)
+    headings = music.invoices(sources).where(sales.has_day_and_country())
+    headings = headings.select(_RANKING_TABLES[WAITING_INVOICES].names)
+    events = sources["film_payment"].unionByName(headings, allowMissingColumns=True)
+    return maintain(store, _RANKING_TABLES, events, rank_batch, every)

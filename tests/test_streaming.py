@@ -4,6 +4,7 @@ import random
 from datetime import date
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -161,3 +162,42 @@ def test_a_line_counts_whether_it_comes_before_or_after_its_invoice(deliver, sto
     assert days_after(lines=[(1, 1, 2)]) == []
     assert days_after(invoices=[(1, "2024-01-01", "A", "7")]) == [(*day, 2, 2, 2, 0)]
     assert days_after(lines=[(2, 1, 3)]) == [(*day, 5, 5, 5, 0)]
+    assert store.read(facts.INVOICE_SIZES).collect() == [(*day[:2], 5, 1, 1, 7)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "expected"),
+    [
+        (monitors.top_countries, monitors.TOP_COUNTRIES, (2024, 1, "A", 14)),
+        (facts.buyers_by_country, facts.BUYERS_BY_COUNTRY, ("music", "A", 2)),
+    ],
+)
+def test_a_running_job_counts_what_its_static_tables_learn_after_its_start(
+    spark, store, source_dir, tmp_path, job, table, expected
+):
+    folder, inbox = Path(source_dir({})), tmp_path / "inbox"
+    feeds = {}
+    for name in ("film_payment", "music_invoices"):
+        (inbox / name).mkdir(parents=True)
+        feeds[name] = read_feed(spark, name, str(inbox / name))
+    query = job(open_sources(spark, str(folder)).replacing(**feeds), store, "100 milliseconds")
+
+    def after_invoice(n):
+        names = "invoice_id customer_id invoice_date billing_country total"
+        arriving, invoice = tmp_path / "new", rows(names, (n, n, "2024-01-01", "A", "7"))
+        datasets.write_table(arriving, "music_invoices", invoice)
+        arriving.rename(inbox / "music_invoices" / f"{n}.parquet")
+        query.processAllAvailable()
+        return store.read(table).collect()
+
+    learned = {
+        "music_invoice_items": rows("invoice_line_id invoice_id", (1, 1), (2, 2)),
+        "music_customers": rows("customer_id country", (1, "A"), (2, "A")),
+    }
+    try:
+        assert after_invoice(1) == []
+        for name, content in learned.items():
+            datasets.write_table(folder / f"{name}.parquet", name, content)
+        assert after_invoice(2) == [expected]
+    finally:
+        query.stop()
