@@ -1,8 +1,9 @@
 """Reading the source systems straight from their SQLite database files.
 
-A system may be one file or many shards. Each task opens one file read-only and streams a range
-of row ids out of it, so a single large file is read in parallel too. SQLite needs real files:
-they must lie on a file system that every executor has mounted.
+A system may be one file or many shards. On a file system that every executor has mounted, each
+task opens one file read-only and streams a range of row ids out of it, so a single large file is
+read in parallel too. From any other, such as HDFS or an object store, Spark brings each shard
+whole to one task, so those shards must be small enough for that, and under 2 GB.
 
 Names are matched without regard to case and underscores, and a table may lack its system's
 prefix: ``invoices.InvoiceId`` is read as ``music_invoices.invoice_id``.
@@ -10,19 +11,22 @@ prefix: ``invoices.InvoiceId`` is read as ``music_invoices.invoice_id``.
 
 import glob
 import math
-import os
 import sqlite3
 import sys
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import closing
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from tallystar.sources.catalog import (
     SCHEMAS,
@@ -33,7 +37,7 @@ from tallystar.sources.catalog import (
     SourceSchemaError,
     columns,
 )
-from tallystar.storage.files import mounted_path
+from tallystar.storage.files import is_mounted, mounted_path
 from tallystar.storage.store import TableStore
 
 ROWS_PER_TASK = 500_000
@@ -42,7 +46,12 @@ ROWS_PER_FETCH = 10_000
 # No SQLite row takes less space, so a file's length bounds its rows even if its ids are sparse.
 _MIN_ROW_BYTES = 8
 
-_FOUND_TABLE = "path string, name string, columns array<string>, first long, last long, bytes long"
+_FOUND_TABLE = columns(
+    path=TEXT, name=TEXT, columns=ArrayType(TEXT), first=WHOLE, last=WHOLE, bytes=WHOLE
+)
+
+# What a task does with an open database and one piece of work: it yields lists of rows.
+_Reader = Callable[[sqlite3.Connection, str], Iterator[list[tuple]]]
 
 # Tasks get this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -72,41 +81,70 @@ def open_databases(
 
     ``optional`` names columns, as ``table.column``, that read as null if a database lacks them.
     """
-    found = {system: _find_tables(spark, pattern) for system, pattern in databases.items()}
+    found = {system: find_tables(spark, pattern) for system, pattern in databases.items()}
 
     def open_table(name: str) -> DataFrame:
-        system, _, short_name = name.partition("_")
-        accepted = {_loosely(name), _loosely(short_name)}
-        shards = [table for table in found.get(system, []) if _loosely(table.name) in accepted]
+        system = name.partition("_")[0]
+        shards = [t for t in found.get(system, []) if declared_name(system, t.name) == name]
         if not shards:
             raise SourceSchemaError(f"table {name} is missing from the {system} database")
-        reads = [
-            (shard.path, f"{_select(name, shard, optional)} {row_filter}")
-            for shard in shards
-            for row_filter in _row_filters(shard, rows_per_task)
-        ]
-        return _scan(spark, name, reads)
+        reads = [(shard, _select(name, shard, optional)) for shard in shards]
+        declared = SCHEMAS[name]
+        # Money and times leave SQLite as text and are cast by Spark, so no digit passes a float.
+        in_transit = columns(**{c.name: WHOLE if c.dataType == WHOLE else TEXT for c in declared})
+        rows = _scan(spark, reads, in_transit, rows_per_task)
+        return rows.select([F.col(column.name).cast(column.dataType) for column in declared])
 
     return Sources(open_table)
 
 
-def _find_tables(spark: SparkSession, pattern: str) -> list[Row]:
-    """Describe each table of each matching file. Like a file listing, this holds no data."""
-    paths = sorted(glob.glob(mounted_path(pattern)))
+def find_tables(spark: SparkSession, pattern: str) -> list[Row]:
+    """The ``path``, ``name`` and ``columns`` of each table of each matching file.
+
+    Like a file listing, this holds no data.
+    """
+    if is_mounted(pattern):
+        paths = glob.glob(mounted_path(pattern))
+    else:
+        paths = spark.read.format("binaryFile").load(pattern).inputFiles()
     if not paths:
         raise SourceSchemaError(f"no database file matches {pattern}")
-    tasks = min(len(paths), spark.sparkContext.defaultParallelism)
-    numbers = spark.range(len(paths), numPartitions=tasks)
-    return numbers.mapInArrow(partial(_describe_files, paths), _FOUND_TABLE).collect()
+    work = [(path, path) for path in sorted(paths)]
+    return _in_tasks(spark, work, _describe_tables, _FOUND_TABLE).collect()
+
+
+def declared_name(system: str, stored: str) -> str:
+    """The full name of the table that a system's database calls ``stored``."""
+    for name in SYSTEMS[system]:
+        if loosely(name) in (loosely(stored), loosely(system + stored)):
+            return name
+    return f"{system}_{stored.removeprefix(f'{system}_')}"
+
+
+def loosely(name: str) -> str:
+    """What names have in common that differ only in case and underscores."""
+    return name.replace("_", "").lower()
+
+
+def raw_values(spark: SparkSession, shards: list[Row], whole: Collection[str]) -> DataFrame:
+    """The rows of tables with the same columns, each value as the bytes of its text.
+
+    Columns are named by position from 0. Those named in ``whole`` are read as an import reads ids.
+    """
+    stored = shards[0].columns
+    values = ", ".join(f"CAST({_value_of(name, name in whole)} AS TEXT)" for name in stored)
+    reads = [(shard, f"SELECT {values} FROM {_quoted(shard.name)}") for shard in shards]
+    schema = columns(**{str(n): BinaryType() for n in range(len(stored))})
+    return _scan(spark, reads, schema, ROWS_PER_TASK)
 
 
 def _select(name: str, shard: Row, optional: Collection[str]) -> str:
     """The statement that reads the declared columns of a table from one file."""
-    stored = {_loosely(column): column for column in shard.columns}
+    stored = {loosely(column): column for column in shard.columns}
     values = []
     for column in SCHEMAS[name]:
-        if _loosely(column.name) in stored:
-            values.append(_value_of(stored[_loosely(column.name)], column.dataType == WHOLE))
+        if loosely(column.name) in stored:
+            values.append(_value_of(stored[loosely(column.name)], column.dataType == WHOLE))
         elif f"{name}.{column.name}" in optional:
             values.append("NULL")
         else:
@@ -131,40 +169,79 @@ def _value_of(column: str, is_whole: bool) -> str:
     return f"CASE WHEN {whole} = {value} THEN {whole} ELSE {text} END" if is_whole else text
 
 
-def _scan(spark: SparkSession, name: str, reads: list[tuple[str, str]]) -> DataFrame:
-    """Money and times leave SQLite as text and are cast by Spark, so no digit passes a float."""
-    declared = SCHEMAS[name]
-    in_transit = {c.name: WHOLE if c.dataType == WHOLE else TEXT for c in declared}
-    arrow = pa.schema({n: pa.int64() if t == WHOLE else pa.string() for n, t in in_transit.items()})
-    numbers = spark.range(len(reads), numPartitions=len(reads))
-    rows = numbers.mapInArrow(partial(_read_ranges, reads, arrow), columns(**in_transit))
-    return rows.select([F.col(column.name).cast(column.dataType) for column in declared])
+def _scan(
+    spark: SparkSession, reads: list[tuple[Row, str]], schema: StructType, rows_per_task: int
+) -> DataFrame:
+    """The rows of one statement per shard, run on ranges of its row ids."""
+    work = [
+        (shard.path, f"{statement} {row_filter}")
+        for shard, statement in reads
+        for row_filter in _row_filters(shard, rows_per_task)
+    ]
+    return _in_tasks(spark, work, _fetch, schema)
+
+
+def _in_tasks(
+    spark: SparkSession, work: list[tuple[str, str]], read: _Reader, schema: StructType
+) -> DataFrame:
+    """The rows that ``read`` yields for each path and piece of work."""
+    run = partial(_read_file, read, to_arrow_schema(schema))
+    if is_mounted(work[0][0]):
+        numbers = spark.range(len(work), numPartitions=len(work))
+        return numbers.mapInArrow(partial(_open_mounted, work, run), schema)
+    by_file = defaultdict(list)
+    for path, piece in work:
+        by_file[_file_key(path)].append(piece)
+    files = spark.read.format("binaryFile").load(sorted({unquote(path) for path, _ in work}))
+    files = files.select("_metadata.file_path", "content")
+    return files.mapInArrow(partial(_open_brought, by_file, run), schema)
+
+
+def _open_mounted(
+    work: list[tuple[str, str]], run: Callable, numbers: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for path, piece in (work[number] for batch in numbers for number in batch["id"].to_pylist()):
+        yield from run(sqlite3.connect(f"{Path(path).as_uri()}?mode=ro", uri=True), [piece])
 
 
-def _describe_files(
-    paths: list[str], numbers: Iterable[pa.RecordBatch]
+def _open_brought(
+    work: Mapping[str, list[str]], run: Callable, files: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    text, whole = pa.string(), pa.int64()
-    schema = pa.schema(
-        dict(path=text, name=text, columns=pa.list_(text), first=whole, last=whole, bytes=whole)
-    )
-    for path in _assigned(paths, numbers):
-        with closing(_connect(path)) as database:
-            listed = database.execute("SELECT name FROM sqlite_master WHERE type = 'table'")
-            for (name,) in listed.fetchall():
-                names = [row[1] for row in database.execute(f"PRAGMA table_info({_quoted(name)})")]
-                table = (path, name, names, *_row_id_range(database, name), os.path.getsize(path))
-                yield _as_batch([table], schema)
-
-
-def _read_ranges(
-    reads: list[tuple[str, str]], schema: pa.Schema, numbers: Iterable[pa.RecordBatch]
+    for path, content in (file for batch in files for file in zip(*batch.columns)):
+        image, database = bytearray(content.as_buffer()), sqlite3.connect(":memory:")
+        # These header bytes may ask for a write-ahead log, which a database in memory cannot have.
+        image[18:20] = b"\1\1"
+        database.deserialize(image)
+        yield from run(database, work[_file_key(path.as_py())])
+
+
+def _file_key(uri: str) -> str:
+    return unquote(urlparse(uri).path)
+
+
+def _read_file(
+    read: _Reader, schema: pa.Schema, database: sqlite3.Connection, work: list[str]
 ) -> Iterator[pa.RecordBatch]:
-    for path, statement in _assigned(reads, numbers):
-        with closing(_connect(path)) as database:
-            cursor = database.execute(statement)
-            while rows := cursor.fetchmany(ROWS_PER_FETCH):
-                yield _as_batch(rows, schema)
+    with closing(database):
+        for piece in work:
+            yield from (_as_batch(rows, schema) for rows in read(database, piece))
+
+
+def _describe_tables(database: sqlite3.Connection, path: str) -> Iterator[list[tuple]]:
+    (size,) = database.execute(
+        "SELECT page_count * page_size FROM pragma_page_count, pragma_page_size"
+    ).fetchone()
+    own_tables = "SELECT name FROM sqlite_master WHERE type = 'table' AND name NOT GLOB 'sqlite_*'"
+    for (name,) in database.execute(own_tables).fetchall():
+        names = [row[1] for row in database.execute(f"PRAGMA table_info({_quoted(name)})")]
+        yield [(path, name, names, *_row_id_range(database, name), size)]
+
+
+def _fetch(database: sqlite3.Connection, statement: str) -> Iterator[list[tuple]]:
+    database.text_factory = bytes
+    cursor = database.execute(statement)
+    while rows := cursor.fetchmany(ROWS_PER_FETCH):
+        yield rows
 
 
 def _row_id_range(database: sqlite3.Connection, table: str) -> tuple[int | None, int | None]:
@@ -176,22 +253,10 @@ def _row_id_range(database: sqlite3.Connection, table: str) -> tuple[int | None,
         return None, None
 
 
-def _assigned(work: list, numbers: Iterable[pa.RecordBatch]) -> Iterator:
-    return (work[number] for batch in numbers for number in batch["id"].to_pylist())
-
-
 def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(values, data_type) for values, data_type in zip(zip(*rows), schema.types)]
     return pa.record_batch(arrays, schema=schema)
 
 
-def _connect(path: str) -> sqlite3.Connection:
-    return sqlite3.connect(f"{Path(path).as_uri()}?mode=ro", uri=True)
-
-
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
-
-
-def _loosely(name: str) -> str:
-    return name.replace("_", "").lower()

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
-from tallystar.sources import queries, sqlite
+from tallystar.sources import inspection, queries, sqlite
 from tallystar.sources.catalog import MUSIC_TABLES, SourceSchemaError, open_sources
 from tests.compare import assert_same_rows, sql_rows
 
@@ -155,3 +155,34 @@ def test_a_column_that_is_declared_optional_may_be_absent(spark, tmp_path):
     path = write_database(tmp_path / "music.db", ddl, invoice_items=[(1, 2, 3, "4", 5)])
     sources = sqlite.open_databases(spark, {"music": path}, ["music_invoice_items.track_id"])
     assert sources["music_invoice_items"].collect() == [(1, 2, None, 4, 5)]
+
+
+def test_shards_are_read_from_a_file_system_that_is_not_mounted(spark, tmp_path):
+    write_database(tmp_path / "music 1.db", invoice_items=[(1, 1, 1, "1", 1)])
+    logged = f"PRAGMA journal_mode = WAL; {MUSIC_DDL}"
+    write_database(tmp_path / "music-2.db", logged, invoice_items=[(2, 1, 1, "1", 1)])
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shards.link./in", tmp_path.as_uri())
+    sources = sqlite.open_databases(spark, {"music": "viewfs://shards/in/music*.db"})
+    assert sorted(row[0] for row in sources["music_invoice_items"].collect()) == [1, 2]
+
+
+def test_an_inspection_lists_every_fault_of_every_shard(spark, tmp_path):
+    ddl = MUSIC_DDL.replace("TABLE customers", "TABLE clients")
+    # The second price is deliberately not UTF-8.
+    lines = [(1, "7", None, "free", 2.0), (2, "", 1, b"\xff", 2.5)]
+    write_database(tmp_path / "1.db", ddl, invoice_items=lines)
+    write_database(tmp_path / "2.db", ddl.replace("TrackId", "SongId"), invoice_items=lines[:1])
+    found = inspection.inspect_databases(spark, {"music": f"{tmp_path}/*.db"}).collect()
+    assert {row[1]: row[2:] for row in found if row[0] == "music_invoice_items"} == {
+        "invoice_line_id": (1, 3, 0, 0, "ok"),
+        "invoice_id": (2, 3, 0, 1, "unfit_values"),
+        "track_id": (None, None, None, None, "missing_column"),
+        "SongId": (3, 1, 1, None, "unexpected_column"),
+        "unit_price": (4, 3, 0, 3, "unfit_values"),
+        "quantity": (5, 3, 0, 1, "unfit_values"),
+    }
+    assert {(row.table_name, row.row_count, row.status) for row in found} >= {
+        ("music_customers", None, "missing_table"),
+        ("music_clients", 0, "unexpected_column"),
+        ("music_invoices", 0, "ok"),
+    }
