@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STARTS_WITH_ISO_DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_STARTS_WITH_MONTH_FIRST_DAY = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})"
 
 
 def leading_day(text: Column) -> Column:
@@ -14,6 +15,11 @@ def leading_day(text: Column) -> Column:
     return F.when(text.rlike(_STARTS_WITH_ISO_DAY), F.substring(text, 1, 10).try_cast("date"))
 
 
+def leading_day_in_either_style(text: Column) -> Column:
+    """As :func:`leading_day`, but a real ``MM/DD/YYYY`` date counts too."""
+    return leading_day(F.regexp_replace(text, _STARTS_WITH_MONTH_FIRST_DAY, "$3-$1-$2"))
+
+
 def calendar_parts(day: Column | str) -> dict[str, Column]:
     """The attributes that describe a date in the date dimension, by column name."""
     return {
@@ -48,8 +54,3 @@ def year_and_quarter(number: Column) -> tuple[Column, Column]:
 def quarter_label(year: Column, quarter: Column) -> Column:
     """A label such as ``2023Q2``."""
     return F.concat(year.cast("string"), F.lit("Q"), quarter.cast("string"))
-
-
-def quarter_of(day: Column | str) -> Column:
-    """The label of the calendar quarter that a date falls in."""
-    return quarter_label(F.year(day), F.quarter(day))

@@ -7,12 +7,13 @@ Readers see all old tables or all new ones, and a load that stopped is just star
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Mapping, Sequence
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.concurrency import run_together
 from tallystar.functions.money import sum_money
 from tallystar.functions.text import non_empty
 from tallystar.mart import keys, rollup
@@ -47,62 +48,83 @@ def create_star_schema(
     return Mart.read(emptied(draft).commit({MERGEABLE: False}))
 
 
-def load_mart(store: TableStore, sources: Sources, max_set_aside: float = 1.0) -> Mart:
+def load_mart(
+    store: TableStore,
+    sources: Sources,
+    max_set_aside: float = 1.0,
+    added: Mapping[str, DataFrame] | None = None,
+) -> Mart:
     """Replace the mart with everything that the film and music systems hold.
 
-    The old mart stays if a larger share of the transactions than ``max_set_aside`` is set aside.
+    ``added`` holds the transactions of further channels by name; the load warns of each channel of
+    the mart that it leaves without sales. The old mart stays if a larger share of the
+    transactions than ``max_set_aside`` is set aside.
     """
-    return FullLoad.of(store, sources).run(max_set_aside)
+    return FullLoad.of(store, sources, added).run(max_set_aside)
 
 
 class FullLoad:
     """One full reload from transactions and buyer counts, in steps of which the last publishes.
 
     The transactions are scanned once, into daily rows. The dimensions, the facts and the count
-    of rows set aside all come from those. Without ``buyers`` the customer fact stays empty.
+    of rows set aside all come from those.
     """
 
-    def __init__(self, store: TableStore, transactions: DataFrame, buyers: DataFrame | None = None):
+    def __init__(self, store: TableStore, transactions: DataFrame, buyers: DataFrame):
         daily = rollup.daily_sales(transactions.withColumn("reason", sales.rejection()), "reason")
-        self._rollups = Rollups.of_sales(daily) if buyers is None else Rollups(daily, buyers)
+        self._rollups = Rollups(daily, buyers)
         self.draft = emptied(store.draft())
 
     @classmethod
-    def of(cls, store: TableStore, sources: Sources, *others: DataFrame) -> FullLoad:
-        """A reload of film, music and the transactions of any other channels of the mart.
+    def of(
+        cls, store: TableStore, sources: Sources, added: Mapping[str, DataFrame] | None = None
+    ) -> FullLoad:
+        """A reload of film, music and the transactions of ``added`` channels, known or new.
 
         A missing source table or column stops it here.
         """
         buyers = rollup.buyers_by_country(sales.purchases(sources), sales.homes(sources))
-        return cls(store, sales.all_transactions(sources, *others), buyers)
+        others = [rows.withColumn("channel", F.lit(name)) for name, rows in (added or {}).items()]
+        reload = cls(store, sales.all_transactions(sources, *others), buyers)
+        if added:
+            channels = list(dict.fromkeys([*Mart.read(reload.draft).channels(), *added]))
+            reload.draft.replace(DIM_CHANNEL.name, keys.channel_rows(store.spark, channels))
+        return reload
 
     def run(self, max_set_aside: float = 1.0) -> Mart:
         """Take all steps and return the published mart."""
         self.write_tables()
         return self.publish(max_set_aside)
 
-    def write_tables(self) -> None:
+    def write_tables(self, sales_period: Column | None = None) -> None:
         """Write everything into the draft, dimensions first."""
         self.write_dimensions()
-        self.write_facts()
+        self.write_facts(sales_period)
 
     def write_dimensions(self) -> None:
         """Write the dates and countries with their surrogate keys."""
         extend_dimensions(self.draft, self._accepted)
 
-    def write_facts(self) -> None:
+    def write_facts(self, sales_period: Column | None = None) -> None:
         """Write both facts with the keys just written, and the count of rows set aside."""
-        facts = keyed_facts(self.draft, self._accepted)
-        self.draft.replace_all(facts | {LOAD_TALLY: self._tally()})
+        tables = keyed_facts(self.draft, self._accepted) | {LOAD_TALLY: tally(self._extracted)}
+        periods, write = {FACT_SALES.name: sales_period}, self.draft.replace
+        writes = (partial(write, name, rows, periods.get(name)) for name, rows in tables.items())
+        run_together(self.draft.spark, writes)
 
     def publish(self, max_set_aside: float = 1.0, mergeable: bool = False) -> Mart:
         """Report what was set aside, check the tables, and put them in place of the old ones."""
-        tally = self.draft.read(LOAD_TALLY).collect()
-        for subject, channel, reason, row_count, _ in tally:
+        counted = self.draft.read(LOAD_TALLY).collect()
+        for subject, channel, reason, row_count, _ in counted:
             if reason:
                 logger.warning("set aside %d %s %s: %s", row_count, channel, subject, reason)
 
-        transactions = [row for row in tally if row.subject == "transactions"]
+        transactions = [row for row in counted if row.subject == "transactions"]
+        loaded = {row.channel for row in transactions if not row.reason}
+        for channel in Mart.read(self.draft).channels():
+            if channel not in loaded:
+                logger.warning("this load leaves channel %s without any sales", channel)
+
         read = sum(row.row_count for row in transactions)
         set_aside = sum(row.row_count for row in transactions if row.reason)
         if set_aside > max_set_aside * read:
@@ -120,15 +142,17 @@ class FullLoad:
             self._extracted.buyers.where(non_empty(F.col("country"))),
         )
 
-    def _tally(self) -> DataFrame:
-        transactions = self._extracted.daily.groupBy(
-            F.lit("transactions").alias("subject"), "channel", "reason"
-        ).agg(F.sum("sale_count").alias("row_count"), sum_money("total_revenue").alias("revenue"))
-        nameless = F.when(~non_empty(F.col("country")), sales.NO_COUNTRY_NAME)
-        buyers = self._extracted.buyers.groupBy(
-            F.lit("buyers").alias("subject"), "channel", nameless.alias("reason")
-        ).agg(F.sum("num_customers").alias("row_count"))
-        return transactions.unionByName(buyers, allowMissingColumns=True)
+
+def tally(extracted: Rollups) -> DataFrame:
+    """The rows of ``LOAD_TALLY`` for daily rows that have a ``reason``, and for all buyers."""
+    transactions = extracted.daily.groupBy(
+        F.lit("transactions").alias("subject"), "channel", "reason"
+    ).agg(F.sum("sale_count").alias("row_count"), sum_money("total_revenue").alias("revenue"))
+    nameless = F.when(~non_empty(F.col("country")), sales.NO_COUNTRY_NAME)
+    buyers = extracted.buyers.groupBy(
+        F.lit("buyers").alias("subject"), "channel", nameless.alias("reason")
+    ).agg(F.sum("num_customers").alias("row_count"))
+    return transactions.unionByName(buyers, allowMissingColumns=True)
 
 
 def add_channel(store: TableStore, channel: str, transactions: DataFrame) -> Mart:
@@ -164,16 +188,6 @@ def stage_mart(rollups: Rollups) -> Mart:
     return Mart.read(draft)
 
 
-def stage_totals(sold: DataFrame) -> Mart:
-    """A staged mart for questions about revenue and units only.
-
-    Counting distinct customers is most of the cost of a load, so ``num_customers`` is left null
-    and the customer fact empty.
-    """
-    daily = rollup.daily_sales(sold).withColumn("num_customers", F.lit(None).cast("long"))
-    return stage_mart(Rollups.of_sales(daily))
-
-
 def emptied(draft: Draft) -> Draft:
     """Empty the mart in a draft. Its channels stay, or are seeded if it has none."""
     if DIM_CHANNEL.name not in draft:

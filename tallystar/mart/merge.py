@@ -1,84 +1,111 @@
 """Merging new and late sales into a loaded mart, with the same outcome as a full reload.
 
 Means and distinct customers cannot be updated from the daily facts alone. A mart that takes
-merges therefore keeps two more tables: its sales, stored by quarter, and the customers seen so
-far. A merge reads only the quarters that its delivery falls in, and recomputes only the facts
-that gain a sale.
+merges therefore keeps two more tables: its transactions by day, those set aside included, and the
+customers seen so far. A merge reads the days that its delivery falls in, recomputes the facts
+that change, and rewrites only the periods that hold them.
 
-A sale is known by its channel and source id, so deliveries may overlap or come twice. Copies of
-one row must arrive together to be counted, and a sale that was changed or withdrawn at its
-source needs a full reload.
+A transaction is known by its channel, source id and day, so deliveries may overlap or come twice.
+One that was withdrawn or moved to another day at its source needs a full reload, and a loaded
+payment keeps its country when only its staff member has moved.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.concurrency import run_together
-from tallystar.functions.dates import quarter_of
+from tallystar.functions.text import non_empty
 from tallystar.mart import load, rollup
-from tallystar.mart.rollup import Rollups
-from tallystar.mart.schema import FACT_SALES
+from tallystar.mart.rollup import GRAIN, Rollups
+from tallystar.mart.schema import FACT_CUSTOMER, FACT_SALES
 from tallystar.mart.star import Mart
-from tallystar.operators.lookup import Lookup
-from tallystar.sources import sales
+from tallystar.operators.lookup import Lookup, rows_with_ids
+from tallystar.sources import film, music, sales
 from tallystar.sources.catalog import TEXT, WHOLE, Sources, columns
-from tallystar.storage.scratch import materialize
+from tallystar.storage.by_day import DAY_ORDER, read_days, sale_month
+from tallystar.storage.scratch import Scratch
 from tallystar.storage.store import Draft, TableStore, periods_in
 
-SALES_HISTORY = "sales_history"
+SALES_HISTORY = "transaction_history"
 CUSTOMER_HISTORY = "customer_history"
 
-# The sales facts that were inserted or updated by the last merge that brought new sales.
+# The sales facts that were inserted or updated by the last merge that changed any transaction.
 FACT_CHANGES = "fact_changes"
 
+# The store's note on the increments that have been merged since the last load.
+INCREMENTS = "merged_increments"
+
+DAYS_PER_FACT_PERIOD = 92
+
 _SALE_ID = ["channel", "source_id"]
 
 
-def load_mergeable_mart(store: TableStore, sources: Sources, max_set_aside: float = 1.0) -> Mart:
+def load_mergeable_mart(
+    store: TableStore,
+    sources: Sources,
+    max_set_aside: float = 1.0,
+    added: Mapping[str, DataFrame] | None = None,
+) -> Mart:
     """Replace the mart as ``load_mart`` does, and keep the history that later merges need."""
-    reload = load.FullLoad.of(store, sources)
-    sold, customers = _sales_and_customers(sources)
+    reload = load.FullLoad.of(store, sources, added)
+    history = _judged(sales.all_transactions(sources))
     run_together(
         store.spark,
         [
-            reload.write_tables,
-            partial(reload.draft.replace, SALES_HISTORY, sold, quarter_of("sale_date")),
-            partial(reload.draft.replace, CUSTOMER_HISTORY, customers),
+            partial(reload.write_tables, _fact_period()),
+            partial(reload.draft.replace, SALES_HISTORY, history, sale_month(), DAY_ORDER),
+            partial(reload.draft.replace, CUSTOMER_HISTORY, _customers(sources)),
         ],
     )
     reload.draft.create(FACT_CHANGES, columns(fact_sales_id=WHOLE, merge_action=TEXT))
+    reload.draft.notes[INCREMENTS] = []
     return reload.publish(max_set_aside, mergeable=True)
 
 
-def merge_delivery(store: TableStore, delivery: Sources) -> Mart:
-    """Merge the sales and buyers that the mart does not have yet.
+def merge_delivery(
+    store: TableStore,
+    delivery: Sources,
+    new_lines: DataFrame | None = None,
+    increment: str | None = None,
+) -> Mart:
+    """Bring the facts, the buyers and the load's tally up to date with a delivery.
+
+    ``delivery`` holds payments and invoices beside the current state of all other tables;
+    :meth:`Sources.replacing` makes one. The delivered rows of an id replace the stored ones
+    wherever they differ, also in number. If instead the payments are an ``increment``, they are
+    added even as further copies of stored rows, but only once under that name.
 
-    ``delivery`` holds the new payments and invoices beside the current state of all other
-    tables; :meth:`Sources.replacing` makes one.
+    Stored invoices are compared with their current lines, so late lines count. Give the lines
+    that came since the last merge as ``new_lines`` to compare only their invoices.
     """
     draft = store.draft()
-    if not draft.notes.get(load.MERGEABLE):
+    if not draft.notes.get(load.MERGEABLE) or SALES_HISTORY not in draft:
         raise ValueError(f"the mart in {store.root} was not loaded by load_mergeable_mart")
-    delivered, customers = _sales_and_customers(delivery)
-    new_customers = customers.join(draft.read(CUSTOMER_HISTORY), sales.CUSTOMER, "left_anti")
-    delivered, _ = run_together(
-        store.spark,
-        [partial(materialize, delivered), partial(draft.append, CUSTOMER_HISTORY, new_customers)],
-    )
-
-    unseen = materialize(_unseen_sales(draft, delivered))
-    daily = rollup.daily_sales(unseen.unionByName(_stored_beside(draft, unseen, rollup.GRAIN)))
-    actions, _ = run_together(
-        store.spark,
-        [
-            partial(_upsert_facts, draft, daily, delivery),
-            partial(draft.append, SALES_HISTORY, unseen, quarter_of("sale_date")),
-        ],
-    )
-    if not unseen.isEmpty():
-        draft.replace(FACT_CHANGES, actions)
+    if increment in draft.notes[INCREMENTS]:
+        return Mart.read(draft)
+    if increment is not None:
+        draft.notes[INCREMENTS].append(increment)
+
+    with Scratch(store.spark) as scratch:
+        known = draft.read(CUSTOMER_HISTORY)
+        newcomers = _customers(delivery).join(known, sales.CUSTOMER, "left_anti")
+        arrived, _ = run_together(
+            store.spark,
+            [
+                partial(_arrived, draft, delivery, new_lines, scratch),
+                partial(draft.append, CUSTOMER_HISTORY, newcomers),
+            ],
+        )
+        stored = read_days(draft, SALES_HISTORY, arrived)
+        additive = (F.col("channel") == film.CHANNEL) & F.lit(increment is not None)
+        changes = _changes(stored.where(~additive), arrived, scratch)
+        _update_history(draft, changes)
+        _update_facts(draft, changes, delivery, scratch)
+    for table in (SALES_HISTORY, CUSTOMER_HISTORY):
+        draft.compact(table)
     return load.check_and_commit(draft, mergeable=True)
 
 
@@ -95,46 +122,98 @@ def sales_with_merge_action(store: TableStore) -> DataFrame:
     )
 
 
-def _sales_and_customers(sources: Sources) -> tuple[DataFrame, DataFrame]:
-    return (
-        sales.all_sales(sources).select(sales.SALE_COLUMNS),
-        sales.purchases(sources).select(sales.CUSTOMER).distinct(),
-    )
+def _fact_period() -> Column:
+    return F.floor(F.col("date_id") / DAYS_PER_FACT_PERIOD)
 
 
-def _unseen_sales(draft: Draft, delivered: DataFrame) -> DataFrame:
-    """The delivered sales whose id the history lacks.
+def _judged(transactions: DataFrame) -> DataFrame:
+    """Transactions as the history keeps them, with the ``reason`` for setting each aside."""
+    return transactions.select(*sales.SALE_COLUMNS, sales.rejection().alias("reason"))
 
-    Ids are sought in all countries: a payment that comes again has another if its staff has moved.
-    """
-    stored_ids = _stored_beside(draft, delivered, ["sale_date", "channel"]).select(_SALE_ID)
-    seen = stored_ids.distinct().join(delivered.select(_SALE_ID).distinct(), _SALE_ID)
-    unseen = Lookup(seen, _SALE_ID).materialized().join_to(delivered, "left_anti")
-    return unseen.select(sales.SALE_COLUMNS)
+
+def _customers(sources: Sources) -> DataFrame:
+    return sales.purchases(sources).select(sales.CUSTOMER).distinct()
+
+
+def _arrived(
+    draft: Draft, delivery: Sources, new_lines: DataFrame | None, scratch: Scratch
+) -> DataFrame:
+    """The delivered transactions, and the stored invoices whose lines have changed."""
+    delivered = scratch.materialize(_judged(sales.all_transactions(delivery)))
+    is_music, lines = F.col("channel") == music.CHANNEL, delivery["music_invoice_items"]
+    invoices = draft.read(SALES_HISTORY).where(is_music)
+    invoices = invoices.withColumn("invoice_id", F.col("source_id"))
+    if new_lines is not None:
+        invoices, lines = (rows_with_ids(t, new_lines, "invoice_id") for t in (invoices, lines))
+    units = music.invoice_units(delivery.replacing(music_invoice_items=lines))
+    revised = (
+        invoices.withColumnRenamed("units", "stored_units")
+        .join(units, "invoice_id")
+        .where((F.col("reason") == music.NO_LINES) | ~F.equal_null("units", "stored_units"))
+        .join(delivered.where(is_music), "source_id", "left_anti")
+        .withColumn("broken_link", F.lit(None).cast(TEXT))
+    )
+    return delivered.union(scratch.materialize(_judged(revised)))
+
+
+def _changes(stored: DataFrame, arrived: DataFrame, scratch: Scratch) -> DataFrame:
+    """For the ids whose rows differ, the arrived with ``sign`` 1 and the stored with -1."""
+    ids = Lookup(scratch.materialize(arrived.select(_SALE_ID).distinct()), _SALE_ID)
+    former = ids.join_to(stored, "left_semi").withColumn("sign", F.lit(-1))
+    both = scratch.materialize(arrived.withColumn("sign", F.lit(1)).unionByName(former))
+    own_country = F.when(F.col("channel") != film.CHANNEL, F.col("country"))
+    versions = both.groupBy(*both.drop("country", "sign").columns, own_country.alias("country"))
+    differing = versions.agg(F.sum("sign").alias("surplus")).where(F.col("surplus") != 0)
+    changed = Lookup(scratch.materialize(differing.select(_SALE_ID).distinct()), _SALE_ID)
+    return scratch.materialize(changed.join_to(both, "left_semi"))
 
 
-def _stored_beside(draft: Draft, new_sales: DataFrame, keys: list[str]) -> DataFrame:
-    """The stored sales that share ``keys``, which include the day, with one of the new sales."""
-    touched = Lookup(new_sales.select(keys).distinct(), keys).materialized()
-    history = draft.read(SALES_HISTORY, periods_in(touched.table, quarter_of("sale_date")))
-    return touched.join_to(history, "left_semi")
+def _update_history(draft: Draft, changes: DataFrame) -> None:
+    """New rows are appended. Only a month that loses a row is rewritten."""
+    replaced = changes.where(F.col("sign") < 0)
+    if months := periods_in(replaced, sale_month()):
+        ids = Lookup(replaced.select(_SALE_ID).distinct(), _SALE_ID, sized_by=[changes])
+        kept = ids.join_to(draft.read(SALES_HISTORY, months), "left_anti")
+        draft.replace_periods(SALES_HISTORY, kept, sale_month(), months, DAY_ORDER)
+    added = changes.where(F.col("sign") > 0).drop("sign")
+    draft.append(SALES_HISTORY, added, sale_month(), DAY_ORDER)
 
 
-def _upsert_facts(draft: Draft, daily: DataFrame, sources: Sources) -> DataFrame:
-    """Upsert ``daily`` and recount the buyers; return what happened to each sales fact.
+def _update_facts(draft: Draft, changes: DataFrame, sources: Sources, scratch: Scratch) -> None:
+    """Recompute the sales facts that ``changes`` touch, the buyers and the tally.
 
-    Buyers are counted against today's registers, so one who registers after paying is not lost.
+    All buyers are counted against today's registers, since any may have registered or moved.
     """
-    buyers = rollup.buyers_by_country(draft.read(CUSTOMER_HISTORY), sales.named_homes(sources))
-    rollups = Rollups(daily, buyers).materialized()
+    is_sale, fact_id = F.isnull("reason"), FACT_SALES.id_column
+    cells = scratch.materialize(changes.where(is_sale).select(GRAIN).distinct())
+    sold = read_days(draft, SALES_HISTORY, cells).where(is_sale)
+    daily = rollup.daily_sales(Lookup(cells, GRAIN).join_to(sold, "left_semi"))
+    buyers = rollup.buyers_by_country(draft.read(CUSTOMER_HISTORY), sales.homes(sources))
+    jobs = (partial(scratch.materialize, t) for t in (cells.join(daily, GRAIN, "left"), buyers))
+    daily, buyers = run_together(draft.spark, jobs)
+
+    rollups = Rollups(daily, buyers.where(non_empty(F.col("country"))))
     load.extend_dimensions(draft, rollups)
     facts = load.keyed_facts(draft, rollups)
-
-    fact_id = FACT_SALES.id_column
-    stored, changed = draft.read(FACT_SALES.name), facts[FACT_SALES.name]
-    facts[FACT_SALES.name] = stored.join(changed, fact_id, "left_anti").unionByName(changed)
-    draft.replace_all(facts)
-
-    existing = stored.select(fact_id, F.lit("updated").alias("merge_action"))
-    actions = changed.select(fact_id).join(existing, fact_id, "left")
-    return actions.fillna({"merge_action": "inserted"})
+    touched = scratch.materialize(facts[FACT_SALES.name])
+    periods = periods_in(touched, _fact_period())
+    before = draft.read(FACT_SALES.name, periods)
+    # A fact that has lost its last sale has no measures, and goes.
+    remaining = touched.where(F.isnotnull("num_customers"))
+    after = before.join(touched, fact_id, "left_anti").unionByName(remaining)
+    draft.replace_periods(FACT_SALES.name, after, _fact_period(), periods)
+
+    tables = {FACT_CUSTOMER.name: facts[FACT_CUSTOMER.name]}
+    tables[load.LOAD_TALLY] = _tally(draft, changes, buyers)
+    if not changes.isEmpty():
+        existing = before.select(fact_id, F.lit("updated").alias("merge_action"))
+        actions = remaining.select(fact_id).join(existing, fact_id, "left")
+        tables[FACT_CHANGES] = actions.fillna({"merge_action": "inserted"})
+    draft.replace_all(tables)
+
+
+def _tally(draft: Draft, changes: DataFrame, buyers: DataFrame) -> DataFrame:
+    so_far = draft.read(load.LOAD_TALLY).where(F.col("subject") == "transactions").drop("subject")
+    moved = changes.select("channel", "reason", "sign", F.col("sign") * F.col("amount"))
+    totals = so_far.union(moved).toDF("channel", "reason", "sale_count", "total_revenue")
+    return load.tally(Rollups(totals, buyers)).where(F.col("row_count") > 0)

@@ -5,9 +5,9 @@ Where a function takes ``output_dir``, it keeps its tables there; the default is
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.mart import constraints, export, keys, load, rollup
+from tallystar.mart import constraints, ddl, export, keys, load, rollup
 from tallystar.mart.rollup import Rollups
-from tallystar.mart.schema import DIM_COUNTRY, DIM_DATE
+from tallystar.mart.schema import DIM_COUNTRY, DIM_DATE, FACT_SALES
 from tallystar.sources import film, music, orders, sales
 from tallystar.sources.catalog import open_sources
 from tallystar.storage.database import Database
@@ -106,9 +106,13 @@ def load_sales_mart(
 def add_sales_channel(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load film and music sales, add the order system as a third channel, and total by year."""
+    """Add the order system as a third channel, and total by year.
+
+    Film and music are loaded first, unless the store already holds sales.
+    """
     sources, store = open_sources(spark, source_dir), TableStore(spark, output_dir)
-    load.FullLoad(store, sales.all_transactions(sources)).run()
+    if FACT_SALES.name not in store.latest() or store.read(FACT_SALES.name).isEmpty():
+        load.load_mart(store, sources)
     mart = load.add_channel(store, orders.CHANNEL, orders.transactions(sources))
     return mart.control_totals("channel_id")
 
@@ -117,12 +121,20 @@ def query_mart_by_period(
     spark: SparkSession, source_dir: str, first_month: int = 1, last_month: int = 3
 ) -> DataFrame:
     """Sales per country in some months of the latest year, by parameterized SQL over the mart."""
-    mart = load.stage_totals(sales.all_sales(open_sources(spark, source_dir)))
+    mart = load.load_mart(TableStore(spark), open_sources(spark, source_dir))
     return mart.sql(
         PERIOD_BY_COUNTRY, year=mart.latest_year(), first_month=first_month, last_month=last_month
     )
 
 
+def declare_database_schema(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the mart, store the statements that declare it to a database, and list its columns."""
+    store = TableStore(spark, output_dir)
+    return ddl.write_schema(load.load_mart(store, open_sources(spark, source_dir)), store)
+
+
 def export_mart_to_database(
     spark: SparkSession, source_dir: str, database: Database | None = None
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """One run that creates, loads, reports and reconciles the mart, and resumes after a stop."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,7 @@ from tallystar.quality import verdicts
 from tallystar.quality.countries import with_countries_renamed
 from tallystar.quality.reconcile import FAIL
 from tallystar.reports import business
+from tallystar.sources import orders
 from tallystar.sources.catalog import Sources, open_sources
 from tallystar.storage.store import Snapshot, TableStore
 
@@ -27,6 +28,9 @@ PROGRESS = "run"
 
 STAGES = ("create", "load", "report", "reconcile")
 
+# How to get the transactions of each channel that can be loaded beside film and music.
+ADAPTERS = {orders.CHANNEL: orders.transactions}
+
 
 @dataclass(frozen=True)
 class MartRun:
@@ -34,6 +38,7 @@ class MartRun:
 
     Stages hand nothing to each other in memory: each reads what earlier ones stored.
     ``new_country_names`` is applied to the sources for the load and the checks alike.
+    ``added_channels`` names those of the :data:`ADAPTERS` that are loaded too.
     """
 
     source_dir: str
@@ -41,6 +46,7 @@ class MartRun:
     new_country_names: Mapping[str, str] = field(default_factory=dict)
     max_set_aside: float = 1.0
     mergeable: bool = False
+    added_channels: Sequence[str] = ()
 
     def run(self, stop_after: str | None = None, resume: bool = True) -> list[str]:
         """Run the stages in order, and return the names of those that this call ran.
@@ -52,6 +58,7 @@ class MartRun:
         if stop_after is not None and stop_after not in STAGES:
             raise ValueError(f"no stage is called {stop_after}; there are {', '.join(STAGES)}")
         settings = [str(self.source_dir), dict(self.new_country_names), self.mergeable]
+        settings += self.added_channels
         last = self.store.latest().notes.get(PROGRESS, {})
         unfinished = last.get("settings") == settings and last["finished"] != list(STAGES)
         earlier = last["finished"] if resume and unfinished else []
@@ -75,7 +82,9 @@ class MartRun:
     def load(self) -> Mart:
         """Replace the mart with what the sources hold."""
         reload = load_mergeable_mart if self.mergeable else load_mart
-        return reload(self.store, self._sources(), self.max_set_aside)
+        sources = self._sources()
+        added = {channel: ADAPTERS[channel](sources) for channel in self.added_channels}
+        return reload(self.store, sources, self.max_set_aside, added)
 
     def report(self) -> Snapshot:
         """Write the business report from the stored mart."""

@@ -1,7 +1,6 @@
 """Reconciliations and audits, each computed from a folder of source tables.
 
-A single check stages only the part of the mart that it compares. To check a stored mart, pass
-it to the functions of ``tallystar.quality.reconcile``.
+Each check first loads the whole mart. ``tallystar.plans.stored`` runs it on one stored earlier.
 Where a function takes ``output_dir``, it keeps its tables there; the default is scratch space.
 """
 
@@ -10,10 +9,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.functions.text import COUNTRY_ALIASES
-from tallystar.mart import load, rollup
+from tallystar.mart import load
 from tallystar.mart.star import Mart
-from tallystar.quality import audits, countries, reconcile, verdicts
-from tallystar.sources import film, sales
+from tallystar.quality import audits, countries, reconcile, recovery, verdicts
+from tallystar.sources import sales
 from tallystar.sources.catalog import Sources, open_sources
 from tallystar.storage.store import TableStore
 
@@ -28,9 +27,7 @@ def reconcile_mart(
 
 def reconcile_customer_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the mart's buyers in the USA are within 10% of the customers registered there."""
-    sources = open_sources(spark, source_dir)
-    buyers = rollup.buyers_by_country(sales.purchases(sources), sales.named_homes(sources))
-    return reconcile.customer_count(sources, load.stage_mart(rollup.Rollups.of_buyers(buyers)))
+    return reconcile.customer_count(*_sources_and_mart(spark, source_dir))
 
 
 def reconcile_total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,9 +57,7 @@ def reconcile_country_years(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The days on which the mart's film revenue is more than a cent off the payments."""
-    sources = open_sources(spark, source_dir)
-    mart = load.stage_totals(sales.sales_among(film.transactions(sources)))
-    return reconcile.daily_film_revenue(sources, mart)
+    return reconcile.daily_film_revenue(*_sources_and_mart(spark, source_dir))
 
 
 def rejected_sales(
@@ -72,6 +67,13 @@ def rejected_sales(
     return audits.quarantine(open_sources(spark, source_dir), TableStore(spark, output_dir))
 
 
+def recover_rejected_sales(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Repair the rejected payments and invoices where the sources allow, and list the outcome."""
+    return recovery.recover(open_sources(spark, source_dir), TableStore(spark, output_dir))
+
+
 def revenue_gap_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The way from source revenue to mart revenue, by the reason that rows were dropped for."""
     return audits.gap_bridge(sales.all_transactions(open_sources(spark, source_dir)))
@@ -121,4 +123,4 @@ def revenue_by_unified_country(
 
 def _sources_and_mart(spark: SparkSession, source_dir: str) -> tuple[Sources, Mart]:
     sources = open_sources(spark, source_dir)
-    return sources, load.stage_totals(sales.all_sales(sources))
+    return sources, load.load_mart(TableStore(spark), sources)

@@ -11,20 +11,24 @@ credits the staff member's store. They thereby also show whether that choice mat
 
 from collections.abc import Callable
 from decimal import Decimal
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.functions.dates import leading_day
 from tallystar.functions.money import CENTS, MONEY, ONE_CENT, ratio, sum_money, sum_units
 from tallystar.mart.star import Mart
+from tallystar.operators.lookup import rows_with_ids
 from tallystar.operators.reshape import side_by_side, spread, stack
 from tallystar.reports import ledger, revenue, units
 from tallystar.sources import film, music, sales
 from tallystar.sources.catalog import TIME, Sources
+from tallystar.storage.scratch import materialize
 
 PASS, FAIL = "PASS", "FAIL"
 
-# A way of crediting the film payments to countries.
+# A way of getting payments or invoices with their days and countries, singly or in totals.
 Attribution = Callable[[Sources], DataFrame]
 
 # The default tolerances for revenue by country and year, and for customer counts.
@@ -49,17 +53,29 @@ def customer_count(
     )
 
 
-def total_revenue(sources: Sources, mart: Mart, tolerance: Decimal = ONE_CENT) -> DataFrame:
+def total_revenue(
+    sources: Sources,
+    mart: Mart,
+    tolerance: Decimal = ONE_CENT,
+    payments: Attribution = itemgetter("film_payment"),
+    invoices: Attribution = music.invoices,
+) -> DataFrame:
     """All payments that name a staff member, plus all invoices, against the mart's revenue."""
     booked = (F.col("film_staffed") + F.col("music_all")).cast(MONEY)
     both = side_by_side(
-        _source_revenue(sources).select(booked.alias("source_value")),
+        _source_revenue(payments(sources), invoices(sources)).select(booked.alias("source_value")),
         _mart_ledger(mart).agg(sum_money("revenue").alias("mart_value")),
     )
     return _with_verdict(both, difference() <= tolerance)
 
 
-def channel_revenue(sources: Sources, mart: Mart, tolerance: Decimal = ONE_CENT) -> DataFrame:
+def channel_revenue(
+    sources: Sources,
+    mart: Mart,
+    tolerance: Decimal = ONE_CENT,
+    payments: Attribution = itemgetter("film_payment"),
+    invoices: Attribution = music.invoices,
+) -> DataFrame:
     """Each channel's revenue against its own source; film with and without unstaffed payments."""
     loaded = mart.daily_sales().agg(*spread(sum_money, "total_revenue", "channel", sales.CHANNELS))
     scopes = [(film.CHANNEL, "all"), (film.CHANNEL, "staffed"), (music.CHANNEL, "all")]
@@ -72,7 +88,8 @@ def channel_revenue(sources: Sources, mart: Mart, tolerance: Decimal = ONE_CENT)
         )
         for channel, scope in scopes
     ]
-    both = side_by_side(_source_revenue(sources), loaded).select(F.inline(F.array(*comparisons)))
+    booked = _source_revenue(payments(sources), invoices(sources))
+    both = side_by_side(booked, loaded).select(F.inline(F.array(*comparisons)))
     return _with_verdict(both, difference() <= tolerance)
 
 
@@ -81,9 +98,11 @@ def top_country_year(
     mart: Mart,
     tolerance: Decimal = FIVE_PERCENT,
     payments: Attribution = film.transactions_by_stock,
+    invoices: Attribution = music.invoices,
 ) -> DataFrame:
     """Whether both sides name the same best country and year, with about the same revenue."""
-    sides = {"source": _revenue_ledger(sources, payments), "mart": _mart_ledger(mart)}
+    booked = _revenue_ledger(payments(sources), invoices(sources))
+    sides = {"source": booked, "mart": _mart_ledger(mart)}
     winners = [
         revenue.best_country_year(rows).toDF(f"{side}_year", f"{side}_country", f"{side}_value")
         for side, rows in sides.items()
@@ -102,7 +121,8 @@ def country_years(
 ) -> DataFrame:
     """Revenue on both sides for every country and year. A pair on only one side fails."""
     keys = ["year", "country"]
-    booked = revenue.known_revenue(_revenue_ledger(sources, payments), *keys)
+    booked = _revenue_ledger(payments(sources), music.invoices(sources))
+    booked = revenue.known_revenue(booked, *keys)
     loaded = revenue.known_revenue(_mart_ledger(mart), *keys)
     both = booked.join(loaded, keys, "full").toDF(*keys, "source_value", "mart_value")
     return _with_verdict(both, _within_share(tolerance))
@@ -178,32 +198,37 @@ def _mart_ledger(mart: Mart) -> DataFrame:
     return ledger.from_mart(mart).where(channel.isNull() | channel.isin(*sales.CHANNELS))
 
 
-def _source_revenue(sources: Sources) -> DataFrame:
+def _source_revenue(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     """One row with the sums ``film_all``, ``film_staffed`` and ``music_all``."""
     staffed = F.when(F.isnotnull("staff_id"), F.col("amount"))
     return side_by_side(
-        sources["film_payment"].agg(
+        payments.agg(
             sum_money("amount").alias("film_all"), sum_money(staffed).alias("film_staffed")
         ),
-        sources["music_invoices"].agg(sum_money("total").alias("music_all")),
+        invoices.agg(sum_money("amount").alias("music_all")),
     )
 
 
-def _revenue_ledger(sources: Sources, payments: Attribution) -> DataFrame:
+def _revenue_ledger(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     """The revenue of the payments and of all invoices, whose lines are not read."""
-    invoices = music.describe_invoices(sources["music_invoices"]).withColumn("units", F.lit(None))
-    return stack(map(ledger.from_sales, [payments(sources), invoices]))
+    return stack(map(ledger.from_sales, [payments, invoices.withColumn("units", F.lit(None))]))
 
 
 def _units_ledger(
     sources: Sources, payments: Attribution, year: int | None, quarter: int
 ) -> DataFrame:
-    """The units of one quarter's payments, and of the invoices that have lines."""
+    """The units of one quarter's payments, and of its invoices that have lines."""
     start = F.make_date(F.lit(year), F.lit(3 * quarter - 2), F.lit(1))
     paid_at = F.col("payment_date")
     # A range reaches the Parquet scan, where year() and quarter() would not.
     in_quarter = (paid_at >= start.cast(TIME)) & (paid_at < F.add_months(start, 3).cast(TIME))
-    narrowed = sources.replacing(film_payment=sources["film_payment"].where(in_quarter))
-    channels = [payments(narrowed), music.transactions(sources)]
+    issued_then = F.trunc(leading_day(F.col("invoice_date")), "quarter") == start
+    invoices = materialize(sources["music_invoices"].where(issued_then))
+    narrowed = sources.replacing(
+        film_payment=sources["film_payment"].where(in_quarter),
+        music_invoices=invoices,
+        music_invoice_items=rows_with_ids(sources["music_invoice_items"], invoices, "invoice_id"),
+    )
+    channels = [payments(narrowed), music.transactions(narrowed)]
     sold = stack(ledger.from_sales(sales.linked(rows)) for rows in channels)
     return sold.where(F.isnotnull("country"))

@@ -13,7 +13,7 @@ from tallystar.mart.rollup import GRAIN
 from tallystar.mart.star import Mart
 from tallystar.operators.reshape import stack
 from tallystar.quality import reconcile
-from tallystar.sources import film, sales
+from tallystar.sources import film, music
 from tallystar.sources.catalog import SMALL, TEXT, Sources, columns
 from tallystar.storage.scratch import materialize
 from tallystar.storage.store import TableStore
@@ -45,27 +45,25 @@ class CheckError(RuntimeError):
 def standard_checks(sources: Sources, mart: Mart) -> dict[str, Check]:
     """The five checks that follow a load.
 
-    Joining payments to rentals is most of their cost, so the two checks that need it share it.
+    Payments and invoices are each summed once by day and country, and the checks share the sums.
     """
-    stock_totals = once(partial(_daily_totals_by_stock, sources))
-
-    def by_stock(_: Sources) -> DataFrame:
-        return stock_totals()
+    payments = _shared(partial(_daily_payments_by_stock, sources))
+    booked = {"payments": payments, "invoices": _shared(partial(_daily_invoices, sources))}
 
     def film_revenue() -> DataFrame:
         """Film's part of the total revenue check: a figure that helps to read it, not a verdict."""
-        by_channel = reconcile.channel_revenue(sources, mart)
+        by_channel = reconcile.channel_revenue(sources, mart, **booked)
         return by_channel.where(F.col("source_scope") == "staffed").drop("status")
 
     def top_country_units() -> DataFrame:
         examined = {"source_year": F.col("year"), "mart_year": F.col("year")}
-        return reconcile.top_country_units(sources, mart, payments=by_stock).withColumns(examined)
+        return reconcile.top_country_units(sources, mart, payments=payments).withColumns(examined)
 
     return {
         "customer_count": partial(reconcile.customer_count, sources, mart),
-        "total_revenue": partial(reconcile.total_revenue, sources, mart),
+        "total_revenue": partial(reconcile.total_revenue, sources, mart, **booked),
         "film_revenue": film_revenue,
-        "top_country_year": partial(reconcile.top_country_year, sources, mart, payments=by_stock),
+        "top_country_year": partial(reconcile.top_country_year, sources, mart, **booked),
         "top_country_units": top_country_units,
     }
 
@@ -96,10 +94,23 @@ def write_verdicts(
     return stored
 
 
-def _daily_totals_by_stock(sources: Sources) -> DataFrame:
-    """One transaction per day and stock country, which does as well as many for adding up."""
-    days = sales.linked(film.transactions_by_stock(sources)).groupBy(*GRAIN, "broken_link")
-    return materialize(days.agg(exact_sum("amount").alias("amount"), F.sum("units").alias("units")))
+def _shared(compute: Callable[[], DataFrame]) -> reconcile.Attribution:
+    result = once(compute)
+    return lambda _: result()
+
+
+def _daily_payments_by_stock(sources: Sources) -> DataFrame:
+    """One payment with staff and one without per day and stock country, which add up like many."""
+    days = film.transactions_by_stock(sources).groupBy(
+        *GRAIN, "broken_link", F.isnull("staff_id").alias("unstaffed")
+    )
+    totals = exact_sum("amount").alias("amount"), F.sum("units").alias("units")
+    return materialize(days.agg(*totals, F.max("staff_id").alias("staff_id")))
+
+
+def _daily_invoices(sources: Sources) -> DataFrame:
+    days = music.invoices(sources).groupBy(*GRAIN)
+    return materialize(days.agg(exact_sum("amount").alias("amount")))
 
 
 def _as_verdict(name: str, result: DataFrame) -> DataFrame:

@@ -166,10 +166,26 @@ def test_adding_a_channel_keeps_existing_ids_and_can_be_repeated(
     again = load.add_channel(store, orders.CHANNEL, wholesale)
     assert contents(again) == once
 
-    reloaded = load.FullLoad.of(store, small_sources, wholesale).run()
+    reloaded = load.load_mart(store, small_sources, added={orders.CHANNEL: wholesale})
     assert_same_rows(reloaded.daily_sales().collect(), again.daily_sales().collect())
 
 
+def test_adding_a_channel_keeps_the_buyers_and_a_reload_without_it_says_so(
+    caplog, spark, store, small_sources, odd_dir
+):
+    buyers = load.load_mart(store, small_sources).fact_customer.collect()
+    queries.add_sales_channel(spark, odd_dir, store.root)
+    assert_same_rows(store.read("fact_customer").collect(), buyers)
+    assert "without any sales" not in caplog.text
+    load.load_mart(store, small_sources)
+    assert "leaves channel orders without any sales" in caplog.text
+
+
+def test_the_views_of_a_period_query_hold_the_whole_mart(spark, small_dir, small_mart):
+    queries.query_mart_by_period(spark, small_dir)
+    assert contents(Mart(*(spark.table(table.name) for table in TABLES))) == contents(small_mart)
+
+
 def test_the_country_dimension_numbers_every_name_once(spark, odd_dir):
     countries = queries.dim_country(spark, odd_dir)
     assert_matches_sql(countries.select("country_name"), odd_dir, "FROM ${country_names}")

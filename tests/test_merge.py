@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallystar.mart import load, merge
 from tallystar.mart.star import Mart
 from tallystar.sources.catalog import open_sources
+from tallystar.storage.store import TableStore
 from tests.compare import assert_matches_sql, assert_same_rows, contents
 
 
@@ -61,3 +62,48 @@ def test_a_stopped_and_then_repeated_merge_adds_nothing_twice(
 def test_a_mart_without_sales_history_refuses_a_merge(small_store, small_sources):
     with pytest.raises(ValueError, match="load_mergeable_mart"):
         merge.merge_delivery(small_store, small_sources)
+
+
+@pytest.fixture(scope="module")
+def full_store(spark, odd_dir):
+    loaded = TableStore(spark)
+    load.load_mart(loaded, open_sources(spark, odd_dir))
+    return loaded
+
+
+@pytest.mark.parametrize("as_increment", [False, True])
+def test_late_lines_and_copies_give_the_facts_and_tally_of_a_reload(
+    spark, store, source_dir, odd_dir, odd_tables, full_store, as_increment
+):
+    sources = open_sources(spark, odd_dir)
+    lines, is_late = sources["music_invoice_items"], F.col("invoice_line_id") % 4 == 0
+    once_each = sources["film_payment"].distinct()
+    earlier = sources.replacing(film_payment=once_each, music_invoice_items=lines.where(~is_late))
+    merge.load_mergeable_mart(store, earlier)
+
+    later, options = delivery(sources, "payment_id < 20", "false"), {}
+    if as_increment:
+        copies = open_sources(spark, source_dir({"film_payment": odd_tables["film_payment"][900:]}))
+        later = later.replacing(film_payment=copies["film_payment"])
+        options = {"new_lines": lines.where(is_late), "increment": "second"}
+    merged, reloaded = merge.merge_delivery(store, later, **options), Mart.read(full_store.latest())
+    assert_same_rows(merged.daily_sales().collect(), reloaded.daily_sales().collect())
+    assert contents(merge.merge_delivery(store, later, **options)) == contents(merged)
+    assert_same_rows(*(either.read(load.LOAD_TALLY).collect() for either in (store, full_store)))
+
+
+def test_a_corrected_invoice_moves_and_other_periods_keep_their_files(
+    monkeypatch, store, small_sources
+):
+    monkeypatch.setattr(merge, "DAYS_PER_FACT_PERIOD", 3)
+    merge.load_mergeable_mart(store, small_sources)
+    tables = ("fact_sales", merge.SALES_HISTORY)
+    before = [set(store.read(table).inputFiles()) for table in tables]
+
+    one = delivery(small_sources, "false", "invoice_id = 5")
+    corrected = one["music_invoices"].withColumn("billing_country", F.lit("Peru"))
+    mart = merge.merge_delivery(store, one.replacing(music_invoices=corrected))
+    that_day = mart.daily_sales().where("sale_date = '2011-11-11'")
+    assert that_day.select("country", "total_units").collect() == [("Peru", 5)]
+    for table, files in zip(tables, before):
+        assert len(files) > 3 and len(files - set(store.read(table).inputFiles())) == 1

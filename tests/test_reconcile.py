@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.mart import load
-from tallystar.quality import audits, reconcile, verdicts
+from tallystar.quality import audits, reconcile, recovery, verdicts
 from tallystar.sources import film, orders
 from tallystar.sources.catalog import open_sources
 from tests.compare import assert_same_rows
@@ -127,3 +127,32 @@ def test_quarantined_rows_keep_their_original_columns(small_sources, store):
     invoice = small_sources["music_invoices"].where("invoice_id = 8").first()
     assert store.read(audits.REJECTED_PAYMENTS).collect() == [(*payment, "no_staff")]
     assert store.read(audits.REJECTED_INVOICES).collect() == [(*invoice, "no_lines")]
+
+
+def test_the_standard_checks_scan_no_large_table_more_than_twice(
+    no_broadcasts, spark, small_sources, small_mart, store
+):
+    def counting(table):
+        scans[table] = counter = spark.sparkContext.accumulator(0)
+
+        def passing(batches):
+            counter.add(1)
+            yield from batches
+
+        return small_sources[table].mapInArrow(passing, small_sources[table].schema)
+
+    scans, large = {}, ["film_payment", "film_rental", "music_invoices", "music_invoice_items"]
+    watched = small_sources.replacing(**{table: counting(table) for table in large})
+    verdicts.write_verdicts(watched, small_mart, store)
+    counts = {table: counter.value for table, counter in scans.items()}
+    assert set(counts.values()) <= {1, 2}, counts
+
+
+def test_a_repair_moves_rows_from_the_quarantine_to_the_sales(small_sources, store):
+    undated = small_sources["music_invoices"].replace("2010-01-05", "unknown")
+    recovery.recover(small_sources.replacing(music_invoices=undated), store)
+    recovered = store.read(recovery.RECOVERED_SALES).select("channel", "source_id", "country")
+    assert_same_rows(recovered.collect(), [("film", 7, "Canada"), ("music", 8, "France")])
+    assert [row.reason for row in store.read(audits.REJECTED_INVOICES).collect()] == ["no_day"]
+    tally = store.read(recovery.RECOVERY_TALLY).collect()
+    assert_same_rows(tally, [("film", 1, 9, 0, 0), ("music", 2, 24, 1, 20)])
