@@ -13,13 +13,13 @@ from tallystar.customers import queries as customer_queries
 from tallystar.mart import export, load, merge
 from tallystar.mart import queries as mart_queries
 from tallystar.mart.star import Mart
-from tallystar.plans import end_to_end
+from tallystar.plans import end_to_end, stored
 from tallystar.quality import queries as quality_queries
 from tallystar.quality import reconcile, verdicts
 from tallystar.quality.countries import with_countries_renamed
 from tallystar.reports import business
 from tallystar.reports import queries as report_queries
-from tallystar.sources import profile, sqlite
+from tallystar.sources import inspection, profile, sqlite
 from tallystar.sources import queries as source_queries
 from tallystar.sources.catalog import SourceFolder, open_sources
 from tallystar.storage.database import URL_VARIABLE, Database
@@ -72,6 +72,13 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(profile.control_figures(sqlite.import_databases(databases, store, options.optional)))
 
 
+def _inspect(spark: SparkSession, options: argparse.Namespace) -> int:
+    """List the tables, columns and values of the SQLite files that an import would refuse."""
+    found = inspection.inspect_databases(spark, {"film": options.film, "music": options.music})
+    _show_or_write(found, options.output)
+    return int(not found.where(found.status.isin(inspection.FAULTS)).isEmpty())
+
+
 def _create(spark: SparkSession, options: argparse.Namespace) -> None:
     """Create the empty star schema."""
     load.create_star_schema(TableStore(spark, options.mart), replace=options.replace)
@@ -83,14 +90,19 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge a delivery of payments, invoices or both into a mart loaded with --mergeable."""
+    """Merge a delivery of payments, invoices or lines into a mart loaded with --mergeable."""
     sources, delivery = open_sources(spark, options.source), SourceFolder(spark, options.delivery)
     tables = {name: sources[name].limit(0) for name in ("film_payment", "music_invoices")}
-    if not tables.keys() & delivery.table_names():
-        raise SystemExit(f"{options.delivery} holds neither {' nor '.join(tables)}")
-    tables |= {name: delivery.read(name) for name in delivery.table_names()}
-    delivered = with_countries_renamed(sources.replacing(**tables), dict(options.rename))
-    merge.merge_delivery(TableStore(spark, options.mart), delivered)
+    if not {*tables, "music_invoice_items"} & set(delivery.table_names()):
+        raise SystemExit(f"{options.delivery} holds no payments, invoices or invoice lines")
+    delivered = sources.replacing(**tables | {n: delivery.read(n) for n in delivery.table_names()})
+    new_lines = None
+    if "music_invoice_items" in delivery.table_names():
+        new_lines = delivered["music_invoice_items"]
+        earlier = sources["music_invoice_items"].join(new_lines, "invoice_line_id", "left_anti")
+        delivered = delivered.replacing(music_invoice_items=earlier.unionByName(new_lines))
+    delivered = with_countries_renamed(delivered, dict(options.rename))
+    merge.merge_delivery(TableStore(spark, options.mart), delivered, new_lines, options.increment)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -107,9 +119,9 @@ def _reconcile(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check the stored mart against the sources, and store and show the verdicts."""
     sources = with_countries_renamed(open_sources(spark, options.source), dict(options.rename))
     store = TableStore(spark, options.mart)
-    stored = verdicts.write_verdicts(sources, _mart(spark, options), store)
-    _show(stored)
-    return int(options.strict and not stored.where(stored.status == reconcile.FAIL).isEmpty())
+    found = verdicts.write_verdicts(sources, _mart(spark, options), store)
+    _show(found)
+    return int(options.strict and not found.where(found.status == reconcile.FAIL).isEmpty())
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -124,7 +136,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Compute one report, check or analysis straight from the sources."""
+    """Compute one report, check or analysis, from the sources or from a stored mart."""
+    if options.from_mart:
+        result = stored.query_mart(spark, options.name, options.from_mart, options.source)
+        return _show_or_write(result, options.output)
+    if not options.source:
+        raise SystemExit("give --source or --from-mart")
     query = QUERIES[options.name]
     if options.store:
         if "output_dir" not in inspect.signature(query).parameters:
@@ -164,6 +181,13 @@ def _parser() -> argparse.ArgumentParser:
     def add_load_options(option: Callable) -> None:
         option("--mergeable", action="store_true", help="keep the history that merges need")
         option("--rename", **assignments, help="load one country name as another")
+        option(
+            "--channel",
+            action="append",
+            default=[],
+            choices=sorted(end_to_end.ADAPTERS),
+            help="load this channel beside film and music",
+        )
         option(
             "--max-set-aside",
             type=float,
@@ -182,6 +206,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--music", required=True, help="path or glob of the music system's files")
     option("--optional", nargs="+", default=[], metavar="TABLE.COLUMN", help="null where absent")
 
+    option = command("inspect", _inspect)
+    option("--film", required=True, help="path or glob of the film system's files")
+    option("--music", required=True, help="path or glob of the music system's files")
+    option("--output", help="write the result to this new Parquet folder")
+
     option = command("create", _create, "mart")
     option("--replace", action="store_true", help="empty an existing mart")
 
@@ -189,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("merge", _merge, "source", "mart")
     option("--delivery", required=True, help="a folder laid out like the source folder")
+    option("--increment", metavar="NAME", help="add the payments even if stored, once per NAME")
     option("--rename", **assignments, help="the country names that the load was given")
 
     option = command("report", _report, "mart")
@@ -207,7 +237,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--parameter", **assignments, help="the value of a :NAME marker")
     option("--output", help="write the result to this new Parquet folder")
 
-    option = command("query", _query, "source")
+    option = command("query", _query)
+    option("--source", default=os.environ.get(LOCATION_VARIABLES["source"]))
+    option("--from-mart", metavar="MART", help="run a report or check on this stored mart")
     option("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
     option("--store", help="keep the tables that the query writes on its way in this folder")
     option("--output", help="write the result to this new Parquet folder")
@@ -224,7 +256,12 @@ def _parser() -> argparse.ArgumentParser:
 def _mart_run(spark: SparkSession, options: argparse.Namespace) -> end_to_end.MartRun:
     store = TableStore(spark, options.mart)
     return end_to_end.MartRun(
-        options.source, store, dict(options.rename), options.max_set_aside, options.mergeable
+        options.source,
+        store,
+        dict(options.rename),
+        options.max_set_aside,
+        options.mergeable,
+        options.channel,
     )
 
 

@@ -2,11 +2,13 @@
 
 import pytest
 
-from tallystar.plans import cli
+from tallystar.plans import cli, stored
 from tallystar.plans.end_to_end import STAGES, MartRun
+from tallystar.specs import spec_sql
 from tallystar.storage.database import URL_VARIABLE, Database
 from tallystar.storage.store import TableStore
 from tests import datasets
+from tests.compare import assert_matches_sql
 
 
 @pytest.fixture
@@ -87,3 +89,20 @@ def test_a_location_must_come_from_somewhere(capsys):
     with pytest.raises(SystemExit):
         cli.main(["load", "--source", "anywhere"])
     assert "--mart" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("name", [*stored.SALES_REPORTS, *stored.BUYER_REPORTS, *stored.CHECKS])
+def test_a_stored_mart_answers_by_name_and_reports_need_no_sources(
+    spark, small_dir, small_store, name
+):
+    sources = small_dir if name in stored.CHECKS else None
+    result = stored.query_mart(spark, name, small_store.root, sources)
+    assert_matches_sql(result, small_dir, spec_sql(name))
+    assert small_store.latest().version == 1
+
+
+def test_a_stored_mart_on_the_command_line_without_any_source(capsys, small_store):
+    cli.main(["query", "year_range", "--from-mart", small_store.root])
+    assert "|2010      |2013    |" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="needs their folder"):
+        cli.main(["query", "reconcile_total_revenue", "--from-mart", small_store.root])
