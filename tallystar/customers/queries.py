@@ -29,6 +29,11 @@ def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     return value.concentration(_purchases(spark, source_dir))
 
 
+def customer_revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How new, returning, growing, shrinking and lost customers make up each year's change."""
+    return value.revenue_bridge(_purchases(spark, source_dir))
+
+
 def cross_border_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue by the country of the sale and the country that its customer lives in."""
     sources = open_sources(spark, source_dir)

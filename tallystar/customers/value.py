@@ -130,6 +130,46 @@ def concentration(purchases: DataFrame, top_percents: Sequence[int] = (1, 10)) -
     )
 
 
+def revenue_bridge(purchases: DataFrame) -> DataFrame:
+    """Each year's revenue against the year before, by the ``movement`` of the customers.
+
+    A customer is ``new``, ``returned`` after a year or more away, ``lost``, or has ``grown``,
+    ``shrunk`` or stayed ``steady``. Nobody is lost after the channel's last year.
+    """
+    year, revenue, previous = F.col("year"), F.col("revenue"), F.col("previous_revenue")
+    by_year = purchases.groupBy(*CUSTOMER, F.year("sale_date").alias("year"))
+    own_years = Window.partitionBy(CUSTOMER).orderBy("year")
+    gap = year - F.lag("year").over(own_years)
+    active = by_year.agg(sum_money("amount").alias("revenue")).withColumns(
+        {
+            "gap": gap,
+            "previous_revenue": F.when(gap == 1, F.lag("revenue").over(own_years)),
+            "stays": F.lead("year").over(own_years).eqNullSafe(year + 1),
+        }
+    )
+    movement = (
+        F.when(F.isnull("gap"), "new")
+        .when(F.col("gap") > 1, "returned")
+        .when(revenue > previous, "grown")
+        .when(revenue < previous, "shrunk")
+        .otherwise("steady")
+    )
+    amounts = [sum_money(name).alias(name) for name in ("previous_revenue", "revenue")]
+    groups = active.groupBy("channel", "year", movement.alias("movement"), "stays")
+    totals = materialize(groups.agg(F.count("*").alias("customers"), *amounts))
+    lost = (
+        totals.withColumn("last_year", F.max("year").over(Window.partitionBy("channel")))
+        .where(~F.col("stays") & (year < F.col("last_year")))
+        .select("channel", year + 1, F.lit("lost"), "stays", "customers", revenue, F.lit(None))
+    )
+    return (
+        totals.union(lost)
+        .groupBy("channel", "year", "movement")
+        .agg(F.sum("customers").alias("customers"), *amounts)
+        .withColumn("revenue_change", (revenue - previous).cast(MONEY))
+    )
+
+
 def cross_border(sales: DataFrame, homes: DataFrame) -> DataFrame:
     """Sales by the country they are booked in and, where it is known, their customer's home."""
     per_customer = sales.groupBy(*CUSTOMER, F.col("country").alias("sale_country")).agg(
