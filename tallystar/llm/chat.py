@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.tables import Steps, stored
@@ -43,11 +43,12 @@ def format_chats(
     the smallest id stays. The result has ``conv_id``, ``part``, ``n_turns``, the rendered
     ``text``, and ``trained_spans``: the trained role's texts with their closings, in code points
     from 0. ``part`` is 0 unless a conversation has more than ``part_turns`` rows. Then it comes in
-    parts of that many turn numbers, whose texts join in order of ``part``.
+    parts of about that many, whose texts join in order of ``part``.
 
     Only the order of turn numbers matters. Null ones come last, ties are in a fixed order, and
     repeated rows count once. A null role is ``unknown`` and a null text is empty. Rows without a
-    ``conv_id`` belong to no conversation and are left out, as are other columns.
+    ``conv_id`` belong to no conversation and are left out, as are other columns, whatever their
+    names. Texts of any length are rendered whole, and no rows give no rows.
     """
     messages = _messages(turns, part_turns)
     maximal = _maximal_parts(messages.drop("role", "text"))
@@ -64,19 +65,42 @@ def format_chats(
 
 def _messages(turns: DataFrame, part_turns: int) -> DataFrame:
     """Turns with their ``part``, and an ``order`` that also holds the hashes of their content."""
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
+    hashes = (F.xxhash64(F.lit(lane), role, text).alias(lane) for lane in _LANES)
     turns = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.col("turn").cast("long"),
-        F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        F.floor(number / part_turns).alias("range"),
+        F.struct(number.alias("number"), *hashes).alias("order"),
+        role.alias("role"),
+        text.alias("text"),
+    )
+    ranges = Lookup(stored(_ranges_of_long_conversations(turns, part_turns)), ["conv_id", "range"])
+    # Where a turn lies in its range, from 0 to 1. Its hash spreads turns that share a number.
+    offset = F.col("order.number") - F.col("lowest") + (F.col("order.left") / 2.0**64 + 0.5)
+    share = offset / (F.col("highest") - F.col("lowest") + 1)
+    part = F.col("first_part") + F.least(F.floor(share * F.col("parts")), F.col("parts") - 1)
+    return ranges.join_to(turns, "left").select(
+        "conv_id", F.coalesce(part, F.lit(0)).alias("part"), "order", "role", "text"
+    )
+
+
+def _ranges_of_long_conversations(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Each ``range`` of turn numbers with the ``parts`` it needs: several if numbers repeat."""
+    conversation = Window.partitionBy("conv_id")
+    parts_so_far = F.sum("parts").over(conversation.orderBy("range"))
+    return (
+        turns.groupBy("conv_id", "range")
+        .agg(
+            F.count("*").alias("rows"),
+            F.ceil(F.count("*") / part_turns).alias("parts"),
+            F.min("order.number").alias("lowest"),
+            F.max("order.number").alias("highest"),
+        )
+        .withColumn("first_part", parts_so_far - F.col("parts"))
+        .withColumn("rows", F.sum("rows").over(conversation))
+        .where(F.col("rows") > part_turns)
     )
-    long_ones = stored(turns.groupBy("conv_id").count().where(F.col("count") > part_turns))
-    number = F.coalesce("turn", F.lit(2**63 - 1))
-    part = F.when(F.col("count").isNull(), 0).otherwise(F.floor(number / part_turns))
-    hashes = (F.xxhash64(F.lit(lane), "role", "text").alias(lane) for lane in _LANES)
-    order = F.struct(number.alias("number"), *hashes)
-    marked = Lookup(long_ones, ["conv_id"]).join_to(turns, "left")
-    return marked.select("conv_id", part.alias("part"), order.alias("order"), "role", "text")
 
 
 def _maximal_parts(messages: DataFrame) -> DataFrame:

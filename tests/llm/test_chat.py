@@ -63,6 +63,13 @@ def test_a_huge_conversation_comes_in_parts_and_still_absorbs_its_snapshots(spar
     assert "".join(row.text for row in parts) == whole
 
 
+def test_a_hot_id_whose_turn_numbers_repeat_is_split_too(spark):
+    rows = [(7, n % 2, "ua"[n % 2], f"t{n}") for n in range(3000)]
+    parts = format_chats(turns(spark, rows), PLAIN, part_turns=100).orderBy("part").collect()
+    assert sum(row.n_turns for row in parts) == 3000 and max(row.n_turns for row in parts) < 150
+    assert re.findall("[ua]", "".join(row.text for row in parts)) == ["u"] * 1500 + ["a"] * 1500
+
+
 def test_an_empty_table_stays_empty(spark):
     assert format_chats(turns(spark, [])).collect() == []
 
