@@ -2,7 +2,8 @@
 
 Texts are grouped by length; those that share a length, by a hash of their opening; and only
 those that still have company are normalized and hashed in full. Each refinement reaches the
-next as a bitmap, so a text that is alone in its group is never shuffled.
+next as a bitmap of bounded size, so texts need not be shuffled to learn whether they survive. The
+lone texts that a crowded bitmap lets through are hashed needlessly, and end as groups of one.
 """
 
 import string
@@ -35,7 +36,8 @@ def mark_exact_copies(
 
     Texts are equal when they are identical after lower-casing A-Z; null equals empty. Exactly one
     row of each group is kept, that with the largest ``doc_id``, even if the row is repeated. A
-    null id is the smallest.
+    null id is the smallest. Texts of any length are compared whole, columns named like the three
+    results are replaced, and no rows give no rows.
     """
     return unpacked(_marked(docs, columns, prefix_chars), "keep_id", "group_size", "kept")
 

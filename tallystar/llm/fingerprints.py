@@ -43,7 +43,10 @@ def merkle_tree(text: Column | str) -> Column:
 
 
 def with_fingerprints(docs: DataFrame) -> DataFrame:
-    """Add the :func:`merkle_tree` of every row's text as ``tree``."""
+    """Add the :func:`merkle_tree` of every row's whole text as ``tree``, replacing any such column.
+
+    Only the text counts, so ids may be null or repeated. No rows give no rows.
+    """
     return docs.withColumn("tree", merkle_tree("text"))
 
 

@@ -64,7 +64,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add each whole text's likeliest language, ``lang_pred``, and its probability, ``score``.
 
     Ties go to the first language by name. A text that is null or has no letter is ``und`` with
-    score 0, and so is every text under a model without languages.
+    score 0, and so is every text under a model without languages. Only the text counts, so
+    repeated rows fare alike. Columns named like the two results are replaced, and no rows give no
+    rows.
     """
     tables = docs.sparkSession.sparkContext.broadcast(tuple(model))
     return with_fields(docs, map_column(partial(_predictions, tables), _PREDICTION, "text"))

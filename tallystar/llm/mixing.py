@@ -38,7 +38,8 @@ def with_token_counts_and_topics(docs: DataFrame, topics: int = TOPICS) -> DataF
     """Add ``n_tokens`` and ``topic`` to a corpus that has neither.
 
     Tokens are words between white space. The topic is one of ``topics`` hash classes of the
-    text's keyword, its most frequent word of six bytes or more, and 0 if there is none.
+    text's keyword, its most frequent word of six bytes or more, and 0 if there is none. Ties go to
+    the smaller hash, and a null text has no tokens.
     """
     profile = map_column(partial(_profiles, topics), "struct<n_tokens: long, topic: int>", "text")
     return with_fields(docs, profile)
@@ -61,6 +62,7 @@ def plan_mix(
     Null is a value like any other, and a null token count is 0. A value that weights leave out
     has weight 0; the weight of a value without tokens goes to the others. Cells without tokens
     have rate 0. If the cells cannot meet all targets, a warning says by how much they miss.
+    Columns named like the two results are replaced, and no rows give no rows.
     """
     cell = F.struct(*(F.col(name).alias(f"value_{n}") for n, name in enumerate(targets)))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), document_key()), 11) / 2.0**53

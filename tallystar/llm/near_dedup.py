@@ -64,6 +64,7 @@ def near_copy_groups(
 
     A text without words has an empty set and no links. Each row is judged by its own text, so
     repeated rows get the same result. A null id leads a component only if it has no other.
+    Texts of any length are shingled whole, other columns are ignored, and no rows give no rows.
     """
     groups = _groups(docs, Sketcher(words, threshold), block_shingles)
     kept = F.col("doc.doc_id").eqNullSafe(F.col("leader.doc_id"))
@@ -77,7 +78,10 @@ def drop_near_copies(
     threshold: float = THRESHOLD,
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
-    """Exactly one row of each of the :func:`near_copy_groups`, that with the smallest id."""
+    """Exactly one row of each of the :func:`near_copy_groups`, that with the smallest id.
+
+    Of repeated rows one stays. All columns pass unchanged, whatever their names.
+    """
     groups = _groups(docs, Sketcher(words, threshold), block_shingles)
     verdicts = groups.groupBy("doc", (F.col("doc") == F.col("leader")).alias("leads")).count()
     contested = stored(verdicts.where(~F.col("leads") | (F.col("count") > 1)))

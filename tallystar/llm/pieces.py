@@ -193,7 +193,11 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
 
 def with_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Add each row's ``ids``, their number ``n_tokens``, and the text they are ``decoded`` to."""
+    """Add each row's ``ids``, their number ``n_tokens``, and the text they are ``decoded`` to.
+
+    Only the whole text counts, so repeated rows fare alike; a null one has no ids and decodes to
+    the empty text. Columns named like the three results are replaced, and no rows give no rows.
+    """
     encoded = docs.withColumn("ids", encode("text", model))
     counted = encoded.withColumn("n_tokens", F.size("ids").cast("long"))
     return counted.withColumn("decoded", decode("ids", model))

@@ -79,6 +79,8 @@ def score_quality(docs: DataFrame, model: Network) -> DataFrame:
 
     A passage has its ``start`` and ``end`` in bytes and the ``attention`` that it got. Only the
     text enters a score, all of it. A null or empty text is one empty passage and scores 0.
+    Repeated rows score alike, columns named like the two results are replaced, and no rows give
+    no rows.
     """
     return with_fields(docs, map_column(partial(_scores, model), _SCORES, "text"))
 
