@@ -1,7 +1,8 @@
 """From raw documents to token ids: language filter, deduplication, mixing and tokenization.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
-the last return the columns they were given.
+the last return the columns they were given, whatever their names. Texts of any length are read
+whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,19 +23,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A-Z, keep the one with the largest id."""
+    """Of texts that are equal but for the case of A-Z, keep the one with the largest id.
+
+    A null text equals the empty one, a null id is the smallest, and of repeated rows one stays.
+    """
     return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by sharing 80% of their five-word shingles, keep the smallest id."""
+    """Of texts linked by sharing 80% of their five-word shingles, keep the smallest id.
+
+    A text without words has no links, a null id is the largest, and of repeated rows one stays.
+    """
     return near_dedup.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the largest sample with smoothed shares of sources, languages and topics.
 
-    A null source or language is a value of its own, and no document is drawn twice.
+    A null source or language is a value of its own, and no document is drawn twice. Repeated rows
+    stay or go together, and a text without words is drawn like the others of its kind, if any.
     """
     described = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("document"))
     planned = mixing.plan_mix(mixing.with_token_counts_and_topics(described))
@@ -42,7 +50,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece ``ids``, and whether they decode to exactly its text."""
+    """Each document's SentencePiece ``ids``, and whether they decode to exactly its text.
+
+    A null text has no ids, and every row gives one row, repeated or not.
+    """
     encoded = pieces.with_pieces(docs, pieces.load_piece_model())
     lossless = (F.col("decoded") == whole_text()).alias("lossless")
     return encoded.select("doc_id", "lang", "source", "n_tokens", "ids", lossless)
