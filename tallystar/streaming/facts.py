@@ -26,14 +26,19 @@ DAILY_PAYMENT_SALES = "daily_payment_sales"
 DAILY_INVOICE_SALES = "daily_invoice_sales"
 BUYERS_BY_COUNTRY = "buyers_by_country"
 
-# Per day and country: how many invoices have each number of units, and who was invoiced.
-INVOICE_SIZES = "invoice_sizes"
+# Per day and country: who paid, who was invoiced, and how many invoices have each number of units.
+PAYING_CUSTOMERS = "paying_customers"
 INVOICED_CUSTOMERS = "invoiced_customers"
+INVOICE_SIZES = "invoice_sizes"
+
+# How many payments were not taken, by reason.
+SET_ASIDE = "payments_set_aside"
 
 # The buyers to whom the registers have not given a home country yet.
 WAITING_BUYERS = "waiting_buyers"
 
 _CELL = ["sale_date", "country"]
+_DAILY_CUSTOMERS = columns(sale_date=DAY, country=TEXT, customer_id=WHOLE)
 
 _PAYMENT_TABLES = {
     DAILY_PAYMENT_SALES: columns(
@@ -44,7 +49,9 @@ _PAYMENT_TABLES = {
         priced_units=WHOLE,
         num_customers=WHOLE,
         average_revenue=CENTS,
-    )
+    ),
+    PAYING_CUSTOMERS: _DAILY_CUSTOMERS,
+    SET_ASIDE: columns(reason=TEXT, payments=WHOLE),
 }
 _INVOICE_TABLES = {
     DAILY_INVOICE_SALES: columns(
@@ -60,7 +67,7 @@ _INVOICE_TABLES = {
     INVOICE_SIZES: columns(
         sale_date=DAY, country=TEXT, units=WHOLE, invoices=WHOLE, priced=WHOLE, revenue=MONEY
     ),
-    INVOICED_CUSTOMERS: columns(sale_date=DAY, country=TEXT, customer_id=WHOLE),
+    INVOICED_CUSTOMERS: _DAILY_CUSTOMERS,
 }
 _BUYER_TABLES = {
     BUYERS_BY_COUNTRY: columns(channel=TEXT, country=TEXT, num_customers=WHOLE),
@@ -75,29 +82,33 @@ def daily_payment_sales(
 
     A customer's first payment of a day in a country is what counts them, so distinct customers
     add up over batches like the other measures. ``priced_units`` is kept for the mean.
-    The stream's state is keyed by country, so the staff's countries are those at the job's start.
+    Each batch reads the staff as they are then, and counts the payments that it sets aside.
     """
-    staff = film.staff_countries(sources).materialized()
-    sold = sales.sales_among(film.credit_by_staff(sources["film_payment"], staff))
-    newcomers = first_arrivals(sold.dropna(subset=["customer_id"]), [*_CELL, "customer_id"])
-    events = sold.select(*_CELL, "amount", "units").unionByName(newcomers, allowMissingColumns=True)
 
     def add_batch(batch: DataFrame, draft: Draft, scratch: Scratch) -> None:
-        increments = scratch.materialize(
-            batch.groupBy(_CELL).agg(
+        credited = film.credit_by_staff(batch, film.staff_countries(sources.refreshed()))
+        by_payer = credited.groupBy(*_CELL, "customer_id", sales.rejection().alias("reason"))
+        paid = scratch.materialize(
+            by_payer.agg(
                 exact_sum("amount").alias("total_revenue"),
-                F.count("units").alias("total_units"),
+                F.count("*").alias("total_units"),
                 F.count("amount").alias("priced_units"),
-                F.count("customer_id").alias("num_customers"),
             )
         )
-        years = periods_in(increments, F.year("sale_date"))
+        sold = paid.where(F.isnull("reason"))
+        newcomers = _count_newcomers(draft, PAYING_CUSTOMERS, sold, scratch)
+        increments = sold.drop("customer_id", "reason").withColumn("num_customers", F.lit(0))
+        increments = increments.unionByName(newcomers, allowMissingColumns=True)
+        years = periods_in(sold, F.year("sale_date"))
         days = added_to_stored(draft, DAILY_PAYMENT_SALES, increments, _CELL, years).withColumn(
             "average_revenue", quotient_in_cents(F.col("total_revenue"), F.col("priced_units"))
         )
         draft.replace_periods(DAILY_PAYMENT_SALES, days, F.year("sale_date"), years)
 
-    return maintain(store, _PAYMENT_TABLES, events, add_batch, every)
+        refused = paid.select("reason", F.col("total_units").alias("payments")).dropna()
+        draft.replace(SET_ASIDE, added_to_stored(draft, SET_ASIDE, refused, ["reason"]))
+
+    return maintain(store, _PAYMENT_TABLES, sources["film_payment"], add_batch, every)
 
 
 def daily_invoice_sales(
@@ -162,6 +173,15 @@ def _registers_of(sources: Sources, customers: DataFrame, scratch: Scratch) -> S
     )
 
 
+def _count_newcomers(draft: Draft, table: str, sold: DataFrame, scratch: Scratch) -> DataFrame:
+    """Record the customers whom ``table`` lacks for a day and country, and count them by these."""
+    customers = sold.select(_DAILY_CUSTOMERS.names).dropna().distinct()
+    known = read_days(draft, table, sold)
+    newcomers = scratch.materialize(customers.join(known, customers.columns, "left_anti"))
+    draft.append(table, newcomers, sale_month(), DAY_ORDER)
+    return newcomers.groupBy(_CELL).agg(F.count("*").alias("num_customers"))
+
+
 def _invoice_parts() -> Column:
     """What some headings and lines add to their invoice."""
     return F.struct(
@@ -199,17 +219,13 @@ def _upsert_invoice_days(batch: DataFrame, draft: Draft, scratch: Scratch) -> No
         exact_sum(sign * F.col("amount")).alias("revenue"),
     )
     sizes = added_to_stored(draft, INVOICE_SIZES, moved, [*_CELL, "units"], years)
-    customers = changes.select(*_CELL, "customer_id").dropna().distinct()
-    known = read_days(draft, INVOICED_CUSTOMERS, changes)
-    newcomers, _ = run_together(
+    counted, _ = run_together(
         draft.spark,
         [
-            partial(scratch.materialize, customers.join(known, customers.columns, "left_anti")),
+            partial(_count_newcomers, draft, INVOICED_CUSTOMERS, changes, scratch),
             partial(draft.replace_periods, INVOICE_SIZES, sizes.where("invoices > 0"), year, years),
         ],
     )
-
-    counted = newcomers.groupBy(_CELL).agg(F.count("*").alias("num_customers"))
     days = (
         draft.read(INVOICE_SIZES, years)
         .groupBy(_CELL)
@@ -223,10 +239,4 @@ def _upsert_invoice_days(batch: DataFrame, draft: Draft, scratch: Scratch) -> No
         .join(added_to_stored(draft, DAILY_INVOICE_SALES, counted, _CELL, years), _CELL, "left")
         .fillna({"num_customers": 0})
     )
-    run_together(
-        draft.spark,
-        [
-            partial(draft.replace_periods, DAILY_INVOICE_SALES, days, year, years),
-            partial(draft.append, INVOICED_CUSTOMERS, newcomers, sale_month(), DAY_ORDER),
-        ],
-    )
+    draft.replace_periods(DAILY_INVOICE_SALES, days, year, years)

@@ -75,6 +75,8 @@ def test_daily_payment_sales(replay_with_crashes, store, odd_dir):
     replay_with_crashes(facts.daily_payment_sales, "film_payment")
     stored = store.read(facts.DAILY_PAYMENT_SALES).drop("priced_units")
     assert_matches_sql(stored, odd_dir, loaded_facts("film", stored.columns))
+    refused = "SELECT reason, count(*) FROM ${rejected_sales} WHERE channel = 'film' GROUP BY 1"
+    assert_same_rows(store.read(facts.SET_ASIDE).collect(), sql_rows(odd_dir, refused))
 
 
 def test_daily_invoice_sales(replay_with_crashes, store, odd_dir):
