@@ -17,7 +17,7 @@ from tallystar.llm.tables import Steps, stored
 from tallystar.operators.lookup import Lookup
 from tallystar.operators.ranking import with_running_totals
 
-PART_TURNS = 256
+PART_TURNS = 4096
 UNKNOWN_ROLE = "unknown"
 
 # A prefix is known by two independent 64-bit hashes.
