@@ -61,7 +61,7 @@ def map_rows(
 
     def in_batches(batches):
         _reuse_freed_memory()
-        for batch in _rebatched(batches, size, together):
+        for batch in rebatched(batches, size, together):
             for columns in kernel(batch):
                 yield pa.record_batch(columns).select(arrow_schema.names).cast(arrow_schema)
 
@@ -69,6 +69,29 @@ def map_rows(
     return rows.mapInArrow(in_batches, result_type)
 
 
+def rebatched(
+    batches: Iterable[pa.RecordBatch], size: int, together: str | None
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut as soon as ``size`` is reached and ``together`` changes."""
+    held, room, last_key = [], size, None
+    for batch in filter(len, batches):
+        before = sums_before(sum(_row_sizes(column) for column in batch.columns))
+        cuts = np.arange(len(batch))
+        if together:
+            keys = batch[together].to_numpy(zero_copy_only=False)
+            opens = changes(keys)
+            opens[0], last_key = keys[0] != last_key, keys[-1]
+            cuts = cuts[opens]
+        start, before_cuts = 0, before[cuts]
+        while (full := np.searchsorted(before_cuts, before[start] + room)) < len(cuts):
+            yield pa.concat_batches([*held, batch[start : cuts[full]]])
+            held, room, start = [], size, cuts[full]
+        held.append(batch[start:])
+        room -= before[-1] - before[start]
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _bound_batches(spark: SparkSession) -> None:
     """Keep the batches between Spark and Python small, unless the session chose their size."""
     if spark.conf.get(BATCH_SETTING, None) is None:
@@ -91,26 +114,3 @@ def _row_sizes(array: pa.Array) -> np.ndarray:
 def _slices(array: pa.Array, size: int) -> list[slice]:
     bounds = run_bounds(changes(sums_before(_row_sizes(array))[:-1] // size)).tolist()
     return [slice(start, end) for start, end in zip(bounds, bounds[1:])]
-
-
-def _rebatched(
-    batches: Iterable[pa.RecordBatch], size: int, together: str | None
-) -> Iterator[pa.RecordBatch]:
-    """The same rows, cut as soon as ``size`` is reached and ``together`` changes."""
-    held, room, last_key = [], size, None
-    for batch in filter(len, batches):
-        before = sums_before(sum(_row_sizes(column) for column in batch.columns))
-        cuts = np.arange(len(batch))
-        if together:
-            keys = batch[together].to_numpy()
-            opens = changes(keys)
-            opens[0], last_key = keys[0] != last_key, keys[-1]
-            cuts = cuts[opens]
-        start, before_cuts = 0, before[cuts]
-        while (full := np.searchsorted(before_cuts, before[start] + room)) < len(cuts):
-            yield pa.concat_batches([*held, batch[start : cuts[full]]])
-            held, room, start = [], size, cuts[full]
-        held.append(batch[start:])
-        room -= before[-1] - before[start]
-    if held:
-        yield pa.concat_batches(held)
