@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +35,9 @@ def map_column(
     arrow_type = to_arrow_type(result_type)
 
     def in_slices(*arrays):
-        _reuse_freed_memory()
         parts = (kernel(*(array[rows] for array in arrays)) for rows in _slices(arrays[0], size))
-        typed = [part.cast(arrow_type) for part in parts]
+        with _working_memory():
+            typed = [part.cast(arrow_type) for part in parts]
         return pa.chunked_array(typed, arrow_type).combine_chunks()
 
     in_slices.__name__ = getattr(kernel, "func", kernel).__name__
@@ -60,10 +63,10 @@ def map_rows(
         rows = rows.repartition(together).sortWithinPartitions(together)
 
     def in_batches(batches):
-        _reuse_freed_memory()
-        for batch in rebatched(batches, size, together):
-            for columns in kernel(batch):
-                yield pa.record_batch(columns).select(arrow_schema.names).cast(arrow_schema)
+        with _working_memory():
+            for batch in rebatched(batches, size, together):
+                for columns in kernel(batch):
+                    yield pa.record_batch(columns).select(arrow_schema.names).cast(arrow_schema)
 
     in_batches.__name__ = getattr(kernel, "func", kernel).__name__
     return rows.mapInArrow(in_batches, result_type)
@@ -98,9 +101,15 @@ def _bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
-def _reuse_freed_memory() -> None:
-    """Free one large block, after which glibc keeps smaller ones instead of mapping each anew."""
+@contextmanager
+def _working_memory() -> Iterator[None]:
+    """Reuse freed memory during some work, then return it: workers outlive their tasks."""
+    # Once glibc has freed one large block, it keeps smaller ones instead of mapping each anew.
     np.empty(16 << 20, np.uint8)
+    yield
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def _row_sizes(array: pa.Array) -> np.ndarray:

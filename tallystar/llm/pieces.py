@@ -10,17 +10,26 @@ from __future__ import annotations
 
 import heapq
 import os
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallystar.llm.arrays import Ragged, code_points, ranges, run_bounds, sums_before, valid_utf8
+from tallystar.llm.arrays import (
+    Ragged,
+    code_points,
+    ranges,
+    run_bounds,
+    struct_of,
+    sums_before,
+    valid_utf8,
+)
 from tallystar.llm.batches import map_column
+from tallystar.llm.tables import with_fields
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -29,6 +38,8 @@ ENCODE_BYTES = 1 << 20
 # A pass merges one pair per word, so a longer word would cost the square of its length.
 LONG_WORD = 256
 
+_PIECES = "struct<ids: array<int>, n_tokens: long, decoded: string>"
+
 # Text on which a model that normalizes, drops spaces or is not BPE encodes differently.
 _PROBE = "  Naïve ﬁ Ａ\t1234 unbelievably  tokenized\r\n\U0001f9ff antidisestablishmentarianism "
 
@@ -198,6 +209,11 @@ def with_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     Only the whole text counts, so repeated rows fare alike; a null one has no ids and decodes to
     the empty text. Columns named like the three results are replaced, and no rows give no rows.
     """
-    encoded = docs.withColumn("ids", encode("text", model))
-    counted = encoded.withColumn("n_tokens", F.size("ids").cast("long"))
-    return counted.withColumn("decoded", decode("ids", model))
+    # One step for both directions, since chained steps would each hold a Python worker.
+    both = map_column(partial(_there_and_back, model), _PIECES, "text", size=ENCODE_BYTES)
+    return with_fields(docs, both)
+
+
+def _there_and_back(model: PieceModel, texts: pa.Array) -> pa.Array:
+    ids = model.encode(texts)
+    return struct_of(ids=ids, n_tokens=ids.value_lengths(), decoded=model.decode(ids))

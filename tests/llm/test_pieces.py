@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tallystar.llm import queries
-from tallystar.llm.pieces import MODEL_FILE, load_piece_model, with_pieces
+from tallystar.llm.pieces import MODEL_FILE, decode, encode, load_piece_model, with_pieces
 from tests.compare import assert_same_rows
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -69,6 +69,12 @@ def test_odd_rows_and_clashing_columns(spark, library, model):
     assert with_pieces(documents(spark, []), model).collect() == []
 
 
+def test_texts_survive_a_trip_through_the_two_column_functions(spark, model):
+    docs = documents(spark, [(1, " two  spaces 🙂"), (2, None)])
+    found = docs.select(decode(encode("text", model), model)).collect()
+    assert found == [(" two  spaces 🙂",), ("",)]
+
+
 def test_the_sample_corpus_has_the_librarys_digests(spark, library, larger_sample_dir):
     expected = []
     for row in corpora.sample_rows(larger_sample_dir):
