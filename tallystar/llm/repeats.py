@@ -5,7 +5,8 @@ After Lee et al., "Deduplicating training data makes language models better" (AC
 1. :mod:`anchors` sets aside the text that provably holds no repeat and deals the rest into
    families, so that equal windows are in the same family. It decides no removal.
 2. :mod:`suffix_sort` sorts the suffixes of each family. Families that fit a task are sorted side
-   by side; larger ones are cut into blocks, and each of their sorts runs over the cluster.
+   by side. Larger ones are cut into blocks, which first shed their own repeats; what is left gets
+   one suffix array, each of whose sorts runs over the cluster.
 3. Neighbours in the suffix array with equal prefixes are the copies of one window. All but the
    earliest are removed.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.anchors import candidate_stretches
-from tallystar.llm.arrays import Ragged, changes, run_bounds, struct_of, sums_before
+from tallystar.llm.arrays import Ragged, changes, ranges, run_bounds, struct_of, sums_before
 from tallystar.llm.batches import map_column, map_rows
 from tallystar.llm.suffix_sort import (
     BLOCK_VALUES,
@@ -30,7 +31,15 @@ from tallystar.llm.suffix_sort import (
     sorted_runs,
     suffix_ranks,
 )
-from tallystar.llm.tables import KeyFilter, Steps, packed, stored, unpacked, whole_text
+from tallystar.llm.tables import (
+    KeyFilter,
+    Steps,
+    packed,
+    stored,
+    unpacked,
+    whole_text,
+    with_group_totals,
+)
 from tallystar.operators.lookup import Lookup
 
 WINDOW_BYTES = 100
@@ -44,6 +53,7 @@ LAST_ID = 2**63 - 1
 
 _TEXT = ["doc", "text_hash"]
 _SPANS = "doc long, text_hash long, start long, end long"
+_PARTS = f"{_SPANS}, content binary, family long"
 _CUT = "struct<removed: array<struct<start: bigint, end: bigint>>, kept_bytes: binary>"
 
 
@@ -58,7 +68,8 @@ def remove_repeats(
     a cut split a character. One task sorts about ``task_bytes`` of text at most.
 
     A null id comes last. Repeated rows are one document and get the same result; different texts
-    under one id are different documents, in a fixed order.
+    under one id are different documents, in a fixed order. A null text is empty, and one shorter
+    than a window stays whole. Columns named like the results are replaced, and no rows give none.
     """
     if window_bytes < 1:
         raise ValueError("window_bytes must be positive")
@@ -94,7 +105,12 @@ def _repeated_spans(texts: DataFrame, window_bytes: int, task_bytes: int) -> Dat
                 break
             pending = large.join_to(stretches)
         else:
-            found.append(_repeats_across_blocks(pending, window_bytes, task_bytes, steps))
+            shed, dealt = partial(_shed_repeats, window_bytes), _in_blocks(pending, task_bytes)
+            parts = steps.materialize(map_rows(dealt, shed, _PARTS, size=1, together="block"))
+            found.append(parts.where(F.isnull("content")).drop("content", "family"))
+            size = (F.sum, F.length("content"))
+            left = with_group_totals(parts.dropna(), ["family"], "text_hash", size=size)
+            found.append(_repeats_across_blocks(_in_blocks(left, task_bytes), window_bytes, steps))
 
         by_text = reduce(DataFrame.union, found).groupBy(_TEXT)
         return stored(by_text.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
@@ -113,20 +129,40 @@ def _strips(texts: DataFrame, window_bytes: int, windows: int) -> DataFrame:
     return texts.select(*_TEXT, F.inline(pieces))
 
 
+def _in_blocks(stretches: DataFrame, task_bytes: int) -> DataFrame:
+    """Deal the stretches of each family into as many ``block``s as its ``size`` needs."""
+    part = F.pmod(F.xxhash64(*_TEXT, "start"), F.ceil(2 * F.col("size") / task_bytes))
+    return stretches.withColumn("block", F.xxhash64("family", part))
+
+
+def _sorted_windows(stretches: pa.RecordBatch, window_bytes: int) -> _Windows:
+    """Stretches with the same content have the same windows, whose suffixes are sorted once."""
+    contents = stretches["content"].dictionary_encode()
+    symbols, offsets = Ragged.of_texts(contents.dictionary)
+    ranks = Ragged(suffix_ranks(symbols, window_bytes, sort_in_memory), offsets)
+    return _Windows(stretches, window_bytes, ranks.take(contents.indices.to_numpy()).values)
+
+
 def _repeats_in_families(window_bytes: int, stretches: pa.RecordBatch) -> Iterator[dict]:
-    symbols = Ragged.of_texts(stretches["content"]).values
-    windows = _Windows(stretches, window_bytes, suffix_ranks(symbols, window_bytes, sort_in_memory))
-    yield windows.repeated_spans()
+    windows = _sorted_windows(stretches, window_bytes)
+    yield windows.spans(*windows.runs(repeated=True))
 
 
-def _repeats_across_blocks(
-    stretches: DataFrame, window_bytes: int, task_bytes: int, steps: Steps
-) -> DataFrame:
-    """The repeats in families of any ``size``, from one suffix array over all their blocks."""
-    part = F.pmod(F.xxhash64(*_TEXT, "start"), F.ceil(2 * F.col("size") / task_bytes))
+def _shed_repeats(window_bytes: int, block: pa.RecordBatch) -> Iterator[dict]:
+    """The spans repeated within a block, and as stretches with content the windows that are not."""
+    windows = _sorted_windows(block, window_bytes)
+    for repeated in (True, False):
+        first, last = windows.runs(repeated)
+        content = pa.nulls(len(first)) if repeated else windows.contents(first, last)
+        family = pa.repeat(block["family"][0], len(first))
+        yield {**windows.spans(first, last), "content": content, "family": family}
+
+
+def _repeats_across_blocks(stretches: DataFrame, window_bytes: int, steps: Steps) -> DataFrame:
+    """The repeats in any number of blocks, from one suffix array over all of them."""
     blocks = steps.materialize(
-        stretches.groupBy(F.xxhash64("family", part).alias("block")).agg(
-            F.collect_list(F.struct(*_TEXT, "start", "content")).alias("stretches")
+        stretches.groupBy("block").agg(
+            F.collect_set(F.struct(*_TEXT, "start", "content")).alias("stretches")
         )
     )
     symbols = steps.materialize(map_rows(blocks, _block_symbols, BLOCK_VALUES, size=1))
@@ -152,7 +188,7 @@ def _repeats_in_block(window_bytes: int, block: pa.RecordBatch) -> Iterator[dict
     """The spans repeated within a block, and with their ``rank`` the windows that are not."""
     stretches = pa.RecordBatch.from_struct_array(block["stretches"].flatten())
     windows = _Windows(stretches, window_bytes, block["values"].flatten().to_numpy())
-    repeats = windows.repeated_spans()
+    repeats = windows.spans(*windows.runs(repeated=True))
     yield {**repeats, "rank": pa.nulls(len(repeats["start"]))}
     leaders = np.flatnonzero(~windows.repeated)
     yield {**windows.spans(leaders, leaders), "rank": windows.ranks[leaders]}
@@ -167,7 +203,7 @@ class _Windows:
         at = np.flatnonzero(np.arange(len(owner)) + window_bytes <= content.offsets[owner + 1])
         self._stretches, self._window_bytes, self._owner = stretches, window_bytes, owner[at]
         self._start = at + (stretches["start"].to_numpy() - content.offsets[:-1])[self._owner]
-        self.ranks = ranks[at]
+        self._data, self._at, self.ranks = content.values, at, ranks[at]
 
         texts = np.column_stack([stretches[name].to_numpy() for name in _TEXT])
         text_order = np.unique(texts, axis=0, return_inverse=True)[1].ravel()
@@ -177,14 +213,19 @@ class _Windows:
         self.repeated = np.empty(len(at), bool)
         self.repeated[suffix_array] = place > np.repeat(earliest, np.diff(equal_prefixes))
 
-    def repeated_spans(self) -> dict:
-        """One span for each run of neighbouring repeated windows."""
+    def runs(self, repeated: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last window of each run of neighbours that are ``repeated``, or are not."""
         bounds = run_bounds(changes(self.repeated) | changes(self._owner))
-        wanted = self.repeated[bounds[:-1]]
-        return self.spans(bounds[:-1][wanted], bounds[1:][wanted] - 1)
+        wanted = self.repeated[bounds[:-1]] == repeated
+        return bounds[:-1][wanted], bounds[1:][wanted] - 1
 
-    def spans(self, first: np.ndarray, last: np.ndarray) -> dict:
+    def contents(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
         """The bytes from each ``first`` window to the end of its ``last``."""
+        lengths = last - first + self._window_bytes
+        return Ragged.of_lengths(self._data[ranges(self._at[first], lengths)], lengths).to_binary()
+
+    def spans(self, first: np.ndarray, last: np.ndarray) -> dict:
+        """Where those :meth:`contents` lie."""
         texts = {name: self._stretches[name].take(self._owner[first]) for name in _TEXT}
         return {**texts, "start": self._start[first], "end": self._start[last] + self._window_bytes}
 

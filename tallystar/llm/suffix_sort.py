@@ -14,23 +14,28 @@ from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import Ragged, changes, run_bounds, sums_before
-from tallystar.llm.batches import map_rows
+from tallystar.llm.batches import BATCH_BYTES, map_rows, rebatched
 from tallystar.llm.tables import Steps
-from tallystar.operators.lookup import Lookup
 
 # One number per position of a text: an array, or a table of ``block`` and ``values``.
 Symbols = TypeVar("Symbols", np.ndarray, DataFrame)
 BLOCK_VALUES = "block long, values array<long>"
 
-KEY_WIDTH = 5
+# The recursion ends where so few symbols are left that they can be sorted as they are.
+DIRECT_DEPTH = 10
 # Positions 1 and 2 modulo 3 are sampled. A suffix of class c and one of class c + 1 both reach a
 # sampled position after this many symbols.
 SHIFT_TO_SAMPLE = {0: 1, 1: 0, 2: 2}
 
+_SIDES = ("hosts", "guests")
+_NUMBERED = "block long, number int, merge int, hosts int, guests int"
+_KEYS = f"{_NUMBERED}, key binary"
+_COUNTED_KEYS = f"{_NUMBERED}, range int, hosts_so_far long, guests_so_far long"
+
 
 class Keys(NamedTuple):
     """Keys to be sorted together. Each adds a count to its slot of the result.
@@ -50,7 +55,7 @@ def suffix_ranks(symbols: Symbols, depth: int, sort: Callable[..., Symbols]) ->
     Ordering positions by rank gives the suffix array, and neighbours in it share ``depth``
     symbols exactly if their ranks are equal. A text is taken to go on with zeros.
     """
-    if depth <= KEY_WIDTH:
+    if depth <= DIRECT_DEPTH:
         return sort(partial(_prefixes, depth), symbols)
     names = sort(partial(_sampled_triples, depth), symbols)
     sampled_ranks = suffix_ranks(names, _whole_triples(depth), sort)
@@ -109,17 +114,19 @@ def sorted_runs(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
     Columns are packed into one 63-bit key. When that is full, its ranks take its place.
     """
-    key = np.zeros(len(columns[0]), np.int64)
+    key, key_bits = np.zeros(len(columns[0]), np.int64), 0
+    index_bits = len(key).bit_length()
     for column in columns:
-        if _bits(key) + _bits(column) > 63:
-            key = _dense_ranks(key)
-        if _bits(key) + _bits(column) > 63:
-            column = _dense_ranks(column)
-        key <<= _bits(column)
+        bits = int(column.max(initial=0)).bit_length()
+        if key_bits + bits > 63:
+            key, key_bits = _dense_ranks(key), index_bits
+        if key_bits + bits > 63:
+            column, bits = _dense_ranks(column), index_bits
+        key <<= bits
         key |= column
+        key_bits += bits
 
-    index_bits = len(key).bit_length()
-    if _bits(key) + index_bits > 63:
+    if key_bits + index_bits > 63:
         order = np.argsort(key)
         return order, run_bounds(changes(key[order]))
     # Sorting values that carry their index is several times faster than an indirect sort.
@@ -129,10 +136,6 @@ def sorted_runs(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return key & ((1 << index_bits) - 1), run_bounds(changes(key >> index_bits))
 
 
-def _bits(values: np.ndarray) -> int:
-    return int(values.max(initial=0)).bit_length()
-
-
 def _dense_ranks(values: np.ndarray) -> np.ndarray:
     order, bounds = sorted_runs([values])
     ranks = np.empty(len(values), np.int64)
@@ -150,63 +153,87 @@ def _added_by_slot(counted: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
 class ClusterSort:
     """The counts of :class:`Keys` by slot, over all blocks of a table.
 
-    Each block sends its distinct keys once, so even a key that fills the whole text is one row
-    per block. Spark sorts them by ranges, and each range is shifted by the totals before it.
+    Each block sends its distinct keys once, without their positions, so even a key that fills the
+    whole text is one small row per block. Spark sorts them by ranges, each range is counted and
+    shifted by the totals before it, and the counts go back to their blocks.
     """
 
     def __init__(self, steps: Steps):
         self._steps = steps
 
     def __call__(self, keys_of: Callable[..., Iterable[Keys]], *tables: DataFrame) -> DataFrame:
-        named = (t.select("block", t["values"].alias(f"values_{n}")) for n, t in enumerate(tables))
-        blocks = reduce(lambda left, right: left.join(right.hint("merge"), "block"), named)
-        key = [f"key_{n}" for n in range(KEY_WIDTH)]
-        schema = "block long, merge int, hosts array<int>, guests array<int>, "
-        schema += ", ".join(f"{name} long" for name in key)
-        ranged = (
-            map_rows(blocks, partial(_distinct_keys, keys_of), schema, size=1)
-            .repartitionByRange("merge", *key)
-            .withColumn("range", F.spark_partition_id())
-        )
-        up_to_key = Window.partitionBy("merge", "range").orderBy(*key)
-        counts = {f"n_{side}": F.sum(F.size(side)).over(up_to_key) for side in ("hosts", "guests")}
+        blocks = _beside(t.toDF("block", f"values_{n}") for n, t in enumerate(tables))
+        keys = map_rows(blocks, partial(_distinct_keys, keys_of), _KEYS, size=1, together="block")
+        in_order = keys.repartitionByRange("key").sortWithinPartitions("key")
+        in_order = in_order.withColumn("range", F.spark_partition_id())
+
+        def before(side: str, column: str) -> Column:
+            earlier = Window.orderBy(column).rangeBetween(Window.unboundedPreceding, -1)
+            return F.coalesce(F.sum(side).over(earlier), F.lit(0))
 
         with Steps(blocks.sparkSession) as steps:
-            counted = steps.materialize(ranged.withColumns(counts).drop(*key))
-            totals = counted.groupBy("merge", "range").agg(*(F.max(n).alias(n) for n in counts))
-            up_to_range = Window.partitionBy("merge").orderBy("range")
-            before = ((F.sum(n).over(up_to_range) - F.col(n)).alias(f"{n}_before") for n in counts)
-            shifts = steps.materialize(totals.select("merge", "range", *before))
-            overall = ((F.col(n) + F.col(f"{n}_before")).alias(n) for n in counts)
-            shifted = Lookup(shifts, ["merge", "range"]).join_to(counted)
-            shifted = shifted.select("block", "hosts", "guests", *overall)
-            by_block = map_rows(shifted, _block_counts, BLOCK_VALUES, size=1, together="block")
-            return self._steps.materialize(by_block)
+            counted = steps.materialize(in_order.mapInArrow(_running_counts, _COUNTED_KEYS))
+            # At most three rows for each shuffle partition.
+            totals = counted.groupBy("merge", "range").agg(*(F.sum(s).alias(s) for s in _SIDES))
+            shifts = ((before(s, "range") - before(s, "merge")).alias(f"{s}_shift") for s in _SIDES)
+            shifts = F.broadcast(totals.select("merge", "range", *shifts))
+            overall = ((F.col(f"{s}_so_far") + F.col(f"{s}_shift")).alias(s) for s in _SIDES)
+            answers = counted.join(shifts, ["merge", "range"]).select("block", "number", *overall)
+            # Long runs of null arrays are slow to convert to Arrow, and empty ones are not.
+            answers = answers.withColumns(dict.fromkeys(blocks.columns[1:], F.array()))
+            place = partial(_block_counts, keys_of)
+            return self._steps.materialize(
+                map_rows(_beside([blocks, answers]), place, BLOCK_VALUES, size=1, together="block")
+            )
+
+
+def _beside(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def _block_arrays(block: pa.RecordBatch) -> list[np.ndarray]:
+    names = (name for name in block.column_names if name.startswith("values_"))
+    return [block[name].flatten().to_numpy() for name in names]
 
 
 def _distinct_keys(keys_of: Callable[..., Iterable[Keys]], block: pa.RecordBatch) -> Iterator[dict]:
-    arrays = [column.flatten().to_numpy() for column in block.columns[1:]]
-    for merge, keys in enumerate(keys_of(*arrays)):
+    """A block's distinct keys, numbered in order, with how many hosts and guests have each."""
+    sent = 0
+    for merge, keys in enumerate(keys_of(*_block_arrays(block))):
         order, bounds = sorted_runs(keys.columns)
-        firsts, slots, is_host = order[bounds[:-1]], keys.slots[order], order < keys.hosts
-        host_bounds = sums_before(is_host)[bounds]
-        columns = [column[firsts] for column in keys.columns] + [np.zeros_like(firsts)] * KEY_WIDTH
+        firsts, hosts = order[bounds[:-1]], Ragged(order < keys.hosts, bounds).sums(np.int64)
+        merges = np.full(len(firsts), merge)
+        # As big-endian bytes, the columns of a key sort as one binary value.
+        key = np.column_stack([merges, *(column[firsts] for column in keys.columns)]).astype(">u8")
+        key = Ragged.of_lengths(key.view(np.uint8).ravel(), np.full(len(key), 8 * key.shape[1]))
         yield {
             "block": pa.repeat(block["block"][0], len(firsts)),
-            "merge": np.full(len(firsts), merge),
-            "hosts": Ragged(slots[is_host], host_bounds).to_lists(),
-            "guests": Ragged(slots[~is_host], bounds - host_bounds).to_lists(),
-            **{f"key_{n}": columns[n] for n in range(KEY_WIDTH)},
+            "number": sent + np.arange(len(firsts)),
+            "merge": merges,
+            "hosts": hosts,
+            "guests": np.diff(bounds) - hosts,
+            "key": key.to_binary(),
         }
+        sent += len(firsts)
 
 
-def _block_counts(keys: pa.RecordBatch) -> Iterator[dict]:
-    hosts, guests = Ragged.of_lists(keys["hosts"]), Ragged.of_lists(keys["guests"])
-    n_hosts, n_guests = keys["n_hosts"].to_numpy(), keys["n_guests"].to_numpy()
-    counts = _added_by_slot(
-        [
-            (hosts.values, np.repeat(n_hosts + n_guests, hosts.lengths)),
-            (guests.values, np.repeat(n_hosts, guests.lengths)),
-        ]
-    )
-    yield {"block": keys["block"][:1], "values": [counts]}
+def _running_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For the sorted keys of one range, the hosts and guests up to and including each key."""
+    carried = dict.fromkeys(_SIDES, 0)
+    for batch in rebatched(batches, BATCH_BYTES, together="key"):
+        bounds = run_bounds(changes(batch["key"].dictionary_encode().indices.to_numpy()))
+        for side in _SIDES:
+            running = carried[side] + sums_before(batch[side].to_numpy())[bounds[1:]]
+            batch = batch.append_column(f"{side}_so_far", np.repeat(running, np.diff(bounds)))
+            carried[side] = running[-1]
+        yield batch.drop_columns("key")
+
+
+def _block_counts(keys_of: Callable[..., Iterable[Keys]], block: pa.RecordBatch) -> Iterator[dict]:
+    answers, counted = block.select(["number", *_SIDES]).drop_null().sort_by("number"), []
+    for keys in keys_of(*_block_arrays(block)):
+        order, bounds = sorted_runs(keys.columns)
+        own, answers = answers[: len(bounds) - 1], answers[len(bounds) - 1 :]
+        hosts, guests = (np.repeat(own[side].to_numpy(), np.diff(bounds)) for side in _SIDES)
+        counted.append((keys.slots[order], hosts + guests * (order < keys.hosts)))
+    yield {"block": block["block"][:1], "values": [_added_by_slot(counted)]}
