@@ -6,12 +6,11 @@ and answer with the totals. From these, each block builds the part of the :mod:`
 its texts can reach, and traverses it.
 
 A block sends an n-gram once however often it holds it, so frequent words make no shard hot.
-N-grams are known by 64-bit hashes, and travel in one compressed array per block and shard.
+N-grams are known by 64-bit hashes, and travel in one packed row per block and shard.
 """
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import islice
@@ -25,6 +24,7 @@ from tallystar.llm.arrays import Ragged, changes, run_bounds, split_words
 from tallystar.llm.automaton import END, Automaton, Corpus, Grams, gram_hashes
 from tallystar.llm.batches import map_rows
 from tallystar.llm.tables import Steps, stored
+from tallystar.llm.varints import pack, pack_ascending, unpack, unpack_ascending
 
 ORDER = 3
 BLOCK_BYTES = 3 << 20
@@ -36,7 +36,6 @@ _REQUESTS = "block long, shard long, grams binary, counts binary"
 _ANSWERS = "block long, shard long, counts binary, seen long, singletons long"
 _SCORES = """doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long,
     base_score double, score double"""
-_HEADER = "<BI"
 
 
 def score_texts(
@@ -89,14 +88,17 @@ def _totals(rows: DataFrame, *columns: str) -> list[int]:
 def _tokenized(texts: pa.RecordBatch) -> Iterator[dict]:
     words = split_words(Ragged.of_texts(texts["text"]))
     tokens, lengths = np.insert(words.hashes, words.offsets[1:], END), np.diff(words.offsets) + 1
-    vocabulary, numbers = np.unique(tokens, return_inverse=True)
+    vocabulary, numbers, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    # Frequent words get small numbers, which pack into few bytes.
+    by_frequency = np.argsort(-counts)
+    numbers = np.argsort(by_frequency)[numbers]
     trained = texts["trained"].to_numpy(zero_copy_only=False)
     yield {
         "doc_ids": pa.ListArray.from_arrays([0, len(texts)], texts["doc_id"]),
         "trained": [trained],
         "lengths": [lengths],
-        "vocabulary": [_pack_sorted(vocabulary)],
-        "words": [_pack(numbers)],
+        "vocabulary": [vocabulary[by_frequency].tobytes()],
+        "words": pack(Ragged.of_lengths(numbers, [len(numbers)])),
         "tokens": [len(tokens)],
         "train_tokens": [lengths[trained].sum()],
         "train_texts": [trained.sum()],
@@ -104,7 +106,12 @@ def _tokenized(texts: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _block_grams(block: pa.RecordBatch) -> Iterator[np.ndarray]:
-    return gram_hashes(_unpack_sorted(block["vocabulary"][0])[_unpack(block["words"][0])])
+    vocabulary = np.frombuffer(block["vocabulary"][0].as_py(), np.uint64)
+    return gram_hashes(vocabulary[_numbers(block["words"])])
+
+
+def _numbers(packed: pa.Array) -> np.ndarray:
+    return unpack(packed).values.view(np.int64)
 
 
 def _requests(n: int, shards: int, block: pa.RecordBatch) -> Iterator[dict]:
@@ -119,23 +126,22 @@ def _requests(n: int, shards: int, block: pa.RecordBatch) -> Iterator[dict]:
     yield {
         "block": pa.repeat(block["block"][0], len(bounds) - 1),
         "shard": shard[bounds[:-1]],
-        "grams": list(map(_pack_sorted, Ragged(grams, bounds).rows())),
-        "counts": list(map(_pack, Ragged(counts, bounds).rows())),
+        "grams": pack_ascending(Ragged(grams, bounds)),
+        "counts": pack(Ragged(counts, bounds)),
     }
 
 
 def _answers(requests: pa.RecordBatch) -> Iterator[dict]:
     """One shard's requests with their counts totalled. The first also has the shard's figures."""
-    asked = [_unpack_sorted(grams) for grams in requests["grams"]]
-    grams, numbers = np.unique(np.concatenate(asked), return_inverse=True)
+    asked = unpack_ascending(requests["grams"])
+    grams, numbers = np.unique(asked.values, return_inverse=True)
     totals = np.zeros(len(grams), np.int64)
-    np.add.at(totals, numbers, np.concatenate([_unpack(counts) for counts in requests["counts"]]))
-    answers = Ragged.of_lengths(totals[numbers], list(map(len, asked)))
+    np.add.at(totals, numbers, _numbers(requests["counts"]))
     is_first = np.arange(len(requests)) == 0
     yield {
         "block": requests["block"],
         "shard": requests["shard"],
-        "counts": list(map(_pack, answers.rows())),
+        "counts": pack(Ragged(totals[numbers], asked.offsets)),
         "seen": is_first * np.count_nonzero(totals),
         "singletons": is_first * np.count_nonzero(totals == 1),
     }
@@ -146,9 +152,9 @@ def _scores(corpus: Corpus, block: pa.RecordBatch) -> Iterator[dict]:
     lengths_of_grams = answers.field("n").to_numpy()
 
     def level(n: int, hashes: np.ndarray) -> Grams:
-        counts = map(_unpack, answers.field("counts").filter(lengths_of_grams == n))
+        counts = _numbers(answers.field("counts").filter(lengths_of_grams == n))
         numbers = np.unique(hashes, return_inverse=True)[1].astype(np.int32)
-        return Grams(numbers, np.concatenate(list(counts)))
+        return Grams(numbers, counts)
 
     levels = list(map(level, range(1, len(corpus.singletons) + 1), _block_grams(block)))
     words, word_counts = levels[0]
@@ -166,28 +172,3 @@ def _scores(corpus: Corpus, block: pa.RecordBatch) -> Iterator[dict]:
         "base_score": by_text(np.log10(corpus.unigram(word_counts))[words]),
         "score": by_text(Automaton(levels, corpus).log_probabilities(words)),
     }
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Non-negative numbers, compressed with all first bytes first, then all second and so on."""
-    width = -(-int(numbers.max(initial=1)).bit_length() // 8)
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-    return struct.pack(_HEADER, width, len(numbers)) + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpack(packed: pa.Scalar) -> np.ndarray:
-    data = packed.as_buffer()
-    width, count = struct.unpack_from(_HEADER, data)
-    planes = pa.decompress(data[struct.calcsize(_HEADER) :], width * count, "zstd")
-    numbers = np.zeros((count, 8), np.uint8)
-    for byte, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, count)):
-        numbers[:, byte] = plane
-    return numbers.view("<i8").ravel()
-
-
-def _pack_sorted(hashes: np.ndarray) -> bytes:
-    return _pack(np.diff(hashes, prepend=np.uint64(0)))
-
-
-def _unpack_sorted(packed: pa.Scalar) -> np.ndarray:
-    return np.cumsum(_unpack(packed).view(np.uint64))
