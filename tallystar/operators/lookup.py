@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallystar.storage.scratch import materialize
@@ -28,11 +28,14 @@ class Lookup:
     Spark takes the size of a join to be the product of its inputs, so it would shuffle every
     payment before it noticed that a flattened staff list is tiny. ``sized_by`` names the stored
     tables that ``table`` takes its keys and its values from; their size stands in for its own.
+    If ``table`` was made by counting the other side, ``partners`` names the column with the counts,
+    which saves a scan for hot keys.
     """
 
     table: DataFrame
     keys: Sequence[str]
     sized_by: Sequence[DataFrame] = ()
+    partners: str | None = None
 
     def materialized(self) -> Lookup:
         """The same lookup computed once, for jobs that join it many times."""
@@ -64,20 +67,27 @@ class Lookup:
         return rows.withColumn(_SALT, own_salt).join(repeated, [*self.keys, _SALT], how).drop(_SALT)
 
     def _salts(self, rows: DataFrame) -> Column:
-        """Into how many pieces a key is split: a power of 4 that follows its count in a sample."""
+        """Into how many pieces a key is split: a power of 4 that follows its share of the rows."""
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         pieces, key_hash = math.ceil(partitions / HOT_TASK_SHARE), F.xxhash64(*self.keys)
-        probe = rows.select(key_hash.alias("key")).sample(PROBE_FRACTION, seed=0)
-        # The first row is the sample's size. No more than ``pieces`` keys can be hot.
-        counts = probe.rollup("key").count().orderBy(F.desc("count"), "key").take(pieces + 1)
+        # No more than ``pieces`` keys can be hot.
+        total, frequent = self._most_frequent(rows, key_hash.alias("key"), pieces)
         keys_by_salts = defaultdict(list)
-        for key, count in counts[1:]:
-            if count > max(counts[0]["count"] / pieces, 1):
-                needed = count * pieces / counts[0]["count"]
-                keys_by_salts[4 ** math.ceil(math.log(needed, 4))].append(key)
+        for key, count in frequent:
+            if count > max(total / pieces, 1):
+                keys_by_salts[4 ** math.ceil(math.log(count * pieces / total, 4))].append(key)
         hot = (F.when(key_hash.isin(keys), salts) for salts, keys in keys_by_salts.items())
         return F.coalesce(*hot, F.lit(1))
 
+    def _most_frequent(self, rows: DataFrame, key: Column, k: int) -> tuple[int, list[Row]]:
+        """The count of all rows and those of the ``k`` most frequent keys, known or in a sample."""
+        if self.partners:
+            counts = self.table.select(key, F.col(self.partners).alias("count"))
+            return counts.agg(F.sum("count")).first()[0], counts.orderBy(F.desc("count")).take(k)
+        sample = rows.select(key).sample(PROBE_FRACTION, seed=0)
+        found = sample.rollup("key").count().orderBy(F.desc("count"), "key").take(k + 1)
+        return found[0]["count"] if found else 0, found[1:]
+
 
 def rows_with_ids(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a large ``table`` whose ``key`` occurs in the stored rows ``wanted``.

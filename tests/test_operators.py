@@ -56,6 +56,14 @@ def test_a_key_is_hot_by_its_share_of_one_task(configure, no_broadcasts, spark,
         assert (key_hash in plan) == is_salted
 
 
+def test_a_lookup_that_knows_its_counts_spreads_hot_keys_too(configure, no_broadcasts, skewed):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    counts = materialize(skewed.groupBy("key").count())
+    joined = Lookup(counts, ["key"], partners="count").join_to(skewed, "left")
+    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 48_000 and max(per_task) < 48_000 / 4
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(configure, skewed, names):
     stored = materialize(names)
     assert "BroadcastHashJoin" in physical_plan(Lookup(stored, ["key"]).join_to(skewed))
