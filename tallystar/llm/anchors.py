@@ -44,20 +44,18 @@ def _routes(stretches: DataFrame, window_bytes: int, anchor_bytes: int, into: St
     """For each stretch, its ``runs`` of windows with a shared anchor and the family of each.
 
     An anchor's family is the first stretch that has it, so a long copy stays in one piece.
+    The runs are computed twice, which costs about as much as storing them and takes no disk.
     """
-    with Steps(stretches.sparkSession) as steps:
-        find_runs = partial(_anchor_runs, window_bytes, anchor_bytes)
-        runs = steps.materialize(map_rows(stretches, find_runs, _RUNS))
-        shared = steps.materialize(
-            runs.groupBy("anchor")
-            .agg(F.min("stretch").alias("family"), F.sum("sightings").alias("sightings"))
-            .where(F.col("sightings") > 1)
-            .drop("sightings")
-        )
-        by_stretch = Lookup(shared, ["anchor"]).join_to(runs).groupBy("stretch")
-        return into.materialize(
-            by_stretch.agg(F.collect_set(F.struct("first", "windows", "family")).alias("runs"))
-        )
+    runs = map_rows(stretches, partial(_anchor_runs, window_bytes, anchor_bytes), _RUNS)
+    shared = into.materialize(
+        runs.groupBy("anchor")
+        .agg(F.min("stretch").alias("family"), F.sum("sightings").alias("runs"))
+        .where(F.col("runs") > 1)
+    )
+    by_stretch = Lookup(shared, ["anchor"], partners="runs").join_to(runs).groupBy("stretch")
+    return into.materialize(
+        by_stretch.agg(F.collect_set(F.struct("first", "windows", "family")).alias("runs"))
+    )
 
 
 def _anchor_runs(window_bytes: int, anchor_bytes: int, batch: pa.RecordBatch) -> Iterator[dict]:
