@@ -32,6 +32,7 @@ KEYWORD_BYTES = 6
 TOLERANCE = 1e-6
 MAX_SWEEPS = 500
 MAX_CELLS_IN_MEMORY = 200_000
+MAX_SHORTFALL = 0.01
 
 
 def with_token_counts_and_topics(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
@@ -51,6 +52,7 @@ def plan_mix(
     total_tokens: float | None = None,
     seed: int = 0,
     max_cells_in_memory: int = MAX_CELLS_IN_MEMORY,
+    max_shortfall: float = MAX_SHORTFALL,
 ) -> DataFrame:
     """Give every row its sampling ``rate`` and the number of ``copies`` drawn at that rate.
 
@@ -59,11 +61,17 @@ def plan_mix(
     rates are probabilities. A draw depends only on the seed, the id and the text, so a rerun task
     draws the same and repeated rows fare alike.
 
+    One stray source of a few words would shrink that largest mix to almost nothing. So the
+    scarcest values of a column, as long as their targets sum to at most ``max_shortfall``, have no
+    say in its size. Where they run out, they are taken whole and stay below their targets.
+
     Null is a value like any other, and a null token count is 0. A value that weights leave out
     has weight 0; the weight of a value without tokens goes to the others. Cells without tokens
     have rate 0. If the cells cannot meet all targets, a warning says by how much they miss.
     Columns named like the two results are replaced, and no rows give no rows.
     """
+    if not 0 <= max_shortfall * len(targets) < 1:
+        raise ValueError("max_shortfall must not be negative, nor cover the whole mix")
     cell = F.struct(*(F.col(name).alias(f"value_{n}") for n, name in enumerate(targets)))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), document_key()), 11) / 2.0**53
     rows = packed(docs, cell=cell, tokens=F.col("n_tokens").cast("double"), draw=draw)
@@ -77,7 +85,8 @@ def plan_mix(
             raked = _settled(_sweeps_in_spark(cells, len(targets), steps))
         per_token = F.col("share") / F.col("tokens")
         if total_tokens is None:
-            rate = per_token / F.lit(raked.agg(F.max(per_token)).first()[0])
+            limiting = _without_scarcest_values(raked, len(targets), max_shortfall)
+            rate = F.least(per_token / F.lit(limiting.agg(F.max(per_token)).first()[0]), F.lit(1.0))
         else:
             rate = per_token * total_tokens
         rates = stored(raked.select("cell", rate.alias("rate")))
@@ -94,7 +103,11 @@ def sample_mix(planned: DataFrame) -> DataFrame:
 
 
 def _with_goals(cells: DataFrame, targets: list[Target], steps: Steps) -> DataFrame:
-    """The cells that have weight, with ``goal_n``: the target share of their value in column n."""
+    """The cells that have weight, with ``goal_n``: the target share of their value in column n.
+
+    ``scarcity_n`` is the logarithm of that value's weight per token. It is rounded, so that there
+    are few levels of scarcity however many values there are.
+    """
     values = [F.col(f"cell.value_{n}") for n in range(len(targets))]
     for value, target in zip(values, targets):
         cells = cells.where(_weight(target, value, F.col("tokens")) > 0)
@@ -103,12 +116,28 @@ def _with_goals(cells: DataFrame, targets: list[Target], steps: Steps) -> DataFr
     )
     for n, target in enumerate(targets):
         weight = _weight(target, F.col(f"key_{n}.value_{n}"), F.sum("tokens"))
-        weights = cells.groupBy(f"key_{n}").agg(weight.alias("weight"))
+        scarcity = F.round(F.log(weight / F.sum("tokens")), 1).alias(f"scarcity_{n}")
+        weights = cells.groupBy(f"key_{n}").agg(weight.alias("weight"), scarcity)
         goal = F.col("weight") / weights.agg(F.sum("weight")).scalar()
-        goals = goals.join(weights.select(f"key_{n}", goal.alias(f"goal_{n}")), f"key_{n}")
+        goals = goals.join(weights.withColumn(f"goal_{n}", goal).drop("weight"), f"key_{n}")
     return steps.materialize(goals)
 
 
+def _without_scarcest_values(raked: DataFrame, columns: int, max_shortfall: float) -> DataFrame:
+    """The cells left when each column passes over its scarcest ``max_shortfall`` of the mix."""
+    scarcities = [f"scarcity_{n}" for n in range(columns)]
+    levels = raked.unpivot("share", scarcities, "column", "level").groupBy("level", "column")
+    passed_over = dict.fromkeys(scarcities, 0.0)
+    limits = {}
+    for level, column, share in sorted(levels.agg(F.sum("share")).collect(), reverse=True):
+        passed_over[column] += share
+        if passed_over[column] > max_shortfall:
+            limits.setdefault(column, level)
+    for column, level in limits.items():
+        raked = raked.where(F.col(column) <= level)
+    return raked
+
+
 def _weight(target: Target, value: Column, tokens: Column) -> Column:
     if not isinstance(target, Mapping):
         return F.pow(tokens, float(target))
@@ -127,7 +156,7 @@ def _settled(sweeps: Iterator[tuple[object, float]]) -> object:
 
 
 def _rake_in_memory(cells: DataFrame, columns: int) -> DataFrame:
-    table = cells.select("cell", "tokens", *(f"goal_{n}" for n in range(columns))).toArrow()
+    table = cells.drop(*(f"key_{n}" for n in range(columns))).toArrow()
     shares = pa.array(_settled(_sweeps_in_memory(table, columns)))
     return cells.sparkSession.createDataFrame(table.append_column("share", shares)).coalesce(1)
 

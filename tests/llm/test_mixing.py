@@ -75,6 +75,25 @@ def test_many_cells_are_raked_by_spark_to_the_same_rates(spark, no_broadcasts):
         assert_same_rows(planned.select("doc_id", "rate").collect(), rates)
 
 
+def test_a_stray_source_is_taken_whole_and_does_not_shrink_the_mix(spark):
+    tokens = {"web": 4_000_000, "books": 1_000_000, "stray": 1}
+    rows = [(n, "", source, "en", 0, tokens[source]) for n, source in enumerate(tokens)]
+    rows = documents(spark, rows, COLUMNS)
+    rates = dict(plan_mix(rows).select("source", "rate").collect())
+    assert rates == pytest.approx({"web": 0.5, "books": 1, "stray": 1})
+    exact = dict(plan_mix(rows, max_shortfall=0).select("source", "rate").collect())
+    assert exact == pytest.approx({"web": 0.0005, "books": 0.001, "stray": 1})
+
+
+def test_a_long_tail_of_small_sources_falls_short_by_no_more_than_is_allowed(spark):
+    rows = [(n, "", f"site{n}", "en", 0, 10**7 // n**2) for n in range(1, 400)]
+    planned = plan_mix(documents(spark, rows, COLUMNS), max_shortfall=0.05).collect()
+    goal = normalized({row.source: row.n_tokens**0.5 for row in planned})
+    reached = shares(planned, "source", lambda row: row.rate)
+    assert 1e-4 < sum(max(goal[source] - reached[source], 0) for source in goal) <= 0.05
+    assert max(row.rate for row in planned) == 1
+
+
 def test_conflicting_targets_are_reported(spark):
     rows = documents(spark, [(1, "", "a", "en", 0, 5), (2, "", "b", "fr", 0, 5)], COLUMNS)
     with pytest.warns(UserWarning, match="0.4 from its goal"):
