@@ -5,7 +5,8 @@ each n, a block sends its distinct n-grams with their training counts to shards,
 and answer with the totals. From these, each block builds the part of the :mod:`automaton` that
 its texts can reach, and traverses it.
 
-A block sends an n-gram once however often it holds it, so frequent words make no shard hot.
+A block sends an n-gram once however often it holds it. Where blocks are so many that even this
+would make the shard of a frequent word hot, relays first merge the requests of some blocks each.
 N-grams are known by 64-bit hashes, and travel in one packed row per block and shard.
 """
 
@@ -29,6 +30,7 @@ from tallystar.llm.varints import pack, pack_ascending, unpack, unpack_ascending
 ORDER = 3
 BLOCK_BYTES = 3 << 20
 SHARD_GRAMS = 1 << 20
+FAN_IN = 1 << 17
 
 _BLOCKS = """doc_ids array<long>, trained array<boolean>, lengths array<long>,
     vocabulary binary, words binary, tokens long, train_tokens long, train_texts long"""
@@ -44,6 +46,7 @@ def score_texts(
     order: int = ORDER,
     block_bytes: int = BLOCK_BYTES,
     shard_grams: int = SHARD_GRAMS,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Score every row with a model of ``order``-grams from the rows where ``learn_from`` is true.
 
@@ -51,25 +54,28 @@ def score_texts(
     result has ``doc_id``; whether the row was ``trained`` on; its ``n_tokens``, of which
     ``n_known`` occur in training; the number of ``train_tokens``; the text's log10 probability
     under the unigram model, ``base_score``, and under the whole model, ``score``; and the
-    ``perplexity`` per token. Other columns are left out.
+    ``perplexity`` per token. Other columns are left out, whatever their names. A task adds up the
+    counts of about ``fan_in`` blocks at most, which changes no result.
 
     A null or empty text is the end token alone. Each row counts and is scored on its own, whatever
-    its id. Without training rows every token is unknown, which is then certain: scores are 0.
+    its id, and a text of any length is scored whole. Without training rows every token is unknown,
+    which is then certain: scores are 0. No rows give no rows.
     """
-    if order < 1:
-        raise ValueError("order must be positive")
+    if order < 1 or fan_in < 2:
+        raise ValueError("order must be positive, and fan_in at least 2")
     trained = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("long"), trained.alias("trained"), "text")
     with Steps(docs.sparkSession) as steps:
         blocks = map_rows(texts, _tokenized, _BLOCKS, block_bytes)
         blocks = steps.materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-        tokens, *training = _totals(blocks, "tokens", "train_texts", "train_tokens")
+        sizes = _totals(blocks, F.lit(1), "tokens", "train_texts", "train_tokens")
+        n_blocks, tokens, *training = sizes
 
         answers, figures = [], []
         for n in range(1, order + 1):
             ask = partial(_requests, n, tokens // shard_grams + 1)
             requests = map_rows(blocks.drop("doc_ids"), ask, _REQUESTS, size=1)
-            counted = steps.materialize(map_rows(requests, _answers, _ANSWERS, 1, together="shard"))
+            counted = _answered(requests, n_blocks, fan_in, steps)
             figures.append(_totals(counted, "seen", "singletons"))
             answers.append(counted.withColumn("n", F.lit(n)))
         corpus = Corpus(*training, figures[0][0], [singletons for _, singletons in figures])
@@ -81,7 +87,20 @@ def score_texts(
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _totals(rows: DataFrame, *columns: str) -> list[int]:
+def _answered(requests: DataFrame, senders: int, fan_in: int, steps: Steps) -> DataFrame:
+    """The answers to the requests of so many ``senders``. To a shard, a relay is one more block."""
+    if senders <= fan_in:
+        return steps.materialize(map_rows(requests, _answers, _ANSWERS, 1, together="shard"))
+    relays = -(-senders // fan_in)
+    relay = F.col("shard") * relays + F.pmod(F.xxhash64("block"), relays)
+    routed = steps.materialize(requests.withColumn("relay", relay))
+    merged = map_rows(routed, _merged_request, _REQUESTS, 1, together="relay")
+    replies = _answered(merged, relays, fan_in, steps).withColumnRenamed("block", "relay")
+    both = routed.unionByName(replies, allowMissingColumns=True)
+    return steps.materialize(map_rows(both, _relayed_answers, _ANSWERS, 1, together="relay"))
+
+
+def _totals(rows: DataFrame, *columns: Column | str) -> list[int]:
     return [total or 0 for total in rows.agg(*map(F.sum, columns)).first()]
 
 
@@ -132,18 +151,49 @@ def _requests(n: int, shards: int, block: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _answers(requests: pa.RecordBatch) -> Iterator[dict]:
-    """One shard's requests with their counts totalled. The first also has the shard's figures."""
+    """One shard's requests with their counts totalled."""
+    _, totals, asked = _added_up(requests)
+    yield _replies(requests, asked, totals, np.count_nonzero(totals), np.count_nonzero(totals == 1))
+
+
+def _merged_request(requests: pa.RecordBatch) -> Iterator[dict]:
+    """One relay's requests as a single one in its own name."""
+    grams, totals, _ = _added_up(requests)
+    yield {
+        "block": requests["relay"][:1],
+        "shard": requests["shard"][:1],
+        "grams": pack_ascending(Ragged.of_lengths(grams, [len(grams)])),
+        "counts": pack(Ragged.of_lengths(totals, [len(totals)])),
+    }
+
+
+def _relayed_answers(rows: pa.RecordBatch) -> Iterator[dict]:
+    """One relay's requests with the totals from its own answer, the row without ``grams``."""
+    requests, reply = rows.filter(rows["grams"].is_valid()), rows.filter(rows["grams"].is_null())
+    figures = (reply[name][0].as_py() for name in ("seen", "singletons"))
+    yield _replies(requests, _added_up(requests)[2], _numbers(reply["counts"]), *figures)
+
+
+def _added_up(requests: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Ragged]:
+    """The distinct n-grams in order, their summed counts, and which of them each request names."""
     asked = unpack_ascending(requests["grams"])
     grams, numbers = np.unique(asked.values, return_inverse=True)
     totals = np.zeros(len(grams), np.int64)
     np.add.at(totals, numbers, _numbers(requests["counts"]))
+    return grams, totals, Ragged(numbers, asked.offsets)
+
+
+def _replies(
+    requests: pa.RecordBatch, asked: Ragged, totals: np.ndarray, seen: int, singletons: int
+) -> dict:
+    """An answer to every request. Only the first has the two figures, so that they add up."""
     is_first = np.arange(len(requests)) == 0
-    yield {
+    return {
         "block": requests["block"],
         "shard": requests["shard"],
-        "counts": pack(Ragged(totals[numbers], asked.offsets)),
-        "seen": is_first * np.count_nonzero(totals),
-        "singletons": is_first * np.count_nonzero(totals == 1),
+        "counts": pack(Ragged(totals[asked.values], asked.offsets)),
+        "seen": is_first * seen,
+        "singletons": is_first * singletons,
     }
 
 

@@ -25,6 +25,15 @@ def test_the_automaton_gives_the_interpolation_formula_across_blocks_and_shards(
     assert_same_rows(found.drop("perplexity").collect(), expected)
 
 
+def test_relays_between_many_blocks_and_their_shards_change_no_score(spark):
+    texts = [f"the {edited(prose(n % 5, 30), n, 3)}" for n in range(30)] + ODD_TEXTS
+    docs, learn = documents(spark, list(enumerate(texts))), F.col("doc_id") % 4 != 0
+    found = score_texts(docs, learn, order=2, block_bytes=1, shard_grams=400, fan_in=4)
+    model = InterpolatedModel([text for n, text in enumerate(texts) if n % 4], 2)
+    expected = [(n, n % 4 != 0, *model.figures(text)) for n, text in enumerate(texts)]
+    assert_same_rows(found.drop("perplexity").collect(), expected)
+
+
 def test_the_formula_is_a_distribution_after_any_history():
     model = InterpolatedModel([prose(n, 50, "a b") for n in range(9)], 3)
     for history in [("start", "start"), (b"a", b"b"), (b"never", b"a"), (b"a", b"never")]:
