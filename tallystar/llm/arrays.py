@@ -105,6 +105,27 @@ def run_bounds(opens: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(opens), len(opens))
 
 
+def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes in order, and the number of each given one among them.
+
+    Hashes are sorted with their index in place of their low bits, which is much faster than an
+    indirect sort. The few that differ only in those bits are put in order afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = hashes & ~low_bits
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    keys &= low_bits
+    order = keys.view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    opens, numbers = changes(ordered), np.empty(len(hashes), np.int32)
+    numbers[order] = np.cumsum(opens, dtype=np.int32) - 1
+    return ordered.compress(opens), numbers
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit words: the finalizer of SplitMix64."""
     values = values.astype(np.uint64)

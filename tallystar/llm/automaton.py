@@ -74,14 +74,15 @@ class Automaton:
             at[numbers] = np.arange(len(numbers), dtype=np.int32)
             if n == 1:
                 words, self._vocabulary = numbers, len(counts)
-                after = np.full(len(words), ROOT, np.int32)
+                after, sources = np.full(len(words), ROOT, np.int32), np.full(len(at), ROOT)
                 probability, seen = corpus.unigram(counts), slice(None)
             else:
-                history_counts = state_counts[after[at - 1]]
+                sources = after[at - 1]
+                history_counts = state_counts[sources]
                 trust, seen = corpus.trust(n, history_counts), counts > 0
                 own = counts / np.maximum(history_counts, 1)
                 probability = trust * own + (1 - trust) * probability[shorter[at]]
-            labels = self._label(after[at - 1], words[at])
+            labels = self._label(sources, words[at])
 
             if n < self._order:
                 # Each n-gram becomes a history, and one more state stands for the start of a text.

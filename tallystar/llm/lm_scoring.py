@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrays import Ragged, changes, run_bounds, split_words
+from tallystar.llm.arrays import Ragged, changes, numbered, run_bounds, split_words
 from tallystar.llm.automaton import END, Automaton, Corpus, Grams, gram_hashes
 from tallystar.llm.batches import map_rows
 from tallystar.llm.tables import Steps, stored
-from tallystar.llm.varints import pack, pack_ascending, unpack, unpack_ascending
+from tallystar.llm.varints import pack, unpack
 
 ORDER = 3
 BLOCK_BYTES = 3 << 20
@@ -107,9 +107,9 @@ def _totals(rows: DataFrame, *columns: Column | str) -> list[int]:
 def _tokenized(texts: pa.RecordBatch) -> Iterator[dict]:
     words = split_words(Ragged.of_texts(texts["text"]))
     tokens, lengths = np.insert(words.hashes, words.offsets[1:], END), np.diff(words.offsets) + 1
-    vocabulary, numbers, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    vocabulary, numbers = numbered(tokens)
     # Frequent words get small numbers, which pack into few bytes.
-    by_frequency = np.argsort(-counts)
+    by_frequency = np.argsort(-np.bincount(numbers))
     numbers = np.argsort(by_frequency)[numbers]
     trained = texts["trained"].to_numpy(zero_copy_only=False)
     yield {
@@ -136,7 +136,7 @@ def _numbers(packed: pa.Array) -> np.ndarray:
 def _requests(n: int, shards: int, block: pa.RecordBatch) -> Iterator[dict]:
     """A block's distinct n-grams in hash order, cut into the ranges that the shards hold."""
     hashes = next(islice(_block_grams(block), n - 1, None))
-    grams, numbers = np.unique(hashes, return_inverse=True)
+    grams, numbers = numbered(hashes)
     trained = block["trained"].flatten().to_numpy(zero_copy_only=False)
     trained = np.repeat(trained, block["lengths"].flatten().to_numpy())
     counts = np.bincount(numbers[trained], minlength=len(grams))
@@ -145,7 +145,7 @@ def _requests(n: int, shards: int, block: pa.RecordBatch) -> Iterator[dict]:
     yield {
         "block": pa.repeat(block["block"][0], len(bounds) - 1),
         "shard": shard[bounds[:-1]],
-        "grams": pack_ascending(Ragged(grams, bounds)),
+        "grams": Ragged(grams.view(np.uint8), bounds * grams.itemsize).to_binary(),
         "counts": pack(Ragged(counts, bounds)),
     }
 
@@ -162,7 +162,7 @@ def _merged_request(requests: pa.RecordBatch) -> Iterator[dict]:
     yield {
         "block": requests["relay"][:1],
         "shard": requests["shard"][:1],
-        "grams": pack_ascending(Ragged.of_lengths(grams, [len(grams)])),
+        "grams": [grams.tobytes()],
         "counts": pack(Ragged.of_lengths(totals, [len(totals)])),
     }
 
@@ -176,11 +176,11 @@ def _relayed_answers(rows: pa.RecordBatch) -> Iterator[dict]:
 
 def _added_up(requests: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Ragged]:
     """The distinct n-grams in order, their summed counts, and which of them each request names."""
-    asked = unpack_ascending(requests["grams"])
-    grams, numbers = np.unique(asked.values, return_inverse=True)
+    data, offsets = Ragged.of_texts(requests["grams"])
+    grams, numbers = numbered(data.view(np.uint64))
     totals = np.zeros(len(grams), np.int64)
     np.add.at(totals, numbers, _numbers(requests["counts"]))
-    return grams, totals, Ragged(numbers, asked.offsets)
+    return grams, totals, Ragged(numbers, offsets // grams.itemsize)
 
 
 def _replies(
@@ -203,8 +203,7 @@ def _scores(corpus: Corpus, block: pa.RecordBatch) -> Iterator[dict]:
 
     def level(n: int, hashes: np.ndarray) -> Grams:
         counts = _numbers(answers.field("counts").filter(lengths_of_grams == n))
-        numbers = np.unique(hashes, return_inverse=True)[1].astype(np.int32)
-        return Grams(numbers, counts)
+        return Grams(numbered(hashes)[1], counts)
 
     levels = list(map(level, range(1, len(corpus.singletons) + 1), _block_grams(block)))
     words, word_counts = levels[0]

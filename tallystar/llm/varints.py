@@ -36,17 +36,3 @@ def unpack(packed: pa.Array) -> Ragged:
         longer = slice(None) if widths.min() > back else np.flatnonzero(widths > back)
         numbers[longer] = numbers[longer] << 7 | data[lasts[longer] - back] ^ _MORE
     return Ragged(numbers, np.searchsorted(lasts, offsets))
-
-
-def pack_ascending(rows: Ragged) -> pa.Array:
-    """Like :func:`pack` for sorted rows that are not empty, which are stored as their gaps."""
-    gaps, firsts = np.diff(rows.values, prepend=np.uint64(0)), rows.offsets[:-1]
-    gaps[firsts] = rows.values[firsts]
-    return pack(Ragged(gaps, rows.offsets))
-
-
-def unpack_ascending(packed: pa.Array) -> Ragged:
-    """The rows that :func:`pack_ascending` was given."""
-    gaps = unpack(packed)
-    gaps.values[gaps.offsets[1:-1]] -= gaps.sums(np.uint64)[:-1]
-    return Ragged(np.cumsum(gaps.values), gaps.offsets)

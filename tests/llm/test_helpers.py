@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallystar.llm import tables, varints
-from tallystar.llm.arrays import Ragged, split_words
+from tallystar.llm.arrays import Ragged, numbered, split_words
 from tallystar.llm.batches import rebatched
 from tests.llm import brute_force
 
@@ -15,13 +15,16 @@ from tests.llm import brute_force
 @settings(max_examples=200)
 @given(st.lists(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 300), min_size=1), min_size=1))
 def test_packed_numbers_come_back(rows):
-    def through(pack, unpack, lists):
-        packed = pack(Ragged.of_lists(pa.array(lists, pa.list_(pa.uint64()))))
-        return [row.tolist() for row in unpack(packed).rows()]
+    packed = varints.pack(Ragged.of_lists(pa.array(rows, pa.list_(pa.uint64()))))
+    assert [row.tolist() for row in varints.unpack(packed).rows()] == rows
 
-    ascending = list(map(sorted, rows))
-    assert through(varints.pack, varints.unpack, rows) == rows
-    assert through(varints.pack_ascending, varints.unpack_ascending, ascending) == ascending
+
+@settings(max_examples=200)
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 9)))
+def test_hashes_are_numbered_in_order_even_if_only_their_low_bits_differ(hashes):
+    distinct, numbers = numbered(np.array(hashes, np.uint64))
+    assert distinct.tolist() == sorted(set(hashes))
+    assert distinct[numbers].tolist() == hashes
 
 
 @settings(max_examples=200)
