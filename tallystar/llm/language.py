@@ -22,10 +22,12 @@ LONGEST_GRAM = 4
 BUCKET_BITS = 17
 SMOOTHING = 0.1
 MIN_CONFIDENCE = 0.5
+MIN_FAMILIARITY = 0.25
 # The matrix has half a megabyte per language, so this bounds what is collected and broadcast.
 MAX_LANGUAGES = 256
 
-_PREDICTION = "struct<lang_pred: string, score: double>"
+_PREDICTION = "struct<lang_pred: string, score: double, familiarity: double>"
+_LOG_CHANCE = -BUCKET_BITS * np.log(2)
 
 
 class LanguageModel(NamedTuple):
@@ -63,21 +65,34 @@ def train_language_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) ->
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add each whole text's likeliest language, ``lang_pred``, and its probability, ``score``.
 
+    The score only compares the learned languages, so it is high even for a text in none of them.
+    ``familiarity`` tells those apart: it is the share of the text's longest n-grams that the
+    language uses more often than chance would, with one added so that a few letters never fail.
+
     Ties go to the first language by name. A text that is null or has no letter is ``und`` with
-    score 0, and so is every text under a model without languages. Only the text counts, so
-    repeated rows fare alike. Columns named like the two results are replaced, and no rows give no
-    rows.
+    both figures 0, and so is every text under a model without languages. Only the text counts, so
+    repeated rows fare alike. Columns named like the three results are replaced, and no rows give
+    no rows.
     """
     tables = docs.sparkSession.sparkContext.broadcast(tuple(model))
     return with_fields(docs, map_column(partial(_predictions, tables), _PREDICTION, "text"))
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE
+    docs: DataFrame,
+    model: LanguageModel,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_familiarity: float = MIN_FAMILIARITY,
 ) -> DataFrame:
-    """The rows whose language is known with ``min_confidence``. A null ``lang`` is filled in."""
+    """The rows that :func:`identify_languages` finds clearly in one of the learned languages.
+
+    A null or absent ``lang`` is filled in. Other columns pass unchanged, whatever their names.
+    """
+    if "lang" not in map(str.lower, docs.columns):
+        docs = docs.withColumn("lang", F.lit(None).cast("string"))
     judged = identify_languages(packed(docs, text=F.col("text")), model)
-    kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_confidence))
+    clear = (F.col("score") >= min_confidence) & (F.col("familiarity") >= min_familiarity)
+    kept = judged.where((F.col("lang_pred") != UNDETERMINED) & clear)
     filled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     return unpacked(kept.select(filled.alias("row")))
 
@@ -120,7 +135,8 @@ def _predictions(tables: Broadcast, texts: pa.Array) -> pa.Array:
     """Multiply the batch's sparse n-gram counts with the matrix, by gathering and summing."""
     languages, log_priors, log_probabilities = tables.value
     if not languages:
-        return struct_of(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
+        unknown, zeros = pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
+        return struct_of(lang_pred=unknown, score=zeros, familiarity=zeros)
     evidence = np.zeros((len(texts), len(languages)))
     for buckets, offsets in _gram_buckets(texts):
         buckets = buckets.astype(np.intp)
@@ -129,7 +145,13 @@ def _predictions(tables: Broadcast, texts: pa.Array) -> pa.Array:
     # A character is counted once for each n, which would make the posterior overconfident.
     joint = log_priors + evidence / LONGEST_GRAM
     score = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-    has_letters = np.diff(offsets) > 0
-    best = np.where(has_letters, joint.argmax(axis=1), len(languages))
-    names = pa.array([*languages, UNDETERMINED])
-    return struct_of(lang_pred=names.take(best), score=score * has_letters)
+    best, lengths = joint.argmax(axis=1), np.diff(offsets)
+    longest = log_probabilities[np.repeat(best, lengths), buckets]
+    # The matrix holds 0 for the n-grams that no language has shown.
+    familiar = Ragged((longest > _LOG_CHANCE) & (longest < 0), offsets).sums(np.int64)
+    has_letters, names = lengths > 0, pa.array([*languages, UNDETERMINED])
+    return struct_of(
+        lang_pred=names.take(np.where(has_letters, best, len(languages))),
+        score=score * has_letters,
+        familiarity=(familiar + 1) / (lengths + 1) * has_letters,
+    )

@@ -1,5 +1,8 @@
 """Language identification, on languages made up for the tests."""
 
+import base64
+import random
+
 import numpy as np
 import pytest
 
@@ -56,6 +59,28 @@ def test_the_filter_drops_what_has_no_clear_language_and_fills_missing_labels(sp
     assert_same_rows(kept.collect(), [(1, "karo mitu", "one"), (2, "karo mitu", "own")])
 
 
+def test_the_filter_labels_a_corpus_that_has_no_language_column(spark, model):
+    docs = documents(spark, [(1, "karo mitu"), (2, "дани коре"), (3, None)])
+    kept = keep_identified(corpora.with_clashing_columns(docs, "familiarity"), model).collect()
+    assert {row.doc_id: row.lang for row in kept} == {1: "one", 2: "three"}
+    assert all(row.familiarity == "own" for row in kept)
+
+
+def test_texts_in_no_learned_language_are_dropped_however_high_they_score(spark, model):
+    known, foreign = prose(90, 200, SYLLABLES["one"]), prose(91, 200, "ak or im ut strix")
+    encoded = base64.b64encode(random.Random(0).randbytes(3000)).decode()
+    docs = documents(spark, [(1, known), (2, f"{known} {foreign}"), (3, foreign), (4, encoded)])
+    assert all(row.score > 0.9 for row in identify_languages(docs, model).collect())
+    assert sorted(row.doc_id for row in keep_identified(docs, model).collect()) == [1, 2]
+
+
+def test_the_filter_keeps_every_sample_document_of_good_quality(spark, larger_sample_dir):
+    docs = queries.read_table(spark, larger_sample_dir)
+    good = queries.read_table(spark, larger_sample_dir, "labels").where("quality = 1")
+    kept = keep_identified(docs, train_language_model(docs))
+    assert not good.isEmpty() and good.join(kept, "doc_id", "left_anti").isEmpty()
+
+
 def test_a_tie_goes_to_the_first_language_and_too_many_languages_are_refused(spark):
     docs = labelled(spark, [(1, "same", "b"), (2, "same", "a")])
     found = identify_languages(docs, train_language_model(docs)).first()

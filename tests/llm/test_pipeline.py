@@ -14,6 +14,7 @@ COLUMNS = ", lang string, source string, n_chars long"
 def test_every_stage_takes_effect_on_what_the_one_before_it_kept(spark):
     clean = {n: prose(n, 30_000 if n == 59 else 150) for n in range(60)}
     texts = {**clean, 60: None, 61: "", 62: "123", 63: clean[0].upper(), 64: edited(clean[1], 0, 1)}
+    texts[70] = prose(70, 150, "да ни ко ре")
     rows = [(n, texts[n], "xx" if n % 7 else None, "web" if n % 5 else None, None) for n in texts]
     docs = documents(spark, [*rows, rows[2]], COLUMNS)
     docs = corpora.with_clashing_columns(docs, "score", "kept", "rate", "topic", "document")
