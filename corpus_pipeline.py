@@ -14,9 +14,10 @@ from tallystar.llm.tables import Steps, stored, whole_text
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts without letters or a clear language, and fill in a missing ``lang``.
+    """Drop the texts that are not clearly in a known language, and fill in a missing ``lang``.
 
     The languages are learned from the documents that name theirs. If none does, all stay.
+    Otherwise a text that is null or has no letter goes, and repeated rows fare alike.
     """
     model = language.train_language_model(docs)
     return language.keep_identified(docs, model) if model.languages else docs
