@@ -2,16 +2,18 @@
 
 Means and distinct customers cannot be updated from the daily facts alone. A mart that takes
 merges therefore keeps two more tables: its transactions by day, those set aside included, and the
-customers seen so far. A merge reads the days that its delivery falls in, recomputes the facts
-that change, and rewrites only the periods that hold them.
+customers seen so far. A merge looks up the delivered ids, recomputes the facts of the days that
+change, and rewrites only the periods that hold them.
 
-A transaction is known by its channel, source id and day, so deliveries may overlap or come twice.
-One that was withdrawn or moved to another day at its source needs a full reload, and a loaded
-payment keeps its country when only its staff member has moved.
+A transaction is known by its channel and source id, so deliveries may overlap, come twice or
+correct a date. Dimensions only grow: a day or country that loses its last sale keeps its row. A
+transaction that was withdrawn at its source needs a full reload, and a loaded payment keeps its
+country when only its staff member has moved.
 """
 
+import operator
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,7 +101,7 @@ def merge_delivery(
                 partial(draft.append, CUSTOMER_HISTORY, newcomers),
             ],
         )
-        stored = read_days(draft, SALES_HISTORY, arrived)
+        stored = draft.read(SALES_HISTORY).where(_in_id_ranges(arrived))
         additive = (F.col("channel") == film.CHANNEL) & F.lit(increment is not None)
         changes = _changes(stored.where(~additive), arrived, scratch)
         _update_history(draft, changes)
@@ -156,6 +158,16 @@ def _arrived(
     return delivered.union(scratch.materialize(_judged(revised)))
 
 
+def _in_id_ranges(arrived: DataFrame) -> Column:
+    """Each channel's range of arrived ids, by which a scan skips the files that hold none."""
+    ranges = arrived.groupBy("channel").agg(F.min("source_id"), F.max("source_id")).collect()
+    inside = (
+        (F.col("channel") == channel) & F.col("source_id").between(lowest, highest)
+        for channel, lowest, highest in ranges
+    )
+    return reduce(operator.or_, inside, F.lit(False))
+
+
 def _changes(stored: DataFrame, arrived: DataFrame, scratch: Scratch) -> DataFrame:
     """For the ids whose rows differ, the arrived with ``sign`` 1 and the stored with -1."""
     ids = Lookup(scratch.materialize(arrived.select(_SALE_ID).distinct()), _SALE_ID)

@@ -107,3 +107,21 @@ def test_a_corrected_invoice_moves_and_other_periods_keep_their_files(
     assert that_day.select("country", "total_units").collect() == [("Peru", 5)]
     for table, files in zip(tables, before):
         assert len(files) > 3 and len(files - set(store.read(table).inputFiles())) == 1
+
+
+def test_a_sale_whose_date_is_corrected_counts_once_and_on_its_new_day(
+    spark, store, odd_dir, full_store
+):
+    sources = open_sources(spark, odd_dir)
+    too_early = "if(payment_id % 5 = 0, payment_date - INTERVAL 40 DAYS, payment_date)"
+    undated = "if(invoice_id % 5 = 0, 'unknown', invoice_date)"
+    misdated = sources.replacing(
+        film_payment=sources["film_payment"].withColumn("payment_date", F.expr(too_early)),
+        music_invoices=sources["music_invoices"].withColumn("invoice_date", F.expr(undated)),
+    )
+    merge.load_mergeable_mart(store, misdated)
+
+    corrections = delivery(sources, "payment_id % 5 = 0", "invoice_id % 5 = 0")
+    merged, reloaded = merge.merge_delivery(store, corrections), Mart.read(full_store.latest())
+    assert_same_rows(merged.daily_sales().collect(), reloaded.daily_sales().collect())
+    assert_same_rows(*(either.read(load.LOAD_TALLY).collect() for either in (store, full_store)))
