@@ -5,8 +5,9 @@ After Lee et al., "Deduplicating training data makes language models better" (AC
 1. :mod:`anchors` sets aside the text that provably holds no repeat and deals the rest into
    families, so that equal windows are in the same family. It decides no removal.
 2. :mod:`suffix_sort` sorts the suffixes of each family. Families that fit a task are sorted side
-   by side. Larger ones are cut into blocks, which first shed their own repeats; what is left gets
-   one suffix array, each of whose sorts runs over the cluster.
+   by side. Larger ones are cut into blocks, which shed their own repeats, and are dealt anew by
+   longer anchors. What is too large even then gets one suffix array, each of whose sorts runs
+   over the cluster. That shuffles several rows for every byte, so it comes last.
 3. Neighbours in the suffix array with equal prefixes are the copies of one window. All but the
    earliest are removed.
 """
@@ -47,8 +48,12 @@ TASK_BYTES = 1 << 20
 # Small families are sorted together up to this size, at which a key and its index fit one word.
 SORT_BYTES = 24 << 10
 # Anchors as shares of a window. Short ones are cheap; long ones then break up the large families
-# that only share a line or a phrase.
-ANCHOR_SHARES = (0.4, 0.9)
+# that only share a line or a phrase. Whole windows take a row each, but they alone tell apart the
+# windows that reach from a frequent line into the text around it.
+ANCHOR_SHARES = (0.4, 0.9, 1)
+# Large families are cut into strips of so many windows. A block then holds many copies of a short
+# passage instead of few copies of a long one, and sheds all but one.
+STRIP_WINDOWS = 2 << 10
 LAST_ID = 2**63 - 1
 
 _TEXT = ["doc", "text_hash"]
@@ -92,7 +97,8 @@ def remove_repeats(
 def _repeated_spans(texts: DataFrame, window_bytes: int, task_bytes: int) -> DataFrame:
     """For each text with a repeat, ``spans`` that cover its repeats and may overlap."""
     with Steps(texts.sparkSession) as steps:
-        pending, found = _strips(texts, window_bytes, max(task_bytes // 4, 1)), []
+        whole = texts.withColumn("start", F.lit(0))
+        pending, found = _strips(whole, window_bytes, max(task_bytes // 4, 1)), []
         for share in ANCHOR_SHARES:
             anchor_bytes = max(int(share * window_bytes), 1)
             stretches = candidate_stretches(pending, window_bytes, anchor_bytes, steps)
@@ -104,29 +110,34 @@ def _repeated_spans(texts: DataFrame, window_bytes: int, task_bytes: int) -> Dat
             if large.table.isEmpty():
                 break
             pending = large.join_to(stretches)
-        else:
+            if share == ANCHOR_SHARES[0]:
+                # These families may share no more than a phrase, and so have little to shed.
+                pending = _strips(pending, window_bytes, STRIP_WINDOWS)
+                continue
             shed, dealt = partial(_shed_repeats, window_bytes), _in_blocks(pending, task_bytes)
             parts = steps.materialize(map_rows(dealt, shed, _PARTS, size=1, together="block"))
             found.append(parts.where(F.isnull("content")).drop("content", "family"))
+            pending = parts.dropna()
+        else:
             size = (F.sum, F.length("content"))
-            left = with_group_totals(parts.dropna(), ["family"], "text_hash", size=size)
+            left = with_group_totals(pending, ["family"], "text_hash", size=size)
             found.append(_repeats_across_blocks(_in_blocks(left, task_bytes), window_bytes, steps))
 
         by_text = reduce(DataFrame.union, found).groupBy(_TEXT)
         return stored(by_text.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
 
-def _strips(texts: DataFrame, window_bytes: int, windows: int) -> DataFrame:
-    """The texts in overlapping pieces, so that each window lies in exactly one."""
+def _strips(stretches: DataFrame, window_bytes: int, windows: int) -> DataFrame:
+    """The stretches in overlapping pieces, so that each window lies in exactly one."""
     last_start = F.length("content").cast("long") - window_bytes
     pieces = F.transform(
         F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(windows))),
-        lambda start: F.struct(
-            start.alias("start"),
-            F.substring("content", start + 1, windows + window_bytes - 1).alias("content"),
+        lambda offset: F.struct(
+            (F.col("start") + offset).alias("start"),
+            F.substring("content", offset + 1, windows + window_bytes - 1).alias("content"),
         ),
     )
-    return texts.select(*_TEXT, F.inline(pieces))
+    return stretches.select(*_TEXT, F.inline(pieces))
 
 
 def _in_blocks(stretches: DataFrame, task_bytes: int) -> DataFrame:

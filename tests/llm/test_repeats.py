@@ -4,10 +4,11 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallystar.llm import queries
+from tallystar.llm import queries, repeats
 from tallystar.llm.repeats import remove_repeats
 from tallystar.llm.suffix_sort import (
     BLOCK_VALUES,
@@ -33,6 +34,19 @@ def assert_matches_definition(spark, rows, window, **options):
     assert results == brute_force.without_repeats(rows, window)
 
 
+@pytest.fixture
+def cluster_sorts(monkeypatch):
+    """Gains an entry for each suffix array whose sorts run over the cluster."""
+    made = []
+
+    def recorded(steps):
+        made.append(ClusterSort(steps))
+        return made[-1]
+
+    monkeypatch.setattr(repeats, "ClusterSort", recorded)
+    return made
+
+
 @settings(max_examples=200)
 @given(
     st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=30),
@@ -96,6 +110,20 @@ def test_families_too_large_for_a_task_give_the_same_result(spark, no_broadcasts
     assert_matches_definition(spark, rows, 100, task_bytes=3000)
 
 
+def test_frequent_lines_and_long_copies_are_sorted_inside_tasks(spark, cluster_sorts):
+    line = prose(9, 40)[:95]
+    texts = [f"{prose(n, 5)}\n{line}\n{prose(n + 1000, 5)}" for n in range(1000)]
+    rows = list(enumerate([*texts, *[prose(2000, 4000)] * 12]))
+    assert_matches_definition(spark, rows, 100, task_bytes=50_000)
+    assert not cluster_sorts
+
+
+def test_a_family_that_stays_too_large_is_sorted_over_the_cluster(spark, cluster_sorts):
+    rows = [(n, f"{prose(n, 2)}<shared line>{prose(n + 60, 2)}") for n in range(60)]
+    assert_matches_definition(spark, rows, 12, task_bytes=40)
+    assert cluster_sorts
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text, other = "é" + prose(7, 40), prose(8, 40)
     rows = [(1, text), (1, text), (None, "ĩ" + text[1:]), (1, other), (2, other)]
