@@ -78,7 +78,8 @@ def _profiles(accounts: DataFrame, homes: DataFrame, known_countries: DataFrame)
 
 
 def _linked_music_accounts(accounts: DataFrame) -> DataFrame:
-    held = contacts(accounts).select(*CUSTOMER, F.explode("contacts").alias("contact"))
+    # Stored, so that the true size of the contacts decides whether they are broadcast.
+    held = materialize(contacts(accounts).select(*CUSTOMER, F.explode("contacts").alias("contact")))
     film_contacts = held.where(F.col("channel") == film.CHANNEL).select("contact").distinct()
     of_music = held.where(F.col("channel") == music.CHANNEL)
     linked = Lookup(film_contacts, ["contact"]).join_to(of_music, "left_semi")

@@ -58,7 +58,9 @@ def join_one_slip_apart(
     right = right.withColumn("right_id", F.xxhash64(*keys, right_text))
     ours = left.select("left_id", _deletions(left_text, keys))
     theirs = right.select("right_id", _deletions(right_text, keys))
-    pairs = ours.join(theirs, "signature").select("left_id", "right_id").distinct()
+    # Spark sizes the signatures by their texts, and would broadcast them though there is one for
+    # every character.
+    pairs = ours.join(theirs.hint("merge"), "signature").select("left_id", "right_id").distinct()
     candidates = left.join(pairs, "left_id").join(right, [*keys, "right_id"])
     a, b = F.col(left_text), F.col(right_text)
     near = candidates.where((a == b) | (F.levenshtein(a, b, 1) >= 0) | _swapped(a, b))

@@ -155,6 +155,13 @@ def test_a_one_slip_join_finds_exactly_the_near_pairs_with_equal_keys(spark):
     assert by_signature and not any(re.search(r"\b[ab]#", columns) for columns in by_signature)
 
 
+def test_a_one_slip_join_does_not_broadcast_the_signatures_of_stored_texts(spark):
+    words = materialize(spark.createDataFrame([(1, word) for word in WORDS], "key int, a string"))
+    found = similarity.join_one_slip_apart(words, "a", words.toDF("key", "b"), "b", ["key"])
+    joins = re.findall(r"(\w+Join).*\nLeft keys \[1\]: \[signature", physical_plan(found))
+    assert joins == ["SortMergeJoin"]
+
+
 def test_clusters_are_found_even_from_a_start_that_leaves_some_empty(spark):
     pick = random.Random(2)
     blobs = [(b, 10.0 * b + pick.random(), pick.random()) for b in range(3) for _ in range(30)]
