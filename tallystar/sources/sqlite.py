@@ -3,7 +3,8 @@
 A system may be one file or many shards. On a file system that every executor has mounted, each
 task opens one file read-only and streams a range of row ids out of it, so a single large file is
 read in parallel too. From any other, such as HDFS or an object store, Spark brings each shard
-whole to one task, so those shards must be small enough for that, and under 2 GB.
+whole to one task, so those shards must fit its JVM and be under 2 GB. Python gets a shard in
+chunks and reads it from a copy on the task's own disk, so its memory does not grow with the files.
 
 Names are matched without regard to case and underscores, and a table may lack its system's
 prefix: ``invoices.InvoiceId`` is read as ``music_invoices.invoice_id``.
@@ -17,13 +18,14 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import closing
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 from pathlib import Path
+from tempfile import NamedTemporaryFile
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, StructType
@@ -46,6 +48,9 @@ ROWS_PER_FETCH = 10_000
 # No SQLite row takes less space, so a file's length bounds its rows even if its ids are sparse.
 _MIN_ROW_BYTES = 8
 
+# Spark hands Python 10,000 rows at a time by default, so a batch of chunks takes about 10 MB.
+_CHUNK_BYTES = 1024
+
 _FOUND_TABLE = columns(
     path=TEXT, name=TEXT, columns=ArrayType(TEXT), first=WHOLE, last=WHOLE, bytes=WHOLE
 )
@@ -193,8 +198,19 @@ def _in_tasks(
     for path, piece in work:
         by_file[_file_key(path)].append(piece)
     files = spark.read.format("binaryFile").load(sorted({unquote(path) for path, _ in work}))
-    files = files.select("_metadata.file_path", "content")
-    return files.mapInArrow(partial(_open_brought, by_file, run), schema)
+    chunks = files.select("_metadata.file_path", F.explode(_chunks(F.col("content"))))
+    return chunks.mapInArrow(partial(_open_brought, by_file, run), schema)
+
+
+def _chunks(content: Column) -> Column:
+    """Bytes as an array of consecutive chunks."""
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(whole), F.lit(_CHUNK_BYTES))
+        return F.transform(starts, lambda start: F.substring(whole, start, _CHUNK_BYTES))
+
+    # As a lambda's argument, the content is copied out of its row once and not once per chunk.
+    return F.flatten(F.transform(F.array(content), cut))
 
 
 def _open_mounted(
@@ -205,14 +221,18 @@ def _open_mounted(
 
 
 def _open_brought(
-    work: Mapping[str, list[str]], run: Callable, files: Iterable[pa.RecordBatch]
+    work: Mapping[str, list[str]], run: Callable, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for path, content in (file for batch in files for file in zip(*batch.columns)):
-        image, database = bytearray(content.as_buffer()), sqlite3.connect(":memory:")
-        # These header bytes may ask for a write-ahead log, which a database in memory cannot have.
-        image[18:20] = b"\1\1"
-        database.deserialize(image)
-        yield from run(database, work[_file_key(path.as_py())])
+    """No shuffle comes before this, so each file's chunks arrive together and in order."""
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    for path, chunks in groupby(rows, lambda row: row[0].as_py()):
+        with NamedTemporaryFile() as copy:
+            copy.writelines(chunk.as_py() for _, chunk in chunks)
+            copy.flush()
+            # An immutable database gets no write-ahead log, even if its header asks for one.
+            database = sqlite3.connect(f"{Path(copy.name).as_uri()}?immutable=1", uri=True)
+        # The connection outlives the copy's name, and closing it frees the space.
+        yield from run(database, work[_file_key(path)])
 
 
 def _file_key(uri: str) -> str:

@@ -2,10 +2,13 @@
 
 import shutil
 import sqlite3
+import tracemalloc
 from collections import Counter
 from contextlib import closing
 from datetime import datetime
 from decimal import Decimal
+from os.path import getsize
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -166,6 +169,33 @@ def test_shards_are_read_from_a_file_system_that_is_not_mounted(spark, tmp_path)
     assert sorted(row[0] for row in sources["music_invoice_items"].collect()) == [1, 2]
 
 
+def test_a_remote_file_is_not_held_in_memory_and_leaves_no_copy(monkeypatch, spark, tmp_path):
+    invoices = [(n, -n, None, "x" * 100_000, None, None, None, None) for n in range(1000)]
+    path = write_database(tmp_path / "music.db", invoices=invoices)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.large.link./in", tmp_path.as_uri())
+    sources = sqlite.open_databases(spark, {"music": "viewfs://large/in/music.db"})
+    frame, peak = type(spark.range(0)), spark.sparkContext.accumulator(0)
+    map_in_arrow = frame.mapInArrow
+
+    def map_and_measure(rows, task, schema):
+        def measured(batches):
+            tracemalloc.start()
+            try:
+                with patch("tempfile.tempdir", str(tmp_path)):
+                    yield from task(batches)
+                peak.add(tracemalloc.get_traced_memory()[1])
+            finally:
+                tracemalloc.stop()
+
+        return map_in_arrow(rows, measured, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", map_and_measure)
+    found = sources["music_invoices"].collect()
+    assert sorted(row[:2] for row in found) == [row[:2] for row in invoices]
+    assert 0 < peak.value < getsize(path) / 2
+    assert [file.name for file in tmp_path.iterdir()] == ["music.db"]
+
+
 def test_an_inspection_lists_every_fault_of_every_shard(spark, tmp_path):
     ddl = MUSIC_DDL.replace("TABLE customers", "TABLE clients")
     # The second price is deliberately not UTF-8.
