Stop merge_late_sales from comparing sales that are new

Symptom: A merge copied, regrouped and joined its whole delivery to learn which sales had changed, even when few or none of their ids were stored.
Evidence: On 0.09 GB merge_late_sales read 40,735,538 rows and shuffled 341 MB, with 140 scans, 87 exchanges and 29 writes.
Fix: Only the stored rows of the delivered ids are written aside. If there are none, or few enough to broadcast, new ids skip the comparison; otherwise all are compared as before, with one copy less.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1531 -> 1307 s, shuffle 3.37 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.34 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 642 -> 608 MB; at 6 GB of input CPU 5023 -> 3515 s, shuffle 20.07 -> 17.28 GB, spill 1.49 -> 1.42 GB, read 21.74 -> 19.18 GB, longest task 47 -> 32 s, peak JVM execution memory of a task 1082 -> 1149 MB; with hot keys, at 1 GB of input CPU 1333 -> 921 s, shuffle 3.23 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.31 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 575 -> 541 MB.

@@ -24,7 +24,7 @@ from tallystar.mart import load, rollup
 from tallystar.mart.rollup import GRAIN, Rollups
 from tallystar.mart.schema import FACT_CUSTOMER, FACT_SALES
 from tallystar.mart.star import Mart
-from tallystar.operators.lookup import Lookup, rows_with_ids
+from tallystar.operators.lookup import Lookup, fits_broadcast, rows_with_ids
 from tallystar.sources import film, music, sales
 from tallystar.sources.catalog import TEXT, WHOLE, Sources, columns
 from tallystar.storage.by_day import DAY_ORDER, read_days, sale_month
@@ -169,10 +169,24 @@ def _in_id_ranges(arrived: DataFrame) -> Column:
 
 
 def _changes(stored: DataFrame, arrived: DataFrame, scratch: Scratch) -> DataFrame:
-    """For the ids whose rows differ, the arrived with ``sign`` 1 and the stored with -1."""
+    """For the ids whose rows differ, the arrived with ``sign`` 1 and the stored with -1.
+
+    New ids need no comparison, and are kept out of it wherever that takes no shuffle.
+    """
     ids = Lookup(scratch.materialize(arrived.select(_SALE_ID).distinct()), _SALE_ID)
-    former = ids.join_to(stored, "left_semi").withColumn("sign", F.lit(-1))
-    both = scratch.materialize(arrived.withColumn("sign", F.lit(1)).unionByName(former))
+    former = scratch.materialize(ids.join_to(stored, "left_semi")).withColumn("sign", F.lit(-1))
+    added = arrived.dropna(subset=_SALE_ID).withColumn("sign", F.lit(1))
+    if former.isEmpty():
+        return added
+    if not fits_broadcast(former):
+        return _differing_rows(added.unionByName(former), scratch)
+    known = Lookup(former.select(_SALE_ID).distinct(), _SALE_ID)
+    new, again = known.join_to(added, "left_anti"), known.join_to(added, "left_semi")
+    return new.unionByName(_differing_rows(again.unionByName(former), scratch))
+
+
+def _differing_rows(both: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of the ids whose arrived and stored rows do not cancel out by their ``sign``."""
     own_country = F.when(F.col("channel") != film.CHANNEL, F.col("country"))
     versions = both.groupBy(*both.drop("country", "sign").columns, own_country.alias("country"))
     differing = versions.agg(F.sum("sign").alias("surplus")).where(F.col("surplus") != 0)

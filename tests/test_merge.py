@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallystar.mart import load, merge
 from tallystar.mart.star import Mart
 from tallystar.sources.catalog import open_sources
+from tallystar.storage.scratch import Scratch, materialize
 from tallystar.storage.store import TableStore
 from tests.compare import assert_matches_sql, assert_same_rows, contents
 
@@ -17,6 +18,11 @@ def delivery(sources, payments, invoices):
     )
 
 
+def transactions(spark, *rows):
+    schema = "channel string, source_id long, country string, units long"
+    return materialize(spark.createDataFrame(list(rows), schema))
+
+
 def test_overlapping_deliveries_add_up_to_a_full_reload(spark, store, odd_dir):
     sources = open_sources(spark, odd_dir)
     first = merge.load_mergeable_mart(store, delivery(sources, "payment_id < 12", "invoice_id < 9"))
@@ -125,3 +131,38 @@ def test_a_sale_whose_date_is_corrected_counts_once_and_on_its_new_day(
     merged, reloaded = merge.merge_delivery(store, corrections), Mart.read(full_store.latest())
     assert_same_rows(merged.daily_sales().collect(), reloaded.daily_sales().collect())
     assert_same_rows(*(either.read(load.LOAD_TALLY).collect() for either in (store, full_store)))
+
+
+@pytest.mark.parametrize("corrected", [[], [("music", 2, "B", 1)]])
+def test_rows_of_new_ids_are_neither_compared_nor_copied(spark, corrected):
+    class CountingScratch(Scratch):
+        written = 0
+
+        def materialize(self, rows):
+            table = super().materialize(rows)
+            self.written += table.where("channel = 'film'").count()
+            return table
+
+    stored = transactions(spark, ("film", 1, "A", 1), ("music", 2, "A", 1))
+    new = [("film", 2, "A", 1), ("film", 2, "A", 1), ("film", 3, None, None)]
+    arrived = transactions(spark, *new, *corrected, ("music", None, "A", 1))
+    scratch = CountingScratch(spark)
+    changes = merge._changes(stored, arrived, scratch)
+    assert_same_rows(changes.where("sign > 0").drop("sign").collect(), new + corrected)
+    # Only the list of the two new ids is written, to look them up.
+    assert scratch.written == 2
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_only_new_and_differing_ids_change_the_history(configure, spark, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    same = [("film", 1, None, None), ("film", 1, None, None), ("music", 9, "A", 1)]
+    before = [("film", 2, "A", 1), ("music", 2, "A", 1), ("music", 4, "A", 1), ("music", 4, "A", 2)]
+    after = [*[("film", 2, "A", 1)] * 2, ("music", 2, "B", 1), *[("music", 4, "A", 2)] * 2]
+    new, undelivered = ("film", 3, "A", 1), ("music", 3, "A", 1)
+    stored = transactions(spark, *same, *before, undelivered, ("film", None, "A", 1))
+    arrived = transactions(spark, *same, *after, new, ("film", None, "A", 2))
+
+    expected = [(*row, -1) for row in before] + [(*row, 1) for row in [*after, new]]
+    assert_same_rows(merge._changes(stored, arrived, Scratch(spark)).collect(), expected)
+    assert merge._changes(stored, transactions(spark), Scratch(spark)).isEmpty()
