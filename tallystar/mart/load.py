Reuse invoice sums and customers within merge_late_sales

Symptom: The mergeable load and the merge each summed all invoice lines twice, and the load listed its customers twice.
Evidence: On 0.09 GB merge_late_sales read 38,396,445 rows in 138 scans, and wrote and read 313 MB of shuffle.
Fix: Each step computes these once. The load's facts and history share the joined invoices and the stored customers; the merge finds delivered and revised invoices in one job with one sum of the lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1531 -> 1307 s, shuffle 3.37 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.34 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 642 -> 608 MB; at 6 GB of input CPU 5023 -> 3515 s, shuffle 20.07 -> 17.28 GB, spill 1.49 -> 1.42 GB, read 21.74 -> 19.18 GB, longest task 47 -> 32 s, peak JVM execution memory of a task 1082 -> 1149 MB; with hot keys, at 1 GB of input CPU 1333 -> 921 s, shuffle 3.23 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.31 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 575 -> 541 MB.

@@ -91,6 +91,13 @@ class FullLoad:
             reload.draft.replace(DIM_CHANNEL.name, keys.channel_rows(store.spark, channels))
         return reload
 
+    def take_from(self, transactions: DataFrame, buyers: DataFrame) -> None:
+        """Before the first step, switch to the same rows in frames that reuse stored results.
+
+        The transactions already have the ``reason`` for which they are set aside, if any.
+        """
+        self._rollups = Rollups(rollup.daily_sales(transactions, "reason"), buyers)
+
     def run(self, max_set_aside: float = 1.0) -> Mart:
         """Take all steps and return the published mart."""
         self.write_tables()

@@ -25,6 +25,7 @@ from tallystar.mart.rollup import GRAIN, Rollups
 from tallystar.mart.schema import FACT_CUSTOMER, FACT_SALES
 from tallystar.mart.star import Mart
 from tallystar.operators.lookup import Lookup, fits_broadcast, rows_with_ids
+from tallystar.operators.reshape import stack
 from tallystar.sources import film, music, sales
 from tallystar.sources.catalog import TEXT, WHOLE, Sources, columns
 from tallystar.storage.by_day import DAY_ORDER, read_days, sale_month
@@ -51,17 +52,31 @@ def load_mergeable_mart(
     max_set_aside: float = 1.0,
     added: Mapping[str, DataFrame] | None = None,
 ) -> Mart:
-    """Replace the mart as ``load_mart`` does, and keep the history that later merges need."""
+    """Replace the mart as ``load_mart`` does, and keep the history that later merges need.
+
+    Facts and history share one join of the invoices to their lines, and one list of customers.
+    Payments are read for each: a task that summed the denser history would hold more of them.
+    """
     reload = load.FullLoad.of(store, sources, added)
-    history = _judged(sales.all_transactions(sources))
-    run_together(
-        store.spark,
-        [
-            partial(reload.write_tables, _fact_period()),
-            partial(reload.draft.replace, SALES_HISTORY, history, sale_month(), DAY_ORDER),
-            partial(reload.draft.replace, CUSTOMER_HISTORY, _customers(sources)),
-        ],
-    )
+    transactions, is_music = sales.all_transactions(sources), F.col("channel") == music.CHANNEL
+    others = [rows.withColumn("channel", F.lit(name)) for name, rows in (added or {}).items()]
+    with Scratch(store.spark) as scratch:
+        invoices, _ = run_together(
+            store.spark,
+            [
+                partial(scratch.materialize, transactions.where(is_music)),
+                partial(reload.draft.replace, CUSTOMER_HISTORY, _customers(sources)),
+            ],
+        )
+        history = _judged(transactions.where(~is_music).union(invoices))
+        reload.take_from(stack([history, *map(_judged, others)]), _buyers(reload.draft, sources))
+        run_together(
+            store.spark,
+            [
+                partial(reload.write_tables, _fact_period()),
+                partial(reload.draft.replace, SALES_HISTORY, history, sale_month(), DAY_ORDER),
+            ],
+        )
     reload.draft.create(FACT_CHANGES, columns(fact_sales_id=WHOLE, merge_action=TEXT))
     reload.draft.notes[INCREMENTS] = []
     return reload.publish(max_set_aside, mergeable=True)
@@ -137,11 +152,15 @@ def _customers(sources: Sources) -> DataFrame:
     return sales.purchases(sources).select(sales.CUSTOMER).distinct()
 
 
+def _buyers(draft: Draft, sources: Sources) -> DataFrame:
+    return rollup.buyers_by_country(draft.read(CUSTOMER_HISTORY), sales.homes(sources))
+
+
 def _arrived(
     draft: Draft, delivery: Sources, new_lines: DataFrame | None, scratch: Scratch
 ) -> DataFrame:
     """The delivered transactions, and the stored invoices whose lines have changed."""
-    delivered = scratch.materialize(_judged(sales.all_transactions(delivery)))
+    delivered = _judged(sales.all_transactions(delivery))
     is_music, lines = F.col("channel") == music.CHANNEL, delivery["music_invoice_items"]
     invoices = draft.read(SALES_HISTORY).where(is_music)
     invoices = invoices.withColumn("invoice_id", F.col("source_id"))
@@ -152,10 +171,11 @@ def _arrived(
         invoices.withColumnRenamed("units", "stored_units")
         .join(units, "invoice_id")
         .where((F.col("reason") == music.NO_LINES) | ~F.equal_null("units", "stored_units"))
-        .join(delivered.where(is_music), "source_id", "left_anti")
+        .join(music.invoices(delivery), "source_id", "left_anti")
         .withColumn("broken_link", F.lit(None).cast(TEXT))
     )
-    return delivered.union(scratch.materialize(_judged(revised)))
+    # Written in one job, the two parts share the sum of the lines when both need all of them.
+    return scratch.materialize(delivered.union(_judged(revised)))
 
 
 def _in_id_ranges(arrived: DataFrame) -> Column:
@@ -214,7 +234,7 @@ def _update_facts(draft: Draft, changes: DataFrame, sources: Sources, scratch: S
     cells = scratch.materialize(changes.where(is_sale).select(GRAIN).distinct())
     sold = read_days(draft, SALES_HISTORY, cells).where(is_sale)
     daily = rollup.daily_sales(Lookup(cells, GRAIN).join_to(sold, "left_semi"))
-    buyers = rollup.buyers_by_country(draft.read(CUSTOMER_HISTORY), sales.homes(sources))
+    buyers = _buyers(draft, sources)
     jobs = (partial(scratch.materialize, t) for t in (cells.join(daily, GRAIN, "left"), buyers))
     daily, buyers = run_together(draft.spark, jobs)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallystar.mart import load, merge
 from tallystar.mart.star import Mart
+from tallystar.sources import orders
 from tallystar.sources.catalog import open_sources
 from tallystar.storage.scratch import Scratch, materialize
 from tallystar.storage.store import TableStore
@@ -18,6 +19,23 @@ def delivery(sources, payments, invoices):
     )
 
 
+def counting_scans(sources, *tables):
+    """Sources whose tables have one file each, and a counter of the scans of each given table."""
+
+    def counted(table):
+        rows = sources[table]
+        scans[table] = counter = rows.sparkSession.sparkContext.accumulator(0)
+
+        def passing(batches):
+            counter.add(1)
+            yield from batches
+
+        return rows.mapInArrow(passing, rows.schema)
+
+    scans = {}
+    return sources.replacing(**{table: counted(table) for table in tables}), scans
+
+
 def transactions(spark, *rows):
     schema = "channel string, source_id long, country string, units long"
     return materialize(spark.createDataFrame(list(rows), schema))
@@ -166,3 +184,20 @@ def test_only_new_and_differing_ids_change_the_history(configure, spark, broadca
     expected = [(*row, -1) for row in before] + [(*row, 1) for row in [*after, new]]
     assert_same_rows(merge._changes(stored, arrived, Scratch(spark)).collect(), expected)
     assert merge._changes(stored, transactions(spark), Scratch(spark)).isEmpty()
+
+
+def test_a_load_and_a_merge_repeat_no_sum_of_lines_or_list_of_customers(store, small_sources):
+    for step, payment_scans in [(merge.load_mergeable_mart, 3), (merge.merge_delivery, 2)]:
+        watched, scans = counting_scans(small_sources, "film_payment", "music_invoice_items")
+        step(store, watched)
+        assert scans["music_invoice_items"].value == 1
+        assert scans["film_payment"].value == payment_scans
+
+
+def test_a_mergeable_load_stores_what_a_plain_load_does_on_odd_rows(spark, store, odd_dir):
+    sources, plain = open_sources(spark, odd_dir), TableStore(spark)
+    added = {"wholesale": orders.transactions(sources)}
+    mart = merge.load_mergeable_mart(store, sources, added=added)
+    assert contents(mart) == contents(load.load_mart(plain, sources, added=added))
+    assert_same_rows(*(either.read(load.LOAD_TALLY).collect() for either in (store, plain)))
+    assert store.read(merge.SALES_HISTORY).where("channel = 'wholesale'").isEmpty()
