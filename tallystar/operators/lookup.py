Shuffle payments once in duplicate_payments

Symptom: Counting the distinct ids of each set sent nearly every payment through two shuffles, though few payments have a duplicate.
Evidence: On 0.05 GB duplicate_payments wrote and read 124 MB of shuffle, in two stages of 2.1 million rows each, and a task held up to 50 MB.
Fix: Payments are shuffled and sorted once by set, and rows and ids are counted from that order. A probe finds sets too large for one task, which keep the two-step grouping. Nothing is broadcast.
Effect: at 1 GB of input CPU 228 -> 215 s, shuffle 1.31 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.60 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 790 -> 494 s, shuffle 8.00 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 3.62 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 212 -> 208 s, shuffle 1.29 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.60 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -99,6 +99,14 @@ def rows_with_ids(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return ids.join_to(table.where(F.col(key).between(lowest, highest)), "left_semi")
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key is so frequent in ``rows`` that a lookup would spread it over tasks.
+
+    This scans the key columns. Rows with equal keys always get the same answer.
+    """
+    return Lookup(rows.select(*keys).distinct(), keys)._salts(rows) > 1
+
+
 def fits_broadcast(*tables: DataFrame) -> bool:
     """Whether the tables together are within ``spark.sql.autoBroadcastJoinThreshold``.
 

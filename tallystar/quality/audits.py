@@ -2,10 +2,11 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import MONEY, ONE_CENT, money_or_zero, sum_money, sum_units
+from tallystar.operators.lookup import has_hot_key
 from tallystar.operators.reshape import stack
 from tallystar.sources import film, music, sales
 from tallystar.sources.catalog import LINKS, Sources, id_column
@@ -14,6 +15,8 @@ from tallystar.storage.store import TableStore
 REJECTED_PAYMENTS = "rejected_payments"
 REJECTED_INVOICES = "rejected_invoices"
 
+_ALIKE = ["customer_id", "rental_id", "amount", "payment_date"]
+
 
 def broken_links(sources: Sources) -> DataFrame:
     """For every link between source tables, the rows whose id is null or leads nowhere."""
@@ -120,21 +123,44 @@ def duplicate_payments(payments: DataFrame) -> DataFrame:
     """Sets of payments with the same customer, rental, amount and instant, and what they add.
 
     An ``id_count`` of 1 is a row that was delivered again; more is a double charge.
+
+    Payments are shuffled once, by set. Only a set that is too large for one task is grouped
+    instead, which takes two shuffles.
     """
-    alike = ["customer_id", "rental_id", "amount", "payment_date"]
-    sets = (
-        payments.dropna(subset=alike)
-        .groupBy(alike)
-        .agg(
-            F.min("payment_id").alias("first_payment_id"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("payment_id").alias("id_count"),
-        )
-    )
+    complete = payments.dropna(subset=_ALIKE)
+    is_hot = has_hot_key(complete, _ALIKE)
+    sets = stack([_sorted_sets(complete.where(~is_hot)), _grouped_sets(complete.where(is_hot))])
     excess = (F.col("amount") * (F.col("row_count") - 1)).cast(MONEY)
-    return sets.where(F.col("row_count") > 1).select(
-        "first_payment_id", *alike, "row_count", "id_count", excess.alias("excess_amount")
+    return sets.select(
+        "first_payment_id", *_ALIKE, "row_count", "id_count", excess.alias("excess_amount")
+    )
+
+
+def _sorted_sets(payments: DataFrame) -> DataFrame:
+    """The sets of two or more alike payments, each counted at its last row in order of id."""
+    by_id = Window.partitionBy(_ALIKE).orderBy("payment_id")
+    whole_set = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    repeated = payments.withColumn("row_count", F.count("*").over(whole_set)).where("row_count > 1")
+    # A null takes a rank, but is no id.
+    has_null_id = F.count("payment_id").over(whole_set) < F.col("row_count")
+    counted = repeated.select(
+        *_ALIKE,
+        F.min("payment_id").over(whole_set).alias("first_payment_id"),
+        "row_count",
+        (F.dense_rank().over(by_id) - has_null_id.cast("long")).alias("id_count"),
+        F.row_number().over(by_id).alias("position"),
+    )
+    return counted.where("position = row_count").drop("position")
+
+
+def _grouped_sets(payments: DataFrame) -> DataFrame:
+    """:func:`_sorted_sets` for sets of any size: copies collapse first, and ids are spread out."""
+    sets = payments.groupBy(_ALIKE).agg(
+        F.min("payment_id").alias("first_payment_id"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("payment_id").alias("id_count"),
     )
+    return sets.where("row_count > 1")
 
 
 def _link_counts(sources: Sources, table: str, parent: str) -> DataFrame:
